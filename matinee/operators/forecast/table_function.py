@@ -14,6 +14,7 @@ one row per series and time, and a series of more than ``MAX_POINTS`` needs the
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -63,10 +64,17 @@ class _Call:
         return [last + step * ahead for ahead in range(1, self.periods + 1)]
 
 
+@dataclass
+class _Analysis(AnalyzeResult):
+    """Carries the call from planning to the tasks."""
+
+    call: _Call | None = None
+
+
 class _Forecast:
     """Takes the rows of many series in order of series and time, and forecasts them a batch at a time."""
 
-    def __init__(self, analysis: AnalyzeResult):
+    def __init__(self, analysis: _Analysis):
         self._call = analysis.call
         self._key, self._times, self._values = None, [], []
         self._waiting = []
@@ -126,7 +134,7 @@ def _analyze(input_data: AnalyzeArgument, arguments: dict[str, AnalyzeArgument],
     since_epoch = f"cast({time} as timestamp_ntz) - timestamp_ntz'{_EPOCH}'"
     keys = [StructField(name, input_data.dataType[name].dataType) for name in spec.series]
     values = [StructField(name, DoubleType()) for name in ("forecast", "lower_bound", "upper_bound")]
-    result = AnalyzeResult(
+    return _Analysis(
         StructType([*keys, StructField("ts", TimestampNTZType()), *values]),
         partitionBy=[PartitioningColumn(f"pmod(xxhash64({key}), {n_groups})")],
         orderBy=[OrderingColumn(quoted(name)) for name in (*spec.series, spec.timestamp)],
@@ -135,9 +143,8 @@ def _analyze(input_data: AnalyzeArgument, arguments: dict[str, AnalyzeArgument],
             SelectedColumn(f"bigint(cast({since_epoch} as decimal(20,6)) * 1000000)", "series_time"),
             SelectedColumn(f"double({quoted(spec.target)})", "series_value"),
         ],
+        call=call,
     )
-    result.call = call
-    return result
 
 
 def register_forecast_function(spark: SparkSession, name: str = "forecast") -> None:

@@ -40,12 +40,15 @@ def _words_as_written(text: str) -> str:
 def translation(text: str, source: str, target: str, term_for: Lookup) -> str:
     """SQL for the translation: the text itself for equal languages, and null for an unknown pair."""
     # Capitals carry over unless they would change the word, as they do with the German sharp s.
-    cased = """case
-        when _term is null then coalesce(_word, '')
-        when _word = lower(_word) or lower(upper(_term)) != _term then _term
-        when _word = upper(_word) and length(_word) > 1 then upper(_term)
-        else upper(left(_term, 1)) || substring(_term, 2)
-    end"""
+    capitalized = let(
+        """case
+            when lower(_capitals) != _term then _term
+            when _word = upper(_word) and length(_word) > 1 then _capitals
+            else left(_capitals, 1) || substring(_term, 2)
+        end""",
+        _capitals="upper(_term)",
+    )
+    cased = f"case when _term is null then coalesce(_word, '') when _word = lower(_word) then _term else {capitalized} end"
     translated_word = let(cased, _key="_pair || lower(_word)", _term=term_for("_key"))
     # An elided word, as in "l'écran", gets a space in place of its apostrophe.
     unelided = f"regexp_replace({text}, r'{APOSTROPHE}(?<=(?<!{LETTER})(?:{LETTER}|qu).)(?={LETTER})', ' ')"

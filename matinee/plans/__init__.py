@@ -35,7 +35,12 @@ def jobs_with_sql() -> list[str]:
     return sorted(name for name in names if name != _SHARED)
 
 
+def shared_views() -> str:
+    """The ``with`` clause that every equivalent query starts with."""
+    return (_SQL / f"{_SHARED}.sql").read_text("utf-8")
+
+
 def equivalent_sql(job: str) -> str:
     """The DuckDB query that gives a job's result, from the input tables as views under their names."""
-    shared, own = ((_SQL / f"{name}.sql").read_text("utf-8") for name in (_SHARED, job))
-    return f"{shared}select * from (\n{own})"
+    own = (_SQL / f"{job}.sql").read_text("utf-8")
+    return f"{shared_views()}select * from (\n{own})"

@@ -5,11 +5,13 @@ with fields as (
 typed as (
     select
         line_id, f,
-        if(f[1] ~ '[0-9]{1,18}', try_cast(f[1] as bigint), null) as cinema_id,
-        if(f[2] ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}' and f[2] >= '0001', try_cast(f[2] as date), null) as ticket_date,
+        if(regexp_full_match(f[1], '[0-9]{1,18}'), try_cast(f[1] as bigint), null) as cinema_id,
+        if(regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') and f[2] >= '0001', try_cast(f[2] as date), null)
+            as ticket_date,
         f[3] as ticket_type,
-        if(f[4] ~ '-?[0-9]+(\.[0-9]+)?', try_cast(try_cast(f[4] as decimal(38, 0)) as bigint), null) as qty,
-        if(f[5] ~ '-?[0-9]+(\.[0-9]+)?', try_cast(f[5] as decimal(38, 2)), null) as amount
+        if(regexp_full_match(f[4], '-?[0-9]+(\.[0-9]+)?'), try_cast(try_cast(f[4] as decimal(38, 0)) as bigint), null)
+            as qty,
+        if(regexp_full_match(f[5], '-?[0-9]+(\.[0-9]+)?'), try_cast(f[5] as decimal(38, 2)), null) as amount
     from fields
 ),
 loaded as (
