@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
 def _column(value: Column | str) -> Column:
@@ -64,16 +63,6 @@ def epoch_seconds(moment: Column | str) -> Column:
     return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + (moment - midnight(day)).cast("bigint")
 
 
-def from_epoch_seconds(seconds: Column | str) -> Column:
-    """The ``timestamp_ntz`` that lies ``seconds`` after 1970-01-01 00:00:00."""
-    return F.expr(_EPOCH) + F.expr("interval '1' second") * _column(seconds)
-
-
-def second_start(moment: Column | str) -> Column:
-    """A ``timestamp_ntz`` without its fraction of a second."""
-    return from_epoch_seconds(epoch_seconds(moment))
-
-
 def timestamp_text(moment: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, with fractions of a second cut."""
     return F.substring_index(_column(moment).cast("string"), ".", 1)

@@ -16,10 +16,10 @@ SENTENCE_BREAK = r"(?U)(?<=[.!?])\s+"
 STOP_WORDS = frozenset(
     """
     a about after again all also am an and any are as at be been before but by can could d did didn do does don
-    for from had has have he her here him his honestly how i if in into is isn it its just ll m many me more
-    most much my no not of on only or our out quite rather re really s say she simply so some t than that the
-    their them then there these they this those to too up us ve very was wasn we were what when where which
-    while who whom whose why will with would you your
+    during for from had has have he her here him his honestly how i if in into is isn it its just ll m many me
+    more most much my no not of on only or our out over quite rather re really s say she simply so some t than
+    that the their them then there these they this those through to too until up us ve very was wasn we were
+    what when where which while who whom whose why will with would you your
     à ai au aux avec avons ce dans de des du elle en est et étaient était il j je l la le les ma mais mon n ne
     nous pas plutôt pour qu que qui se sur très un une vraiment
     aber auf das dem den der die ein eine es für ich im ist mein mit nicht sehr und von war waren wir wirklich zu

@@ -49,15 +49,15 @@ def each_of(values: Sequence[str]) -> Column:
 def oversized_groups(rows: DataFrame, key: str, max_rows: int, *measures: Column) -> DataFrame | None:
     """The keys with more than ``max_rows`` rows, ready to be joined to ``rows``; ``None`` if there is none.
 
-    ``n_shares`` says into how many shares a group must be cut to fit. The keys are counted, and are marked
-    for broadcast only if they are few. Pass a struct as the key to group on several columns or on nulls.
+    ``n_shares`` says into how many shares a group must be cut to fit. Up to ``BROADCAST_ROWS`` keys are fetched
+    and broadcast; more stay distributed. Pass a struct as the key to group on several columns or on nulls.
     """
     shares = F.ceil(F.count("*") / max_rows).alias("n_shares")
     groups = rows.groupBy(key).agg(shares, *measures).where("n_shares > 1")
-    count = groups.count()
-    if count == 0:
-        return None
-    return F.broadcast(groups) if count <= BROADCAST_ROWS else groups
+    fetched = groups.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(fetched) > BROADCAST_ROWS:
+        return groups
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, groups.schema)) if len(fetched) else None
 
 
 def with_share(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
@@ -94,8 +94,13 @@ def numbered(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
     of the ranges are collected.
     """
     n_ranges = task_count(rows.sparkSession)
-    in_order = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
-    ranged = checkpoint(in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    # Choosing the ranges takes a pass of its own over the rows.
+    rows.persist()
+    try:
+        ranged = checkpoint(rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).withColumns(marks))
+    finally:
+        rows.unpersist()
     found = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()}
     sizes, first_ids = zip(*(found.get(number, (0, 0)) for number in range(n_ranges)))
     shifts = ", ".join(f"{start - first}L" for start, first in zip(accumulate(sizes, initial=0), first_ids))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType
 
-from matinee.functions.dates import epoch_seconds
 from matinee.functions.words import quoted
 from matinee.operators.distribution import oversized_groups
 from matinee.operators.forecast.spec import MEAN_MONTH, ForecastSpec, Step
@@ -74,24 +73,26 @@ def _one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
     )
 
 
-def _pool_long_series(points: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """Reduce each series of more than ``MAX_POINTS`` to the count, mean and spread of at most so many slots.
+def _long_series(points: DataFrame) -> DataFrame | None:
+    """The series of more than ``MAX_POINTS``, each with the shortest ``slot`` that brings it within that."""
+    fitting = f"filter(array{_SLOTS}, length -> length * {MAX_POINTS}L > bigint(max(ts) - min(ts)))"
+    slot = F.expr(f"coalesce(array_min({fitting}), {_SLOTS[-1]}) as slot")
+    return oversized_groups(points, "series", MAX_POINTS, slot)
+
+
+def _pool(points: DataFrame, long_series: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Reduce each long series to the count, mean and spread of each of its slots.
 
     Every observation still counts: trees on features of the slot see the same sums as on the single points.
     The price is resolution. A feature column enters as its mean in the slot, or as its commonest category.
     """
-    span = "cast(max(ts) - min(ts) as bigint)"
-    slot = f"coalesce(array_min(filter(array{_SLOTS}, s -> s * {MAX_POINTS}L > {span})), {_SLOTS[-1]}) as slot"
-    long_series = oversized_groups(points, "series", MAX_POINTS, F.expr(slot))
-    if long_series is None:
-        return points
     features = (
         F.mode(column, deterministic=True).alias(column) if name in spec.categories else F.avg(column).alias(column)
         for name, column in zip(spec.features, feature_names(spec))
     )
     return (
         points.join(long_series, "series", "left")
-        .groupBy("series", F.floor(epoch_seconds("ts") / F.col("slot")), F.expr("if(slot is null, ts, null)"))
+        .groupBy("series", F.expr("bigint(ts - timestamp_ntz'0001-01-01') div slot"), F.expr("if(slot is null, ts, null)"))
         .agg(
             F.expr("min(ts) filter (where weight > 0) as ts"),
             F.expr("max(ts) filter (where weight > 0) as end_ts"),
@@ -132,13 +133,15 @@ def pack_histories(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
 
     ``fingerprint`` is a hash of the points that does not depend on their order. ``spec`` must be resolved.
     """
-    points = _one_row_per_timestamp(rows, spec)
-    if not isinstance(rows.schema[spec.timestamp].dataType, DateType):
-        points = _pool_long_series(points, spec)
+    points, fields = _one_row_per_timestamp(rows, spec), ["ts", "value", *feature_names(spec)]
+    # The calendar bounds a series of dates, so only series of timestamps have to be counted.
+    has_dates = isinstance(rows.schema[spec.timestamp].dataType, DateType)
+    if not has_dates and (long_series := _long_series(points)) is not None:
+        points, fields = _pool(points, long_series, spec), [*fields, "weight", "spread"]
     points = points.repartition(task_count(rows.sparkSession), "series")
     if spec.frequency is None:
         points = _with_gap(points)
-    point = f"struct({', '.join(['ts', 'value', 'weight', 'spread', *feature_names(spec)])})"
+    point = f"struct({', '.join(fields)})"
     problem = f"""case
         when {spec.on_duplicate == "error"} and sum(n_values) > sum(weight) then '{REPEATED}'
         when count(value) < {MIN_OBSERVATIONS} then '{TOO_FEW}'

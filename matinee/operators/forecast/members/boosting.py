@@ -1,132 +1,77 @@
-"""Gradient-boosted trees on binned features with a Huber loss (Friedman 2001), beside a linear trend.
-
-All series of a batch grow their n-th tree together: a node number names both the series and the place in its
-tree, so one ``bincount`` fills the histograms of them all. A split is a bit mask of the bins that go right.
-"""
+"""Gradient-boosted trees with a Huber loss (Friedman 2001), beside a linear trend."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
-from matinee.operators.forecast.members.points import Points, feature_levels
+from matinee.operators.forecast.members import trees
+from matinee.operators.forecast.members.points import Points
 
 STATE = (
-    "struct<intercept: double, slope: double, levels: array<array<double>>, split_feature: array<int>, "
-    "split_mask: array<bigint>, leaves: array<double>, gain: array<double>>"
+    "struct<intercept: double, slope: double, split_feature: array<bigint>, split_mask: array<bigint>, "
+    "split_gain: array<double>, leaves: array<double>>"
 )
+_SPLIT_FIELDS = ("split_feature", "split_mask", "split_gain")
 
 TREES = 12
-DEPTH = 3
 LEARNING_RATE = 0.4
-_LEAF_PRIOR = 2.0
+_REUSED_TREES = 9
+_HUBER_DEVIATIONS = 2.5
 _SLOPE_PRIOR = 1.0
-_CLIP = 2.5
-_SPLIT_COST = 1.0
-_RECENT_HALF_LIFE = 14
-_RECENT_PRIOR = 30.0
-
+_RECENT_HALF_LIFE = 10
+_RECENT_DOUBT = 16.0
 
-def _bins(points: Points, levels: list[np.ndarray]) -> np.ndarray:
-    """Each feature as a bin number. Bin 0 holds missing values and categories that training did not see."""
-    bins = np.zeros(points.features.shape, np.int64)
-    for row, values, known, is_category in zip(bins, points.features, levels, points.is_category):
-        if len(known):
-            found = np.maximum(known.searchsorted(values, "right"), 1)
-            row[:] = found * (known[found - 1] == values if is_category else ~np.isnan(values))
-    return bins
 
+def fit(batch: Sequence[Points], drafts: Sequence[dict] = ()) -> list[dict]:
+    """Boost every series of the batch. The trend is refitted after each tree, as trees cannot extrapolate.
 
-def _best_split(total: np.ndarray, count: np.ndarray, is_category: bool, noise: np.ndarray):
-    """The gain and mask of each node's best split of one feature, from its histograms.
-
-    Categories are ordered by their means, which finds the best of all subsets (Fisher 1958). The gain is net
-    of what so many choices would win on pure noise, or a feature with many levels would always be chosen.
+    ``drafts`` are states fitted to the earlier part of the same series. Searching for splits is most of the
+    work, so the first trees keep the drafts' splits and only get new leaves.
     """
-    nodes = np.arange(len(total))
-    n_levels = np.count_nonzero(count, axis=1)
-    if is_category:
-        order = np.argsort(total / (count + _LEAF_PRIOR), axis=1, kind="stable")
-        total, count = total[nodes[:, None], order], count[nodes[:, None], order]
-    left, n_left = total.cumsum(1), count.cumsum(1)
-    right, n_right = left[:, -1:] - left, n_left[:, -1:] - n_left
-    score = left**2 / (n_left + _LEAF_PRIOR) + right**2 / (n_right + _LEAF_PRIOR)
-    cut = score.argmax(1)
-    choices = 0.64 * np.maximum(n_levels - 2, 0) if is_category else np.log(np.maximum(n_levels - 1, 1))
-    gain = score[nodes, cut] - score[:, -1] - _SPLIT_COST * noise * (1 + choices)
-    if not is_category:
-        return gain, -1 << (cut + 1)
-    # The smaller side goes right, so that a category the node has not seen joins the majority.
-    seen = ((count > 0) << order).cumsum(1)
-    lower = seen[nodes, cut]
-    return gain, np.where(n_left[nodes, cut] < n_right[nodes, cut], lower, seen[:, -1] - lower)
-
-
-def _grow_tree(owner, bins, is_category, pull, weight, noise):
-    """One tree per series: each point's leaf, and the feature, mask and gain of the splits in heap order."""
-    node, columns, splits = owner, np.arange(len(owner)), []
-    widths = bins.max(axis=1) + 1
-    varying = np.flatnonzero(bins.min(axis=1) + 1 < widths)
-    for depth in range(DEPTH):
-        n_nodes = len(noise) << depth
-        feature, mask, gain = np.zeros(n_nodes, np.int32), np.zeros(n_nodes, np.int64), np.zeros(n_nodes)
-        for index in varying:
-            cell = node * widths[index] + bins[index]
-            total, count = (np.bincount(cell, x, n_nodes * widths[index]).reshape(n_nodes, -1) for x in (pull, weight))
-            its_gain, its_mask = _best_split(total, count, is_category[index], noise.repeat(1 << depth))
-            better = its_gain > gain * (1 + 1e-9)
-            feature[better], mask[better], gain[better] = index, its_mask[better], its_gain[better]
-        node = 2 * node + (mask[node] >> bins[feature[node], columns] & 1)
-        splits.append([part.reshape(len(noise), -1) for part in (feature, mask, gain)])
-    return node, *map(np.hstack, zip(*splits))
-
-
-def fit(batch: list[Points]) -> list[dict]:
-    """Boost every series of the batch. The trend is refitted before each tree, as trees cannot extrapolate."""
-    is_category = batch[0].is_category
-    levels = [[feature_levels(*pair) for pair in zip(one.features, is_category)] for one in batch]
-    bins = np.hstack([_bins(one, known) for one, known in zip(batch, levels)])
     sizes = np.array([len(one) for one in batch])
-    owner = np.arange(len(batch)).repeat(sizes)
+    series = np.arange(len(batch)).repeat(sizes)
+    bins = np.hstack([trees.to_bins(one) for one in batch])
     weight = np.concatenate([one.weight for one in batch])
     position = np.concatenate([one.position() for one in batch])
     residual = np.concatenate([one.value for one in batch])
-
-    def mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, weight * values) / sizes
-
-    centre = mean(position)
-    position -= centre[owner]
-    stiffness = mean(position**2) + _SLOPE_PRIOR / sizes
-    intercept, slope = mean(residual), np.zeros(len(batch))
-    residual -= intercept[owner]
-    trees = []
-    for _ in range(TREES):
-        limit = _CLIP * mean(np.abs(residual))[owner]
+    drafted = [np.array([draft[name] for draft in drafts]).reshape(-1, TREES, trees.SPLITS) for name in _SPLIT_FIELDS]
+
+    def total(values: np.ndarray | float) -> np.ndarray:
+        return np.add.reduceat(weight * values, sizes.cumsum() - sizes)
+
+    mass = total(1.0)
+    centre, intercept, slope = total(position) / mass, total(residual) / mass, np.zeros(len(batch))
+    position -= centre[series]
+    residual -= intercept[series]
+    stiffness = total(position**2) + _SLOPE_PRIOR
+    grown = []
+    for number in range(TREES):
+        limit = (_HUBER_DEVIATIONS * total(np.abs(residual)) / mass)[series]
         gradient = residual.clip(-limit, limit)
-        leaf, *splits = _grow_tree(owner, bins, is_category, weight * gradient, weight, mean(gradient**2) + 1e-18)
-        total, count = (np.bincount(leaf, x, len(batch) << DEPTH) for x in (weight * gradient, weight))
-        leaves = LEARNING_RATE * total / (count + _LEAF_PRIOR)
+        pairs = weight * (gradient + 1j)
+        if drafts and number < _REUSED_TREES:
+            splits = [field[:, number] for field in drafted]
+            leaf = trees.find_leaves(series, bins, *splits[:2])
+        else:
+            leaf, *splits = trees.grow(series, bins, batch[0].is_category, pairs, total(gradient**2) / mass + 1e-18)
+        sums = trees.histogram(leaf, pairs, len(batch) * trees.LEAVES)
+        leaves = LEARNING_RATE * sums.real / (sums.imag + trees.LEAF_PRIOR)
         residual -= leaves[leaf]
-        tilt = (mean(position * residual.clip(-limit, limit)) - _SLOPE_PRIOR / sizes * slope) / stiffness
-        residual -= tilt[owner] * position
+        tilt = (total(position * residual.clip(-limit, limit)) - _SLOPE_PRIOR * slope) / stiffness
+        residual -= tilt[series] * position
         slope += tilt
-        trees.append([*splits, leaves.reshape(len(batch), -1)])
-    # What the latest points are still off by is carried into the forecast.
-    recency = 0.5 ** ((sizes.cumsum()[owner] - 1 - np.arange(len(owner))) / _RECENT_HALF_LIFE)
-    intercept += mean(recency * residual.clip(-limit, limit)) / (mean(recency) + _RECENT_PRIOR / sizes)
-    feature, mask, gain, leaves = map(np.hstack, zip(*trees))
-    return [
-        {
-            "intercept": intercept[i] - slope[i] * centre[i],
-            "slope": slope[i],
-            "levels": levels[i],
-            "split_feature": feature[i],
-            "split_mask": mask[i],
-            "leaves": leaves[i],
-            "gain": np.bincount(feature[i], gain[i], len(is_category)),
-        }
-        for i in range(len(batch))
-    ]
+        grown.append([*splits, leaves.reshape(len(batch), -1)])
+    # What the latest points are still off by is carried into the forecast, as far as it stands out from noise.
+    recency = 0.5 ** ((sizes.cumsum()[series] - 1 - np.arange(len(series))) / _RECENT_HALF_LIFE)
+    recency /= total(recency)[series]
+    offset = total(recency * residual)
+    doubt = _RECENT_DOUBT * total(recency**2) * total(recency * (residual - offset[series]) ** 2)
+    intercept += offset**3 / (offset**2 + doubt + 1e-18)
+    fields = {"intercept": intercept - slope * centre, "slope": slope}
+    fields.update(zip((*_SPLIT_FIELDS, "leaves"), map(np.hstack, zip(*grown))))
+    return [dict(zip(fields, of_series)) for of_series in zip(*fields.values())]
 
 
 def trend(state: dict, points: Points) -> np.ndarray:
@@ -135,12 +80,7 @@ def trend(state: dict, points: Points) -> np.ndarray:
 
 
 def effects(state: dict, points: Points) -> np.ndarray:
-    """What the trees add to the trend. All trees are walked at once."""
-    bins, columns = _bins(points, state["levels"]), np.arange(len(points))
-    n_splits = (1 << DEPTH) - 1
-    tree = np.arange(len(state["split_mask"]) // n_splits)[:, None]
-    node = np.zeros((len(tree), len(points)), np.int64)
-    for _ in range(DEPTH):
-        split = tree * n_splits + node
-        node = 2 * node + 1 + (state["split_mask"][split] >> bins[state["split_feature"][split], columns] & 1)
-    return sum(state["leaves"][(tree << DEPTH) + node - n_splits])
+    """What the trees add to the trend."""
+    every_tree = np.arange(len(state["leaves"]) // trees.LEAVES)[:, None]
+    leaf = trees.find_leaves(every_tree, trees.to_bins(points), state["split_feature"], state["split_mask"])
+    return sum(state["leaves"][leaf])

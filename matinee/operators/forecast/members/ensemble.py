@@ -7,6 +7,7 @@ points, held out of a first fit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -17,9 +18,9 @@ from matinee.operators.forecast.members.points import Points
 MEMBERS = {"fast": ("boosted",), "best": ("trend", "arima", "smoothing", "boosted")}
 
 STATE = (
-    "struct<first: bigint, last: bigint, step: double, scale: double, floor: double, ceiling: double, "
-    f"std_error: double, weights: array<double>, trend: {regression.STATE}, arima: {arima.STATE}, "
-    f"smoothing: {smoothing.STATE}, boosted: {boosting.STATE}>"
+    "struct<first: bigint, last: bigint, step: double, levels: array<array<double>>, scale: double, "
+    "floor: double, ceiling: double, std_error: double, weights: array<double>, "
+    f"trend: {regression.STATE}, arima: {arima.STATE}, smoothing: {smoothing.STATE}, boosted: {boosting.STATE}>"
 )
 
 _SCALE_SHARE = 0.5
@@ -29,7 +30,7 @@ _SKILL_POWER = 4
 _OUTLIER_DEVIATIONS = 4.0
 
 
-def _without_effects(batch: list[Points], model, states: list[dict]) -> list[Points]:
+def _without_effects(batch: Sequence[Points], model, states: list[dict]) -> list[Points]:
     """The series less a model's seasons and feature effects, with outliers pulled in."""
     adjusted = []
     for points, state in zip(batch, states):
@@ -39,8 +40,8 @@ def _without_effects(batch: list[Points], model, states: list[dict]) -> list[Poi
     return adjusted
 
 
-def _fit_members(batch: list[Points], method: str) -> list[dict]:
-    states = {"boosted": boosting.fit(batch)}
+def _fit_members(batch: Sequence[Points], method: str, trials: Sequence[dict] = ()) -> list[dict]:
+    states = {"boosted": boosting.fit(batch, [trial["boosted"] for trial in trials])}
     if method == "best":
         states["trend"] = regression.fit(batch)
         # The recursive models know no features, so each follows what one of the others' effects leave over.
@@ -64,40 +65,43 @@ def _holdout_size(size: int) -> int:
     return max(min(size // 4, _HOLDOUT_POINTS), size // 12, 1)
 
 
-def fit(batch: list[Points], method: str) -> list[dict]:
+def _calibration(errors: np.ndarray, points: Points, scale: float) -> dict:
+    """The members' weights and the standard error, from each member's errors on the series' latest points."""
+    held_out = slice(-errors.shape[1], None)
+    skill = (np.abs(errors).mean(axis=1) + 1e-9) ** -_SKILL_POWER
+    weights = skill / skill.sum()
+    within_slots = (points.spread / np.hypot(scale, points.value))[held_out]
+    deviations = np.hypot(_SD_PER_MEAN_DEVIATION * (weights @ errors), within_slots)
+    # The series' whole variation counts as one more error, which matters when few points are held out.
+    overall = np.arcsinh(points.value / scale).std()
+    counts = points.weight[held_out]
+    return {"weights": weights, "std_error": ((deviations * counts).sum() + overall) / (counts.sum() + 1)}
+
+
+def _limits(values: np.ndarray) -> dict:
+    """No forecast strays further from the training values than they range, nor below 0 unless one of them does."""
+    low, high = values.min(), values.max()
+    return {"floor": max(2 * low - high, 0.0) if low >= 0 else 2 * low - high, "ceiling": 2 * high - low}
+
+
+def fit(batch: Sequence[Points], method: str) -> list[dict]:
     """One ``STATE`` for each series of two or more points."""
     scales = [_SCALE_SHARE * np.abs(points.value).mean() or 1.0 for points in batch]
     stable = [replace(points, value=np.arcsinh(points.value / scale)) for points, scale in zip(batch, scales)]
     heads, tails = zip(*(points.split(len(points) - _holdout_size(len(points))) for points in stable))
-    states = _fit_members(stable, method)
-    for state, trial, tail, points, scale in zip(states, _fit_members(heads, method), tails, batch, scales):
-        errors = _predict_members(trial, tail, method) - tail.value
-        skill = (np.abs(errors).mean(axis=1) + 1e-9) ** -_SKILL_POWER
-        weights = skill / skill.sum()
-        within = (points.spread / np.hypot(scale, points.value))[-len(tail) :]
-        deviations = np.hypot(_SD_PER_MEAN_DEVIATION * (weights @ errors), within)
-        # The series' whole variation counts as one more error, which matters when few points are held out.
-        overall = np.arcsinh(points.value / scale).std()
-        low, high = points.value.min(), points.value.max()
-        state.update(
-            first=points.first,
-            last=points.last,
-            step=points.step,
-            scale=scale,
-            floor=max(2 * low - high, 0.0) if low >= 0 else 2 * low - high,
-            ceiling=2 * high - low,
-            std_error=(deviations @ tail.weight + overall) / (tail.weight.sum() + 1),
-            weights=weights,
-        )
-    return states
+    trials = _fit_members(heads, method)
+    return [
+        members
+        | {"first": points.first, "last": points.last, "step": points.step, "levels": points.levels, "scale": scale}
+        | _limits(points.value)
+        | _calibration(_predict_members(trial, tail, method) - tail.value, points, scale)
+        for members, trial, tail, points, scale in zip(_fit_members(stable, method, trials), trials, tails, batch, scales)
+    ]
 
 
 def predict(state: dict, points: Points, method: str) -> np.ndarray:
-    """Rows of forecasts, their standard errors, and each member's forecasts, in the target's units.
-
-    No forecast strays further from the training values than those range, so a constant series stays constant.
-    """
+    """Rows of forecasts, their standard errors, and each member's forecasts, in the target's units."""
     members = _predict_members(state, points, method)
     members = (state["scale"] * np.sinh(members.clip(-50, 50))).clip(state["floor"], state["ceiling"])
-    forecast = (state["weights"][:, None] * members).sum(axis=0).clip(members.min(axis=0), members.max(axis=0))
+    forecast = sum(state["weights"][:, None] * members).clip(members.min(axis=0), members.max(axis=0))
     return np.vstack([forecast, state["std_error"] * np.hypot(state["scale"], forecast), members])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,20 +13,22 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 YEAR = int(365.2425 * DAY)
 
-CLOCK_FEATURES = ("weekday", "week", "month", "hour", "day_of_month", "day_of_year", "minute")
+CLOCK_FEATURES = ("weekday", "week", "month", "hour", "day_of_month", "day_of_year", "minute", "day")
 CLOCK_IS_CATEGORY = tuple(name in ("weekday", "week", "month", "hour") for name in CLOCK_FEATURES)
-_MAX_PHASES = 24
+
 # With a bin for missing values, a set of levels fits the bits of one signed 64-bit integer.
 _MAX_LEVELS = 62
+_MAX_PHASES = 24
 _TREND_REACH = 0.25
 
 
 @dataclass(frozen=True)
 class Points:
-    """Times in microseconds with their features, and the span and step of the series' training data.
+    """Times in microseconds with one row of values for each feature.
 
-    Training points are in time order and also have a ``value``. One that pools several observations has a
-    larger ``weight``, and their standard deviation as its ``spread``. Weights average 1.
+    ``first``, ``last``, ``step`` and the features' ``levels`` describe the series' training data. Training
+    points are in time order and also have a ``value``. One that pools several observations has a larger
+    ``weight``, and their standard deviation as its ``spread``.
     """
 
     time: np.ndarray
@@ -34,6 +37,7 @@ class Points:
     first: int
     last: int
     step: float
+    levels: Sequence[np.ndarray]
     value: np.ndarray | None = None
     weight: np.ndarray | None = None
     spread: np.ndarray | float = 0.0
@@ -65,12 +69,15 @@ class Points:
     def phase(self) -> tuple[np.ndarray, int]:
         """Each point's place in the shortest of day, week and year that has several steps, and their number."""
         cycle = next((cycle for cycle in (DAY, WEEK) if cycle >= 2 * self.step), YEAR)
-        count = int(np.clip(round(cycle / self.step), 1, _MAX_PHASES))
+        count = min(max(round(cycle / self.step), 1), _MAX_PHASES)
         return np.floor((self.time - self.last) / cycle * count + 0.5).astype(np.int64) % count, count
 
 
 def clock_features(time: np.ndarray) -> np.ndarray:
-    """The ``CLOCK_FEATURES``, which a timestamp gives by itself, one row each and counted from 0."""
+    """The ``CLOCK_FEATURES``, which a timestamp gives by itself, one row each and counted from 0.
+
+    The last is the day since 1970, on which a tree can split to follow a change of level.
+    """
 
     def start_of(unit: str, day: np.ndarray) -> np.ndarray:
         return day.astype("datetime64[D]").astype(f"datetime64[{unit}]")
@@ -83,16 +90,16 @@ def clock_features(time: np.ndarray) -> np.ndarray:
     week = days_into("Y", day - weekday + 3) // 7
     month = start_of("M", day).astype(np.int64) % 12
     hour, minute = time // HOUR % 24, time // MINUTE % 60
-    return np.array([weekday, week, month, hour, days_into("M", day), days_into("Y", day), minute], float)
+    return np.array([weekday, week, month, hour, days_into("M", day), days_into("Y", day), minute, day], float)
 
 
-def feature_levels(values: np.ndarray, is_category: bool, limit: int = _MAX_LEVELS) -> np.ndarray:
-    """A feature's sorted distinct values; of more than ``limit``, the commonest categories or even quantiles."""
+def feature_levels(values: np.ndarray, is_category: bool) -> np.ndarray:
+    """A feature's sorted distinct values or, if they are many, its commonest categories or even quantiles."""
     ordered = np.sort(values[np.isfinite(values)])
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
-    if len(starts) <= limit:
+    if len(starts) <= _MAX_LEVELS:
         return ordered[starts]
     if is_category:
         counts = np.diff(starts, append=len(ordered))
-        return ordered[np.sort(starts[np.argsort(-counts, kind="stable")[:limit]])]
-    return np.unique(ordered[np.arange(limit) * len(ordered) // limit])
+        return ordered[np.sort(starts[np.argsort(-counts, kind="stable")[:_MAX_LEVELS]])]
+    return np.unique(ordered[np.arange(_MAX_LEVELS) * len(ordered) // _MAX_LEVELS])

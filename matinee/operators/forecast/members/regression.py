@@ -2,68 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
-from matinee.operators.forecast.members.points import YEAR, Points, feature_levels
+from matinee.operators.forecast.members.points import YEAR, Points
 
-STATE = "struct<levels: array<array<double>>, trend: array<double>, lift: array<double>, effects: array<double>>"
+STATE = "struct<trend: array<double>, lift: array<double>, effects: array<double>, interaction: array<double>>"
 
 _KNOTS = np.array([0.0, 0.2, 0.4, 0.6, 0.8])
 _HARMONICS = np.arange(1, 3)
 _TREND_PENALTY = (1e-9, 0.5, 10.0, 10.0, 10.0, 10.0)
 _EFFECT_PENALTY = 0.6
-_CLIP = 3.0
+_OUTLIER_DEVIATIONS = 3.0
 
 
 def _trend_terms(points: Points) -> np.ndarray:
     return np.vstack([np.ones(len(points)), np.maximum(points.position() - _KNOTS[:, None], 0)])
 
 
-def _season_terms(points: Points) -> np.ndarray:
+def _effect_terms(points: Points) -> tuple[np.ndarray, np.ndarray]:
+    """Seasons and features with one term per row, and the rows of the short season alone."""
     phase, n_phases = points.phase()
-    return phase == np.arange(n_phases)[:, None]
-
-
-def _effect_terms(points: Points, levels: list[np.ndarray]) -> np.ndarray:
-    """Seasons and features, one term per row."""
-    terms = [_season_terms(points)]
+    terms = [phase == np.arange(n_phases)[:, None]]
     if points.last - points.first >= YEAR:
         angle = 2 * np.pi / YEAR * _HARMONICS[:, None] * (points.time % YEAR)
         terms += [np.sin(angle), np.cos(angle)]
-    for values, known, is_category in zip(points.features, levels, points.is_category):
+    for values, known, is_category in zip(points.features, points.levels, points.is_category):
         if len(known) > 1 and is_category:
             terms.append(values == known[:, None])
         elif len(known) > 1:
-            terms.append(np.nan_to_num(np.interp(values, known[[0, -1]], [-1.0, 1.0])))
-    return np.vstack(terms, dtype=float)
+            terms.append(np.where(np.isnan(values), 0.0, np.interp(values, known[[0, -1]], [-1.0, 1.0])))
+    stacked = np.vstack(terms, dtype=float)
+    return stacked, stacked[:n_phases]
 
 
-def _with_interaction(terms: np.ndarray, points: Points, lift: np.ndarray) -> np.ndarray:
-    """Let the short season change with the other effects: a holiday lifts a Tuesday more than a Saturday."""
-    return np.vstack([terms, _season_terms(points) * (lift @ terms)])
-
-
-def _ridge(trend_terms: np.ndarray, effect_terms: np.ndarray, value: np.ndarray, weight: np.ndarray):
-    """The coefficients of the trend and of the effects, and the fitted values."""
-    terms = np.vstack([trend_terms, effect_terms])
-    scaled = terms * np.sqrt(weight)
-    penalty = np.append(_TREND_PENALTY, np.full(len(effect_terms), _EFFECT_PENALTY))
-    solution = np.linalg.solve(scaled @ scaled.T + np.diag(penalty), terms @ (weight * value))
-    return solution[: len(trend_terms)], solution[len(trend_terms) :], solution @ terms
+def _ridge(blocks: Sequence[np.ndarray], value: np.ndarray, weight: np.ndarray) -> tuple[list, np.ndarray]:
+    """The coefficients of each block of terms, the first of which is the trend, and the fitted values."""
+    root = np.sqrt(weight)
+    scaled = np.vstack(blocks)
+    scaled *= root
+    penalty = np.append(_TREND_PENALTY, np.full(len(scaled) - len(_TREND_PENALTY), _EFFECT_PENALTY))
+    solution = np.linalg.solve(scaled @ scaled.T + np.diag(penalty), scaled @ (root * value))
+    return np.split(solution, np.cumsum([len(block) for block in blocks[:-1]])), solution @ scaled / root
 
 
 def _fit_one(points: Points) -> dict:
-    """A first fit sizes the effects and finds the outliers; a second adds the interaction and clips them."""
-    levels = [feature_levels(*pair) for pair in zip(points.features, points.is_category)]
-    trend_terms, effect_terms = _trend_terms(points), _effect_terms(points, levels)
-    _, lift, fitted = _ridge(trend_terms, effect_terms, points.value, points.weight)
-    limit = _CLIP * np.abs(points.value - fitted).mean()
+    """A first fit finds the outliers and the ``lift`` of each point by all effects together.
+
+    The second lets the short season change with that lift: a holiday does more for a Tuesday than for a Saturday.
+    """
+    line, (terms, season) = _trend_terms(points), _effect_terms(points)
+    (_, lift), fitted = _ridge([line, terms], points.value, points.weight)
+    limit = _OUTLIER_DEVIATIONS * np.abs(points.value - fitted).mean()
     tamed = points.value.clip(fitted - limit, fitted + limit)
-    slopes, rest, _ = _ridge(trend_terms, _with_interaction(effect_terms, points, lift), tamed, points.weight)
-    return {"levels": levels, "trend": slopes, "lift": lift, "effects": rest}
+    coefficients, _ = _ridge([line, terms, season * (lift @ terms)], tamed, points.weight)
+    return dict(zip(("trend", "effects", "interaction"), coefficients), lift=lift)
 
 
-def fit(batch: list[Points]) -> list[dict]:
+def fit(batch: Sequence[Points]) -> list[dict]:
     """One ridge regression per series."""
     return [_fit_one(points) for points in batch]
 
@@ -75,4 +72,5 @@ def trend(state: dict, points: Points) -> np.ndarray:
 
 def effects(state: dict, points: Points) -> np.ndarray:
     """What seasons and features add to the trend."""
-    return state["effects"] @ _with_interaction(_effect_terms(points, state["levels"]), points, state["lift"])
+    terms, season = _effect_terms(points)
+    return state["effects"] @ terms + (state["interaction"] @ season) * (state["lift"] @ terms)

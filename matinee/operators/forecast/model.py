@@ -86,13 +86,15 @@ class ForecastModel:
     def feature_importance(self) -> DataFrame:
         """Each feature's share of the gain of a series' tree splits, and its rank; all 0 without splits."""
         clock = [f"timestamp_{name}" for name in CLOCK_FEATURES if self.spec.clock_features]
-        scored = "zip_with(gain, features, (g, feature) -> struct(-coalesce(try_divide(g, total), 0) as minus, feature))"
+        gain = "aggregate(splits, 0d, (sum, one) -> sum + if({}, one.split_gain, 0))"
+        share = f"coalesce(try_divide({gain.format('one.split_feature = at')}, {gain.format('true')}), 0)"
         return (
             self._trained()
-            .select("series", "state.boosted.gain", F.lit([*self.spec.features, *clock]).alias("features"))
-            .withColumn("total", F.expr("aggregate(gain, 0d, (total, g) -> total + g)"))
-            .selectExpr("series", f"posexplode(sort_array({scored})) as (place, entry)")
-            .selectExpr(*self._keys(), "entry.feature", "abs(entry.minus) as score", "place + 1 as feature_rank")
+            .selectExpr("series", "arrays_zip(state.boosted.split_feature, state.boosted.split_gain) as splits")
+            .withColumn("features", F.lit([*self.spec.features, *clock]))
+            .selectExpr("series", f"transform(features, (name, at) -> struct(-{share} as minus, name as name)) as all")
+            .selectExpr("series", "posexplode(sort_array(all))")
+            .selectExpr(*self._keys(), "col.name as feature", "abs(col.minus) as score", "pos + 1 as feature_rank")
         )
 
     def summary(self) -> DataFrame:

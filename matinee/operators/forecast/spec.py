@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
@@ -47,7 +47,8 @@ class Evaluation:
     def __post_init__(self):
         if self.horizon < 1 or self.folds < 1:
             raise ValueError("An evaluation needs a horizon and a number of folds of at least 1.")
-        object.__setattr__(self, "cutoffs", tuple(sorted({str(cutoff) for cutoff in self.cutoffs})))
+        moments = {datetime.fromisoformat(str(cutoff)).isoformat() for cutoff in self.cutoffs}
+        object.__setattr__(self, "cutoffs", tuple(sorted(moments)))
 
 
 @dataclass(frozen=True)

@@ -29,12 +29,12 @@ from matinee.operators.forecast import history
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, z_score
 from matinee.operators.forecast.members import ensemble
 from matinee.operators.forecast.spec import ForecastSpec, Step
-from matinee.operators.forecast.tasks import POINTS_PER_BATCH, predict_points, training_points
+from matinee.operators.forecast.tasks import SERIES_PER_BATCH, fit_each, predict_points
 from matinee.session import task_count
 
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
-_GROUPS_PER_TASK = 8
+_GROUPS_PER_TASK = 16
 
 
 class _Call:
@@ -83,7 +83,7 @@ class _Forecast:
         key, time, value = input_data[:3]
         if key != self._key and self._times:
             self._end_series()
-            if sum(len(points) for _, points in self._waiting) >= POINTS_PER_BATCH:
+            if len(self._waiting) == SERIES_PER_BATCH:
                 yield from self._forecast_waiting()
         if len(self._times) == history.MAX_POINTS:
             raise ValueError(f"The series {key} is too long for the table function; use ModelStore.train.")
@@ -94,8 +94,7 @@ class _Forecast:
     def terminate(self):
         if self._times:
             self._end_series()
-        if self._waiting:
-            yield from self._forecast_waiting()
+        yield from self._forecast_waiting()
 
     def _end_series(self) -> None:
         usable = np.isfinite(self._values)
@@ -108,20 +107,18 @@ class _Forecast:
         }
         problem = next((message for message, found in problems.items() if found), None)
         if problem is None:
-            columns = {"ts": time, "value": value, "weight": np.ones(len(time)), "spread": np.zeros(len(time))}
-            points = training_points(self._call.spec, columns, self._call.step.length // _MICROSECOND)
-            self._waiting.append((self._key, points))
+            self._waiting.append((self._key, {"ts": time, "value": value}))
         elif self._call.spec.on_error == "abort":
             raise ValueError(f"Cannot train the series {self._key}: {problem}")
 
     def _forecast_waiting(self):
-        call, (keys, batch) = self._call, zip(*self._waiting)
-        self._waiting = []
-        for key, state in zip(keys, ensemble.fit(list(batch), call.spec.method)):
+        call, waiting, self._waiting = self._call, self._waiting, []
+        states = fit_each(call.spec, ((fields, call.step.length // _MICROSECOND) for _, fields in waiting))
+        for (key, _), state in zip(waiting, states):
             future = call.future(_EPOCH + state["last"] * _MICROSECOND)
-            micros = np.array([(time - _EPOCH) // _MICROSECOND for time in future])
-            for time, forecast, error in zip(future, *predict_points(call.spec, state, {"ts": micros})[:2].tolist()):
-                row = time, forecast, forecast - error * call.z, forecast + error * call.z
+            predicted = predict_points(call.spec, state, {"ts": np.array(future, "datetime64[us]").astype(np.int64)})
+            forecast, margin = predicted["forecast"], predicted["std_error"] * call.z
+            for row in zip(future, *np.array([forecast, forecast - margin, forecast + margin]).tolist()):
                 yield (key, *row) if call.spec.series else row
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from matinee.operators.forecast.history import feature_names
+from matinee.operators.forecast.history import MIN_OBSERVATIONS, feature_names
 from matinee.operators.forecast.members import ensemble
-from matinee.operators.forecast.members.points import CLOCK_IS_CATEGORY, Points, clock_features
+from matinee.operators.forecast.members.points import CLOCK_IS_CATEGORY, Points, clock_features, feature_levels
 from matinee.operators.forecast.spec import ForecastSpec
 
 # Enough points to make numpy's cost per call negligible, and few enough to stay in the processor's cache.
 POINTS_PER_BATCH = 32_000
+SERIES_PER_BATCH = 128
+
+Fields = Mapping[str, np.ndarray]
+"""The points of one series, field by field, with times in microseconds."""
+
+_OUTCOME = "struct<cutoff: timestamp_ntz, ts: timestamp_ntz, actual: double, forecast: double, std_error: double>"
 
 
 def prediction_names(spec: ForecastSpec) -> list[str]:
@@ -26,41 +32,96 @@ def prediction_names(spec: ForecastSpec) -> list[str]:
     return ["forecast", "std_error", *(f"{name}_forecast" for name in members if len(members) > 1)]
 
 
-def _features(spec: ForecastSpec, columns: Mapping[str, np.ndarray]) -> tuple[np.ndarray, tuple[bool, ...]]:
-    rows = [columns[name] for name in feature_names(spec)]
+def _features(spec: ForecastSpec, fields: Fields) -> tuple[np.ndarray, tuple[bool, ...]]:
+    rows = [fields[name] for name in feature_names(spec)]
     is_category = tuple(name in spec.categories for name in spec.features)
     if spec.clock_features:
-        return np.vstack([*rows, clock_features(columns["ts"])]), is_category + CLOCK_IS_CATEGORY
+        return np.vstack([*rows, clock_features(fields["ts"])]), is_category + CLOCK_IS_CATEGORY
     return np.vstack(rows), is_category
 
 
-def training_points(spec: ForecastSpec, columns: Mapping[str, np.ndarray], step: int) -> Points:
-    """A series in time order, from the fields of its points and its step in microseconds."""
-    order = np.argsort(columns["ts"])
-    columns = {name: values[order] for name, values in columns.items()}
-    time, weight = columns["ts"], columns["weight"] / columns["weight"].mean()
-    span = int(time[0]), int(time[-1]), float(step)
-    return Points(time, *_features(spec, columns), *span, columns["value"], weight, columns["spread"])
-
-
-def predict_points(spec: ForecastSpec, state: dict, columns: Mapping[str, np.ndarray]) -> np.ndarray:
-    """One row for each of the ``prediction_names``, and one column for each point."""
-    points = Points(columns["ts"], *_features(spec, columns), state["first"], state["last"], state["step"])
-    return ensemble.predict(state, points, spec.method)[: len(prediction_names(spec))]
+def _select(fields: Fields, chosen: np.ndarray) -> Fields:
+    return {name: values[chosen] for name, values in fields.items()}
+
+
+def _training_points(spec: ForecastSpec, fields: Fields, step: int) -> Points:
+    fields = _select(fields, np.argsort(fields["ts"]))
+    time, (features, is_category) = fields["ts"], _features(spec, fields)
+    weight = fields.get("weight", np.ones(len(time)))
+    return Points(
+        time,
+        features,
+        is_category,
+        first=int(time[0]),
+        last=int(time[-1]),
+        step=float(step),
+        levels=list(map(feature_levels, features, is_category)),
+        value=fields["value"],
+        weight=weight / weight.mean(),
+        spread=fields.get("spread", 0.0),
+    )
+
+
+def fit_each(spec: ForecastSpec, histories: Iterable[tuple[Fields, int]]) -> Iterator[dict]:
+    """The state for each pair of points and step, fitted a batch at a time."""
+    batch = []
+    for fields, step in histories:
+        batch.append(_training_points(spec, fields, step))
+        if len(batch) == SERIES_PER_BATCH or sum(map(len, batch)) >= POINTS_PER_BATCH:
+            yield from ensemble.fit(batch, spec.method)
+            batch = []
+    if batch:
+        yield from ensemble.fit(batch, spec.method)
 
 
-def unpack(arrays: pa.Array) -> Iterator[dict[str, np.ndarray]]:
-    """Each array of structs as a numpy view of every field, with timestamps as microseconds."""
+def predict_points(spec: ForecastSpec, state: dict, fields: Fields) -> Fields:
+    """The ``prediction_names`` for each point."""
+    seen = (state[name] for name in ("first", "last", "step", "levels"))
+    predicted = ensemble.predict(state, Points(fields["ts"], *_features(spec, fields), *seen), spec.method)
+    return dict(zip(prediction_names(spec), predicted))
+
+
+def _backtest_each(
+    spec: ForecastSpec, histories: Sequence[tuple[Fields, int]], folds: Iterable[Fields]
+) -> list[list[Fields]]:
+    """For each series, the outcomes of every fold that has enough points before it and any within it."""
+    cases = []
+    for index, ((fields, step), own) in enumerate(zip(histories, folds)):
+        for cutoff, end in zip(own["cutoff"], own["end"]):
+            is_past = fields["ts"] <= cutoff
+            future = _select(fields, ~is_past & (fields["ts"] <= end))
+            if is_past.sum() >= MIN_OBSERVATIONS and len(future["ts"]):
+                cases.append(((fields, is_past, step), (index, cutoff, future)))
+    states = fit_each(spec, ((_select(fields, is_past), step) for (fields, is_past, step), _ in cases))
+    outcomes = [[] for _ in histories]
+    for state, (_, (index, cutoff, future)) in zip(states, cases):
+        known = {"cutoff": np.full(len(future["ts"]), cutoff), "ts": future["ts"], "actual": future["value"]}
+        outcomes[index].append(known | predict_points(spec, state, future))
+    return outcomes
+
+
+def unpack(arrays: pa.Array) -> Iterator[Fields]:
+    """Each array of structs as numpy views of its fields."""
     flat = arrays.flatten()
     columns = {
-        field.name: (values.cast(pa.int64()) if field.name == "ts" else values).to_numpy(zero_copy_only=False)
-        for field, values in zip(flat.type, flat.flatten())
+        name: (values.cast(pa.int64()) if pa.types.is_timestamp(values.type) else values).to_numpy(zero_copy_only=False)
+        for name, values in zip(flat.type.names, flat.flatten())
     }
     sizes = arrays.value_lengths().to_numpy()
     for end, size in zip(sizes.cumsum(), sizes):
         yield {name: values[end - size : end] for name, values in columns.items()}
 
 
+def pack(rows: Sequence[Sequence[Fields]], struct: pa.StructType) -> pa.Array:
+    """One array of structs for each row, from the row's pieces."""
+    pieces, first = [piece for row in rows for piece in row], struct.names[0]
+    columns = [
+        pa.array(np.concatenate([one[field.name] for one in pieces]) if pieces else [], field.type) for field in struct
+    ]
+    offsets = np.cumsum([0, *(sum(len(piece[first]) for piece in row) for row in rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, struct.names))
+
+
 def _records(array: pa.Array):
     """Like ``to_pylist``, but lists become numpy arrays."""
     if not pa.types.is_struct(array.type):
@@ -68,56 +129,31 @@ def _records(array: pa.Array):
     return [dict(zip(array.type.names, row)) for row in zip(*map(_records, array.flatten()))]
 
 
-def _fit_all(spec: ForecastSpec, histories: pa.Array, steps: pa.Array) -> Iterator[dict]:
-    batch, size = [], 0
-    for columns, step in zip(unpack(histories), steps.cast(pa.int64()).to_pylist()):
-        batch.append(training_points(spec, columns, step))
-        size += len(batch[-1])
-        if size >= POINTS_PER_BATCH:
-            yield from ensemble.fit(batch, spec.method)
-            batch, size = [], 0
-    if batch:
-        yield from ensemble.fit(batch, spec.method)
-
-
-def _predict_all(spec: ForecastSpec, states, futures: pa.Array) -> pa.Array:
-    names = prediction_names(spec)
-    blocks = [predict_points(spec, state, columns) for state, columns in zip(states, unpack(futures))]
-    offsets = np.cumsum([0, *(block.shape[1] for block in blocks)], dtype=np.int32)
-    fields = np.hstack([np.empty((len(names), 0)), *blocks])
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields), names))
-
-
-def _predictions_type(spec: ForecastSpec) -> str:
-    return f"array<struct<{', '.join(f'{name}: double' for name in prediction_names(spec))}>>"
+def fitted(spec: ForecastSpec, points: Column, step: Column, folds: Column) -> Column:
+    """A struct of the ``state`` fitted to an array of points, and the ``outcomes`` of refitting it for ``folds``.
 
+    A fold is a struct of its ``cutoff`` and its ``end``. The result is null where the points are.
+    """
+    result_type = DataType.fromDDL(f"struct<state: {ensemble.STATE}, outcomes: array<{_OUTCOME}>>")
+    state_field, outcomes_field = to_arrow_type(result_type)
 
-def fitted_state(spec: ForecastSpec, points: Column, step: Column) -> Column:
-    """The state of a model fitted to an array of points; null where the array is."""
-    state_type = DataType.fromDDL(ensemble.STATE)
-    arrow_type = to_arrow_type(state_type)
+    def fit_series(all_points: pa.Array, steps: pa.Array, all_folds: pa.Array) -> pa.Array:
+        given = all_points.is_valid().to_numpy(zero_copy_only=False)
+        histories = list(zip(unpack(all_points.drop_null()), steps.filter(given).cast(pa.int64()).to_pylist()))
+        states = pa.array(list(fit_each(spec, histories)), state_field.type)
+        outcomes = _backtest_each(spec, histories, unpack(all_folds.filter(given)))
+        results = pa.StructArray.from_arrays([states, pack(outcomes, outcomes_field.type.value_type)], result_type.names)
+        return results.take(pa.array(given.cumsum() - 1, mask=~given))
 
-    def fit_series(histories: pa.Array, steps: pa.Array) -> pa.Array:
-        given = histories.is_valid()
-        states = _fit_all(spec, histories.filter(given), steps.filter(given))
-        return pa.array([next(states) if present else None for present in given.to_pylist()], arrow_type)
-
-    return F.arrow_udf(fit_series, state_type)(points, step)
+    return F.arrow_udf(fit_series, result_type)(points, step, folds)
 
 
 def predictions(spec: ForecastSpec, state: Column, future: Column) -> Column:
     """An array with the prediction for each point of ``future``."""
+    result_type = DataType.fromDDL(f"array<struct<{', '.join(f'{name}: double' for name in prediction_names(spec))}>>")
+    prediction = to_arrow_type(result_type).value_type
 
     def predict_series(states: pa.Array, futures: pa.Array) -> pa.Array:
-        return _predict_all(spec, _records(states), futures)
-
-    return F.arrow_udf(predict_series, _predictions_type(spec))(state, future)
-
-
-def trial_predictions(spec: ForecastSpec, points: Column, step: Column, future: Column) -> Column:
-    """``predictions`` from a ``fitted_state`` that never leaves the task."""
-
-    def backtest_series(histories: pa.Array, steps: pa.Array, futures: pa.Array) -> pa.Array:
-        return _predict_all(spec, _fit_all(spec, histories, steps), futures)
+        return pack([[predict_points(spec, *pair)] for pair in zip(_records(states), unpack(futures))], prediction)
 
-    return F.arrow_udf(backtest_series, _predictions_type(spec))(points, step, future)
+    return F.arrow_udf(predict_series, result_type)(state, future)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.accuracy import error_metrics
-from matinee.operators.forecast.history import MIN_OBSERVATIONS, steps_after
+from matinee.operators.forecast.history import steps_after
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, with_bounds, z_score
 from matinee.operators.forecast.spec import Evaluation, ForecastSpec
-from matinee.operators.forecast.tasks import fitted_state, trial_predictions
+from matinee.operators.forecast.tasks import fitted
 
 
 def fit(histories: DataFrame, spec: ForecastSpec) -> DataFrame:
@@ -20,40 +20,43 @@ def fit(histories: DataFrame, spec: ForecastSpec) -> DataFrame:
     trainable = F.when(F.col("message").isNull(), F.col("points"))
     if spec.on_error == "abort":
         name = "to_json(series, map('ignoreNullFields', 'false'))" if spec.series else "'of this model'"
-        trainable = trainable.otherwise(F.expr(f"raise_error('Cannot train the series ' || {name} || ': ' || message)"))
-    fitted = histories.withColumn("state", fitted_state(spec, trainable, F.col("step"))).drop("points")
-    return fitted.join(_backtest(histories, spec), "series", "left") if spec.evaluation else fitted
+        failure = F.expr(f"raise_error('Cannot train the series ' || {name} || ': ' || message)")
+        trainable = trainable.otherwise(failure)
+    profile = [name for name in histories.columns if name != "points"]
+    results = histories.withColumn("fitted", fitted(spec, trainable, F.col("step"), _folds(spec.evaluation)))
+    models = results.select(*profile, "fitted.*")
+    return _with_metrics(models) if spec.evaluation else models.drop("outcomes")
 
 
-def _folds(histories: DataFrame, evaluation: Evaluation) -> DataFrame:
-    """One row per series and cut-off, with the points up to it as ``past`` and those to predict as ``future``."""
+def _folds(evaluation: Evaluation | None) -> Column:
+    """A series' cut-offs, each with the end of its horizon."""
+    if evaluation is None:
+        return F.expr("cast(array() as array<struct<cutoff: timestamp_ntz, end: timestamp_ntz>>)")
     if evaluation.cutoffs:
-        cutoffs = F.lit(list(evaluation.cutoffs)).cast("array<timestamp_ntz>")
+        cutoffs = f"cast(array({', '.join(map(repr, evaluation.cutoffs))}) as array<timestamp_ntz>)"
     else:
         earlier = steps_after("last_ts", f"(-{evaluation.horizon} * fold)")
-        cutoffs = F.expr(f"transform(sequence(1, {evaluation.folds}), fold -> {earlier})")
+        cutoffs = f"transform(sequence({evaluation.folds}, 1), fold -> {earlier})"
     end = steps_after("cutoff", str(evaluation.horizon))
-    return (
-        histories.where("message is null")
-        .withColumn("cutoff", F.explode(cutoffs))
-        .withColumn("past", F.expr("filter(points, point -> point.ts <= cutoff)"))
-        .withColumn("future", F.expr(f"sort_array(filter(points, point -> point.ts > cutoff and point.ts <= {end}))"))
-        .where(f"size(past) >= {MIN_OBSERVATIONS} and size(future) > 0")
-    )
+    return F.expr(f"transform({cutoffs}, cutoff -> struct(cutoff as cutoff, {end} as end))")
 
 
-def _backtest(histories: DataFrame, spec: ForecastSpec) -> DataFrame:
-    predicted = trial_predictions(spec, F.col("past"), F.col("step"), F.col("future")).alias("predicted")
-    outcomes = (
-        _folds(histories, spec.evaluation)
-        .select("series", "cutoff", F.inline(F.arrays_zip("future", predicted)))
-        .selectExpr("series", "cutoff", "future.ts", "future.value as actual", "predicted.*")
+def _with_metrics(models: DataFrame) -> DataFrame:
+    """Turn each model's ``outcomes`` into rows, give them bounds, and gather them again with their errors."""
+    model = [name for name in models.columns if name not in ("series", "outcomes")]
+    outcomes = models.select("series", *model, F.posexplode_outer("outcomes")).select(
+        "series", F.when(F.expr("coalesce(pos, 0) = 0"), F.struct(*model)).alias("model"), "col.*"
     )
-    outcome = F.struct("cutoff", "ts", "actual", "forecast", "lower_bound", "upper_bound")
+    outcome = "struct(cutoff, ts, actual, forecast, lower_bound, upper_bound)"
     return (
         with_bounds(outcomes, z_score(DEFAULT_INTERVAL))
         .groupBy("series")
-        .agg(F.sort_array(F.collect_list(outcome)).alias("backtest"), F.struct(*error_metrics()).alias("metrics"))
+        .agg(
+            F.first("model", ignorenulls=True).alias("model"),
+            F.expr(f"sort_array(collect_list({outcome}) filter (where ts is not null)) as backtest"),
+            F.when(F.count("ts") > 0, F.struct(*error_metrics())).alias("metrics"),
+        )
+        .select("series", "model.*", "backtest", "metrics")
     )
 
 

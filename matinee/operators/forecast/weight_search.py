@@ -14,10 +14,11 @@ from matinee.operators.forecast.history import pack_histories
 from matinee.operators.forecast.members.points import DAY
 from matinee.operators.forecast.members.smoothing import smooth
 from matinee.operators.forecast.spec import ForecastSpec
-from matinee.operators.forecast.tasks import unpack
+from matinee.operators.forecast.tasks import pack, unpack
 
 WEIGHTS = (0.05, 0.1, 0.2, 0.4)
 _TIE = 1e-9
+_TRIAL = ("alpha", "gamma", "sse", "next_forecast")
 
 
 def search_smoothing_weights(
@@ -29,17 +30,19 @@ def search_smoothing_weights(
     of squared errors, and ``next_forecast`` their forecast for the day after the last observation.
     """
     pairs = list(product(sorted(weights), repeat=2))
+    alpha, gamma = np.array(pairs, float).T
 
     def try_weights(histories: pa.Array) -> pa.Array:
-        series = [(points, np.argsort(points["ts"])) for points in unpack(histories)]
-        weekdays = [points["ts"][order] // DAY % 7 for points, order in series]
-        squares, level, season = smooth([points["value"][order] for points, order in series], weekdays, 7, pairs)
-        ahead = level + season[np.arange(len(series)), [(days[-1] + 1) % 7 for days in weekdays]]
-        fields = [*np.tile(pairs, (len(series), 1)).T, squares.ravel(), ahead.ravel()]
-        trials = pa.StructArray.from_arrays(fields, ["alpha", "gamma", "sse", "next_forecast"])
-        return pa.ListArray.from_arrays(np.arange(len(series) + 1, dtype=np.int32) * len(pairs), trials)
-
-    tried = F.arrow_udf(try_weights, "array<struct<alpha: double, gamma: double, sse: double, next_forecast: double>>")
+        series = [(fields, np.argsort(fields["ts"])) for fields in unpack(histories)]
+        weekdays = [fields["ts"][order] // DAY % 7 for fields, order in series]
+        results = smooth([fields["value"][order] for fields, order in series], weekdays, 7, pairs)
+        trials = [
+            [{"alpha": alpha, "gamma": gamma, "sse": squares, "next_forecast": level + season[(days[-1] + 1) % 7]}]
+            for days, squares, level, season in zip(weekdays, *results)
+        ]
+        return pack(trials, pa.struct(dict.fromkeys(_TRIAL, pa.float64())))
+
+    tried = F.arrow_udf(try_weights, f"array<struct<{', '.join(f'{name}: double' for name in _TRIAL)}>>")
     spec = ForecastSpec(day, target, keys, features=(), frequency="1 day", on_duplicate="sum")
     return (
         pack_histories(observed, spec.resolved(observed.schema))

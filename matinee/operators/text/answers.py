@@ -38,7 +38,7 @@ _WHOLE_VISIT = """
 
 _MIN_OVERLAP = 0.5
 _ASKS_FOR_NUMBER = r"(?i)\bhow (many|much|long|old|often)\b"
-_FILLER = rf"(?:[\s.,;:!?]+|\b(?:{'|'.join(sorted(word for word in STOP_WORDS if len(word) > 1))})\b){{1,8}}"
+_FILLER = rf"(?:[\s.,;:!?]{{1,8}}+|\b(?:{'|'.join(sorted(word for word in STOP_WORDS if len(word) > 1))})\b){{1,8}}"
 
 
 def _mentions(terms: str) -> str:
@@ -63,7 +63,7 @@ def _answering_piece(sentence: str, question: str) -> str:
         _at as place,
         _piece as piece)"""
     return let(
-        f"if(_chosen.informs, regexp_replace(_chosen.piece, r'(?U)^{_FILLER}|[\\s.,;:!?]{{1,8}}\\z', ''), {sentence})",
+        f"if(_chosen.informs, regexp_replace(_chosen.piece, r'(?U)^{_FILLER}|{_FILLER}\\z', ''), {sentence})",
         _pieces=f"split({sentence}, _mentions)",
         _chosen=f"array_max(transform(_pieces, (_piece, _at) -> {merit}))",
     )
@@ -74,7 +74,7 @@ def answer(text: str, question: str) -> str:
     candidate = f"struct({_overlap('_sentence')} as score, -_at as earliness, _sentence as sentence)"
     found = f"struct({_answering_piece('_best.sentence', question)} as answer, _best.score as score)"
     from_best_sentence = let(
-        f"if(_best.score > {_MIN_OVERLAP}, {found}, null)",
+        f"if(_best.score > {_MIN_OVERLAP}, cast({found} as {ANSWER_TYPE}), null)",
         _best=f"array_max(transform({sentences(text)}, (_sentence, _at) -> {candidate}))",
     )
     return let(
@@ -102,7 +102,7 @@ def yes_no(text: str, question: str) -> str:
         abs(_balance) as confidence,
         if(_balance = 0, null, {strongest}.clause) as evidence)"""
     return let(
-        f"if(_balance is null or _slant is null, null, {verdict})",
+        f"if(_balance is null or _slant is null, null, cast({verdict} as {YES_NO_TYPE}))",
         _slant=f"sign({sentiment.valence(question, weight_of)})",
         _asked=f"filter({content_words(question)}, _term -> {is_topic})",
         _mentions=_mentions("_asked"),

@@ -5,6 +5,8 @@ The scorer is a table of one weight per feature. It grows with the vocabulary, s
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,24 @@ from matinee.session import checkpoint
 
 # Every text has the empty feature, whose counts are those of the classes and whose weight is their prior.
 _EVERY_TEXT = "''"
-_SMOOTHING = 20
+_SMOOTHING = 2
 # Weights are whole millionths, so that their sum does not depend on the order of the rows.
 _UNIT = 1_000_000
 # Overlapping features are far from independent, so the plain log-odds would be much too sure.
 _TEMPERATURE = 8
 
 
-def _features(text: str) -> Column:
+def _by_feature(rows: DataFrame, text: str, *kept: Column | str) -> DataFrame:
+    """One row of the ``kept`` columns for each distinct ``feature`` of a text."""
     pairs = "transform(_words, (_word, _at) -> concat_ws(' ', get(_words, _at - 1), _word))"
     features = let(f"array_distinct(array({_EVERY_TEXT}) || _words || {pairs})", _words=words(quoted(text)))
-    return F.explode(F.expr(features)).alias("feature")
+    return rows.select(*kept, F.expr(f"{features} as feature")).withColumn("feature", F.explode_outer("feature"))
 
 
-def count_features(labelled: DataFrame, text: str, is_positive: Column) -> DataFrame:
+def _count_features(labelled: DataFrame, text: str, is_positive: Column) -> DataFrame:
     """For each feature, how many positive and how many negative texts hold it."""
     return (
-        labelled.select(is_positive.alias("is_positive"), _features(text))
+        _by_feature(labelled, text, is_positive.alias("is_positive"))
         .groupBy("feature")
         .agg(F.expr("count_if(is_positive) as n_positive"), F.expr("count_if(not is_positive) as n_negative"))
     )
@@ -41,18 +44,21 @@ def _class_sizes(counts: DataFrame) -> tuple[int, int]:
 
 
 def train_scorer(labelled: DataFrame, text: str, is_positive: Column) -> DataFrame:
-    """The feature counts with a ``weight``: the log-odds, drawn towards 0 for rare features.
+    """The feature counts with a ``weight``: the log-odds less its standard error, so rare features count little.
 
     If either class has no text, there is nothing to learn and every weight is 0.
     """
-    counts = checkpoint(count_features(labelled, text, is_positive))
+    counts = checkpoint(_count_features(labelled, text, is_positive))
     positives, negatives = _class_sizes(counts)
     if not (positives and negatives):
         return counts.withColumn("weight", F.lit(0).cast("bigint"))
     floor = _SMOOTHING / (positives + negatives)
-    evidence = f"(n_positive / {positives} + {floor}d) / (n_negative / {negatives} + {floor}d)"
-    odds = f"if(feature = {_EVERY_TEXT}, n_positive / n_negative, {evidence})"
-    return counts.withColumn("weight", F.expr(f"bigint(round({_UNIT} * ln({odds})))"))
+    in_favour, against = F.col("n_positive") + floor * positives, F.col("n_negative") + floor * negatives
+    prior = math.log(positives / negatives)
+    evidence, doubt = F.log(in_favour / against) - prior, F.sqrt(1 / in_favour + 1 / against)
+    shrunk = F.signum(evidence) * F.greatest(F.abs(evidence) - doubt, F.lit(0))
+    weight = F.when(F.expr(f"feature = {_EVERY_TEXT}"), prior).otherwise(shrunk)
+    return counts.withColumn("weight", F.round(_UNIT * weight).cast("bigint"))
 
 
 def training_size(scorer: DataFrame) -> int:
@@ -63,7 +69,7 @@ def training_size(scorer: DataFrame) -> int:
 def score_texts(rows: DataFrame, text: str, scorer: DataFrame) -> DataFrame:
     """Replace each non-null text by its ``sentiment`` from -1 to 1. The other columns must identify the row."""
     others = [name for name in rows.columns if name != text]
-    weighted = lookup_join(rows.select(*others, _features(text)), scorer.select("feature", "weight"), ["feature"])
+    weighted = lookup_join(_by_feature(rows, text, *others), scorer.select("feature", "weight"), ["feature"])
     return weighted.groupBy(*others).agg(
         F.expr(f"tanh(coalesce(sum(weight), 0) / {_UNIT * _TEMPERATURE}) as sentiment")
     )

@@ -21,6 +21,7 @@ from matinee.sources.inputs import literal_rows
 _PLACES_PER_WORD = 3
 _BITS_PER_PLACE = 21
 _STOP_WORD_WEIGHT = 0.25
+_TEXTS_AT_A_TIME = 128
 
 
 def _hashed_words(text: str) -> str:
@@ -29,13 +30,13 @@ def _hashed_words(text: str) -> str:
     return f"transform({words(text)}, _word -> if({is_one_of('_word', STOP_WORDS)}, -1, 1) * {hashed})"
 
 
-def as_rows(matrix: np.ndarray, missing: pa.Array | None = None) -> pa.Array:
+def _as_rows(matrix: np.ndarray, missing: pa.Array | None = None) -> pa.Array:
     """A matrix as an Arrow array with one list for each of its rows."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=missing)
 
 
-def _unit_vectors(hashed: pa.Array, n_dims: int) -> pa.Array:
+def _unit_vectors(hashed: pa.Array, n_dims: int) -> np.ndarray:
     """Scatter each text's words into a vector. A word counts by the root of how often it occurs."""
     text = np.arange(len(hashed)).repeat(hashed.value_lengths().fill_null(0))
     coded = hashed.flatten().dictionary_encode()
@@ -51,7 +52,7 @@ def _unit_vectors(hashed: pa.Array, n_dims: int) -> pa.Array:
     vectors = np.bincount(places.ravel(), signed.ravel(), len(hashed) * n_dims).reshape(-1, n_dims).astype(float)
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     vectors[lengths == 0, 0], lengths[lengths == 0] = 1, 1
-    return as_rows((vectors / lengths[:, None]).astype(np.float32), hashed.is_null())
+    return vectors / lengths[:, None]
 
 
 def with_embedding(
@@ -66,7 +67,11 @@ def with_embedding(
         return with_model_result(rows, using, [F.expr(embeddable)], output, "array<float>")
 
     def scatter_words(hashed: pa.Array) -> pa.Array:
-        return _unit_vectors(hashed, n_dims)
+        vectors = np.empty((len(hashed), n_dims), np.float32)
+        for start in range(0, len(hashed), _TEXTS_AT_A_TIME):
+            part = slice(start, start + _TEXTS_AT_A_TIME)
+            vectors[part] = _unit_vectors(hashed[part], n_dims)
+        return _as_rows(vectors, hashed.is_null())
 
     return rows.withColumn(output, F.arrow_udf(scatter_words, "array<float>")(F.expr(_hashed_words(embeddable))))
 
@@ -89,7 +94,7 @@ def search(
     def cosines(embeddings: pa.Array) -> pa.Array:
         matrix = embeddings.flatten().to_numpy().reshape(-1, n_dims)
         # Unlike a matrix product, a sum along each row gives equal vectors exactly equal cosines.
-        return as_rows(np.column_stack([(matrix[:, one != 0] * one[one != 0]).sum(axis=1) for one in wanted]))
+        return _as_rows(np.column_stack([(matrix[:, one != 0] * one[one != 0]).sum(axis=1) for one in wanted]))
 
     best_first = Window.partitionBy("pos").orderBy(F.desc("col"), key)
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from matinee.functions.words import quoted
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -61,15 +63,20 @@ def model_function(model: TextModel, value_type: str) -> Callable[[Column], Colu
     return F.arrow_udf(call_model, outcome_type).asNondeterministic()
 
 
+def all_present(names: Iterable[str]) -> str:
+    """SQL for whether none of the named inputs is null, to guard the call of a ``model_function``.
+
+    The guard also keeps Spark from inlining an input's expression into the call, as it is then used twice.
+    Spark 4.1 cannot run a Python function whose argument holds nested lambdas, as the built-in methods do.
+    """
+    return " and ".join(f"{name} is not null" for name in names)
+
+
 def with_model_result(
     rows: DataFrame, model: TextModel, inputs: Sequence[Column | str], output: str, value_type: str
 ) -> DataFrame:
     """Add the model's result as ``output``, and why a row's call failed as ``<output>_error``."""
-    arguments = F.struct(*(_named(value, f"input_{number}") for number, value in enumerate(inputs)))
-    called = rows.withColumn("_outcome", model_function(model, value_type)(arguments))
-    outcome = {output: F.col("_outcome.value"), f"{output}_error": F.col("_outcome.error")}
-    return called.withColumns(outcome).drop("_outcome")
-
-
-def _named(value: Column | str, name: str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).alias(name)
+    named = {f"_input_{n}": F.col(quoted(one)) if isinstance(one, str) else one for n, one in enumerate(inputs)}
+    outcome = F.when(F.expr(all_present(named)), model_function(model, value_type)(F.struct(*named)))
+    results = {output: F.col("_outcome.value"), f"{output}_error": F.col("_outcome.error")}
+    return rows.withColumns(named).withColumn("_outcome", outcome).withColumns(results).drop("_outcome", *named)

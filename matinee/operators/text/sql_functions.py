@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from matinee.operators.text.answers import ANSWER_TYPE, answer
-from matinee.operators.text.models import TextModel, model_function
+from matinee.operators.text.models import TextModel, all_present, model_function
 from matinee.operators.text.sentiment import sentiment
 from matinee.operators.text.stand_in import STAND_IN
 from matinee.operators.text.summary import summary
@@ -50,7 +50,7 @@ def _define(
 ) -> None:
     if isinstance(using, TextModel):
         spark.udf.register(f"{name}_outcome", model_function(using, returns))
-        body = f"{name}_outcome(struct({', '.join(parameters)})).value"
+        body = f"if({all_present(parameters)}, {name}_outcome(struct({', '.join(parameters)})).value, null)"
     elif using is None:
         body = built_in(*parameters)
     elif using.literal:

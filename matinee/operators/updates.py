@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,18 +45,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return reduced.select(*keys, "_latest.*", *totals)
 
 
-def adding_up(keys: Sequence[str], **aggregates: Callable) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge of two tables of totals: known keys are updated and new ones inserted.
+def adding_up(keys: Sequence[str], **rules: Callable) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge of two tables of totals with one row per non-null key: known keys are updated, new ones inserted.
 
-    Every other column is summed, unless another aggregate is named for it, as in ``last_seen=F.max``.
+    The two values of every other column are added, unless another rule is named for it, as in
+    ``last_seen=F.greatest``. As in a sum, the result is null only if both are.
     """
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        totals = (
-            aggregates.get(name, F.sum)(name).cast(kind).alias(name)
-            for name, kind in changes.dtypes
-            if name not in keys
-        )
-        return stored.unionByName(changes).groupBy(*keys).agg(*totals).select(*changes.columns)
+        def merged(name: str, kind: str) -> Column:
+            old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+            return F.coalesce(rules.get(name, operator.add)(old, new).cast(kind), old, new).alias(name)
+
+        joined = stored.alias("old").join(changes.alias("new"), list(keys), "full")
+        return joined.select(*(name if name in keys else merged(name, kind) for name, kind in changes.dtypes))
 
     return combine

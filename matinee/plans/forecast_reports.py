@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.dates import midnight, second_start
+from matinee.functions.dates import midnight
 from matinee.operators.accuracy import overlay
 from matinee.operators.calendar import DATE_FEATURES, Period, TimeSplit, calendar, recent, with_date_features
 from matinee.operators.forecast import Evaluation, ForecastSpec
@@ -113,7 +113,7 @@ def long_series_forecast(
     """Train on the tickets posted in each second across the chain, and predict the seconds after training ends."""
     space = Workspace(spark, data_dir, output_dir)
     is_past = F.col("posted_at") < TimeSplit.at(today).score.first
-    postings = space.input("ticket_sales").withColumn("second", second_start("posted_at"))
+    postings = space.input("ticket_sales").withColumn("second", F.window("posted_at", "1 second").start)
     past, later = (to_series(postings.where(part), [], "second", "qty") for part in (is_past, ~is_past))
     model = space.models.train("per_second", past, ForecastSpec("second", "qty", frequency="1 second", on_error="skip"))
     return model.predict(later, keep=["qty"]).selectExpr("ts", "qty as actual", "forecast")

@@ -21,9 +21,10 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_predictions_overlay(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 6, 15), model_name: str = "spring_fast"
+    spark: SparkSession, data_dir: str, today: date | None = date(2024, 6, 15), model_name: str = "spring_fast"
 ) -> DataFrame:
     """Chart data: each series' actuals of the year so far, and the model's latest run from a week ago on."""
+    today = today or date.today()
     space, year_so_far = Workspace(spark, data_dir), Period(today.replace(month=1, day=1), today)
     days = densify(space.observations(year_so_far), space.all_series(), "ticket_date", year_so_far)
     runs = space.input("past_predictions").where(F.col("model_name") == model_name)

@@ -164,7 +164,7 @@ def daily_totals_incremental_merge(
         changes = postings.groupBy(*SALE_KEY).agg(
             *map(F.expr, (*_TOTALS, "max(posted_at) as last_posted_at", "1 as n_batches"))
         )
-        totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.max), Batch(f"posted {start or ''}..{end or ''}"))
+        totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.greatest), Batch(f"posted {start or ''}..{end or ''}"))
     return totals.read()
 
 

@@ -56,5 +56,5 @@ def apply_offer_edits(reviews: StoredTable, seen: StoredTable) -> BatchHandler:
 
 def keep_sentiment_windows(windows: StoredTable, days: int = 7) -> BatchHandler:
     """Add each review to the ``window_counts`` of its cinema."""
-    add_counts = adding_up(["cinema_id", "window_start"], lowest_sentiment=F.min)
+    add_counts = adding_up(["cinema_id", "window_start"], lowest_sentiment=F.least)
     return lambda reviews, batch: windows.merge(window_counts(reviews, days), add_counts, batch)

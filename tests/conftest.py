@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-Xmn400m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the time zone, so the tests run in one with daylight saving.
