@@ -1,12 +1,8 @@
-"""Words and sentences, as SQL.
-
-Each function takes SQL expressions and returns one. Text functions are written this way so that one
-definition serves both the DataFrame API and ``create function``. Values from callers never enter the SQL text.
-"""
+"""Words and sentences, as SQL expressions of a text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from matinee.functions.sql import is_one_of
 
 LETTER = r"[\p{L}\p{M}]"
 APOSTROPHE = r"[\x27’]"
@@ -28,23 +24,6 @@ STOP_WORDS = frozenset(
 )
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def let(body: str, **bindings: str) -> str:
-    """Evaluate each binding once, in order, and then ``body``. SQL has no other way to name a value."""
-    for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
-def is_one_of(word: str, choices: Iterable[str]) -> str:
-    """Whether a word is in a fixed list of plain words. Spark turns the list into a hash set."""
-    return f"{word} in ({', '.join(map(repr, sorted(choices)))})"
-
-
 def words(text: str, min_length: int = 1) -> str:
     """The longest runs of letters and marks, lower-cased, in order."""
     return f"regexp_extract_all(lower({text}), r'{LETTER}{{{min_length},}}+', 0)"
@@ -55,16 +34,6 @@ def content_words(text: str) -> str:
     return f"array_distinct(filter({words(text)}, _word -> not {is_one_of('_word', STOP_WORDS)}))"
 
 
-def tally(items: str) -> str:
-    """An array as structs of each distinct ``item`` and its count ``n``. Sorting keeps a long array from being slow."""
-    run = "struct(get(_starts, _run + 1) - _start as n, get(_sorted, _start) as item)"
-    return let(
-        f"filter(transform(_starts, (_start, _run) -> {run}), _one -> _one.n > 0)",
-        _sorted=f"sort_array({items})",
-        _starts="filter(sequence(0, size(_sorted)), _at -> not get(_sorted, _at) <=> get(_sorted, _at - 1))",
-    )
-
-
 def without_endings(text: str) -> str:
     """Lower-case text with the common English endings taken off its words: "seats" and "seated" give "seat"."""
     return f"regexp_replace({text}, r'(?:ing|ed|es|e|s(?<!ss))(?!{LETTER})(?<={LETTER}{{5}})', '')"

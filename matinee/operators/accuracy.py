@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.errors import error_metrics
 from matinee.functions.numbers import is_finite
 from matinee.functions.strings import unquote
 from matinee.operators.series import to_series
@@ -14,28 +15,6 @@ SALES_DAY = ["cinema_id", "ticket_type", "ticket_date"]
 PREDICTION_KEY = ["model_name", "cinema_id", "series", "ts"]
 _TIE = 1e-9
 
-_ERROR_METRICS = {
-    "n_points": "count(*)",
-    "n_nonzero": "count_if(actual != 0)",
-    "n_over": "count_if(forecast > actual)",
-    "mae": "avg(abs(forecast - actual))",
-    "rmse": "sqrt(avg((forecast - actual) * (forecast - actual)))",
-    "mape": "avg(abs(try_divide(forecast - actual, actual)))",
-    "smape": "avg(try_divide(2 * abs(forecast - actual), abs(forecast) + abs(actual)))",
-    "coverage": (
-        "avg(int(lower_bound <= actual and actual <= upper_bound)) "
-        "filter (where abs(lower_bound) < double('inf') and abs(upper_bound) < double('inf'))"
-    ),
-}
-
-
-def error_metrics(*names: str) -> list[Column]:
-    """Aggregates over ``actual``, ``forecast`` and its bounds: the named ones, or all.
-
-    ``mape`` is a fraction and leaves out actuals of 0. ``coverage`` is the share of actuals within finite bounds.
-    """
-    return [F.expr(f"{_ERROR_METRICS[name]} as {name}") for name in names or _ERROR_METRICS]
-
 
 def with_sales_day(predictions: DataFrame) -> DataFrame:
     """Add the ``ticket_type`` and ``ticket_date`` that a stored prediction is about."""

@@ -8,7 +8,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from dateutil.relativedelta import relativedelta
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.dates import each_day, iso_weekday, today_or_current, week_flag
@@ -107,6 +107,11 @@ def calendar(keys: DataFrame, period: Period, holidays: Collection[int] = SCHOOL
     return with_date_features(days, "date_value", holidays).select("date_value", *DATE_FEATURES, *keys.columns)
 
 
+def calendar_days(spark: SparkSession, period: Period, holidays: Collection[int] = SCHOOL_HOLIDAY_WEEKS) -> DataFrame:
+    """A calendar without keys: one row for each day."""
+    return calendar(spark.range(0, 1, 1, 1).drop("id"), period, holidays)
+
+
 def put_on_calendar(facts: DataFrame, days: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """Right-join facts to a calendar; ``on`` maps each key of the facts to its column in the calendar.
 

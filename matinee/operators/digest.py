@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import month_start
 from matinee.functions.numbers import finite_or_null
-from matinee.functions.words import LETTER, let
+from matinee.functions.sql import let
+from matinee.functions.words import LETTER
 from matinee.operators.distribution import lookup_join, spread
 from matinee.operators.text.sentiment import BUILT_IN_LOOKUP, valence
 from matinee.operators.text.word_tables import literal_lookup
@@ -33,14 +34,23 @@ _TOPIC_OF = literal_lookup(
 # A clause ends with its sentence or at "but", and after about 160 characters at the latest.
 _CLAUSE = r"(?siU)(?=\S)(?:but )?(.{0,160}?(?:[.!?](?!\S)|,(?= but ))|.{0,160}\S{1,40}+)"
 
+_MONTH = ["cinema_id", "month_start"]
+# A sentence with a null in it is left out.
+_BRIEFING = """concat_ws(' ',
+    coalesce(cinema_name, 'Cinema ' || cinema_id) || ', ' || monthname(month_start) || ' ' || year(month_start)
+        || ': ' || n_reviews || if(n_reviews = 1, ' review.', ' reviews.'),
+    'Unhappy: ' || int(round(100 * unhappy_share)) || '%'
+        || coalesce(' (the month before: ' || int(round(100 * share_before)) || '%)', '') || '.',
+    'Most praised: ' || praise.topic || ', in ' || praise.n || ' of them: "' || praise.quote || '"',
+    'Most blamed: ' || blame.topic || ', in ' || blame.n || ' of them: "' || blame.quote || '"'
+)"""
+
 
 def _remarks(text: str) -> str:
     """SQL for one struct per topic that a text judges: the ``topic``, its summed ``score`` and a ``quote``."""
     topics = f"transform(regexp_extract_all(lower(_clause), r'{LETTER}++', 0), _word -> {_TOPIC_OF('_word')})"
-    judged = let(
-        f"struct(if(size(_named) > 0, {valence('_clause', BUILT_IN_LOOKUP)}, 0d) as score, _clause as quote, _named as topics)",
-        _named=f"array_compact({topics})",
-    )
+    score = f"if(size(_named) > 0, {valence('_clause', BUILT_IN_LOOKUP)}, 0d)"
+    judged = let(f"struct({score} as score, _clause as quote, _named as topics)", _named=f"array_compact({topics})")
     remark = let(
         "struct(_topic as topic, _score as score, if(_score > 0, array_max(_about), array_min(_about)).quote as quote)",
         _about="filter(_judged, _one -> array_contains(_one.topics, _topic))",
@@ -69,36 +79,40 @@ def topic_opinions(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _standing_out(dated: DataFrame) -> DataFrame:
+    """The most praised and the most blamed topic of each cinema and month."""
+    most = "max(struct({0} as n, topic, {1}_quote as quote)) filter (where {0} > 0) as {1}"
+    return (
+        topic_opinions(dated, _MONTH)
+        .groupBy(*_MONTH)
+        .agg(F.expr(most.format("n_praising", "praise")), F.expr(most.format("n_blaming", "blame")))
+    )
+
+
+def _moods(dated: DataFrame) -> DataFrame:
+    """The reviews and the unhappy share of each cinema and month, and that share in the month before."""
+    earlier = F.lag(F.struct("month_start", "unhappy_share"))
+    follows = "add_months(earlier.month_start, 1) = month_start"
+    return (
+        dated.groupBy(*_MONTH)
+        .agg(F.expr("count(*) as n_reviews"), F.expr("avg(int(score <= 0)) as unhappy_share"))
+        .withColumn("earlier", earlier.over(Window.partitionBy("cinema_id").orderBy("month_start")))
+        .withColumn("share_before", F.expr(f"if({follows}, earlier.unhappy_share, null)"))
+    )
+
+
 def monthly_digest(reviews: DataFrame, cinemas: DataFrame) -> DataFrame:
     """One ``briefing`` for each cinema and month with reviews: the mood, its change, and what stood out."""
-    keys = ["cinema_id", "month_start"]
     dated = reviews.where("cinema_id is not null and review_date is not null").withColumns(
         {"month_start": month_start("review_date"), "score": finite_or_null("sentiment")}
     )
-    standing_out = (
-        topic_opinions(dated, keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("max(struct(n_praising as n, topic, praise_quote as quote)) filter (where n_praising > 0) as praise"),
-            F.expr("max(struct(n_blaming as n, topic, blame_quote as quote)) filter (where n_blaming > 0) as blame"),
-        )
-    )
-    month_before = F.lag(F.struct("month_start", "unhappy_share")).over(Window.partitionBy("cinema_id").orderBy("month_start"))
-    moods = (
-        dated.groupBy(*keys)
-        .agg(F.expr("count(*) as n_reviews"), F.expr("avg(int(score <= 0)) as unhappy_share"))
-        .withColumn("before", month_before)
-        .withColumn("share_before", F.expr("if(add_months(before.month_start, 1) = month_start, before.unhappy_share, null)"))
-    )
-    briefing = """concat_ws(' ',
-        coalesce(cinema_name, 'Cinema ' || cinema_id) || ', ' || monthname(month_start) || ' ' || year(month_start)
-            || ': ' || n_reviews || if(n_reviews = 1, ' review.', ' reviews.'),
-        'Unhappy: ' || int(round(100 * unhappy_share)) || '%'
-            || coalesce(' (the month before: ' || int(round(100 * share_before)) || '%)', '') || '.',
-        'Most praised: ' || praise.topic || ', in ' || praise.n || ' of them: "' || praise.quote || '"',
-        'Most blamed: ' || blame.topic || ', in ' || blame.n || ' of them: "' || blame.quote || '"'
-    ) as briefing"""
-    named = lookup_join(moods.join(standing_out, keys, "left"), cinemas.select("cinema_id", "cinema_name"), keys[:1])
-    return named.selectExpr(
-        *keys, "cinema_name", "n_reviews", "unhappy_share", "praise.topic as most_praised", "blame.topic as most_blamed", briefing
+    months = _moods(dated).join(_standing_out(dated), _MONTH, "left")
+    return lookup_join(months, cinemas.select("cinema_id", "cinema_name"), ["cinema_id"]).selectExpr(
+        *_MONTH,
+        "cinema_name",
+        "n_reviews",
+        "unhappy_share",
+        "praise.topic as most_praised",
+        "blame.topic as most_blamed",
+        f"{_BRIEFING} as briefing",
     )

@@ -6,11 +6,13 @@ pooled into time slots, so that no array grows with the number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType
 
-from matinee.functions.words import quoted
+from matinee.functions.sql import quoted
 from matinee.operators.distribution import oversized_groups
 from matinee.operators.forecast.spec import MEAN_MONTH, ForecastSpec, Step
 from matinee.session import task_count
@@ -34,18 +36,21 @@ def series_key(spec: ForecastSpec) -> Column:
 
 
 def feature_names(spec: ForecastSpec) -> list[str]:
-    """The names under which ``feature_values`` gives the features."""
+    """The names that the features have as fields of a point."""
     return [f"feature_{number}" for number in range(len(spec.features))]
 
 
-def feature_values(spec: ForecastSpec) -> list[str]:
-    """SQL for each feature as a double. A category becomes its hash, so no vocabulary has to be collected."""
-    return [
-        f"if({column} is null, null, double(shiftright(xxhash64(string({column})), 11)))"
-        if name in spec.categories
-        else f"double({column})"
-        for name, column in zip(spec.features, map(quoted, spec.features))
-    ]
+def encoded_features(spec: ForecastSpec, columns: Collection[str]) -> dict[str, str]:
+    """SQL for each feature among the ``columns`` as a double, by field name.
+
+    A category becomes its hash, so no vocabulary has to be collected.
+    """
+    as_category = "if({0} is null, null, double(shiftright(xxhash64(string({0})), 11)))"
+    return {
+        field: (as_category if name in spec.categories else "double({0})").format(quoted(name))
+        for field, name in zip(feature_names(spec), spec.features)
+        if name in columns
+    }
 
 
 def _one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
@@ -53,12 +58,12 @@ def _one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
     usable = f"{time} is not null"
     if isinstance(rows.schema[spec.target].dataType, (DoubleType, FloatType)):
         usable += f" and abs({target}) < double('inf')"
-    features = zip(feature_names(spec), feature_values(spec))
+    features = encoded_features(spec, rows.columns)
     reduced = rows.groupBy(*map(quoted, spec.series), time).agg(
         F.expr("count(*) as _rows"),
         F.expr(f"count({target}) filter (where {usable}) as _values"),
         F.expr(f"double(sum({target}) filter (where {usable})) as _sum"),
-        *(F.expr(f"max({value}) as {name}") for name, value in features),
+        *(F.expr(f"max({value}) as {name}") for name, value in features.items()),
     )
     return reduced.select(
         series_key(spec),
@@ -69,7 +74,7 @@ def _one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
         F.expr("0d as spread"),
         F.expr("_rows as n_rows"),
         F.expr("_values as n_values"),
-        *feature_names(spec),
+        *features,
     )
 
 
@@ -87,12 +92,14 @@ def _pool(points: DataFrame, long_series: DataFrame, spec: ForecastSpec) -> Data
     The price is resolution. A feature column enters as its mean in the slot, or as its commonest category.
     """
     features = (
-        F.mode(column, deterministic=True).alias(column) if name in spec.categories else F.avg(column).alias(column)
-        for name, column in zip(spec.features, feature_names(spec))
+        F.expr(f"mode({field}, true) as {field}" if name in spec.categories else f"avg({field}) as {field}")
+        for field, name in zip(feature_names(spec), spec.features)
+        if field in points.columns
     )
     return (
         points.join(long_series, "series", "left")
-        .groupBy("series", F.expr("bigint(ts - timestamp_ntz'0001-01-01') div slot"), F.expr("if(slot is null, ts, null)"))
+        .withColumn("slot_no", F.expr("bigint(ts - timestamp_ntz'0001-01-01') div slot"))
+        .groupBy("series", "slot_no", F.expr("if(slot is null, ts, null)"))
         .agg(
             F.expr("min(ts) filter (where weight > 0) as ts"),
             F.expr("max(ts) filter (where weight > 0) as end_ts"),
@@ -133,7 +140,7 @@ def pack_histories(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
 
     ``fingerprint`` is a hash of the points that does not depend on their order. ``spec`` must be resolved.
     """
-    points, fields = _one_row_per_timestamp(rows, spec), ["ts", "value", *feature_names(spec)]
+    points, fields = _one_row_per_timestamp(rows, spec), ["ts", "value", *encoded_features(spec, rows.columns)]
     # The calendar bounds a series of dates, so only series of timestamps have to be counted.
     has_dates = isinstance(rows.schema[spec.timestamp].dataType, DateType)
     if not has_dates and (long_series := _long_series(points)) is not None:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from statistics import NormalDist
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from typing import TypeVar
 
 DEFAULT_INTERVAL = 0.95
 
+Values = TypeVar("Values")
+
 
 def z_score(interval: float) -> float:
     """How many standard errors either side of a forecast hold the share ``interval`` of outcomes."""
@@ -17,7 +17,7 @@ def z_score(interval: float) -> float:
     return NormalDist().inv_cdf((1 + interval) / 2)
 
 
-def with_bounds(predicted: DataFrame, z: Column | float) -> DataFrame:
-    """Add ``lower_bound`` and ``upper_bound``, ``z`` standard errors either side of the forecast."""
-    margin = F.col("std_error") * z
-    return predicted.withColumns({"lower_bound": F.col("forecast") - margin, "upper_bound": F.col("forecast") + margin})
+def bounds(forecast: Values, std_error: Values, z: Values | float) -> dict[str, Values]:
+    """``lower_bound`` and ``upper_bound``, ``z`` standard errors either side; of Spark columns or numpy arrays."""
+    margin = std_error * z
+    return {"lower_bound": forecast - margin, "upper_bound": forecast + margin}

@@ -90,12 +90,13 @@ def fit(batch: Sequence[Points], method: str) -> list[dict]:
     stable = [replace(points, value=np.arcsinh(points.value / scale)) for points, scale in zip(batch, scales)]
     heads, tails = zip(*(points.split(len(points) - _holdout_size(len(points))) for points in stable))
     trials = _fit_members(heads, method)
+    finals = _fit_members(stable, method, trials)
     return [
         members
         | {"first": points.first, "last": points.last, "step": points.step, "levels": points.levels, "scale": scale}
         | _limits(points.value)
         | _calibration(_predict_members(trial, tail, method) - tail.value, points, scale)
-        for members, trial, tail, points, scale in zip(_fit_members(stable, method, trials), trials, tails, batch, scales)
+        for members, trial, tail, points, scale in zip(finals, trials, tails, batch, scales)
     ]
 
 

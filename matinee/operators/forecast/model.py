@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.words import quoted
+from matinee.functions.sql import quoted
 from matinee.operators.distribution import oversized_groups, with_share
-from matinee.operators.forecast.history import feature_names, feature_values, series_key, steps_after
-from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, with_bounds, z_score
+from matinee.operators.forecast.history import encoded_features, series_key, steps_after
+from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.members.points import CLOCK_FEATURES
 from matinee.operators.forecast.spec import ForecastSpec
 from matinee.operators.forecast.tasks import prediction_names, predictions
@@ -59,7 +59,7 @@ class ForecastModel:
         spec, time = self.spec, quoted(self.spec.timestamp)
         if missing := [name for name in (*spec.series, spec.timestamp, *spec.features) if name not in rows.columns]:
             raise ValueError(f"The rows to predict lack the columns {missing}.")
-        features = (f"{value} as {name}" for name, value in zip(feature_names(spec), feature_values(spec)))
+        features = (f"{value} as {name}" for name, value in encoded_features(spec, rows.columns).items())
         point = F.expr(f"struct({', '.join([f'cast({time} as timestamp_ntz) as ts', *features])}) as point")
         request = F.struct(point, F.struct(*map(quoted, keep)).alias("kept")).alias("request")
         packed = _pack_requests(rows.where(f"{time} is not null").select(series_key(spec), request))
@@ -81,7 +81,7 @@ class ForecastModel:
 
     def evaluation_metrics(self) -> DataFrame:
         """Each series' errors over its backtest, as ``error_metrics`` defines them."""
-        return self._evaluated().where("metrics is not null").select(*self._keys(), "metrics.*")
+        return self._evaluated().where("metrics.n_points > 0").select(*self._keys(), "metrics.*")
 
     def feature_importance(self) -> DataFrame:
         """Each feature's share of the gain of a series' tree splits, and its rank; all 0 without splits."""
@@ -138,11 +138,12 @@ class ForecastModel:
         rows = rows.select("series", "requests", "predicted.*")
         leading = [*self._keys(), "requests.point.ts", *(["requests.kept.*"] if keep else [])]
         values = ["forecast", "lower_bound", "upper_bound", *prediction_names(self.spec)[2:]]
-        if not isinstance(interval, Sequence):
-            return with_bounds(rows, z_score(interval)).select(*leading, *values)
-        widths = (F.struct(F.lit(one).alias("interval"), F.lit(z_score(one)).alias("z")) for one in interval)
-        widened = rows.select("*", F.inline(F.array(*widths)))
-        return with_bounds(widened, F.col("z")).select(*leading, "interval", *values)
+        if isinstance(interval, Sequence):
+            widths = (F.struct(F.lit(one).alias("interval"), F.lit(z_score(one)).alias("z")) for one in interval)
+            rows, leading, z = rows.select("*", F.inline(F.array(*widths))), [*leading, "interval"], F.col("z")
+        else:
+            z = z_score(interval)
+        return rows.withColumns(bounds(F.col("forecast"), F.col("std_error"), z)).select(*leading, *values)
 
 
 def _pack_requests(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from matinee.operators.forecast.history import pack_histories
 from matinee.operators.forecast.model import ForecastModel
+from matinee.operators.forecast.shared_features import DAY_COLUMN
 from matinee.operators.forecast.spec import ForecastSpec
-from matinee.operators.forecast.training import fit, refit_changed
+from matinee.operators.forecast.training import retrain_changed, train
 from matinee.sources.inputs import literal_rows
 from matinee.sources.journal import list_folder
 from matinee.sources.tables import StoredTable
@@ -23,6 +24,13 @@ _CATALOG = (
 )
 
 
+def _columns_on_offer(rows: DataFrame, calendar: DataFrame | None) -> StructType:
+    shared = [] if calendar is None else calendar.drop(DAY_COLUMN).schema.fields
+    if twice := [field.name for field in shared if field.name in rows.columns]:
+        raise ValueError(f"Both the rows and the calendar have the columns {twice}.")
+    return StructType([*rows.schema, *shared])
+
+
 class ModelStore:
     """Trains, stores and loads models. A model is replaced in one step, so a failed job leaves the old one."""
 
@@ -30,16 +38,20 @@ class ModelStore:
         self._spark = spark
         self._path = path
 
-    def train(self, name: str, rows: DataFrame, spec: ForecastSpec) -> ForecastModel:
-        """Train a model, store it in place of any of that name, and return it as stored."""
-        spec = spec.resolved(rows.schema)
-        return ForecastModel(spec, self._table(name).replace(fit(pack_histories(rows, spec), spec), spec.to_json()))
+    def train(self, name: str, rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None = None) -> ForecastModel:
+        """Train a model, store it in place of any of that name, and return it as stored.
+
+        ``calendar`` has one row for each ``date_value``, with features that all series share. The model is the
+        same as if they were joined to the rows, and far less data is moved.
+        """
+        spec = spec.resolved(_columns_on_offer(rows, calendar))
+        return ForecastModel(spec, self._table(name).replace(train(rows, spec, calendar), spec.to_json()))
 
-    def refresh(self, name: str, rows: DataFrame) -> ForecastModel:
+    def refresh(self, name: str, rows: DataFrame, calendar: DataFrame | None = None) -> ForecastModel:
         """Retrain the series whose history in ``rows`` is new or has changed. All others keep their models."""
-        spec = self.load(name).spec
-        histories = pack_histories(rows, spec)
-        return ForecastModel(spec, self._table(name).rewrite(lambda stored: refit_changed(stored, histories, spec)))
+        spec = self.load(name).spec.resolved(_columns_on_offer(rows, calendar))
+        table = self._table(name).rewrite(lambda stored: retrain_changed(stored, rows, spec, calendar))
+        return ForecastModel(spec, table)
 
     def load(self, name: str) -> ForecastModel:
         """The stored model of that name."""

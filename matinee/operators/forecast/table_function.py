@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
 from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, OrderingColumn, PartitioningColumn, SelectedColumn
 
-from matinee.functions.words import quoted
+from matinee.functions.sql import quoted
 from matinee.operators.forecast import history
-from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, z_score
-from matinee.operators.forecast.members import ensemble
+from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.spec import ForecastSpec, Step
 from matinee.operators.forecast.tasks import SERIES_PER_BATCH, fit_each, predict_points
 from matinee.session import task_count
@@ -117,8 +116,8 @@ class _Forecast:
         for (key, _), state in zip(waiting, states):
             future = call.future(_EPOCH + state["last"] * _MICROSECOND)
             predicted = predict_points(call.spec, state, {"ts": np.array(future, "datetime64[us]").astype(np.int64)})
-            forecast, margin = predicted["forecast"], predicted["std_error"] * call.z
-            for row in zip(future, *np.array([forecast, forecast - margin, forecast + margin]).tolist()):
+            interval = bounds(predicted["forecast"], predicted["std_error"], call.z)
+            for row in zip(future, *np.array([predicted["forecast"], *interval.values()]).tolist()):
                 yield (key, *row) if call.spec.series else row
 
 

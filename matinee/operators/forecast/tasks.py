@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from matinee.operators.forecast.history import MIN_OBSERVATIONS, feature_names
+from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.members import ensemble
 from matinee.operators.forecast.members.points import CLOCK_IS_CATEGORY, Points, clock_features, feature_levels
+from matinee.operators.forecast.shared_features import SharedFeatures
 from matinee.operators.forecast.spec import ForecastSpec
 
 # Enough points to make numpy's cost per call negligible, and few enough to stay in the processor's cache.
@@ -23,7 +27,10 @@ SERIES_PER_BATCH = 128
 Fields = Mapping[str, np.ndarray]
 """The points of one series, field by field, with times in microseconds."""
 
-_OUTCOME = "struct<cutoff: timestamp_ntz, ts: timestamp_ntz, actual: double, forecast: double, std_error: double>"
+_OUTCOME = (
+    "struct<cutoff: timestamp_ntz, ts: timestamp_ntz, actual: double, forecast: double, lower_bound: double, "
+    "upper_bound: double>"
+)
 
 
 def prediction_names(spec: ForecastSpec) -> list[str]:
@@ -40,12 +47,15 @@ def _features(spec: ForecastSpec, fields: Fields) -> tuple[np.ndarray, tuple[boo
     return np.vstack(rows), is_category
 
 
-def _select(fields: Fields, chosen: np.ndarray) -> Fields:
-    return {name: values[chosen] for name, values in fields.items()}
+def _between(fields: Fields, after: float, until: float) -> Fields:
+    """The points after one time up to another, in time order."""
+    chosen = np.flatnonzero((fields["ts"] > after) & (fields["ts"] <= until))
+    in_order = chosen[np.argsort(fields["ts"][chosen])]
+    return {name: values[in_order] for name, values in fields.items()}
 
 
 def _training_points(spec: ForecastSpec, fields: Fields, step: int) -> Points:
-    fields = _select(fields, np.argsort(fields["ts"]))
+    fields = _between(fields, -math.inf, math.inf)
     time, (features, is_category) = fields["ts"], _features(spec, fields)
     weight = fields.get("weight", np.ones(len(time)))
     return Points(
@@ -82,21 +92,23 @@ def predict_points(spec: ForecastSpec, state: dict, fields: Fields) -> Fields:
 
 
 def _backtest_each(
-    spec: ForecastSpec, histories: Sequence[tuple[Fields, int]], folds: Iterable[Fields]
+    spec: ForecastSpec, histories: Sequence[tuple[Fields, int]], folds: Sequence[Fields]
 ) -> list[list[Fields]]:
     """For each series, the outcomes of every fold that has enough points before it and any within it."""
-    cases = []
-    for index, ((fields, step), own) in enumerate(zip(histories, folds)):
-        for cutoff, end in zip(own["cutoff"], own["end"]):
-            is_past = fields["ts"] <= cutoff
-            future = _select(fields, ~is_past & (fields["ts"] <= end))
-            if is_past.sum() >= MIN_OBSERVATIONS and len(future["ts"]):
-                cases.append(((fields, is_past, step), (index, cutoff, future)))
-    states = fit_each(spec, ((_select(fields, is_past), step) for (fields, is_past, step), _ in cases))
+    cases = [
+        (index, cutoff, _between(fields, cutoff, end))
+        for index, (fields, _) in enumerate(histories)
+        for cutoff, end in zip(folds[index]["cutoff"], folds[index]["end"])
+        if (fields["ts"] <= cutoff).sum() >= MIN_OBSERVATIONS
+    ]
+    cases = [(index, cutoff, future) for index, cutoff, future in cases if len(future["ts"])]
+    pasts = ((_between(histories[index][0], -math.inf, cutoff), histories[index][1]) for index, cutoff, _ in cases)
     outcomes = [[] for _ in histories]
-    for state, (_, (index, cutoff, future)) in zip(states, cases):
+    for state, (index, cutoff, future) in zip(fit_each(spec, pasts), cases):
+        predicted = predict_points(spec, state, future)
         known = {"cutoff": np.full(len(future["ts"]), cutoff), "ts": future["ts"], "actual": future["value"]}
-        outcomes[index].append(known | predict_points(spec, state, future))
+        interval = bounds(predicted["forecast"], predicted["std_error"], z_score(DEFAULT_INTERVAL))
+        outcomes[index].append(known | predicted | interval)
     return outcomes
 
 
@@ -129,20 +141,25 @@ def _records(array: pa.Array):
     return [dict(zip(array.type.names, row)) for row in zip(*map(_records, array.flatten()))]
 
 
-def fitted(spec: ForecastSpec, points: Column, step: Column, folds: Column) -> Column:
-    """A struct of the ``state`` fitted to an array of points, and the ``outcomes`` of refitting it for ``folds``.
+def fitted(spec: ForecastSpec, points: Column, step: Column, folds: Column, shared: SharedFeatures | None) -> Column:
+    """A struct of the ``state`` fitted to an array of points, and the ``backtest`` from refitting it for ``folds``.
 
     A fold is a struct of its ``cutoff`` and its ``end``. The result is null where the points are.
     """
-    result_type = DataType.fromDDL(f"struct<state: {ensemble.STATE}, outcomes: array<{_OUTCOME}>>")
-    state_field, outcomes_field = to_arrow_type(result_type)
+    result_type = DataType.fromDDL(f"struct<state: {ensemble.STATE}, backtest: array<{_OUTCOME}>>")
+    state_field, backtest_field = to_arrow_type(result_type)
+
+    def fit_some(series: Sequence[tuple[Fields, int, Fields]]) -> pa.Array:
+        histories = [(fields | (shared.at(fields["ts"]) if shared else {}), step) for fields, step, _ in series]
+        states = pa.array(list(fit_each(spec, histories)), state_field.type)
+        outcomes = _backtest_each(spec, histories, [own_folds for *_, own_folds in series])
+        return pa.StructArray.from_arrays([states, pack(outcomes, backtest_field.type.value_type)], result_type.names)
 
     def fit_series(all_points: pa.Array, steps: pa.Array, all_folds: pa.Array) -> pa.Array:
         given = all_points.is_valid().to_numpy(zero_copy_only=False)
-        histories = list(zip(unpack(all_points.drop_null()), steps.filter(given).cast(pa.int64()).to_pylist()))
-        states = pa.array(list(fit_each(spec, histories)), state_field.type)
-        outcomes = _backtest_each(spec, histories, unpack(all_folds.filter(given)))
-        results = pa.StructArray.from_arrays([states, pack(outcomes, outcomes_field.type.value_type)], result_type.names)
+        micros = steps.filter(given).cast(pa.int64()).to_pylist()
+        series = list(zip(unpack(all_points.drop_null()), micros, unpack(all_folds.filter(given))))
+        results = pa.concat_arrays([fit_some(some) for some in batched(series, SERIES_PER_BATCH)] or [fit_some([])])
         return results.take(pa.array(given.cumsum() - 1, mask=~given))
 
     return F.arrow_udf(fit_series, result_type)(points, step, folds)

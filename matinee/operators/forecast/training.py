@@ -5,27 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.accuracy import error_metrics
-from matinee.operators.forecast.history import steps_after
-from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, with_bounds, z_score
+from matinee.functions.errors import array_error_metrics
+from matinee.operators.forecast.history import pack_histories, steps_after
+from matinee.operators.forecast.shared_features import SharedFeatures, attach_calendar
 from matinee.operators.forecast.spec import Evaluation, ForecastSpec
 from matinee.operators.forecast.tasks import fitted
 
 
-def fit(histories: DataFrame, spec: ForecastSpec) -> DataFrame:
+def train(rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None = None) -> DataFrame:
     """The model table: the packed histories with a ``state`` in place of their points.
 
     With an evaluation, each series also gets its ``backtest`` predictions and their ``metrics``.
     """
+    return _fit(spec, *_prepare(rows, spec, calendar))
+
+
+def retrain_changed(
+    stored: DataFrame, rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None = None
+) -> DataFrame:
+    """Merge into a model table the series that are new to it or whose history differs; only those are fitted."""
+    histories, shared = _prepare(rows, spec, calendar)
+    identity = F.struct("fingerprint", "n_rows", "n_unusable_rows")
+    known = stored.select("series", identity.alias("known"))
+    changed = histories.join(known, "series", "left").where(~identity.eqNullSafe(F.col("known"))).drop("known")
+    model = F.struct(*(name for name in stored.columns if name != "series"))
+    return (
+        stored.select("series", model.alias("old"))
+        .join(_fit(spec, changed, shared).select("series", model.alias("new")), "series", "full")
+        .selectExpr("series", "coalesce(new, old) as model")
+        .select("series", "model.*")
+    )
+
+
+def _prepare(
+    rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None
+) -> tuple[DataFrame, SharedFeatures | None]:
+    rows, shared = (rows, None) if calendar is None else attach_calendar(rows, calendar, spec)
+    histories = pack_histories(rows, spec)
+    if shared:
+        histories = histories.withColumn("fingerprint", F.col("fingerprint").bitwiseXOR(shared.fingerprint()))
+    return histories, shared
+
+
+def _fit(spec: ForecastSpec, histories: DataFrame, shared: SharedFeatures | None) -> DataFrame:
     trainable = F.when(F.col("message").isNull(), F.col("points"))
     if spec.on_error == "abort":
         name = "to_json(series, map('ignoreNullFields', 'false'))" if spec.series else "'of this model'"
         failure = F.expr(f"raise_error('Cannot train the series ' || {name} || ': ' || message)")
         trainable = trainable.otherwise(failure)
     profile = [name for name in histories.columns if name != "points"]
-    results = histories.withColumn("fitted", fitted(spec, trainable, F.col("step"), _folds(spec.evaluation)))
+    results = histories.withColumn("fitted", fitted(spec, trainable, F.col("step"), _folds(spec.evaluation), shared))
     models = results.select(*profile, "fitted.*")
-    return _with_metrics(models) if spec.evaluation else models.drop("outcomes")
+    return models.withColumn("metrics", array_error_metrics("backtest")) if spec.evaluation else models.drop("backtest")
 
 
 def _folds(evaluation: Evaluation | None) -> Column:
@@ -39,36 +70,3 @@ def _folds(evaluation: Evaluation | None) -> Column:
         cutoffs = f"transform(sequence({evaluation.folds}, 1), fold -> {earlier})"
     end = steps_after("cutoff", str(evaluation.horizon))
     return F.expr(f"transform({cutoffs}, cutoff -> struct(cutoff as cutoff, {end} as end))")
-
-
-def _with_metrics(models: DataFrame) -> DataFrame:
-    """Turn each model's ``outcomes`` into rows, give them bounds, and gather them again with their errors."""
-    model = [name for name in models.columns if name not in ("series", "outcomes")]
-    outcomes = models.select("series", *model, F.posexplode_outer("outcomes")).select(
-        "series", F.when(F.expr("coalesce(pos, 0) = 0"), F.struct(*model)).alias("model"), "col.*"
-    )
-    outcome = "struct(cutoff, ts, actual, forecast, lower_bound, upper_bound)"
-    return (
-        with_bounds(outcomes, z_score(DEFAULT_INTERVAL))
-        .groupBy("series")
-        .agg(
-            F.first("model", ignorenulls=True).alias("model"),
-            F.expr(f"sort_array(collect_list({outcome}) filter (where ts is not null)) as backtest"),
-            F.when(F.count("ts") > 0, F.struct(*error_metrics())).alias("metrics"),
-        )
-        .select("series", "model.*", "backtest", "metrics")
-    )
-
-
-def refit_changed(stored: DataFrame, histories: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """Merge into a model table the series that are new to it or whose history differs; only those are fitted."""
-    identity = F.struct("fingerprint", "n_rows", "n_unusable_rows")
-    known = stored.select("series", identity.alias("known"))
-    changed = histories.join(known, "series", "left").where(~identity.eqNullSafe(F.col("known"))).drop("known")
-    model = F.struct(*(name for name in stored.columns if name != "series"))
-    return (
-        stored.select("series", model.alias("old"))
-        .join(fit(changed, spec).select("series", model.alias("new")), "series", "full")
-        .selectExpr("series", "coalesce(new, old) as model")
-        .select("series", "model.*")
-    )

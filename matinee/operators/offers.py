@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.dates import epoch_seconds, timestamp_text
-from matinee.functions.numbers import is_above, uniform_integer
+from matinee.functions.numbers import finite_or_null, is_above, uniform_integer
 from matinee.functions.strings import fill_template, replace_text
-from matinee.operators.distribution import each_of, spread
+from matinee.operators.distribution import each_of, numbered, spread
+from matinee.operators.reviews import with_title
 from matinee.operators.text import TextModel, with_completion
 
 # The food discount in percent, and the most characters that an offer code has before its epoch seconds.
@@ -47,6 +49,14 @@ def lacking_offer(reviews: DataFrame) -> DataFrame:
     return reviews.where("offer is null and review_en is not null and review_date is not null")
 
 
+def worklist(reviews: DataFrame) -> DataFrame:
+    """The titles of the reviews that lack an offer, by rising sentiment and date. Unscored ones come last."""
+    listed = with_title(lacking_offer(reviews)).select("review_id", "review_date", "sentiment", "title")
+    scored = listed.withColumn("score", F.coalesce(finite_or_null("sentiment"), F.lit(math.inf)))
+    placed, _ = numbered(scored, "score", "review_date", "review_id")
+    return placed.selectExpr("position + 1 as list_no", "review_id", "sentiment", "title")
+
+
 def with_offer_prompt(reviews: DataFrame) -> DataFrame:
     """Add ``prompt`` and its parts: ``date_text``, ``review_block``, ``discount_percent`` and ``code_epoch``."""
     parts = {
@@ -83,7 +93,8 @@ def audit(reviews: DataFrame) -> DataFrame:
         epoch_seconds("review_date").cast("string").alias("epoch"),
         discount_percent().alias("expected_percent"),
     )
-    well_formed = f"endswith(get(codes, 0), epoch) and length(get(codes, 0)) - length(epoch) between 1 and {CODE_CHARACTERS}"
+    code = "get(codes, 0)"
+    well_formed = f"endswith({code}, epoch) and length({code}) - length(epoch) between 1 and {CODE_CHARACTERS}"
     return found.selectExpr(
         "review_id",
         "size(codes) as n_codes",

@@ -72,15 +72,15 @@ def language_badge(lang: str) -> Column:
     return label_of(F.col(lang), LANGUAGE_BADGES, OTHER_BADGE)
 
 
-def titles(reviews: DataFrame) -> DataFrame:
-    """A one-line ``title`` for each review: its time, its opening words, its ``band`` and its ``badge``."""
+def with_title(reviews: DataFrame) -> DataFrame:
+    """Add a one-line ``title``: the review's time, its opening words, its ``band`` and its ``badge``."""
     title = fill_template(
         "{time} | {opening} ... {band}{badge}",
         time=timestamp_text("review_date"),
         opening=F.substring("review", 1, TITLE_OPENING),
     )
     labelled = reviews.withColumns({"band": sentiment_band("sentiment"), "badge": language_badge("lang")})
-    return labelled.select("review_id", "band", "badge", title.alias("title"))
+    return labelled.withColumn("title", title)
 
 
 def details(reviews: DataFrame, review_ids: Sequence[int] | None = None) -> DataFrame:

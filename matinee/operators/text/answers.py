@@ -5,17 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.words import (
-    LETTER,
-    SENTENCE_BREAK,
-    STOP_WORDS,
-    content_words,
-    is_one_of,
-    let,
-    quoted,
-    sentences,
-    without_endings,
-)
+from matinee.functions.sql import is_one_of, let, quoted
+from matinee.functions.words import LETTER, SENTENCE_BREAK, STOP_WORDS, content_words, sentences, without_endings
 from matinee.operators.text import sentiment
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.operators.text.word_tables import literal_lookup
@@ -96,7 +87,8 @@ def yes_no(text: str, question: str) -> str:
     is_relevant = f"not endswith(_clause, '?') and (size(_asked) = 0 or {_overlap('_clause')} > {_MIN_OVERLAP})"
     is_negated = f"exists({sentiment.tokens('_clause')}, _token -> {is_one_of('_token', sentiment.NEGATIONS)})"
     support = f"if(_slant = 0, if({is_negated}, -4d, 4d), _slant * {sentiment.valence('_clause', weight_of)})"
-    strongest = "array_max(zip_with(_support, _clauses, (_one, _clause) -> struct(_one * _balance as n, _clause as clause)))"
+    agreement = "struct(_one * _balance as agreement, _clause as clause)"
+    strongest = f"array_max(zip_with(_support, _clauses, (_one, _clause) -> {agreement}))"
     verdict = f"""struct(
         case when _balance > 0 then 'yes' when _balance < 0 then 'no' else 'unknown' end as answer,
         abs(_balance) as confidence,

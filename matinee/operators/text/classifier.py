@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.words import let, quoted, words
+from matinee.functions.sql import let, quoted
+from matinee.functions.words import words
 from matinee.operators.distribution import lookup_join
 from matinee.session import checkpoint
 

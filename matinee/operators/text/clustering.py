@@ -8,7 +8,8 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.words import quoted, words
+from matinee.functions.sql import quoted
+from matinee.functions.words import words
 
 MIN_WORD_LENGTH = 4
 # Words are hashed, so that the centres, which every task receives, do not grow with the vocabulary.

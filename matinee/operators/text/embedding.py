@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.words import STOP_WORDS, has_letter, is_one_of, quoted, without_endings, words
+from matinee.functions.sql import is_one_of, quoted
+from matinee.functions.words import STOP_WORDS, has_letter, without_endings, words
 from matinee.operators.distribution import LIST_LENGTH
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.sources.inputs import literal_rows
@@ -83,8 +84,8 @@ def search(
 
     The search is exact. It is one scan, and each task passes on only its own best rows. Ties go to the lower key.
     """
-    if not 0 < len(phrases) <= LIST_LENGTH:
-        raise ValueError(f"Expected 1 to {LIST_LENGTH} phrases, not {len(phrases)}.")
+    if not (0 < len(phrases) <= LIST_LENGTH and 0 < hits <= LIST_LENGTH):
+        raise ValueError(f"Expected 1 to {LIST_LENGTH} phrases and hits, not {len(phrases)} and {hits}.")
     listed = literal_rows(vectors.sparkSession, enumerate(phrases), "number int, phrase string")
     embedded = sorted(with_embedding(listed, "phrase", n_dims, using).select("number", "embedding").collect())
     if blank := [phrases[number] for number, vector in embedded if vector is None]:

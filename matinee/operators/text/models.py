@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from matinee.functions.words import quoted
+from matinee.functions.sql import quoted
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.words import quoted, tally, words
+from matinee.functions.sql import quoted, tally
+from matinee.functions.words import words
 from matinee.operators.distribution import numbered
 from matinee.operators.text.clustering import MIN_WORD_LENGTH
 from matinee.session import task_count
@@ -39,48 +40,56 @@ def _cosines(vectors: pa.Array) -> np.ndarray:
     return products / np.sqrt(np.outer(squares, squares))
 
 
-def nearest_neighbours(
-    rows: DataFrame, key: str, text: str, count: int, orderings: int = ORDERINGS, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """For each text with a word of four or more characters, ``count`` others, or all if there are fewer.
-
-    Every ``similarity`` is exact. The choice of neighbours is exact below twice ``block_size`` texts, and
-    otherwise approximate; more ``orderings`` make it better.
-    """
-    if not 0 < count < block_size:
-        raise ValueError(f"Expected 1 to {block_size - 1} neighbours, not {count}.")
+def _nearest_in_block(block: pa.Table, count: int) -> pa.Table:
+    """Each text's ``near`` ones within its block. They sort by their negated cosine, and then by id."""
+    block = block.sort_by("id")
+    ids, distance = block["id"].combine_chunks(), -_cosines(block["vector"].combine_chunks())
+    np.fill_diagonal(distance, np.inf)
+    kept = min(count, len(block) - 1)
+    nearest = np.argpartition(distance, kept, axis=1)[:, :kept]
+    found = [np.take_along_axis(distance, nearest, axis=1).ravel(), ids.take(nearest.ravel())]
+    offsets = np.arange(len(block) + 1, dtype=np.int32) * kept
+    near = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["minus_cosine", "id"]))
+    return pa.table({"id": ids, "near": near})
 
-    def nearest_in_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        ids, distance = block["id"].combine_chunks(), -_cosines(block["vector"].combine_chunks())
-        np.fill_diagonal(distance, np.inf)
-        kept = min(count, len(block) - 1)
-        nearest = np.argpartition(distance, kept, axis=1)[:, :kept]
-        found = [np.take_along_axis(distance, nearest, axis=1).ravel(), ids.take(nearest.ravel())]
-        offsets = np.arange(len(block) + 1, dtype=np.int32) * kept
-        near = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["minus_cosine", "id"]))
-        return pa.table({"id": ids, "near": near})
 
+def _signed_vectors(rows: DataFrame, key: str, text: str, orderings: int) -> DataFrame:
+    """Each text's ``id`` and ``vector`` of word counts, once for every ``ordering`` with its ``signature``."""
     vector = tally(f"transform({words(quoted(text), MIN_WORD_LENGTH)}, _word -> xxhash64(_word))")
     # An exponential draw for each word, the sooner the more the word weighs in the vector's length.
     draw = "-ln((pmod(xxhash64(word.item, ordering), 1000000000) + 0.5d) / 1e9) / word.n / word.n"
     draws = f"sort_array(transform(vector, word -> struct({draw} as draw, hash(word.item, ordering) as mark)))"
-    signed = (
+    return (
         rows.selectExpr(f"{quoted(key)} as id", f"{vector} as vector")
-        .selectExpr("id", "vector", f"explode(if(size(vector) > 0, sequence(0, {int(orderings) - 1}), null)) as ordering")
+        .withColumn("ordering", F.expr(f"explode(if(size(vector) > 0, sequence(1, {int(orderings)}), null))"))
         .withColumn("signature", F.expr(f"slice({draws}.mark, 1, {_SIGNATURE_WORDS})"))
     )
-    placed, n_rows = numbered(signed, "ordering", "signature", "id")
+
+
+def nearest_neighbours(
+    rows: DataFrame, key: str, text: str, count: int, orderings: int = ORDERINGS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For each text with a word of four or more characters, ``count`` others, or all if there are fewer.
+
+    Every ``similarity`` is exact. The choice of neighbours is exact below twice ``block_size`` texts, and
+    otherwise approximate; more ``orderings`` make it better.
+    """
+    if not 0 < count < block_size or orderings < 1:
+        raise ValueError(f"Expected 1 to {block_size - 1} neighbours and at least one ordering.")
+    placed, n_rows = numbered(_signed_vectors(rows, key, text, orderings), "ordering", "signature", "id")
     n_texts = max(n_rows // orderings, 1)
-    last_block = max(n_texts // block_size - 1, 0)
+    # The remainder joins the last block, so that no block is too small to hold the neighbours.
+    block = f"least((position % {n_texts}) div {block_size}, {max(n_texts // block_size - 1, 0)}) as block"
     id_type = dict(rows.dtypes)[key]
+    candidates = f"id {id_type}, near array<struct<minus_cosine: double, id: {id_type}>>"
+    neighbour = ("pos + 1 as neighbour_rank", "col.id as neighbour_id", "abs(col.minus_cosine) as similarity")
     return (
-        placed.selectExpr("ordering", f"least((position % {n_texts}) div {block_size}, {last_block}) as block", "id", "vector")
+        placed.selectExpr("ordering", block, "id", "vector")
         .repartition(task_count(rows.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
-        .applyInArrow(nearest_in_block, f"id {id_type}, near array<struct<minus_cosine: double, id: {id_type}>>")
+        .applyInArrow(lambda texts: _nearest_in_block(texts, count), candidates)
         .groupBy("id")
         .agg(F.expr("sort_array(array_distinct(flatten(collect_list(near)))) as near"))
-        .selectExpr("id", f"posexplode(slice(near, 1, {count}))")
-        .selectExpr(f"id as {quoted(key)}", "pos + 1 as neighbour_rank", "col.id as neighbour_id", "abs(col.minus_cosine) as similarity")
+        .select("id", F.posexplode(F.slice("near", 1, count)))
+        .selectExpr(f"id as {quoted(key)}", *neighbour)
     )

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matinee.functions.numbers import is_finite
-from matinee.functions.words import APOSTROPHE, LETTER, is_one_of, let, quoted
+from matinee.functions.sql import is_one_of, let, quoted
+from matinee.functions.words import APOSTROPHE, LETTER
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.operators.text.word_tables import Lookup, WordTable, literal_lookup
 from matinee.sources.inputs import literal_rows

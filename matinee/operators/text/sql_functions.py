@@ -56,6 +56,6 @@ def _define(
     elif using.literal:
         body = built_in(*parameters, using.literal)
     else:
-        raise ValueError(f"{name} cannot hold over {MAX_LITERAL_ENTRIES} words; use the DataFrame operator, which joins.")
+        raise ValueError(f"{name} holds at most {MAX_LITERAL_ENTRIES} words; use the DataFrame operator, which joins.")
     signature = ", ".join(f"{parameter} string" for parameter in parameters)
     spark.sql(f"create or replace temporary function {name}({signature}) returns {returns} return {body}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.words import content_words, let, quoted, tally, words
+from matinee.functions.sql import let, quoted, tally
+from matinee.functions.words import content_words, words
 from matinee.operators.text.models import TextModel, with_model_result
 
 MAX_SENTENCES = 3

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.words import APOSTROPHE, LETTER, let, quoted
+from matinee.functions.sql import let, quoted
+from matinee.functions.words import APOSTROPHE, LETTER, words
+from matinee.operators.distribution import broadcast_if_small
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.operators.text.word_tables import Lookup, WordTable
 
@@ -48,11 +50,12 @@ def translation(text: str, source: str, target: str, term_for: Lookup) -> str:
         end""",
         _capitals="upper(_term)",
     )
-    cased = f"case when _term is null then coalesce(_word, '') when _word = lower(_word) then _term else {capitalized} end"
+    cased = f"if(_term is null, coalesce(_word, ''), if(_word = lower(_word), _term, {capitalized}))"
     translated_word = let(cased, _key="_pair || lower(_word)", _term=term_for("_key"))
     # An elided word, as in "l'écran", gets a space in place of its apostrophe.
     unelided = f"regexp_replace({text}, r'{APOSTROPHE}(?<=(?<!{LETTER})(?:{LETTER}|qu).)(?={LETTER})', ' ')"
-    pieces = f"zip_with(split(_text, r'{LETTER}++'), {_words_as_written('_text')}, (_gap, _word) -> _gap || {translated_word})"
+    gaps = f"split(_text, r'{LETTER}++')"
+    pieces = f"zip_with({gaps}, {_words_as_written('_text')}, (_gap, _word) -> _gap || {translated_word})"
     by_glossary = let(f"array_join({pieces}, '')", _text=f"if({source} in {_ELIDING_LANGUAGES}, {unelided}, {text})")
     if_known = let(f"if({term_for('_pair')} is null, null, {by_glossary})", _pair=_pair(source, target))
     return f"if({source} = {target}, {text}, {if_known})"
@@ -88,3 +91,19 @@ def with_translation(
 
     keys = f"transform(array('') || {_words_as_written(quoted(text))}, _word -> {pair} || lower(_word))"
     return using.evaluate(prepared, keys, by_glossary).drop("_source", "_target")
+
+
+def missing_terms(rows: DataFrame, text: str, lang: str, glossary: DataFrame, top: int) -> DataFrame:
+    """For each source language of a glossary, the ``top`` words that it lacks, by how many texts hold them."""
+    known = glossary.selectExpr("source_lang", "source_term as word")
+    commonest_first = Window.partitionBy("source_lang").orderBy(F.desc("n_texts"), "word")
+    return (
+        rows.withColumn("source_lang", F.col(lang))
+        .join(broadcast_if_small(known.select("source_lang")), "source_lang", "left_semi")
+        .selectExpr("source_lang", f"explode(array_distinct({words(quoted(text))})) as word")
+        .groupBy("source_lang", "word")
+        .agg(F.expr("count(*) as n_texts"))
+        .join(known, ["source_lang", "word"], "left_anti")
+        .select("source_lang", F.row_number().over(commonest_first).alias("word_rank"), "word", "n_texts")
+        .where(F.col("word_rank") <= top)
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.dates import iso_weekday, midnight
-from matinee.operators.calendar import Period, TimeSplit, calendar, holiday_flag, with_date_features
+from matinee.operators.calendar import Period, TimeSplit, calendar, calendar_days, holiday_flag
 from matinee.operators.forecast import Evaluation, ForecastModel, register_forecast_function
 from matinee.operators.forecast.short_series import forecast_short_series
 from matinee.operators.forecast.weight_search import search_smoothing_weights
+from matinee.operators.mood import mood_features
 from matinee.operators.series import to_series
 from matinee.plans.chain import CALENDAR, REPORT_DAY, SERIES, Workspace, publish
 from matinee.plans.forecast_reports import FROM_CALENDAR, FROM_DATES, compare_methods, senior_series
@@ -26,8 +27,8 @@ _BY_CALENDAR = replace(FROM_CALENDAR, series=SERIES)
 
 
 def _train_on_calendar(space: Workspace, name: str, period: Period, **options) -> ForecastModel:
-    rows = with_date_features(space.observations(period), "ticket_date")
-    return space.models.train(name, rows, replace(_BY_CALENDAR, **options))
+    days = calendar_days(space.spark, period)
+    return space.models.train(name, space.observations(period), replace(_BY_CALENDAR, **options), days)
 
 
 def _feature_rows(model: ForecastModel, period: Period) -> DataFrame:
@@ -76,6 +77,15 @@ def forecast_horizon_intervals(
     return in_percent.withColumnRenamed("interval", "interval_percent")
 
 
+def forecast_at_own_step(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = 14
+) -> DataFrame:
+    """Forecast every series at the step it usually reports in, so that a weekly one gets weeks and not days."""
+    space = Workspace(spark, data_dir, output_dir)
+    spec = replace(_BY_DATES, frequency=None)
+    return space.models.train("cinemas_at_own_step", space.observations(CALENDAR), spec).forecast(periods)
+
+
 def forecast_training_log(
     spark: SparkSession,
     data_dir: str,
@@ -105,7 +115,8 @@ def forecast_backtest(
 ) -> DataFrame:
     """Retrain every series at three cut-offs, and return its predictions for the 30 days after each."""
     history, evaluation = _backtest_up_to(today)
-    model = _train_on_calendar(Workspace(spark, data_dir, output_dir), "cinemas_backtested", history, evaluation=evaluation)
+    space = Workspace(spark, data_dir, output_dir)
+    model = _train_on_calendar(space, "cinemas_backtested", history, evaluation=evaluation)
     outcomes = model.backtest().withColumns({"cutoff": F.expr("date(cutoff)"), "actual": F.expr("bigint(actual)")})
     return outcomes.withColumnRenamed("cutoff", "cutoff_date")
 
@@ -128,6 +139,17 @@ def forecast_feature_importance(
     return _train_on_calendar(space, "cinemas_fast", TimeSplit.at(today).train).feature_importance()
 
 
+def review_mood_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = REPORT_DAY
+) -> DataFrame:
+    """Train each cinema's daily tickets on its own review mood beside the calendar, and rank what matters."""
+    space, training = Workspace(spark, data_dir, output_dir), TimeSplit.at(today).train
+    sales = space.input("ticket_sales").where(training.holds("ticket_date"))
+    rows = mood_features(sales, space.input("review_archive"))
+    spec = replace(FROM_CALENDAR, series=["cinema_id"], features=None)
+    return space.models.train("cinemas_by_mood", rows, spec, calendar_days(spark, training)).feature_importance()
+
+
 def forecast_holiday_scenario(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = REPORT_DAY
 ) -> DataFrame:
@@ -161,11 +183,12 @@ def forecast_retrain_changed(
     space, split = Workspace(spark, data_dir, output_dir), TimeSplit.at(today)
     postings = space.listed_sales(split.train).where("cinema_id is not null")
     early = to_series(postings.where(F.col("posted_at") < first_run_on), SERIES, "ticket_date", "qty")
-    before = space.models.train("cinemas_refreshed", early, _BY_DATES)
-    after = space.models.refresh("cinemas_refreshed", space.observations(split.train))
+    days = calendar_days(spark, split.train)
+    before = space.models.train("cinemas_fast", early, _BY_CALENDAR, days)
+    after = space.models.refresh("cinemas_fast", space.observations(split.train), days)
     report = after.changes_since(before)
     for model, name in ((before, "forecast_before"), (after, "forecast_after")):
-        predicted = model.predict(model.trained_series().withColumn("ticket_date", F.lit(split.score.first)))
+        predicted = model.predict(_feature_rows(model, Period.starting(split.score.first, 1)))
         report = report.join(predicted.select(*SERIES, F.col("forecast").alias(name)), SERIES, "left")
     return report
 

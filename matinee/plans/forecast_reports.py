@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ def compare_methods(space: Workspace, name: str, rows: DataFrame, spec: Forecast
 
 
 def report_on_ticket_types(space: Workspace, sales: DataFrame, days: DataFrame, today: date | None) -> DataFrame:
-    """Train the model ``by_type`` on the calendar ``days``, store its predictions, and lay them over the year so far."""
+    """Train ``by_type`` on the calendar ``days``, store its predictions, and lay them over the year so far."""
     today = today or date.today()
     split, keys = TimeSplit.at(today), ["ticket_type", "date_value"]
     in_window = sales.withColumnRenamed("ticket_date", "date_value").where(split.whole.holds("date_value"))
@@ -69,7 +69,8 @@ def report_on_ticket_types(space: Workspace, sales: DataFrame, days: DataFrame,
     daily = checkpoint(days.where(split.whole.holds("date_value")).join(sold, keys, "left"))
     training = publish(daily.where(split.train.holds("date_value")), "ticket_type_training")
     scoring = publish(daily.where(split.score.holds("date_value")), "ticket_type_scoring")
-    model = space.models.train("by_type", training, replace(FROM_CALENDAR, timestamp="date_value", series=["ticket_type"]))
+    spec = replace(FROM_CALENDAR, timestamp="date_value", series=["ticket_type"])
+    model = space.models.train("by_type", training, spec)
     predictions = space.table("ticket_sales_predictions").replace(model.predict(scoring, interval=0.95))
     actuals = daily.where(Period(today.replace(month=1, day=1), today).holds("date_value"))
     return overlay(
@@ -96,7 +97,8 @@ def region_revenue_outlook(
     by_region = space.with_region(sales.select("cinema_id", "ticket_date", "total_amount"))
     takings = checkpoint(to_series(by_region, ["region_name"], "ticket_date", "total_amount"))
     training = with_date_features(takings.where(split.train.holds("ticket_date")), "ticket_date")
-    model = space.models.train("by_region", training, replace(FROM_CALENDAR, target="total_amount", series=["region_name"]))
+    spec = replace(FROM_CALENDAR, target="total_amount", series=["region_name"])
+    model = space.models.train("by_region", training, spec)
     days = calendar(model.trained_series(), split.score).withColumnRenamed("date_value", "ticket_date")
     predicted = model.predict(days.join(takings, ["region_name", "ticket_date"], "left"), keep=["total_amount"])
     return roll_up_regions(

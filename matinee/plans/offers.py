@@ -20,6 +20,11 @@ def offer_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.with_offer_prompt(pending).select("review_id", "date_text", "review_block", "prompt")
 
 
+def offer_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review desk's numbered list of the reviews that lack an offer: the unhappiest first, then the oldest."""
+    return offers.worklist(Workspace(spark, data_dir).input("review_archive"))
+
+
 def offers_generate_missing(
     spark: SparkSession,
     data_dir: str,
@@ -49,9 +54,9 @@ def offer_model_comparison(
     space = Workspace(spark, data_dir)
     reviews = space.input("review_archive")
     chosen = reviews if authors is None else reviews.where(F.col("name").isin(*authors))
-    return offers.compare_models(chosen, completion_model_names(space.input("language_models")), model).selectExpr(
-        "review_id", "model_name", "name", "email", "sentiment", "completion is not null as has_completion", "prompt", "completion"
-    )
+    drafts = offers.compare_models(chosen, completion_model_names(space.input("language_models")), model)
+    outcome = ("completion is not null as has_completion", "prompt", "completion")
+    return drafts.selectExpr("review_id", "model_name", "name", "email", "sentiment", *outcome)
 
 
 def offer_update_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.dates import midnight
+from matinee.functions.errors import error_metrics
 from matinee.operators import accuracy
 from matinee.operators.calendar import Period, recent
 from matinee.operators.series import densify, quantiles
@@ -39,7 +40,7 @@ def stored_predictions_overlay(
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors and the interval coverage of each model on each series."""
-    metrics = accuracy.error_metrics("n_points", "mae", "rmse", "mape", "n_over", "coverage")
+    metrics = error_metrics("n_points", "mae", "rmse", "mape", "n_over", "coverage")
     return _scored(spark, data_dir).groupBy("model_name", *SERIES).agg(*metrics)
 
 

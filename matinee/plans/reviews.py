@@ -44,12 +44,14 @@ def reviews_merge_into_archive(spark: SparkSession, data_dir: str, output_dir: s
     """Upsert the feed into the stored ``review_archive``, and return it with what happened to each review."""
     space = Workspace(spark, data_dir, output_dir)
     archive = space.table("review_archive").create_if_absent(space.input("review_archive"))
-    return archive.rewrite(lambda stored: reviews.merge_feed(stored, space.input("customer_reviews")), notes=["merge_action"])
+    feed = space.input("customer_reviews")
+    return archive.rewrite(lambda stored: reviews.merge_feed(stored, feed), notes=["merge_action"])
 
 
 def review_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-line title for every archived review."""
-    return reviews.titles(Workspace(spark, data_dir).input("review_archive"))
+    titled = reviews.with_title(Workspace(spark, data_dir).input("review_archive"))
+    return titled.select("review_id", "band", "badge", "title")
 
 
 def review_details(spark: SparkSession, data_dir: str, review_ids: Sequence[int] | None = None) -> DataFrame:
@@ -98,4 +100,5 @@ def cinema_review_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_topic_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews in each region praise and blame its seats, screens, food, staff, prices and buildings."""
     space = Workspace(spark, data_dir)
-    return topic_opinions(space.with_region(space.input("review_archive").select("cinema_id", "review_en")), ["region_name"])
+    by_region = space.with_region(space.input("review_archive").select("cinema_id", "review_en"))
+    return topic_opinions(by_region, ["region_name"])

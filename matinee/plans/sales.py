@@ -72,7 +72,9 @@ def ticket_sales_load(spark: SparkSession, data_dir: str, output_dir: str | None
 def till_export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each export file's rejected lines by reason, with the first of them, to send back to the site."""
     lines = parse_till_lines(spread(Workspace(spark, data_dir).input("till_exports")))
-    counts = lines.groupBy("file_name", "reason").agg(F.expr("count(*) as n_lines"), F.expr("min(line_id) as first_line_id"))
+    counts = lines.groupBy("file_name", "reason").agg(
+        F.expr("count(*) as n_lines"), F.expr("min(line_id) as first_line_id")
+    )
     share = F.expr("n_lines / sum(n_lines) over (partition by file_name)")
     return counts.withColumn("share_of_file", share).where("reason is not null")
 
@@ -85,7 +87,9 @@ def ticket_sales_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(enriched, "ticket_sales_enriched")
 
 
-def recent_sales_explore(spark: SparkSession, data_dir: str, today: date | None = REPORT_DAY, days: int = 60) -> DataFrame:
+def recent_sales_explore(
+    spark: SparkSession, data_dir: str, today: date | None = REPORT_DAY, days: int = 60
+) -> DataFrame:
     """The enriched sales from ``days`` ago on, in which weekend and holiday peaks show."""
     return recent(ticket_sales_enrich(spark, data_dir), "date_value", days, today)
 
@@ -164,7 +168,8 @@ def daily_totals_incremental_merge(
         changes = postings.groupBy(*SALE_KEY).agg(
             *map(F.expr, (*_TOTALS, "max(posted_at) as last_posted_at", "1 as n_batches"))
         )
-        totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.greatest), Batch(f"posted {start or ''}..{end or ''}"))
+        batch = Batch(f"posted {start or ''}..{end or ''}")
+        totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.greatest), batch)
     return totals.read()
 
 

@@ -43,17 +43,18 @@ def train_score_split(spark: SparkSession, data_dir: str, today: date | None = R
     return rows
 
 
-def latest_training_rows(spark: SparkSession, data_dir: str, today: date | None = REPORT_DAY, count: int = 10) -> DataFrame:
+def latest_training_rows(
+    spark: SparkSession, data_dir: str, today: date | None = REPORT_DAY, count: int = 10
+) -> DataFrame:
     """Preview the ``count`` latest observations of the training set."""
     observed = Workspace(spark, data_dir).observations(TimeSplit.at(today).train)
-    rows = observed.select(
-        (-F.unix_date("ticket_date")).alias("age"), "ticket_type", "cinema_id", "qty", midnight("ticket_date").alias("ts")
-    )
     return (
-        rows.orderBy("age", "ticket_type", "cinema_id")
+        observed.selectExpr("-unix_date(ticket_date) as age", "ticket_type", "cinema_id", "qty", "ticket_date")
+        .orderBy("age", "ticket_type", "cinema_id")
         .limit(count)
         .selectExpr("posexplode(sort_array(collect_list(struct(*))))")
-        .selectExpr("pos + 1 as row_rank", "col.ts as ml_date_point", "col.ticket_type", "col.cinema_id", "col.qty")
+        .selectExpr("pos + 1 as row_rank", "col.*")
+        .select("row_rank", midnight("ticket_date").alias("ml_date_point"), "ticket_type", "cinema_id", "qty")
     )
 
 

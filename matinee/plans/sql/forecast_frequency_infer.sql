@@ -1,5 +1,6 @@
 with steps as (
-    select *, (ticket_date - lag(ticket_date) over (partition by cinema_id, ticket_type order by ticket_date))::int as step
+    select
+        *, (ticket_date - lag(ticket_date) over (partition by cinema_id, ticket_type order by ticket_date))::int as step
     from observations
 ),
 counted as (select *, count(step) over (partition by cinema_id, ticket_type, step) as n from steps)

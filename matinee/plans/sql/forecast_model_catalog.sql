@@ -8,7 +8,8 @@ series as (
     union all
     select 'by_type', list(distinct ticket_date) from listed group by ticket_type
     union all
-    select 'by_cinema', list(distinct ticket_date) from listed where cinema_id is not null group by cinema_id, ticket_type
+    select 'by_cinema', list(distinct ticket_date)
+    from listed where cinema_id is not null group by cinema_id, ticket_type
     union all
     select unnest(['by_type', 'by_cinema']), null
 )

@@ -1,7 +1 @@
-select
-    review_id,
-    case when isnan(sentiment) then ' 🤬 ' when sentiment > 0.5 then ' 😊 ' when sentiment > 0 then ' 🤨 ' else ' 🤬 ' end
-        as band,
-    case lang when 'en' then ' 🇬🇧 ' when 'fr' then ' 🇫🇷 ' else ' 🏴 ' end as badge,
-    strftime(review_date, '%Y-%m-%d %H:%M:%S') || ' | ' || left(review, 40) || ' ... ' || band || badge as title
-from review_archive
+select review_id, band, badge, title from titled_reviews

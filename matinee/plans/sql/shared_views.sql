@@ -36,4 +36,38 @@ scored_predictions as (
     select predictions.*, qty as actual
     from predictions join daily_totals using (cinema_id, ticket_type, ticket_date)
     where isfinite(forecast) and qty is not null
+),
+till_lines as (
+    select
+        line_id, file_name,
+        list_transform(string_split(raw_line, ','), lambda one: nullif(trim(one, ' '), '')) as f,
+        if(regexp_full_match(f[1], '[0-9]{1,18}'), try_cast(f[1] as bigint), null) as cinema_id,
+        if(regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') and f[2] >= '0001', try_cast(f[2] as date), null)
+            as ticket_date,
+        f[3] as ticket_type,
+        if(regexp_full_match(f[4], '-?[0-9]+(\.[0-9]+)?'), try_cast(try_cast(f[4] as decimal(38, 0)) as bigint), null)
+            as qty,
+        if(regexp_full_match(f[5], '-?[0-9]+(\.[0-9]+)?'), try_cast(f[5] as decimal(38, 2)), null) as amount,
+        try_cast(amount as decimal(10, 2)) as total_amount,
+        case
+            when raw_line is null then 'no line'
+            when len(f) != 5 then 'wrong field count'
+            when f[1] is not null and cinema_id is null then 'bad cinema_id'
+            when f[2] is not null and ticket_date is null then 'bad ticket_date'
+            when f[4] is not null and qty is null then 'bad qty'
+            when f[5] is not null and total_amount is null then 'bad total_amount'
+        end as reason
+    from till_exports
+),
+titled_reviews as (
+    select
+        *,
+        case
+            when sentiment > 0.5 and not isnan(sentiment) then ' 😊 '
+            when sentiment > 0 and not isnan(sentiment) then ' 🤨 '
+            else ' 🤬 '
+        end as band,
+        case lang when 'en' then ' 🇬🇧 ' when 'fr' then ' 🇫🇷 ' else ' 🏴 ' end as badge,
+        strftime(review_date, '%Y-%m-%d %H:%M:%S') || ' | ' || left(review, 40) || ' ... ' || band || badge as title
+    from review_archive
 )

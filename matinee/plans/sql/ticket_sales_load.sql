@@ -1,27 +1,5 @@
-with fields as (
-    select line_id, list_transform(string_split(raw_line, ','), lambda one: nullif(trim(one, ' '), '')) as f
-    from till_exports
-),
-typed as (
-    select
-        line_id, f,
-        if(regexp_full_match(f[1], '[0-9]{1,18}'), try_cast(f[1] as bigint), null) as cinema_id,
-        if(regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') and f[2] >= '0001', try_cast(f[2] as date), null)
-            as ticket_date,
-        f[3] as ticket_type,
-        if(regexp_full_match(f[4], '-?[0-9]+(\.[0-9]+)?'), try_cast(try_cast(f[4] as decimal(38, 0)) as bigint), null)
-            as qty,
-        if(regexp_full_match(f[5], '-?[0-9]+(\.[0-9]+)?'), try_cast(f[5] as decimal(38, 2)), null) as amount
-    from fields
-),
-loaded as (
-    select * exclude (f, amount), try_cast(amount as decimal(10, 2)) as total_amount
-    from typed
-    where len(f) = 5
-        and (f[1] is null or cinema_id is not null)
-        and (f[2] is null or ticket_date is not null)
-        and (f[4] is null or qty is not null)
-        and (f[5] is null or abs(amount) < 100000000)
-)
-select line_id, if(loaded.line_id is null, 'rejected', 'loaded') as status, loaded.* exclude (line_id)
-from till_exports left join loaded using (line_id)
+select
+    line_id,
+    if(loaded.line_id is null, 'rejected', 'loaded') as status,
+    cinema_id, ticket_date, ticket_type, qty, total_amount
+from till_exports left join (from till_lines where reason is null) as loaded using (line_id)

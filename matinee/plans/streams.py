@@ -37,7 +37,8 @@ def stream_interval_breaches(spark: SparkSession, data_dir: str, output_dir: str
     space = Workspace(spark, data_dir, output_dir)
     intervals = space.table("watched_intervals", by_month("ticket_date"))
     intervals.create_if_absent(sales.latest_intervals(space.input("past_predictions")))
-    actuals, alerts = space.table("watched_actuals", by_month("ticket_date")), space.table("interval_alerts", by_month("ts"))
+    actuals = space.table("watched_actuals", by_month("ticket_date"))
+    alerts = space.table("interval_alerts", by_month("ts"))
     _backfill(space, "interval_breaches", "ticket_sales", sales.watch_intervals(intervals, actuals, alerts))
     return alerts.read()
 
@@ -48,7 +49,8 @@ def stream_reviews_enrich(
     """Translate, score and summarize each review once as it arrives, into ``live_reviews``."""
     space = Workspace(spark, data_dir, output_dir)
     stored = space.table("live_reviews", by_month("review_date"))
-    _backfill(space, "reviews_enrich", "customer_reviews", reviews.enrich_new_reviews(stored, enricher or space.enricher()))
+    handle = reviews.enrich_new_reviews(stored, enricher or space.enricher())
+    _backfill(space, "reviews_enrich", "customer_reviews", handle)
     as_written = ("review_id", "review_date", "name", "lang", "review")
     return stored.read().selectExpr(*as_written, "review_en is not null as is_enriched", *DERIVED)
 

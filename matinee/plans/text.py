@@ -17,7 +17,7 @@ from matinee.operators.text.clustering import cluster_texts
 from matinee.operators.text.completion import choose_model_name
 from matinee.operators.text.neighbours import nearest_neighbours
 from matinee.operators.text.sentiment import lexicon
-from matinee.operators.text.translation import glossary_table
+from matinee.operators.text.translation import glossary_table, missing_terms
 from matinee.plans.chain import Workspace, publish
 
 QUESTIONS = (
@@ -56,7 +56,15 @@ def text_translate(
         F.col("target_lang"),
         model or glossary_table(space.input("glossary")),
     )
-    return translated.selectExpr("review_id", "target_lang", "translation_status as status", "translation as translated_text")
+    outcome = ("translation_status as status", "translation as translated_text")
+    return translated.selectExpr("review_id", "target_lang", *outcome)
+
+
+def glossary_gaps(spark: SparkSession, data_dir: str, top: int = 25) -> DataFrame:
+    """For each language, the words that most reviews use and the glossary cannot put into English."""
+    space = Workspace(spark, data_dir)
+    reviews = distinct_reviews(space.input("customer_reviews"), "lang", "review")
+    return missing_terms(reviews, "review", "lang", space.input("glossary").where("target_lang = 'en'"), top)
 
 
 def text_summarize(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
@@ -80,7 +88,10 @@ def text_extract_answer(
 
 
 def text_answer_yes_no(
-    spark: SparkSession, data_dir: str, question: str = "Was the author glad to have come?", model: TextModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    question: str = "Was the author glad to have come?",
+    model: TextModel | None = None,
 ) -> DataFrame:
     """Answer a question about every archived review with ``yes``, ``no`` or ``unknown``, and show the evidence."""
     answered = text.with_yes_no(_english_texts(Workspace(spark, data_dir)), "review_en", F.lit(question), model)
@@ -131,7 +142,8 @@ def text_embed_1024(spark: SparkSession, data_dir: str, model: TextModel | None
 def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate, score, summarize, question and critique every new review in one SQL statement."""
     space = Workspace(spark, data_dir)
-    text.register_text_functions(spark, glossary_table(space.input("glossary")), lexicon(space.input("sentiment_terms")))
+    enricher = space.enricher()
+    text.register_text_functions(spark, enricher.translator, enricher.scorer)
     publish(distinct_reviews(space.input("customer_reviews"), "lang", "review"), "new_reviews")
     opening, closing = CRITIQUE_PROMPT.split("{review}")
     statement = """
@@ -148,7 +160,8 @@ def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         from english
     """
     model_name = choose_model_name(space.input("language_models"))
-    return spark.sql(statement, {"question": QUESTIONS[0], "model_name": model_name, "opening": opening, "closing": closing})
+    values = {"question": QUESTIONS[0], "model_name": model_name, "opening": opening, "closing": closing}
+    return spark.sql(statement, values)
 
 
 def review_semantic_search(

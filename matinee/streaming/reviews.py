@@ -33,7 +33,8 @@ def enrich_new_reviews(reviews: StoredTable, enrich: Enricher) -> BatchHandler:
 
 def without_edits(reviews: DataFrame) -> DataFrame:
     """Add the columns in which ``apply_offer_edits`` notes the winning edit and counts them all."""
-    return reviews.selectExpr("*", "bigint(null) as edit_id", "cast(null as timestamp_ntz) as edited_at", "0L as n_edits")
+    unedited = ("bigint(null) as edit_id", "cast(null as timestamp_ntz) as edited_at", "0L as n_edits")
+    return reviews.selectExpr("*", *unedited)
 
 
 def apply_offer_edits(reviews: StoredTable, seen: StoredTable) -> BatchHandler:
@@ -41,7 +42,7 @@ def apply_offer_edits(reviews: StoredTable, seen: StoredTable) -> BatchHandler:
 
     def keep_later(stored: DataFrame, edits: DataFrame) -> DataFrame:
         joined = stored.join(edits.select("review_id", F.struct(*_EDIT, "n_edits").alias("new")), "review_id", "left")
-        is_later = F.expr("new is not null and (edit_id is null or (new.edited_at, new.edit_id) > (edited_at, edit_id))")
+        is_later = F.expr("if(edit_id is null, new is not null, (new.edited_at, new.edit_id) > (edited_at, edit_id))")
         updated = update_where(joined, is_later, {name: F.col(f"new.{name}") for name in _EDIT})
         return updated.withColumn("n_edits", F.expr("n_edits + coalesce(new.n_edits, 0)")).select(*stored.columns)
 

@@ -33,7 +33,7 @@ TEXTS = [
     "rude staff and a dirty foyer " * 400 + "The film was called Last Word",
     "The sound was good. " * 300 + "We sat in row 31.",
 ]
-OFFERS = [None, None, None, "", "10% <AB{}>", "25% <{}>", "110% <ABCDE{}>", "010% 25% <A{0}> <B{0}>", "25 % <é{}> <<Z9{}>"]
+OFFERS = [None] * 3 + ["", "10% <AB{0}>", "25% <{0}>", "110% <ABCDE{0}>", "010% 25% <A{0}> <B{0}>", "25 % <<Z9{0}> <é>"]
 SCORES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.5, 0.125, -0.375, -0.002, 0.005, 0.9, -0.8, 1234567.891]
 MOMENTS = [None, CLOCK_GAP, CLOCK_GAP, datetime(2024, 2, 29), datetime(2024, 3, 31, 23, 59, 59), datetime(1970, 1, 1)]
 NAMES = [None, "", "Ada Quill", "ada quill", "Ada Quill ", "Zoé", "Zoé", "O'Tarn"]
@@ -83,7 +83,7 @@ def _sales(pick):
     edges += ["2024-12-30", "2024-12-31", "2025-01-30", "2025-01-31", "2025-03-01", "2026-12-29", "2026-12-30"]
     days = [None, *map(date.fromisoformat, edges), *(date(2024, 6, 1) + timedelta(n) for n in range(16))]
     days += [date(2024, 3, 10) + timedelta(n) for n in (0, 1, 28, 29)]
-    posted = [CLOCK_GAP, datetime(2024, 6, 9, 23, 59), datetime(2025, 1, 1), datetime(2025, 1, 31), datetime(2025, 2, 1)]
+    posted = [CLOCK_GAP, datetime(2024, 6, 9, 23, 59), *(datetime(2025, *day) for day in ((1, 1), (1, 31), (2, 1)))]
     amounts = [None, *map(Decimal, ("0.00", "29.00", "-29.00", "18.00", "0.01", "99999999.99"))]
     rows = [
         (
@@ -126,7 +126,7 @@ def _archive(pick):
         written = _written(review_id, pick)
         seconds = (written[2] - datetime(1970, 1, 1)) // timedelta(seconds=1) if written[2] else 1
         offer = pick(OFFERS)
-        rows.append((*written, pick(TEXTS), pick(SCORES), pick([None, "Short."]), offer and offer.format(seconds, seconds)))
+        rows.append((*written, pick(TEXTS), pick(SCORES), pick([None, "Short."]), offer and offer.format(seconds)))
     return rows
 
 
@@ -134,12 +134,17 @@ def awkward_tables():
     """Nulls, copies, NaN, boundary dates and hostile texts, within what the tables promise."""
     pick = random.Random(7).choice
     archive = _archive(pick)
-    feed = [_written(review_id, pick) for review_id in range(120, 260)] + [(row[0], 2, *row[2:7]) for row in archive[:20]]
+    feed = [_written(review_id, pick) for review_id in range(120, 260)]
+    feed += [(row[0], 2, *row[2:7]) for row in archive[:20]]
     minutes = [datetime(2024, 9, 1, 10, 0), datetime(2024, 9, 1, 10, 1), datetime(2025, 1, 1)]
-    edits = [(n, pick([None, 1, 1, 2, 3, 999]), pick(NAMES[:6]), pick([None, f"edit {n}"]), pick(minutes)) for n in range(40)]
-    turns = [(pick([1, 1, 2]), pick([None, 0, 1, 2]), pick([None, "user", "system"]), pick(TEXTS[:9])) for _ in range(30)]
+    edited = [None, 1, 1, 2, 3, 999]
+    edits = [(n, pick(edited), pick(NAMES[:6]), pick([None, f"edit {n}"]), pick(minutes)) for n in range(40)]
+    # The chat turns are made up for the tests.
+    roles = [None, "user", "system"]
+    turns = [(pick([1, 1, 2]), pick([None, 0, 1, 2]), pick(roles), pick(TEXTS[:9])) for _ in range(30)]
     terms = [("écran", "screen"), ("sale", "dirty"), ("bon", "good"), ("l", "the"), ("était", "was")]
-    glossary = [("fr", "en", *term) for term in terms] + [("en", "fr", "seat", "fauteuil"), ("en", "fr", "popcorn", "maß")]
+    glossary = [("fr", "en", *term) for term in terms]
+    glossary += [("en", "fr", "seat", "fauteuil"), ("en", "fr", "popcorn", "maß")]
     prices = {"Adult": "11.60", "Child": "7.20", "Senior": "8.50", "Free": "0.00", "O'Pass": "-4.00"}
     return {
         "ticket_sales": _sales(pick),

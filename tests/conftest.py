@@ -9,20 +9,24 @@ from tests.awkward_tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # No result may depend on the time zone, so the tests run in one with daylight saving.
+    "spark.sql.session.timeZone": "America/New_York",
+    # The rest only cuts the fixed cost of thousands of tiny jobs.
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-Xmn400m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-Xmn400m",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # No result may depend on the time zone, so the tests run in one with daylight saving.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[*]", SETTINGS | {"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

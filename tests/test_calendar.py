@@ -47,7 +47,8 @@ def test_the_calendar_takes_its_range_and_replaces_the_stored_one(spark, tiny_di
 
 def test_the_split_is_published_as_two_views(spark, tiny_dir):
     n_series = series.train_score_split(spark, tiny_dir).count() // 762
-    assert [spark.table(view).count() for view in ("cinema_training", "cinema_scoring")] == [702 * n_series, 60 * n_series]
+    assert spark.table("cinema_training").count() == 702 * n_series
+    assert spark.table("cinema_scoring").count() == 60 * n_series
 
 
 def test_a_parameter_is_only_ever_a_value(spark, awkward_dir):

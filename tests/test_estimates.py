@@ -52,12 +52,14 @@ def test_customer_counts(spark, request, tables):
 
 
 def test_draws_are_uniform_and_follow_the_seed(spark, small_dir):
-    db = duck(small_dir, **{f"run_{n}": sales.series_random_draw(spark, small_dir, seed) for n, seed in enumerate([0, 0, 1])})
+    runs = {f"run_{n}": sales.series_random_draw(spark, small_dir, seed) for n, seed in enumerate([0, 0, 1])}
+    db = duck(small_dir, **runs)
     keys = "select distinct cinema_id, ticket_date, ticket_type from ticket_sales"
     assert_same_keys(db, "select #1, #2, #3 from run_0", f"from ({keys}) where columns(*) is not null")
     assert_same_keys(db, "from run_0", "from run_1")
     assert scalar(db, "select count(*) from run_0 natural join run_2") < 0.02 * scalar(db, "select count(*) from run_0")
-    for kind, low, high, draws in db.execute("select ticket_type, low, high, list(draw) from run_0 group by all").fetchall():
+    by_type = db.execute("select ticket_type, low, high, list(draw) from run_0 group by all")
+    for kind, low, high, draws in by_type.fetchall():
         assert (low, high) == sales.BASE_TAKINGS.get(kind, (None, None))
         assert set(draws) == ({None} if low is None else set(range(low, high + 1)))
         if low is not None:
@@ -77,7 +79,8 @@ def assert_reproduces_totals(cells, factors):
 
 
 def test_day_factors_reproduce_the_totals(spark, data_dir):
-    factors = series.demand_level_day_factors(spark, data_dir).toDF("kind", "day", "n_sites", "qty", "day_factor").toPandas()
+    factors = series.demand_level_day_factors(spark, data_dir).toPandas()
+    factors.columns = ["kind", "day", "n_sites", "qty", "day_factor"]
     cells = duck(data_dir).sql("from observations as cells(site, kind, day, qty) where qty > 0").to_arrow_table()
     assert_reproduces_totals(cells.to_pandas(), factors)
     assert np.allclose(factors.groupby("kind").day_factor.mean(), 1)

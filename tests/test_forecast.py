@@ -9,8 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators.forecast import Evaluation, ForecastSpec, ModelStore, history, model, register_forecast_function
-from matinee.operators.forecast.training import refit_changed
+from matinee.operators.calendar import Period, calendar_days
+from matinee.operators.forecast import (
+    Evaluation,
+    ForecastSpec,
+    ModelStore,
+    history,
+    model,
+    register_forecast_function,
+    shared_features,
+)
+from matinee.operators.forecast.training import retrain_changed
 from matinee.sources.inputs import literal_rows
 from tests.helpers import tuples
 
@@ -105,13 +114,33 @@ def test_features_drive_predictions_and_a_supplied_target_does_not(spark, store)
     assert predict(None) == predict(1e9)
     assert predict(None)[:3] == pytest.approx([2_000 / 6, 1_000 / 6, 1_000 / 14], rel=0.1)
     assert 60 < predict(None)[3] < 400
-    assert {row.feature for row in trained.feature_importance().where("feature_rank <= 2").collect()} == {"weather", "price"}
+    leading = trained.feature_importance().where("feature_rank <= 2")
+    assert {row.feature for row in leading.collect()} == {"weather", "price"}
     with pytest.raises(ValueError, match="needs future values"):
         trained.forecast(3)
     with pytest.raises(ValueError, match="lack the columns"):
         trained.predict(literal_rows(spark, rows, schema).drop("price"))
 
 
+def test_a_calendar_gives_the_same_model_as_its_features_on_every_row(spark, store, table, monkeypatch):
+    rows, spec = table(noisy_weeks("a") + noisy_weeks("b", 30)), replace(SPEC, method="best", evaluation=Evaluation())
+    days = calendar_days(spark, Period.starting(START + timedelta(3), 130))
+    joined = rows.join(days.withColumnRenamed("date_value", "day"), "day", "left")
+    expected = tuples(store.train("joined", joined, spec).backtest())
+    assert tuples(store.train("shared", rows, spec, days).backtest()) == expected
+    monkeypatch.setattr(shared_features, "MAX_DAYS", 100)
+    assert tuples(store.train("long", rows, spec, days).backtest()) == expected
+
+
+def test_a_changed_calendar_retrains_every_series(spark, store, table):
+    rows, period = table(noisy_weeks("a")), Period.starting(START, 140)
+    first = store.train("m", rows, SPEC, calendar_days(spark, period))
+    second = store.refresh("m", rows, calendar_days(spark, period, holidays=[2]))
+    assert second.changes_since(first).first().refresh_action == "retrained"
+    with pytest.raises(ValueError, match="lacks the columns"):
+        store.refresh("m", rows)
+
+
 def test_a_series_without_a_model_follows_on_error(store, table):
     rows, asked = table(noisy_weeks("known")), table([("known", START, None), ("unknown", START, None)])
     assert [row.site for row in store.train("m", rows, SPEC).predict(asked).collect()] == ["known"]
@@ -127,7 +156,8 @@ def test_each_series_gets_its_own_commonest_step(spark, store):
         "monthly": [datetime(2023, month, 15) for month in (9, 10, 11, 12)],
     }
     rows = [(site, time, 1) for site, own in times.items() for time in own] + [("tied", origin + timedelta(1), None)]
-    trained = store.train("m", literal_rows(spark, rows, "site string, ts timestamp_ntz, n int"), ForecastSpec("ts", "n", "site"))
+    rows = literal_rows(spark, rows, "site string, ts timestamp_ntz, n int")
+    trained = store.train("m", rows, ForecastSpec("ts", "n", "site"))
     assert [row[:2] for row in tuples(trained.forecast(2))] == [
         ("hourly", datetime(2024, 3, 10, 2)),
         ("hourly", datetime(2024, 3, 10, 3)),
@@ -152,7 +182,8 @@ def test_a_long_series_is_pooled_and_leaves_short_ones_alone(spark, store, monke
     assert history.pack_histories(rows, spec.resolved(rows.schema)).agg(F.max(F.size("points"))).first()[0] <= 1_000
     trained = store.train("m", rows, spec)
     log = trained.training_log().where("site = 'long'").first()
-    assert (log.n_observations, log.step, log.last_ts) == (28 * 4_320, timedelta(seconds=20), datetime(1970, 1, 16, 23, 59, 40))
+    assert (log.n_observations, log.step) == (28 * 4_320, timedelta(seconds=20))
+    assert log.last_ts == datetime(1970, 1, 16, 23, 59, 40)
     predicted = trained.predict(seconds.where(~is_past), keep=["n"])
     count, error, covered = predicted.selectExpr(
         "count(*)", "avg(abs(forecast - n))", "avg(int(n between lower_bound and upper_bound))"
@@ -182,7 +213,7 @@ def test_a_refresh_fits_only_what_changed_and_equals_training_afresh(store, tabl
     actions = {row.site: row.refresh_action for row in second.changes_since(first).collect()}
     assert actions == {"same": "kept", "late": "retrained", "new": "new", "tiny": "skipped"}
     marked = first.table.withColumn("n_observations", F.lit(-1).cast("bigint"))
-    merged = refit_changed(marked, history.pack_histories(table(after), first.spec), first.spec)
+    merged = retrain_changed(marked, table(after), first.spec)
     assert [row.series.site for row in merged.where("n_observations = -1").collect()] == ["same"]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.forecast import ForecastSpec, ModelStore
 from matinee.plans import cinema_forecasts as cinemas
+from matinee.plans import equivalent_sql
 from matinee.plans import forecast_reports as reports
 from matinee.plans.chain import Workspace
 from tests.helpers import assert_same_keys, duck, scalar, tuples
@@ -75,8 +76,10 @@ def test_two_intervals_nest_and_cover_what_they_promise(spark, small_dir):
         select cinema_id, ticket_type, (last_day + unnest(range(1, 61))::int)::timestamp from {TRAINED})"""
     assert_same_keys(db, "select cinema_id, ticket_type, ts, interval_percent from result", expected)
     assert_ordered_bounds(db)
-    nested = """select bool_and(a.forecast = b.forecast and a.lower_bound >= b.lower_bound and a.upper_bound <= b.upper_bound)
-        from result as a join result as b using (cinema_id, ticket_type, ts) where a.interval_percent < b.interval_percent"""
+    nested = """
+        select bool_and(a.forecast = b.forecast and a.lower_bound >= b.lower_bound and a.upper_bound <= b.upper_bound)
+        from result as a join result as b using (cinema_id, ticket_type, ts)
+        where a.interval_percent < b.interval_percent"""
     assert scalar(db, nested)
     for percent, covered in db.execute(f"select interval_percent, {COVERAGE} from {OUTCOMES} group by 1").fetchall():
         assert covered == pytest.approx(percent / 100, abs=0.07)
@@ -104,21 +107,39 @@ def test_backtest_and_metrics_cover_the_observed_days_after_each_cutoff(spark, d
     if data_dir == tiny_dir:
         joined = f"result join {FOLDS} using (cinema_id, ticket_type) where cutoff = cutoff_date and ts = ticket_date"
         assert scalar(db, f"select {ERROR_RATIO} from {joined}") < 0.6
-        assert scalar(db, "select bool_and(m between 0.05 and 0.4) from (select median(mape) m from metrics group by method)")
+        medians = "select median(mape) as mape from metrics group by method"
+        assert scalar(db, f"select bool_and(mape between 0.05 and 0.4) from ({medians})")
 
 
 def test_importance_sums_to_one_and_finds_what_drives_child_tickets(spark, small_dir):
     db = duck(small_dir, result=cinemas.forecast_feature_importance(spark, small_dir))
     ranked = "row_number() over (partition by cinema_id, ticket_type order by score desc, feature)"
-    assert_same_keys(db, "select #1, #2, feature_rank from result", f"select #1, #2, unnest(range(1, 10)) from {TRAINED}")
+    nine_each = f"select cinema_id, ticket_type, unnest(range(1, 10)) from {TRAINED}"
+    assert_same_keys(db, "select cinema_id, ticket_type, feature_rank from result", nine_each)
     assert scalar(db, f"select count(*) from (from result qualify feature_rank != {ranked})") == 0
     totals = db.execute("select distinct round(sum(score), 9) from result group by cinema_id, ticket_type")
     assert sorted(totals.fetchall()) == [(0,), (1,)]
     leading = f"""select avg((feature in ('is_school_holiday_week', 'day_of_week', 'day_name'))::int)
-        from result join {TRAINED} using (cinema_id, ticket_type) where ticket_type = 'Child' and n >= 600 and feature_rank = 1"""
+        from result join {TRAINED} using (cinema_id, ticket_type)
+        where ticket_type = 'Child' and n >= 600 and feature_rank = 1"""
     assert scalar(db, leading) > 0.8
 
 
+def test_review_mood_is_ranked_beside_the_calendar(spark, tiny_dir):
+    scores = cinemas.review_mood_importance(spark, tiny_dir).groupBy("feature").avg("score")
+    scores = dict(scores.collect())
+    assert len(scores) == 13 and sum(scores.values()) == pytest.approx(1)
+    assert scores["is_school_holiday_week"] > 10 * scores["unhappy_share_28d"]
+
+
+def test_a_forecast_at_its_own_step_starts_on_the_inferred_next_day(spark, small_dir):
+    db = duck(small_dir, result=cinemas.forecast_at_own_step(spark, small_dir, periods=2))
+    expected = f"""select cinema_id, ticket_type, unnest([next_day, next_day + step_days])
+        from ({equivalent_sql("forecast_frequency_infer")}) where n_observations > 1"""
+    assert_same_keys(db, "select cinema_id, ticket_type, ts::date from result", expected)
+    assert_ordered_bounds(db)
+
+
 def test_retraining_reports_what_late_postings_changed(spark, data_dir):
     db = duck(data_dir, result=cinemas.forecast_retrain_changed(spark, data_dir))
     expected = f"""
@@ -186,7 +207,8 @@ def test_smoothing_search_matches_a_plain_loop(spark, data_dir):
 def test_senior_report(spark, data_dir, tiny_dir, tmp_path):
     db = duck(data_dir, result=reports.senior_forecast_report(spark, data_dir, str(tmp_path)))
     db.execute("""create view seniors as select ticket_date, sum(qty) as qty from ticket_sales
-        where ticket_type = 'Senior' and qty is not null and ticket_date between '2020-01-01' and '2026-12-29' group by 1""")
+        where ticket_type = 'Senior' and qty is not null and ticket_date between '2020-01-01' and '2026-12-29'
+        group by 1""")
     expected = """select 'Actual', * from seniors where ticket_date >= '2024-01-01' union all
         select 'Forecast', max(ticket_date) + unnest(range(1, 61))::int, null from seniors"""
     assert_same_keys(db, "select #1, #2, #3 from result", expected)
@@ -212,7 +234,8 @@ def test_ticket_type_report(spark, data_dir, tiny_dir):
         from (select ticket_type, date '2025-01-01' + unnest(range(60))::int as ticket_date from ticket_types)
         left join ticket_sales using (ticket_type, ticket_date) group by all
         union all
-        select 'Forecast', ticket_type, timestamp '2025-02-22' + to_days(unnest(range(38))::int), null from ticket_types"""
+        select 'Forecast', ticket_type, timestamp '2025-02-22' + to_days(unnest(range(38))::int), null
+        from ticket_types"""
     assert_same_keys(db, "select #1, #2, #3, #4 from result", expected)
     assert_ordered_bounds(db, "row_kind = 'Forecast'")
     assert spark.table("ticket_type_training").agg(F.max("date_value")).first()[0] == date(2025, 1, 30)
@@ -230,18 +253,22 @@ def test_regions_add_up_to_the_chain(spark, data_dir, tiny_dir):
     trained = f"(select region_name, avg(amount) as mean from takings where {TRAINING} group by 1 having count(*) > 1)"
     days = f"(select region_name, date '2025-01-31' + unnest(range(60))::int as ticket_date from {trained})"
     regions = "(select *, actual as qty from result where level_name = 'region')"
-    assert_same_keys(db, f"select #2, #3, #4 from {regions}", f"from {days} left join takings using (region_name, ticket_date)")
+    expected = f"from {days} left join takings using (region_name, ticket_date)"
+    assert_same_keys(db, f"select region_name, date_value, actual from {regions}", expected)
     sums = f"select date_value, sum(actual) as sold, sum(forecast) as expected from {regions} group by 1"
-    agree = "actual is not distinct from sold and abs(forecast - expected) <= 1e-12 * abs(expected) and region_name = 'all'"
-    assert scalar(db, f"select count_if({agree}) from result join ({sums}) using (date_value) where level_name = 'chain'") == 60
+    agree = "actual is not distinct from sold and abs(forecast - expected) <= 1e-12 * abs(expected)"
+    chain = f"result join ({sums}) using (date_value) where level_name = 'chain' and region_name = 'all'"
+    assert scalar(db, f"select count_if({agree}) from {chain}") == 60
     if data_dir == tiny_dir:
         assert scalar(db, f"select {ERROR_RATIO} from {regions} join {trained} using (region_name)") < 0.6
 
 
 def test_tickets_per_second(spark, data_dir, tiny_dir):
     db = duck(data_dir, result=reports.long_series_forecast(spark, data_dir))
-    seconds = "(select date_trunc('second', posted_at) as ts, sum(qty) as qty from ticket_sales where qty is not null group by 1)"
-    assert_same_keys(db, "select ts, actual from result where isfinite(forecast)", f"from {seconds} where ts >= '2025-01-31'")
+    seconds = """(select date_trunc('second', posted_at) as ts, sum(qty) as qty
+        from ticket_sales where qty is not null group by 1)"""
+    later = f"from {seconds} where ts >= '2025-01-31'"
+    assert_same_keys(db, "select ts, actual from result where isfinite(forecast)", later)
     if data_dir == tiny_dir:
         mean = scalar(db, f"select avg(qty) from {seconds} where ts < '2025-01-31'")
         assert scalar(db, f"select {ERROR_RATIO} from (select *, actual as qty, {mean} as mean from result)") < 0.9

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from matinee.functions import dates, numbers, strings, words
+from matinee.functions import dates, numbers, sql, strings, words
 from tests.helpers import evaluate
 
 MOMENTS = [
@@ -49,7 +49,8 @@ def test_a_quotient_just_under_a_half_goes_down(spark):
 
 def test_patterns_have_two_wildcards_and_no_escape(spark):
     texts = ["A\\É\nz", "a\\é🍿", "aé.", "a\\é", None]
-    assert evaluate(spark, texts, "string", strings.matches_pattern("value", "a\\é_%")) == [True, True, False, False, None]
+    matches = strings.matches_pattern("value", "a\\é_%")
+    assert evaluate(spark, texts, "string", matches) == [True, True, False, False, None]
 
 
 def test_templates_and_labels_take_data_literally(spark):
@@ -60,7 +61,7 @@ def test_templates_and_labels_take_data_literally(spark):
 
 
 def test_words_are_runs_of_letters_and_marks(spark):
-    counted = F.expr(words.tally(words.words("value")))
+    counted = F.expr(sql.tally(words.words("value")))
     assert evaluate(spark, ["Café, B2B 𝒜", "", None], "string", counted) == [
         [{"n": 2, "item": "b"}, {"n": 1, "item": "café"}, {"n": 1, "item": "𝒜"}],
         [],

@@ -30,7 +30,8 @@ def test_an_update_by_key_reaches_every_match_and_refuses_rival_updates(spark):
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = literal_rows(spark, [(1, 5, 1, "x"), (1, 5, 2, None), (1, 4, 3, "y")], "key int, at int, id int, text string")
+    versions = [(1, 5, 1, "x"), (1, 5, 2, None), (1, 4, 3, "y")]
+    rows = literal_rows(spark, versions, "key int, at int, id int, text string")
     assert tuples(latest_per_key(rows, ["key"], ["at", "id"], n=F.count("*"))) == [(1, 5, 2, None, 3)]
 
 

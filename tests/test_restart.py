@@ -78,7 +78,8 @@ def test_the_full_run_resumes_with_the_stages_that_remain(spark, tiny_dir, tmp_p
             full_run_with_restart(spark, tiny_dir, str(tmp_path), after_stage=stop)
     resumed = dict(tuples(full_run_with_restart(spark, tiny_dir, str(tmp_path), after_stage=stop)))
     assert len(done) == len(set(done)) == 7
-    loaded = {name: scalar(duck(tiny_dir), f"select count(*) from {name}") for name in ("ticket_sales", "customer_reviews")}
+    db = duck(tiny_dir)
+    loaded = {name: scalar(db, f"select count(*) from {name}") for name in ("ticket_sales", "customer_reviews")}
     assert resumed == loaded | {"date_dim": 7_665, "language_models": 8, "ticket_sales_predictions": 180}
     space = Workspace(spark, tiny_dir, str(tmp_path))
     assert space.models.names() == ["by_type", "seniors"]

@@ -46,8 +46,8 @@ def test_a_posting_sent_again_counts_once_and_a_late_one_is_added(table, deliver
 
 
 def test_an_alert_is_raised_withdrawn_and_raised_again(spark, table, deliver):
-    runs = [(1, '"Adult"', datetime(2024, 6, 1), None, *bounds, "m", date(2024, 5, day)) for day, *bounds in
-            [(1, 0.0, 1.0), (2, 10.0, 20.0), (3, None, 99.0)]]
+    issued = {date(2024, 5, 1): (0.0, 1.0), date(2024, 5, 2): (10.0, 20.0), date(2024, 5, 3): (None, 99.0)}
+    runs = [(1, '"Adult"', datetime(2024, 6, 1), None, *bounds, "m", day) for day, bounds in issued.items()]
     intervals, alerts = table("intervals", "ticket_date"), table("alerts", "ts")
     intervals.replace(sales.latest_intervals(literal_rows(spark, runs, INPUT_SCHEMAS["past_predictions"])))
     handle = sales.watch_intervals(intervals, table("actuals", "ticket_date"), alerts)
@@ -59,11 +59,13 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, table, deliver):
 def test_an_older_edit_that_arrives_later_only_counts(spark, table, deliver):
     stored = table("reviews", "review_date")
     archive = [(1, datetime(2024, 1, 1), "sent"), (2, datetime(2024, 2, 1), "untouched")]
-    stored.replace(reviews.without_edits(literal_rows(spark, archive, "review_id bigint, review_date timestamp_ntz, offer string")))
+    archive = literal_rows(spark, archive, "review_id bigint, review_date timestamp_ntz, offer string")
+    stored.replace(reviews.without_edits(archive))
     february = stored.folders()[1]
     handle = reviews.apply_offer_edits(stored, table("seen", "edited_at"))
     withdrawal = (8, 1, None, None, datetime(2024, 10, 1))
     deliver("offer_edits", handle, withdrawal)
     deliver("offer_edits", handle, withdrawal, (9, 1, None, "older", datetime(2024, 9, 1)))
-    assert tuples(stored.read().select("review_id", "offer", "edit_id", "n_edits")) == [(1, None, 8, 2), (2, "untouched", None, 0)]
+    edited = stored.read().select("review_id", "offer", "edit_id", "n_edits")
+    assert tuples(edited) == [(1, None, 8, 2), (2, "untouched", None, 0)]
     assert february in stored.folders()

@@ -147,7 +147,8 @@ def test_each_prompt_goes_to_the_model_named_in_its_row(spark, awkward_dir):
 
 def test_a_conversation_reaches_the_model_as_its_turns_in_order(spark):
     # The chat turns are made up for the test.
-    turns = [(1, 2, "user", "And Friday?"), (1, 0, "user", "Open today?"), (1, 1, "assistant", "Yes."), (1, 3, None, "?")]
+    turns = [(1, 2, "user", "And Friday?"), (1, 0, "user", "Open today?"), (1, 1, "assistant", "Yes.")]
+    turns.append((1, 3, None, "?"))
     rows = literal_rows(spark, turns * 2, "conv_id int, turn int, role string, text string")
     echo = per_row(lambda _, prompt: " ".join(turn["text"] for turn in prompt))
     assert text.complete_conversations(rows, "m", echo).first().response == "Open today? Yes. And Friday?"
@@ -176,10 +177,11 @@ def test_every_built_in_method_can_be_replaced(spark, awkward_dir, tmp_path):
 
     assert results(jobs.text_sentiment, "sentiment", lambda _: 0.25) == {0.25, None}
     assert results(jobs.text_summarize, "summary", lambda _: "gist") == {"gist", None}
-    assert results(jobs.text_extract_answer, "answer", lambda _, asked: {"answer": asked[:3]}) == {"Wha", "How", "Whi", None}
+    answers = results(jobs.text_extract_answer, "answer", lambda _, asked: {"answer": asked[:3]})
+    assert answers == {"Wha", "How", "Whi", None}
     assert results(jobs.text_answer_yes_no, "answer", lambda *_: {"answer": "yes"}) == {"yes", None}
     assert results(jobs.text_embed_768, "embedding[767]", lambda _: [0.0] * 767 + [1.0]) == {1.0, None}
-    statuses = results(jobs.text_translate, "status", lambda _, source, __: "!" if source == "de" else None, str(tmp_path))
+    statuses = results(jobs.text_translate, "status", lambda _, source, __: {"de": "!"}.get(source), str(tmp_path))
     assert statuses == {"no_text", "same", "translated", "unsupported"}
     assert all(source != target for _, source, target in calls(tmp_path))
 
@@ -207,7 +209,8 @@ def test_a_scorer_without_both_classes_is_neutral(spark):
 @pytest.mark.parametrize("count", [1, 3])
 def test_fewer_texts_than_neighbours_or_clusters(spark, count):
     rows = spark.range(count).withColumn("text", F.lit("same words"))
-    assert [row.similarity for row in nearest_neighbours(rows, "id", "text", 5).collect()] == [1.0] * count * (count - 1)
+    neighbours = nearest_neighbours(rows, "id", "text", 5).collect()
+    assert [row.similarity for row in neighbours] == [1.0] * count * (count - 1)
     assert [row.cluster_no for row in cluster_texts(rows, "id", "text", 12).collect()] == [1] * count
 
 
@@ -224,5 +227,6 @@ def test_a_briefing_names_the_mood_and_what_stood_out(spark):
     assert [row[-1] for row in tuples(digest)] == [
         "Lantern, Jan 2024: 1 review. Unhappy: 0%.",
         "Lantern, Feb 2024: 4 reviews. Unhappy: 67% (the month before: 0%). "
-        'Most praised: food, in 2 of them: "The popcorn was superb!" Most blamed: seats, in 2 of them: "The seat was awful"',
+        'Most praised: food, in 2 of them: "The popcorn was superb!" '
+        'Most blamed: seats, in 2 of them: "The seat was awful"',
     ]

@@ -63,8 +63,9 @@ def test_scores_follow_the_stars(spark, small_dir):
 def test_learnt_scorer_keeps_training_and_scoring_apart(spark, data_dir):
     db = duck(data_dir, result=text.sentiment_model_train(spark, data_dir))
     earlier = "coalesce(review_date < '2025-02-01', false)"
-    size = f"select count(distinct review_id) from customer_reviews where review is not null and {earlier} and stars in (1, 2, 4, 5)"
-    expected = f"select distinct review_id, stars, ({size}) from customer_reviews where review is not null and not {earlier}"
+    written = "customer_reviews where review is not null"
+    size = f"select count(distinct review_id) from {written} and {earlier} and stars in (1, 2, 4, 5)"
+    expected = f"select distinct review_id, stars, ({size}) from {written} and not {earlier}"
     assert_same_keys(db, "select #1, #2, #3 from result where sentiment between -1 and 1", expected)
 
 
@@ -115,7 +116,8 @@ def test_answers_are_verbatim_and_hold_the_fact(spark, data_dir):
             assert answer and 0 <= score <= 1
             assert any(answer in sentence for sentence in re.split(r"(?<=[.!?])\s+", review))
         stated = re.findall(facts[number], review.lower())
-        outcomes[number, bool(stated)].append(any(one in (answer or "").lower() for one in stated) if stated else not answer)
+        is_right = any(one in (answer or "").lower() for one in stated) if stated else not answer
+        outcomes[number, bool(stated)].append(is_right)
     assert len(outcomes) == 6 and min(map(np.mean, outcomes.values())) > 0.95
 
 
@@ -124,11 +126,13 @@ def test_yes_no_agrees_with_the_archived_sentiment(spark, small_dir):
     both = "result full join review_archive using (review_id)"
     assert scalar(db, f"select bool_and((answer is null) = (review_en is null)) from {both}")
     assert scalar(db, f"select bool_and(contains(review_en, evidence) and confidence between 0 and 1) from {both}")
-    assert scalar(db, f"select avg((answer = if(sentiment > 0, 'yes', 'no'))::int) from {both} where abs(sentiment) > 0.3") > 0.85
+    agrees = "answer = if(sentiment > 0, 'yes', 'no')"
+    assert scalar(db, f"select avg(({agrees})::int) from {both} where abs(sentiment) > 0.3") > 0.85
 
 
 def test_completion_answers_every_prompt(spark, data_dir):
-    db = duck(data_dir, result=text.text_complete(spark, data_dir), talks=text.text_complete_conversation(spark, data_dir))
+    talks = text.text_complete_conversation(spark, data_dir)
+    db = duck(data_dir, result=text.text_complete(spark, data_dir), talks=talks)
     name = "(select min(model_name) from language_models where model_function = 'COMPLETE')"
     prompt = "'List the strong and weak points of this review: <review>' || review || '</review>'"
     assert_same_keys(
@@ -140,8 +144,9 @@ def test_completion_answers_every_prompt(spark, data_dir):
     assert_same_keys(
         db,
         "select * replace (coalesce(response != '', false) as response) from talks",
-        f"""select conv_id, count(line), last(role {order}) filter (line is not null), string_agg(line, chr(10) {order}),
-            {name}, count(line) > 0 from (select distinct *, {line} as line from conversations) group by 1""",
+        f"""select conv_id, count(line), last(role {order}) filter (line is not null),
+            string_agg(line, chr(10) {order}), {name}, count(line) > 0
+        from (select distinct *, {line} as line from conversations) group by 1""",
     )
 
 
@@ -166,19 +171,23 @@ def test_embeddings_are_unit_vectors_of_the_text_alone(spark, data_dir, job, tab
 def test_texts_with_a_common_topic_or_language_lie_closer(spark, tiny_dir):
     def is_closer(vectors, inside):
         cosines, inside = vectors @ vectors.T, np.array(inside)
-        return cosines[np.outer(inside, inside) & ~np.eye(len(inside), dtype=bool)].mean() > cosines[inside][:, ~inside].mean()
+        within = cosines[np.outer(inside, inside) & ~np.eye(len(inside), dtype=bool)]
+        return within.mean() > cosines[inside][:, ~inside].mean()
 
     db = duck(tiny_dir, short=text.text_embed_768(spark, tiny_dir), long=text.text_embed_1024(spark, tiny_dir))
     english = "short join (select distinct * from customer_reviews) using (review_id) where lang = 'en' and n_dims > 0"
     vectors, texts = zip(*db.execute(f"select embedding, review from {english}").fetchall())
-    assert all(is_closer(np.array(vectors), [word in one for one in texts]) for word in ("popcorn", "armrest", "projector"))
-    vectors, languages = zip(*db.execute("select embedding, lang from long join documents using (doc_id) where n_dims > 0").fetchall())
+    for word in ("popcorn", "armrest", "projector"):
+        assert is_closer(np.array(vectors), [word in one for one in texts])
+    documents = "long join documents using (doc_id) where n_dims > 0"
+    vectors, languages = zip(*db.execute(f"select embedding, lang from {documents}").fetchall())
     assert all(is_closer(np.array(vectors), [one == lang for one in languages]) for lang in set(languages))
 
 
 def test_search_is_the_exact_top_ten_and_finds_the_words(spark, small_dir):
     archive = read_input(spark, small_dir, "review_archive").select("review_id", "review_en")
-    phrases = spark.createDataFrame([(-number, phrase) for number, phrase in enumerate(text.SEARCH_PHRASES, 1)], archive.schema)
+    numbered = [(-number, phrase) for number, phrase in enumerate(text.SEARCH_PHRASES, 1)]
+    phrases = spark.createDataFrame(numbered, archive.schema)
     embedded = operators.with_embedding(archive.union(phrases), "review_en", 768).collect()
     vectors = {key: np.array(vector) for key, _, vector in embedded if vector}
     texts = {key: words_of(one) for key, one, vector in embedded if vector}
@@ -202,11 +211,13 @@ def test_neighbours_come_close_to_brute_force(spark, request, tables, block_size
     assert (np.diff(found.reshape(-1, 5)) <= 0).all()
     np.fill_diagonal(cosines, -1)
     assert found.sum() >= share * np.sort(cosines)[:, -5:].sum()
-    assert rows == tuples(nearest_neighbours(archive.repartition(3), "review_id", "review_en", 5, block_size=block_size))
+    shuffled = archive.repartition(3)
+    assert rows == tuples(nearest_neighbours(shuffled, "review_id", "review_en", 5, block_size=block_size))
 
 
 def test_clusters_have_settled(spark, data_dir, tiny_dir):
-    counts, vectors = count_vectors({key: row.review_en for key, row in by_id(spark, data_dir, "review_archive").items()})
+    archive = by_id(spark, data_dir, "review_archive")
+    counts, vectors = count_vectors({key: row.review_en for key, row in archive.items()})
     rows = {key: rest for key, *rest in text.review_topic_clusters(spark, data_dir).collect()}
     assert {key: n_words for key, (n_words, _) in rows.items()} == {key: own.total() for key, own in counts.items()}
     used, own = np.unique([rows[key][1] for key in counts], return_inverse=True)
@@ -224,7 +235,14 @@ def test_sql_functions_equal_the_operators(spark, data_dir):
     rows = operators.with_answer(operators.with_summary(rows, "english"), "english", F.lit(text.QUESTIONS[0]))
     rows = rows.withColumn("prompt", F.replace(F.lit(text.CRITIQUE_PROMPT), F.lit("{review}"), "english"))
     expected = operators.with_completion(rows, F.lit("any"), "prompt").selectExpr(
-        "review_id", "english is not null", "english", "sentiment", "summary", "length(summary)", "answer.answer", "response"
+        "review_id",
+        "english is not null",
+        "english",
+        "sentiment",
+        "summary",
+        "length(summary)",
+        "answer.answer",
+        "response",
     )
     assert tuples(from_sql) == tuples(expected)
 
@@ -252,7 +270,8 @@ def test_prompts_and_offers_follow_the_rules(spark, data_dir):
     assert sorted(row.review_id for row in rows) == sorted(archive)
     for key, is_new, percent, epoch, offer in rows:
         review = archive[key]
-        assert is_new == (key in prompts) == (review.offer is None and None not in (review.review_en, review.review_date))
+        is_due = review.offer is None and None not in (review.review_en, review.review_date)
+        assert is_new == (key in prompts) == is_due
         if not is_new:
             assert (percent, epoch, offer) == (None, None, review.offer)
             continue
