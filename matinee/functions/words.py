@@ -7,6 +7,7 @@ from matinee.functions.sql import is_one_of
 LETTER = r"[\p{L}\p{M}]"
 APOSTROPHE = r"[\x27’]"
 SENTENCE_BREAK = r"(?U)(?<=[.!?])\s+"
+_ENDINGS = ("ing", "ed", "es", "e", "s")
 
 # Words that carry no topic, in English, French, German and Spanish. Single letters are what apostrophes leave.
 STOP_WORDS = frozenset(
@@ -34,9 +35,11 @@ def content_words(text: str) -> str:
     return f"array_distinct(filter({words(text)}, _word -> not {is_one_of('_word', STOP_WORDS)}))"
 
 
-def without_endings(text: str) -> str:
-    """Lower-case text with the common English endings taken off its words: "seats" and "seated" give "seat"."""
-    return f"regexp_replace({text}, r'(?:ing|ed|es|e|s(?<!ss))(?!{LETTER})(?<={LETTER}{{5}})', '')"
+def stem(word: str) -> str:
+    """A lower-case word without a common English ending: "seats", "seated" and "seating" all give "seat"."""
+    cuts = (f"when endswith({word}, '{end}') then left({word}, length({word}) - {len(end)})" for end in _ENDINGS)
+    is_whole = f"length({word}) < 5 or endswith({word}, 'ss')"
+    return f"case when {is_whole} then {word} {' '.join(cuts)} else {word} end"
 
 
 def has_letter(text: str) -> str:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.session import checkpoint, task_count
+from matinee.session import checkpoint
 
 BROADCAST_BYTES = 10 * 2**20
 BROADCAST_ROWS = 100_000
 LIST_LENGTH = 1_000
 ROWS_PER_TASK = 1_000_000
 _BYTES_PER_SCAN_TASK = 128 * 2**20
+_BYTES_PER_COMPUTE_TASK = 4 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,6 +28,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
+def most_tasks(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or its cores if those are more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks for a stage whose cost is computation, which adaptive execution cannot see."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_bytes(rows) // _BYTES_PER_COMPUTE_TASK, cores), most_tasks(rows.sparkSession))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work. An input large enough to do so itself is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -61,9 +73,14 @@ def oversized_groups(rows: DataFrame, key: str, max_rows: int, *measures: Column
 
 
 def with_share(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``share_no``, which cuts each of the ``oversized_groups`` into its shares by a hash of ``spread_by``."""
-    share = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(n_shares, 1)"))
-    return rows.join(groups, key, "left").withColumn("share_no", share).drop("n_shares")
+    """Add ``share_no``, which cuts each of the ``oversized_groups`` into its shares.
+
+    It is a hash of ``spread_by`` and the row's input partition. So copies of one row are parted too, and unlike
+    with a random number, a task that is run again sends each row where it went before.
+    """
+    salted = rows.withColumn("share_no", F.xxhash64(F.spark_partition_id(), *spread_by))
+    share = F.expr("pmod(share_no, coalesce(n_shares, 1))")
+    return salted.join(groups, key, "left").withColumn("share_no", share).drop("n_shares")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,7 +110,7 @@ def numbered(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
     ``row_number`` would do this in one task. Here every task numbers a range of the order, and only the sizes
     of the ranges are collected.
     """
-    n_ranges = task_count(rows.sparkSession)
+    n_ranges = task_count(rows)
     marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     # Choosing the ranges takes a pass of its own over the rows.
     rows.persist()

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import oversized_groups
+from matinee.operators.distribution import oversized_groups, task_count
 from matinee.operators.forecast.spec import MEAN_MONTH, ForecastSpec, Step
-from matinee.session import task_count
 
 MAX_POINTS = 100_000
 MAX_MAGNITUDE = 1e150
@@ -88,8 +87,8 @@ def _long_series(points: DataFrame) -> DataFrame | None:
 def _pool(points: DataFrame, long_series: DataFrame, spec: ForecastSpec) -> DataFrame:
     """Reduce each long series to the count, mean and spread of each of its slots.
 
-    Every observation still counts: trees on features of the slot see the same sums as on the single points.
-    The price is resolution. A feature column enters as its mean in the slot, or as its commonest category.
+    Every observation still counts, through the weight of its slot; the price is resolution in time. A feature
+    column enters as its mean in the slot, or as its commonest category.
     """
     features = (
         F.expr(f"mode({field}, true) as {field}" if name in spec.categories else f"avg({field}) as {field}")
@@ -145,7 +144,7 @@ def pack_histories(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
     has_dates = isinstance(rows.schema[spec.timestamp].dataType, DateType)
     if not has_dates and (long_series := _long_series(points)) is not None:
         points, fields = _pool(points, long_series, spec), [*fields, "weight", "spread"]
-    points = points.repartition(task_count(rows.sparkSession), "series")
+    points = points.repartition(task_count(rows), "series")
     if spec.frequency is None:
         points = _with_gap(points)
     point = f"struct({', '.join(fields)})"

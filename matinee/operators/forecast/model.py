@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import oversized_groups, with_share
+from matinee.operators.distribution import oversized_groups, task_count, with_share
 from matinee.operators.forecast.history import encoded_features, series_key, steps_after
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.members.points import CLOCK_FEATURES
 from matinee.operators.forecast.spec import ForecastSpec
 from matinee.operators.forecast.tasks import prediction_names, predictions
-from matinee.session import task_count
 
 ROWS_PER_ARRAY = 20_000
 
@@ -151,5 +150,5 @@ def _pack_requests(rows: DataFrame) -> DataFrame:
     groups = ["series"]
     if (crowded := oversized_groups(rows, "series", ROWS_PER_ARRAY)) is not None:
         rows, groups = with_share(rows, crowded, "series", ["request"]), ["series", "share_no"]
-    spread_out = rows.repartition(task_count(rows.sparkSession), *groups)
+    spread_out = rows.repartition(task_count(rows), *groups)
     return spread_out.groupBy(*groups).agg(F.collect_list("request").alias("requests"))

@@ -25,11 +25,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZT
 from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, OrderingColumn, PartitioningColumn, SelectedColumn
 
 from matinee.functions.sql import quoted
+from matinee.operators.distribution import most_tasks
 from matinee.operators.forecast import history
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.spec import ForecastSpec, Step
 from matinee.operators.forecast.tasks import SERIES_PER_BATCH, fit_each, predict_points
-from matinee.session import task_count
 
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
@@ -145,7 +145,7 @@ def _analyze(input_data: AnalyzeArgument, arguments: dict[str, AnalyzeArgument],
 
 def register_forecast_function(spark: SparkSession, name: str = "forecast") -> None:
     """Make the forecaster callable under ``name`` in the ``from`` clause of this session's queries."""
-    n_groups = _GROUPS_PER_TASK * task_count(spark)
+    n_groups = _GROUPS_PER_TASK * most_tasks(spark)
 
     class Forecast(_Forecast):
         @staticmethod

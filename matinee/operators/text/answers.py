@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sql import is_one_of, let, quoted
-from matinee.functions.words import LETTER, SENTENCE_BREAK, STOP_WORDS, content_words, sentences, without_endings
+from matinee.functions.words import LETTER, SENTENCE_BREAK, STOP_WORDS, content_words, sentences, stem
 from matinee.operators.text import sentiment
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.operators.text.word_tables import literal_lookup
@@ -34,7 +34,7 @@ _FILLER = rf"(?:[\s.,;:!?]{{1,8}}+|\b(?:{'|'.join(sorted(word for word in STOP_W
 
 def _mentions(terms: str) -> str:
     """SQL for a pattern that finds any form of the terms, with the part they share as group 1."""
-    forms = f"transform({terms}, _term -> coalesce({_FORMS_OF('_term')}, {without_endings('_term')}))"
+    forms = f"transform({terms}, _term -> coalesce({_FORMS_OF('_term')}, {stem('_term')}))"
     return f"r'(?iu)(?<!{LETTER})(' || array_join({forms}, '|') || r')(?:e|e?s|e?d|.?ing)?(?!{LETTER})'"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.sql import is_one_of, quoted
-from matinee.functions.words import STOP_WORDS, has_letter, without_endings, words
+from matinee.functions.words import STOP_WORDS, has_letter, stem, words
 from matinee.operators.distribution import LIST_LENGTH
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.sources.inputs import literal_rows
@@ -27,7 +27,7 @@ _TEXTS_AT_A_TIME = 128
 
 def _hashed_words(text: str) -> str:
     """SQL for a 64-bit hash of each word's stem, negative for stop words."""
-    hashed = f"shiftrightunsigned(xxhash64(if(length(_word) > 4, {without_endings('_word')}, _word)), 1)"
+    hashed = f"shiftrightunsigned(xxhash64({stem('_word')}), 1)"
     return f"transform({words(text)}, _word -> if({is_one_of('_word', STOP_WORDS)}, -1, 1) * {hashed})"
 
 

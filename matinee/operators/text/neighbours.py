@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.sql import quoted, tally
 from matinee.functions.words import words
-from matinee.operators.distribution import numbered
+from matinee.operators.distribution import numbered, task_count
 from matinee.operators.text.clustering import MIN_WORD_LENGTH
-from matinee.session import task_count
 
 ORDERINGS = 6
 BLOCK_SIZE = 512
@@ -85,7 +84,7 @@ def nearest_neighbours(
     neighbour = ("pos + 1 as neighbour_rank", "col.id as neighbour_id", "abs(col.minus_cosine) as similarity")
     return (
         placed.selectExpr("ordering", block, "id", "vector")
-        .repartition(task_count(rows.sparkSession), "ordering", "block")
+        .repartition(task_count(rows), "ordering", "block")
         .groupBy("ordering", "block")
         .applyInArrow(lambda texts: _nearest_in_block(texts, count), candidates)
         .groupBy("id")

@@ -32,7 +32,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
         self._output_dir = output_dir
         self._inputs: dict[str, DataFrame] = {}
 
@@ -53,7 +53,7 @@ class Workspace:
     def input(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
         if name not in self._inputs:
-            self._inputs[name] = read_input(self.spark, self._data_dir, name)
+            self._inputs[name] = read_input(self.spark, self.data_dir, name)
         return self._inputs[name]
 
     def ticket_types(self) -> DataFrame:

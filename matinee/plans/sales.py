@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +15,13 @@ from matinee.functions.strings import label_of
 from matinee.operators.calendar import Period, calendar, holiday_flag, put_on_calendar, recent
 from matinee.operators.distribution import short_list, spread
 from matinee.operators.pricing import amount_to_units, fill_missing_amounts, scale_by_rules
-from matinee.operators.updates import adding_up
+from matinee.operators.totals import SALE_KEY, merge_postings, sales_totals
 from matinee.plans.chain import CALENDAR, CALENDAR_DAYS, CALENDAR_START, REPORT_DAY, Workspace, publish
 from matinee.sources.inputs import literal_rows
 from matinee.sources.schemas import CALENDAR_TABLE, bind_by_position
-from matinee.sources.tables import Batch, by_month
+from matinee.sources.tables import by_month
 from matinee.sources.till_exports import SALE_FIELDS, parse_till_lines
 
-SALE_KEY = ["cinema_id", "ticket_date", "ticket_type"]
-
 # Factors on takings for a holiday weekday, a holiday weekend, a term weekday and a term weekend.
 DEMAND_FACTORS = {
     "Adult": ("3", "4", "2", "2.5"),
@@ -36,8 +33,6 @@ BASE_TAKINGS = {"Adult": (1250, 1500), "Child": (800, 900), "Senior": (700, 750)
 
 DELIVERY_DAYS = (date(2025, 1, 1), date(2025, 2, 1))
 
-_TOTALS = ("count(*) as n_rows", "sum(qty) as qty", "sum(total_amount) as total_amount")
-
 
 def calendar_dimension_build(
     spark: SparkSession,
@@ -106,7 +101,7 @@ def sales_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.lower(F.trim("ticket_type")).isin([F.lower(F.trim(F.lit(one))) for one in types]), "type_spelling")
         .otherwise("type_unlisted")
     )
-    return space.input("ticket_sales").groupBy("cinema_id", reason.alias("reason")).agg(*map(F.expr, _TOTALS))
+    return space.input("ticket_sales").groupBy("cinema_id", reason.alias("reason")).agg(*sales_totals())
 
 
 def sales_scale_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,19 +152,13 @@ def daily_totals_incremental_merge(
 ) -> DataFrame:
     """Merge the postings into ``daily_totals``, in batches cut by posting time at the ``deliveries``.
 
-    A late posting adds to its old day. A batch rewrites only the months it touches, and is taken only once.
+    A later run with the same ``output_dir`` takes only what has been posted since.
     """
     space = Workspace(spark, data_dir, output_dir)
-    totals = space.table("daily_totals", by_month("ticket_date"))
-    sales = space.input("ticket_sales").dropna(subset=SALE_KEY)
-    for start, end in pairwise([None, *sorted(deliveries), None]):
-        postings = sales.where(F.col("posted_at") >= start) if start else sales
-        postings = postings.where(F.col("posted_at") < end) if end else postings
-        changes = postings.groupBy(*SALE_KEY).agg(
-            *map(F.expr, (*_TOTALS, "max(posted_at) as last_posted_at", "1 as n_batches"))
-        )
-        batch = Batch(f"posted {start or ''}..{end or ''}")
-        totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.greatest), batch)
+    totals, sales = space.table("daily_totals", by_month("ticket_date")), space.input("ticket_sales")
+    for day in sorted(deliveries):
+        merge_postings(totals, sales.where(F.col("posted_at") < day))
+    merge_postings(totals, sales)
     return totals.read()
 
 

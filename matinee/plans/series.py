@@ -11,6 +11,7 @@ from matinee.functions.dates import iso_weekday, midnight, weekend_flag
 from matinee.operators.calendar import DATE_FEATURES, TimeSplit, holiday_flag, with_date_features
 from matinee.operators.day_factors import day_factors
 from matinee.operators.series import densify, find_gaps, infer_step, quantiles, uplift
+from matinee.operators.totals import sales_totals
 from matinee.plans.chain import CALENDAR, REPORT_DAY, SERIES, Workspace, publish, roll_up_regions
 
 _DAYS_IN_52_WEEKS = 364
@@ -19,11 +20,7 @@ _DAYS_IN_52_WEEKS = 364
 def cinema_series_densify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cinema, type and calendar day, with null totals where nothing was sold."""
     space = Workspace(spark, data_dir)
-    totals = (
-        space.listed_sales(CALENDAR)
-        .groupBy(*SERIES, F.col("ticket_date").alias("date_value"))
-        .agg(F.expr("count(*) as n_rows"), F.expr("sum(qty) as qty"), F.expr("sum(total_amount) as total_amount"))
-    )
+    totals = space.listed_sales(CALENDAR).groupBy(*SERIES, F.expr("ticket_date as date_value")).agg(*sales_totals())
     return densify(totals, space.all_series(), "date_value", CALENDAR).fillna(0, ["n_rows"])
 
 
@@ -88,7 +85,7 @@ def sales_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     by_cinema = (
         space.listed_sales(CALENDAR)
         .groupBy(*SERIES, F.trunc("ticket_date", "week").alias("week_start"))
-        .agg(F.expr("sum(qty) as qty"), F.expr("sum(total_amount) as total_amount"))
+        .agg(*sales_totals())
     )
     weeks = roll_up_regions(
         space.with_region(by_cinema),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.reviews import DERIVED, Enricher
 from matinee.plans.chain import Workspace
+from matinee.sources.inputs import input_path
 from matinee.sources.tables import by_month
 from matinee.streaming import reviews, sales
 from matinee.streaming.runner import BatchHandler, replay, start
@@ -18,8 +19,8 @@ BACKFILL_BATCHES = 3
 
 
 def _backfill(space: Workspace, job: str, source: str, handle: BatchHandler) -> None:
-    folder = f"{space.output_dir}/streams/{job}"
-    stream = replay(space.input(source), f"{folder}/landing", BACKFILL_BATCHES)
+    path, folder = input_path(space.data_dir, source), f"{space.output_dir}/streams/{job}"
+    stream = replay(space.spark, path, space.input(source).schema, BACKFILL_BATCHES, f"{folder}/landing")
     start(stream, handle, f"{folder}/checkpoint").awaitTermination()
 
 

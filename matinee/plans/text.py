@@ -172,11 +172,15 @@ def review_semantic_search(
     hits: int = 10,
     model: TextModel | None = None,
 ) -> DataFrame:
-    """The archived reviews closest to each phrase. Later searches reuse the stored ``review_vectors``."""
+    """The archived reviews closest to each phrase. Only reviews that ``review_vectors`` lacks are embedded."""
     space = Workspace(spark, data_dir, output_dir)
-    embedded = text.with_embedding(_english_texts(space), "review_en", REVIEW_DIMENSIONS, model)
-    vectors = space.table("review_vectors").create_if_absent(embedded.drop("review_en")).read()
-    return embedding.search(vectors, "review_id", phrases, REVIEW_DIMENSIONS, hits, model)
+    vectors = space.table("review_vectors")
+    texts = space.input("review_archive").select("review_id", "review_en").where("review_en is not null")
+    if vectors.exists():
+        texts = texts.join(vectors.read(), "review_id", "left_anti")
+    embedded = text.with_embedding(spread(texts), "review_en", REVIEW_DIMENSIONS, model)
+    vectors.append(embedded.select("review_id", "embedding"))
+    return embedding.search(vectors.read(), "review_id", phrases, REVIEW_DIMENSIONS, hits, model)
 
 
 def similar_reviews(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

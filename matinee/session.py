@@ -45,8 +45,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
-
-
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose cost is computation, which adaptive execution cannot see."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

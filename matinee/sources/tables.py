@@ -34,7 +34,8 @@ class Batch(NamedTuple):
 class _Version:
     """What a table consists of at one moment."""
 
-    number: int = 0
+    number: int
+    partition_by: str | None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
@@ -43,6 +44,14 @@ class _Version:
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
+    def partition(self) -> Column:
+        return F.expr(f"coalesce(nullif(cast({self.partition_by} as string), ''), '{_NO_VALUE}')")
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        if self.partition_by is None:
+            return {_NO_VALUE}
+        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
+
 
 def by_month(column: str) -> str:
     """A partitioning with one partition for each calendar month of a date or timestamp column."""
@@ -53,8 +62,8 @@ class StoredTable:
     """A table at ``path`` with one writer at a time.
 
     ``partition_by`` is a SQL expression with few distinct values, such as ``by_month("ticket_date")``.
-    A merge then reads and rewrites only the partitions that its rows fall in. ``rows_per_file`` limits the
-    size of the files, if it is not 0.
+    A merge then reads and rewrites only the partitions that its rows fall in. A table keeps its partitioning
+    until it is replaced. ``rows_per_file`` limits the size of the files, if it is not 0.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int = 0):
@@ -72,12 +81,17 @@ class StoredTable:
         """Whether the batch has been taken in."""
         return self._current().holds(batch)
 
+    def last_batch(self, source: str) -> int | None:
+        """The number of the latest batch taken from a source, if any."""
+        return self._current().batches.get(source)
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, which later writes do not change.
 
         With ``near``, only the partitions that its rows fall in are read.
         """
-        return self._rows(self._existing(), None if near is None else self._partitions_of(near))
+        version = self._existing()
+        return self._rows(version, None if near is None else version.partitions_of(near))
 
     def read_with_properties(self) -> tuple[DataFrame, dict]:
         """The rows, and the properties that were committed with them."""
@@ -86,7 +100,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, properties: dict | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._rows(self._commit(_Version(self._current().number, properties=properties or {}), rows))
+        blank = _Version(self._current().number, self._partition_by, properties=properties or {})
+        return self._rows(self._commit(blank, rows))
 
     def create_if_absent(self, rows: DataFrame) -> StoredTable:
         """Start the table with ``rows``, unless an earlier run has started it."""
@@ -128,7 +143,7 @@ class StoredTable:
         if version.number == 0:
             stored, touched = changes.limit(0), ()
         else:
-            touched = self._partitions_of(changes)
+            touched = version.partitions_of(changes)
             stored = self._rows(version, touched)
         self._commit(version, combine(stored, changes), dropping=touched, batch=batch)
 
@@ -144,7 +159,7 @@ class StoredTable:
 
     def _current(self) -> _Version:
         _, record = self._journal.latest()
-        return _Version(**record) if record else _Version()
+        return _Version(**record) if record else _Version(0, self._partition_by)
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -167,23 +182,15 @@ class StoredTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _partition(self) -> Column:
-        return F.expr(f"coalesce(nullif(cast({self._partition_by} as string), ''), '{_NO_VALUE}')")
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if self._partition_by is None:
-            return {_NO_VALUE}
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: _Version) -> dict[str, str]:
         """Write the rows to a new folder, and tell where each partition went."""
         name = uuid.uuid4().hex
         path = f"{self.path}/data/{name}"
-        if self._partition_by is None:
+        if layout.partition_by is None:
             rows.write.options(**self._options).parquet(path)
             return {_NO_VALUE: name}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        labelled = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
+        labelled = rows.withColumn(_PARTITION, layout.partition()).hint("rebalance", _PARTITION)
         labelled.write.options(**self._options).partitionBy(_PARTITION).parquet(path)
         written = (folder for folder in list_folder(self.spark, path) if folder.startswith(f"{_PARTITION}="))
         return {unquote(folder.partition("=")[2]): f"{name}/{folder}" for folder in written}
@@ -200,9 +207,9 @@ class StoredTable:
         folders = {partition: kept for partition, kept in base.folders.items() if partition not in dropping}
         if folders and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
             raise ValueError(f"Rows of {schema.simpleString()} do not fit the table at {self.path}.")
-        for partition, folder in self._write(rows).items():
+        for partition, folder in self._write(rows, base).items():
             folders[partition] = [*folders.get(partition, []), folder]
         batches = base.batches | ({batch.source: batch.number} if batch else {})
-        version = _Version(base.number + 1, schema.jsonValue(), folders, batches, base.properties)
+        version = replace(base, number=base.number + 1, schema=schema.jsonValue(), folders=folders, batches=batches)
         self._journal.write(version.number, asdict(version))
         return version

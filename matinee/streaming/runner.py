@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,7 +14,8 @@ from matinee.sources.tables import Batch, StoredTable
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
-_FILES_PER_BATCH = 4
+MAX_FILES_PER_BATCH = 2_000
+_FILES_PER_COPIED_BATCH = 4
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -21,16 +23,19 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType | str, file
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, landing_path: str, batches: int) -> DataFrame:
-    """A table at rest as a stream of about ``batches`` batches, to backfill a streaming job.
+def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int, landing_path: str) -> DataFrame:
+    """A table at rest as a stream, to backfill a job: about ``batches`` batches, and more for a large table.
 
-    The rows are copied once, unchanged and without a shuffle, so that a restart finds the same files.
+    A table of too few files for that is first copied to ``landing_path``, unchanged and only once, so that a
+    restart finds the same files.
     """
-    rows_per_file = math.ceil(rows.count() / batches / _FILES_PER_BATCH)
-    landing = StoredTable(rows.sparkSession, landing_path, rows_per_file=rows_per_file).create_if_absent(rows)
-    (folder,) = landing.folders()
-    n_files = len(landing.read().inputFiles())
-    return read_stream(rows.sparkSession, folder, rows.schema, max(math.ceil(n_files / batches), 1))
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) < batches or StoredTable(spark, landing_path).exists():
+        rows_per_file = math.ceil(rows.count() / batches / _FILES_PER_COPIED_BATCH)
+        landing = StoredTable(spark, landing_path, rows_per_file=rows_per_file).create_if_absent(rows)
+        rows, (path,) = landing.read(), landing.folders()
+    files_per_batch = min(max(math.ceil(len(rows.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+    return read_stream(spark, path, schema, files_per_batch)
 
 
 def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -56,11 +61,11 @@ def once_each(seen: StoredTable, handle: BatchHandler) -> BatchHandler:
     def handle_new(rows: DataFrame, batch: Batch) -> None:
         if seen.holds(batch):
             return
-        new = rows.distinct()
+        marked = rows.withColumn("_is_new", F.lit(True))
         if seen.exists():
-            earlier = seen.read(near=rows)
-            new = new.join(earlier, [new[name].eqNullSafe(earlier[name]) for name in rows.columns], "left_anti")
-        new = new.persist()
+            marked = marked.union(seen.read(near=rows).withColumn("_is_new", F.lit(False)))
+        verdicts = marked.groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
+        new = verdicts.where("_is_new").drop("_is_new").persist()
         try:
             handle(new, batch)
             seen.append(new, batch)

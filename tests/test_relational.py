@@ -43,6 +43,12 @@ def test_hot_keys_and_nulls_are_cut_into_even_shares(skewed):
     assert total == 3_000 and largest < 130
 
 
+def test_copies_of_one_row_are_parted_too(spark):
+    copies = spark.range(0, 1_000, 1, 20).selectExpr("id % 1 as key")
+    shared = with_share(copies, oversized_groups(copies, "key", 250), "key", ["key"])
+    assert shared.select("share_no").distinct().count() == 4
+
+
 @pytest.mark.parametrize(("rows_per_task", "broadcast_rows"), [(100, 10), (100, 1), (5_000, 10)])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, monkeypatch, rows_per_task, broadcast_rows):
     monkeypatch.setattr(distribution, "BROADCAST_BYTES", 0)

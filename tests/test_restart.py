@@ -1,6 +1,7 @@
 """Jobs that are stopped at the worst moment, or run twice, end with the same tables as one clean run."""
 
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import count
 
 import pytest
@@ -12,6 +13,7 @@ from matinee.plans.full_run import full_run_with_restart
 from matinee.plans.reviews import reviews_merge_into_archive
 from matinee.plans.streams import stream_reviews_enrich
 from matinee.sources.journal import Journal
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import assert_same_keys, assert_same_rows, duck, scalar, tuples
 
 
@@ -53,6 +55,20 @@ def test_a_job_that_is_stopped_twice_loses_and_doubles_nothing(spark, awkward_di
     assert_same_rows(jobs()[job](spark, awkward_dir, str(tmp_path)), duck(awkward_dir), equivalent_sql(job))
 
 
+def test_a_later_run_adds_only_what_has_been_posted_since(spark, awkward_dir, tmp_path_factory, tmp_path):
+    early = [row for row in awkward_tables()["ticket_sales"] if row[-1] < datetime(2024, 6, 1)]
+    early_dir = write_tables(tmp_path_factory.mktemp("early"), {"ticket_sales": early})
+    merge = jobs()["daily_totals_incremental_merge"]
+    merge(spark, early_dir, str(tmp_path))
+    expected = f"select * exclude (n_batches) from ({equivalent_sql('daily_totals_incremental_merge')})"
+    assert_same_rows(merge(spark, awkward_dir, str(tmp_path)).drop("n_batches"), duck(awkward_dir), expected)
+
+
+def test_a_later_search_embeds_no_review_twice(spark, awkward_dir, tmp_path):
+    first, second = (tuples(jobs()["review_semantic_search"](spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert first == second
+
+
 def test_a_stopped_review_stream_stores_each_review_once(spark, awkward_dir, tmp_path):
     with stopping_at_commit(3, after=True):
         stream_reviews_enrich(spark, awkward_dir, str(tmp_path))

@@ -9,7 +9,7 @@ from matinee.sources.inputs import literal_rows
 from matinee.sources.schemas import INPUT_SCHEMAS
 from matinee.sources.tables import StoredTable, by_month
 from matinee.streaming import reviews, sales
-from matinee.streaming.runner import read_stream, start
+from matinee.streaming.runner import read_stream, replay, start
 from tests.helpers import tuples
 
 DAY = date(2024, 6, 1)
@@ -36,6 +36,16 @@ def posting(qty, posted_on=DAY):
     return 1, DAY, "Adult", qty, Decimal(qty), datetime(*posted_on.timetuple()[:3], 23)
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_gives_every_row_in_several_batches_and_copies_only_if_it_must(spark, tmp_path, files):
+    spark.range(0, 120, 1, files).write.parquet(str(tmp_path / "rows"))
+    stream, batches = replay(spark, str(tmp_path / "rows"), "id bigint", 3, str(tmp_path / "landing")), {}
+    start(stream, lambda rows, batch: batches.update({batch: tuples(rows)}), str(tmp_path / "state")).awaitTermination()
+    assert [batch.number for batch in batches] == [0, 1, 2] and all(batch.source for batch in batches)
+    assert sorted(sum(batches.values(), [])) == [(n,) for n in range(120)]
+    assert (tmp_path / "landing").exists() == (files == 1)
+
+
 def test_a_posting_sent_again_counts_once_and_a_late_one_is_added(table, deliver):
     totals = table("totals", "ticket_date")
     handle = sales.keep_daily_totals(totals, table("seen", "posted_at"))

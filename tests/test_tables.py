@@ -71,6 +71,12 @@ def test_a_merge_rewrites_only_its_months_and_takes_a_batch_once(table, totals):
     assert tuples(table.read(near=totals((date(2024, 1, 31), 0)))) == [(JANUARY, 1)]
 
 
+def test_a_table_remembers_its_partitioning(spark, table, totals):
+    table.replace(totals((JANUARY, 1), (MARCH, 2)))
+    StoredTable(spark, table.path).merge(totals((MARCH, 10)), ADD)
+    assert tuples(table.read()) == [(JANUARY, 1), (MARCH, 12)]
+
+
 def test_a_failed_write_leaves_the_old_table_and_does_not_count_its_batch(table, totals):
     table.replace(totals((JANUARY, 1), (MARCH, 2)))
     failing = F.expr("if(n = 2, raise_error('stopped'), n)")
