@@ -5,8 +5,9 @@ backtests them, ``model`` predicts from the table and reports on it, and ``store
 """
 
 from matinee.operators.forecast.model import ForecastModel
+from matinee.operators.forecast.publishing import publish_model
 from matinee.operators.forecast.spec import Evaluation, ForecastSpec
 from matinee.operators.forecast.store import ModelStore
 from matinee.operators.forecast.table_function import register_forecast_function
 
-__all__ = ["Evaluation", "ForecastModel", "ForecastSpec", "ModelStore", "register_forecast_function"]
+__all__ = ["Evaluation", "ForecastModel", "ForecastSpec", "ModelStore", "publish_model", "register_forecast_function"]

@@ -169,3 +169,8 @@ def pack_histories(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
 def steps_after(start: str, count: str) -> str:
     """SQL for the time that lies ``count`` of the series' steps after ``start``."""
     return f"if(step_months > 0, {start} + make_ym_interval(0, step_months * {count}), {start} + step * {count})"
+
+
+def next_points(count: str) -> str:
+    """SQL for an array of the ``count`` points that follow a series' last observation."""
+    return f"transform(sequence(1, {count}), ahead -> struct({steps_after('last_ts', 'ahead')} as ts))"

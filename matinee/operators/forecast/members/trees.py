@@ -78,7 +78,7 @@ def grow(series: np.ndarray, bins: np.ndarray, is_category: tuple[bool, ...], pa
         for index in varying:
             sums = histogram(node * widths[index] + bins[index], pairs, n_nodes * widths[index])
             its_gain, its_mask = _best_split(sums.reshape(n_nodes, -1), is_category[index], noise.repeat(1 << depth))
-            # Of two features that say the same, the first wins however the sums were rounded.
+            # Of two features that say the same, the first wins whatever the floating-point error.
             better = its_gain > gain * (1 + 1e-9)
             feature[better], mask[better], gain[better] = index, its_mask[better], its_gain[better]
         node = 2 * node + (mask.take(node) >> bins.take(feature.take(node) * len(point) + point) & 1)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from matinee.functions.sql import quoted
 from matinee.operators.distribution import oversized_groups, task_count, with_share
-from matinee.operators.forecast.history import encoded_features, series_key, steps_after
+from matinee.operators.forecast.history import encoded_features, next_points, series_key
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.members.points import CLOCK_FEATURES
 from matinee.operators.forecast.spec import ForecastSpec
-from matinee.operators.forecast.tasks import prediction_names, predictions
+from matinee.operators.forecast.tasks import prediction_names, predictor
 
 ROWS_PER_ARRAY = 20_000
 
@@ -43,8 +43,7 @@ class ForecastModel:
             raise ValueError(f"This model needs future values of {list(self.spec.features)}; use predict().")
         if periods < 1:
             raise ValueError(f"Expected at least one period, not {periods}.")
-        point = f"struct(struct({steps_after('last_ts', 'ahead')} as ts) as point)"
-        requests = F.expr(f"transform(sequence(1, {int(periods)}), ahead -> {point})")
+        requests = F.expr(f"transform({next_points(str(int(periods)))}, point -> struct(point as point))")
         return self._answer(self._trained().withColumn("requests", requests), interval)
 
     def predict(
@@ -132,7 +131,7 @@ class ForecastModel:
 
     def _answer(self, packed: DataFrame, interval: float | Sequence[float], keep: Sequence[str] = ()) -> DataFrame:
         """Turn rows of ``series``, ``state`` and an array of ``requests`` into one row per prediction."""
-        predicted = predictions(self.spec, F.col("state"), F.col("requests.point")).alias("predicted")
+        predicted = predictor(self.spec)(F.col("state"), F.col("requests.point")).alias("predicted")
         rows = packed.select("series", F.inline(F.arrays_zip("requests", predicted)))
         rows = rows.select("series", "requests", "predicted.*")
         leading = [*self._keys(), "requests.point.ts", *(["requests.kept.*"] if keep else [])]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 
 import numpy as np
@@ -165,12 +165,12 @@ def fitted(spec: ForecastSpec, points: Column, step: Column, folds: Column, shar
     return F.arrow_udf(fit_series, result_type)(points, step, folds)
 
 
-def predictions(spec: ForecastSpec, state: Column, future: Column) -> Column:
-    """An array with the prediction for each point of ``future``."""
+def predictor(spec: ForecastSpec) -> Callable[[Column, Column], Column]:
+    """A function from a state and an array of points to the array of their predictions."""
     result_type = DataType.fromDDL(f"array<struct<{', '.join(f'{name}: double' for name in prediction_names(spec))}>>")
     prediction = to_arrow_type(result_type).value_type
 
     def predict_series(states: pa.Array, futures: pa.Array) -> pa.Array:
         return pack([[predict_points(spec, *pair)] for pair in zip(_records(states), unpack(futures))], prediction)
 
-    return F.arrow_udf(predict_series, result_type)(state, future)
+    return F.arrow_udf(predict_series, result_type)

@@ -10,7 +10,7 @@ import re
 from matinee.operators.text.models import TextModel
 from matinee.operators.text.sentiment import BUILT_IN_WEIGHTS
 
-_OPINION = re.compile(r"(not |n['’]t )?\b([a-z]+)")
+_OPINION = re.compile(r"(not |[a-z]+n['’]t )?([a-z]+)")
 _DISCOUNT = re.compile(r"^Discount: (\d+%)$", re.MULTILINE)
 _CODE = re.compile(r"^Code: (<\S+>)$", re.MULTILINE)
 

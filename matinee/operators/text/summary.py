@@ -1,4 +1,7 @@
-"""Extractive summaries: the few sentences that best cover a text's most frequent words (after Luhn 1958)."""
+"""Extractive summaries: the few sentences that best cover a text's keywords.
+
+A keyword counts by how many sentences hold it (Luhn 1958), and more if it is a word of opinion (Edmundson 1969).
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,14 @@ from pyspark.sql import functions as F
 from matinee.functions.sql import let, quoted, tally
 from matinee.functions.words import content_words, words
 from matinee.operators.text.models import TextModel, with_model_result
+from matinee.operators.text.sentiment import BUILT_IN_LOOKUP
 
 MAX_SENTENCES = 3
 _SENTENCES_PER_PICK = 3
 _KEYWORDS = 12
 _MIN_WORDS = 3
+# Taken off every keyword, so that plain words which occur only once do little more than break ties.
+_FIRST_MENTION = 0.875
 
 # A sentence, or about 200 characters of a passage that runs on without full stops.
 _PASSAGE = r"(?sU)(?=\S)(?:.{0,200}?[.!?](?!\S)|.{0,200}\S++)"
@@ -24,14 +30,16 @@ def summary(text: str, max_sentences: int = MAX_SENTENCES) -> str:
     Each pick is the sentence with the most keywords that are still open, so that a summary does not repeat
     itself. A text whose picks would have under three words is its own summary.
     """
-    worth = "aggregate(_so_far.open, 0, (_sum, _key) -> _sum + if(array_contains(_own, _key.item), _key.n, 0))"
+    worth = "aggregate(_so_far.open, 0d, (_sum, _key) -> _sum + if(array_contains(_own, _key.item), _key.weight, 0))"
     pick_next = let(
         "struct(_so_far.picked || array(_best) as picked, "
         "filter(_so_far.open, _key -> not array_contains(_terms[_best], _key.item)) as open)",
         _best=f"-array_max(transform(_terms, (_own, _at) -> struct({worth} as worth, -_at as earliness))).earliness",
     )
     n_picks = f"least({int(max_sentences)}, ceil(size(_passages) / {_SENTENCES_PER_PICK}))"
-    keywords = f"slice(sort_array({tally('flatten(_terms)')}, false), 1, {_KEYWORDS})"
+    weight = f"_term.n * (1 + coalesce(abs({BUILT_IN_LOOKUP('_term.item')}), 0)) - {_FIRST_MENTION}d"
+    weighted = f"transform({tally('flatten(_terms)')}, _term -> struct({weight} as weight, _term.item as item))"
+    keywords = f"slice(sort_array({weighted}, false), 1, {_KEYWORDS})"
     start = f"struct(cast(array() as array<int>) as picked, {keywords} as open)"
     extract = let(
         f"if(size({words('_extract')}) < {_MIN_WORDS}, array_join(_passages, ' '), _extract)",

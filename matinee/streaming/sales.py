@@ -43,14 +43,14 @@ def latest_intervals(predictions: DataFrame) -> DataFrame:
 def watch_intervals(intervals: StoredTable, actuals: StoredTable, alerts: StoredTable) -> BatchHandler:
     """Keep ``alerts`` for the days whose running ``actuals`` lie outside the stored ``latest_intervals``.
 
-    Every day that a batch touches is judged afresh, so late sales add, update and withdraw alerts.
+    Every day that a batch touches is checked afresh, so late sales add, update and withdraw alerts.
     """
     direction = "case when actual < lower_bound then 'below' when actual > upper_bound then 'above' end as direction"
 
     def replace_verdicts(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
         return stored.join(verdicts, PREDICTION_KEY, "left_anti").unionByName(verdicts.where("direction is not null"))
 
-    def judge(postings: DataFrame, batch: Batch) -> None:
+    def check(postings: DataFrame, batch: Batch) -> None:
         watched = intervals.read(near=postings)
         sold = to_series(postings, SALES_DAY[:2], "ticket_date", "qty").join(watched, SALES_DAY, "left_semi").persist()
         try:
@@ -63,4 +63,4 @@ def watch_intervals(intervals: StoredTable, actuals: StoredTable, alerts: Stored
         finally:
             sold.unpersist()
 
-    return judge
+    return check

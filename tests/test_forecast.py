@@ -16,12 +16,13 @@ from matinee.operators.forecast import (
     ModelStore,
     history,
     model,
+    publish_model,
     register_forecast_function,
     shared_features,
 )
 from matinee.operators.forecast.training import retrain_changed
 from matinee.sources.inputs import literal_rows
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 
 START = date(2024, 1, 1)
 WEEKLY = (10, 10, 12, 15, 30, 50, 40)
@@ -243,6 +244,18 @@ def test_the_table_function_takes_one_series_and_bound_arguments(spark, store):
         spark.sql(call.format("select * from monthly where n = 1"), {"periods": 3}).collect()
 
 
+@pytest.mark.parametrize("series", [["site"], []])
+def test_a_published_model_answers_in_sql(spark, store, table, series):
+    spec = replace(SPEC, series=series, features=[], evaluation=Evaluation(horizon=7))
+    trained = store.train("shops", table(noisy_weeks("a")), spec)
+    publish_model(trained, "shops")
+    narrow = spark.sql("select * from shops_forecast(prediction_interval => :width, periods => 3)", {"width": 0.25})
+    assert tuples(narrow) == tuples(trained.forecast(3, 0.25))
+    assert "NestedLoop" not in physical_plan(narrow)
+    assert tuples(spark.sql("select * from shops_forecast(2)")) == tuples(trained.forecast(2))
+    assert spark.sql("select n_points from shops_evaluation_metrics").first()[0] == 21
+
+
 @pytest.mark.parametrize("interval", [0, 1, 95, -0.5, math.nan])
 def test_an_interval_must_lie_between_0_and_1(table, interval):
     with pytest.raises(ValueError, match="strictly between"):

@@ -82,6 +82,21 @@ def test_a_summary_covers_different_points_from_the_whole_text(spark):
     assert summary.count("The seat was broken.") == 1 and summary.endswith("The popcorn was stale!")
 
 
+def test_a_summary_prefers_opinions_to_small_talk(spark):
+    review = "My colleague chose a late showing for Thursday. The coffee was good. Is room 22 open on Saturday?"
+    summaries = each(spark, [review], "string", lambda rows: text.with_summary(rows, "value", output="result"))
+    assert summaries == ["The coffee was good."]
+
+
+def test_the_stand_in_lists_what_a_review_praises_and_blames(spark):
+    prompts = ["Give the weak points: <review>It wasn't clean, but the usher was kind.</review>"]
+
+    def complete(rows):
+        return text.with_completion(rows, F.lit("any"), "value", output="result")
+
+    assert each(spark, prompts, "string", complete) == ["- Strong points: kind\n- Weak points: not clean"]
+
+
 def test_questions_may_come_from_a_column(spark):
     questions = {
         "How much did they pay for the seats?": "18.50",
