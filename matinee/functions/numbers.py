@@ -41,5 +41,8 @@ def whole_quotient(amount: Column | str, price: Column | str) -> Column:
 
 
 def two_decimals(name: str) -> Column:
-    """Text such as ``1,234.12``, with true halves going to the even digit; null unless the value is finite."""
+    """Text such as ``1,234.12``, with true halves going to the even digit; null unless the value is finite.
+
+    Like any shortest form of a double, it has at most 17 significant digits.
+    """
     return F.format_number(finite_or_null(name), 2)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.session import checkpoint
 from matinee.sources.inputs import literal_rows
 
 MAX_DAYS = 4_096
@@ -23,6 +24,7 @@ MAX_GROUPS = 256
 _MAX_PASSES = 200
 _SCALING_TOLERANCE = 1e-12
 _NEWTON_TOLERANCE = 1e-8
+_FLOAT_NOISE = 1e-14
 _GOOD_PROGRESS = 0.25
 _SITES_PER_SHARD = 5_000
 _MAX_SHARDS = 1_024
@@ -34,19 +36,15 @@ def day_factors(observed: DataFrame, group: str, site: str, day: str, target: st
     The factors of a group average 1, and so do those of each set of days that no site links to the others.
     """
     cell = F.struct(F.unix_date(day).alias("day"), F.col(target).alias("value"))
-    sites = (
+    sites = checkpoint(
         observed.where(F.col(target) > 0)
         .dropna(subset=[group, day])
         .groupBy(F.col(group).alias("grp"), F.col(site).alias("site"))
         .agg(F.sum(target).cast("double").alias("total"), F.collect_list(cell).alias("cells"))
         .selectExpr("grp", "site", "total", "cells.day as days", "cells.value as amounts")
-        .persist()
     )
-    try:
-        days = _day_table(sites)
-        factor = _converge(sites, days) if len(days) else np.empty(0)
-    finally:
-        sites.unpersist()
+    days = _day_table(sites)
+    factor = _converge(sites, days) if len(days) else np.empty(0)
     factor /= pd.Series(factor).groupby(_linked_sets(days)).transform("mean").to_numpy()
     kinds = dict(observed.groupBy(group).agg(F.sum(target).alias(target)).dtypes)
     return literal_rows(
@@ -136,8 +134,10 @@ def _newton_step(sites: DataFrame, days: pd.DataFrame) -> np.ndarray:
         day, total, _ = known[key[0].as_py()]
         overlap = sum(batch["numbers"].flatten().to_numpy().reshape(-1, len(day), len(day)).sum(0) for batch in batches)
         fitted = overlap.sum(axis=1)
+        shortfall = total / fitted - 1
+        shortfall *= np.abs(shortfall).max() > _FLOAT_NOISE
         # Scaling a linked set of days changes nothing, so the system is singular; take its least solution.
-        step = np.linalg.lstsq(np.eye(len(day)) - overlap / fitted[:, None], total / fitted - 1, rcond=1e-13)[0]
+        step = np.linalg.lstsq(np.eye(len(day)) - overlap / fitted[:, None], shortfall, rcond=1e-13)[0]
         reach = np.ptp(step) or 1e-300
         yield pa.record_batch({"grp": pa.array([key[0]]), "numbers": [step * (math.log1p(reach) / reach)]})
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_SCAN_TASK else rows
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, kept for several uses within the block. What a lost executor held is computed again."""
+    # Adaptive execution does not merge the small partitions of a plan that is cached.
+    kept = rows.coalesce(task_count(rows)).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def short_list(rows: DataFrame, column: str) -> list:
     """The sorted distinct values of a settings table, such as the ticket types. A long table is refused."""
     values = rows.select(column).take(LIST_LENGTH + 1)
@@ -113,11 +125,8 @@ def numbered(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
     n_ranges = task_count(rows)
     marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     # Choosing the ranges takes a pass of its own over the rows.
-    rows.persist()
-    try:
-        ranged = checkpoint(rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).withColumns(marks))
-    finally:
-        rows.unpersist()
+    with cached(rows) as kept:
+        ranged = checkpoint(kept.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).withColumns(marks))
     found = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()}
     sizes, first_ids = zip(*(found.get(number, (0, 0)) for number in range(n_ranges)))
     shifts = ", ".join(f"{start - first}L" for start, first in zip(accumulate(sizes, initial=0), first_ids))

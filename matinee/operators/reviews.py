@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.dates import timestamp_text
-from matinee.functions.numbers import is_above, two_decimals
+from matinee.functions.numbers import two_decimals
 from matinee.functions.strings import fill_template, label_of, matches_pattern, replace_text
 from matinee.operators.distribution import spread
 from matinee.operators.text import TextModel, with_sentiment, with_summary, with_translation
@@ -60,16 +60,19 @@ class Enricher:
         return update_where(work, F.col("_review_en").isNotNull(), results).select(*reviews.columns)
 
 
-def sentiment_band(score: str) -> Column:
-    """The face for a score. An unscored review gets the lowest."""
-    return F.coalesce(
-        *(F.when(is_above(score, limit), band) for limit, band in SENTIMENT_BANDS.items()), F.lit(LOWEST_BAND)
-    )
+def sentiment_band(
+    score: str, bands: Mapping[float, str] = SENTIMENT_BANDS, lowest: str = LOWEST_BAND, unscored: str = LOWEST_BAND
+) -> Column:
+    """The label of the highest limit that the score exceeds, or else ``lowest``; ``unscored`` for null and NaN."""
+    label = F.when(F.isnull(score) | F.isnan(score), unscored)
+    for limit in sorted(bands, reverse=True):
+        label = label.when(F.col(score) > limit, bands[limit])
+    return label.otherwise(lowest)
 
 
-def language_badge(lang: str) -> Column:
-    """The flag for a language code, which must match exactly."""
-    return label_of(F.col(lang), LANGUAGE_BADGES, OTHER_BADGE)
+def language_badge(lang: str, badges: Mapping[str, str] = LANGUAGE_BADGES, other: str = OTHER_BADGE) -> Column:
+    """The label for a language code, which must match exactly."""
+    return label_of(F.col(lang), badges, other)
 
 
 def with_title(reviews: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that keep one model for every cinema and ticket type."""
+"""Jobs that keep one model for every cinema and ticket type.
+
+Each stores its model by name and works from the stored one. A series with fewer than two observations is skipped,
+and the model's training log says so.
+"""
 
 from __future__ import annotations
 
@@ -71,7 +75,8 @@ def forecast_horizon_intervals(
 ) -> DataFrame:
     """Train once from dates alone, then predict the next 60 days of each series at several interval widths."""
     space = Workspace(spark, data_dir, output_dir)
-    model = space.models.train("cinemas_by_date", space.observations(TimeSplit.at(today).train), _BY_DATES)
+    space.models.train("cinemas_by_date", space.observations(TimeSplit.at(today).train), _BY_DATES)
+    model = space.models.load("cinemas_by_date")
     forecasts = model.forecast(periods=60, interval=[percent / 100 for percent in percents])
     in_percent = forecasts.withColumn("interval", F.expr("int(round(100 * interval))"))
     return in_percent.withColumnRenamed("interval", "interval_percent")

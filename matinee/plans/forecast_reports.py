@@ -100,9 +100,9 @@ def region_revenue_outlook(
     spec = replace(FROM_CALENDAR, target="total_amount", series=["region_name"])
     model = space.models.train("by_region", training, spec)
     days = calendar(model.trained_series(), split.score).withColumnRenamed("date_value", "ticket_date")
-    predicted = model.predict(days.join(takings, ["region_name", "ticket_date"], "left"), keep=["total_amount"])
+    predicted = model.predict(days).withColumn("date_value", F.expr("date(ts)"))
     return roll_up_regions(
-        predicted.withColumn("date_value", F.expr("date(ts)")),
+        predicted.join(takings.withColumnRenamed("ticket_date", "date_value"), ["region_name", "date_value"], "left"),
         ["date_value"],
         actual="cast(sum(total_amount) as decimal(20,2))",
         forecast="sum(forecast)",

@@ -51,7 +51,7 @@ def prediction_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The more accurate model of each series, judged only on the runs and days that the models share."""
+    """The more accurate model of each series, compared only on the runs and days that the models share."""
     return accuracy.best_models(_scored(spark, data_dir))
 
 

@@ -13,7 +13,7 @@ from matinee.functions.dates import weekend_flag
 from matinee.functions.numbers import uniform_integer
 from matinee.functions.strings import label_of
 from matinee.operators.calendar import Period, calendar, holiday_flag, put_on_calendar, recent
-from matinee.operators.distribution import short_list, spread
+from matinee.operators.distribution import cached, short_list, spread
 from matinee.operators.pricing import amount_to_units, fill_missing_amounts, scale_by_rules
 from matinee.operators.totals import SALE_KEY, merge_postings, sales_totals
 from matinee.plans.chain import CALENDAR, CALENDAR_DAYS, CALENDAR_START, REPORT_DAY, Workspace, publish
@@ -53,12 +53,9 @@ def ticket_sales_load(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns every line as stored, ``loaded`` with its values or ``rejected``.
     """
     space = Workspace(spark, data_dir, output_dir)
-    lines = parse_till_lines(spread(space.input("till_exports"))).persist()
-    try:
+    with cached(parse_till_lines(spread(space.input("till_exports")))) as lines:
         loaded = space.table("till_sales").replace(lines.where("reason is null").select("line_id", *SALE_FIELDS))
         rejected = space.table("till_quarantine").replace(lines.where("reason is not null").drop(*SALE_FIELDS))
-    finally:
-        lines.unpersist()
     return loaded.selectExpr("line_id", "'loaded' as status", *SALE_FIELDS).unionByName(
         rejected.selectExpr("line_id", "'rejected' as status"), allowMissingColumns=True
     )

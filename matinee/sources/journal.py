@@ -35,11 +35,11 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._known = 0
 
     def latest(self) -> tuple[int, dict | None]:
         """The newest record and its number, or ``(0, None)``."""
-        matches = map(_RECORD_NAME.fullmatch, list_folder(self._spark, self._path))
-        number = max((int(match[1]) for match in matches if match), default=0)
+        number = self._latest_number()
         if number == 0:
             return 0, None
         files, location = _hadoop_path(self._spark, self._record_path(number))
@@ -58,8 +58,21 @@ class Journal:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if files.exists(final) or not files.rename(draft, final):
+        if self._has(number) or not files.rename(draft, final):
             raise ConcurrentWriteError(f"Another writer has committed record {number} of {self._path}.")
 
+    def _latest_number(self) -> int:
+        """List the folder once, and after that only look for newer records, since a long stream makes very many."""
+        if self._known == 0:
+            matches = map(_RECORD_NAME.fullmatch, list_folder(self._spark, self._path))
+            self._known = max((int(match[1]) for match in matches if match), default=0)
+        while self._has(self._known + 1):
+            self._known += 1
+        return self._known
+
+    def _has(self, number: int) -> bool:
+        files, location = _hadoop_path(self._spark, self._record_path(number))
+        return files.exists(location)
+
     def _record_path(self, number: int) -> str:
         return f"{self._path}/{number:08d}.json"

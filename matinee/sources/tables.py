@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from matinee.sources.journal import Journal, list_folder
 
+MAX_APPENDS = 32
+
 _PARTITION = "table_part"
 _NO_VALUE = "none"
 
@@ -121,10 +123,16 @@ class StoredTable:
         return self._rows(replace(committed, schema=changed.schema.jsonValue()))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without rewriting any. A batch that the table holds is ignored."""
+        """Add rows. A batch that the table holds is ignored.
+
+        Old rows are rewritten only to gather a partition that many appends have scattered.
+        """
         version = self._current()
-        if not version.holds(batch):
-            self._commit(version, rows, batch=batch)
+        if version.holds(batch):
+            return
+        version = self._commit(version, rows, batch=batch)
+        if scattered := [name for name, folders in version.folders.items() if len(folders) > MAX_APPENDS]:
+            self._commit(version, self._rows(version, scattered), dropping=scattered)
 
     def merge(
         self,
@@ -141,11 +149,9 @@ class StoredTable:
         if version.holds(batch):
             return
         if version.number == 0:
-            stored, touched = changes.limit(0), ()
-        else:
-            touched = version.partitions_of(changes)
-            stored = self._rows(version, touched)
-        self._commit(version, combine(stored, changes), dropping=touched, batch=batch)
+            self._commit(version, combine(changes.limit(0), changes), batch=batch)
+        elif touched := version.partitions_of(changes):
+            self._commit(version, combine(self._rows(version, touched), changes), dropping=touched, batch=batch)
 
     def folders(self) -> list[str]:
         """The folders of plain Parquet files that make up the table now, for readers other than this class."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from matinee.operators.distribution import cached
 from matinee.sources.tables import Batch, StoredTable
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -65,11 +66,8 @@ def once_each(seen: StoredTable, handle: BatchHandler) -> BatchHandler:
         if seen.exists():
             marked = marked.union(seen.read(near=rows).withColumn("_is_new", F.lit(False)))
         verdicts = marked.groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
-        new = verdicts.where("_is_new").drop("_is_new").persist()
-        try:
+        with cached(verdicts.where("_is_new").drop("_is_new")) as new:
             handle(new, batch)
             seen.append(new, batch)
-        finally:
-            new.unpersist()
 
     return handle_new

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import is_finite
 from matinee.operators.accuracy import PREDICTION_KEY, SALES_DAY, with_sales_day
+from matinee.operators.distribution import cached
 from matinee.operators.series import to_series
 from matinee.operators.updates import adding_up, latest_per_key
 from matinee.sources.tables import Batch, StoredTable
@@ -52,15 +53,13 @@ def watch_intervals(intervals: StoredTable, actuals: StoredTable, alerts: Stored
 
     def check(postings: DataFrame, batch: Batch) -> None:
         watched = intervals.read(near=postings)
-        sold = to_series(postings, SALES_DAY[:2], "ticket_date", "qty").join(watched, SALES_DAY, "left_semi").persist()
-        try:
+        daily = to_series(postings, SALES_DAY[:2], "ticket_date", "qty")
+        with cached(daily.join(watched, SALES_DAY, "left_semi")) as sold:
             actuals.merge(sold.withColumnRenamed("qty", "actual"), adding_up(SALES_DAY), batch)
             running = actuals.read(near=sold).join(sold, SALES_DAY, "left_semi")
             verdicts = watched.join(running, SALES_DAY).selectExpr(
                 *PREDICTION_KEY, "issued_on", "actual", "lower_bound", "upper_bound", direction
             )
             alerts.merge(verdicts, replace_verdicts, batch)
-        finally:
-            sold.unpersist()
 
     return check

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators.updates import adding_up
+from matinee.sources import tables
 from matinee.sources.inputs import literal_rows, read_input
 from matinee.sources.journal import ConcurrentWriteError, Journal
 from matinee.sources.schemas import bind_by_name, bind_by_position
@@ -94,6 +95,14 @@ def test_appended_rows_must_fit_and_notes_do_not_stay(table, totals):
     assert tuples(noted) == [(JANUARY, 2, 1)] * 2 and tuples(table.read()) == [(JANUARY, 2)] * 2
 
 
+def test_many_appends_are_gathered_into_one_folder(table, totals, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+    for n in range(3):
+        table.append(totals((JANUARY, n)), Batch("till", n))
+    assert len(table.folders()) == 1 and table.last_batch("till") == 2
+    assert tuples(table.read()) == [(JANUARY, n) for n in range(3)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.write(1, {"by": "première"})
