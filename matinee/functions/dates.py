@@ -19,9 +19,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. Unlike ``lit``, it also takes years before 1000."""
+    return F.expr(f"date'{day.isoformat()}'")
+
+
 def today_or_current(today: date | None) -> Column:
     """The day that relative windows count from: the caller's, or else the current date."""
-    return F.current_date() if today is None else F.lit(today)
+    return F.current_date() if today is None else date_literal(today)
 
 
 def iso_weekday(day: Column | str) -> Column:
@@ -43,7 +48,7 @@ def each_day(first: date, last: date) -> Column:
     """A generator of one row for every day from ``first`` to ``last``."""
     if last < first:
         raise ValueError(f"The last day, {last}, is before the first, {first}.")
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+    return F.explode(F.sequence(date_literal(first), date_literal(last)))
 
 
 def midnight(day: Column | str) -> Column:

@@ -11,7 +11,7 @@ from dateutil.relativedelta import relativedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.dates import each_day, iso_weekday, today_or_current, week_flag
+from matinee.functions.dates import date_literal, each_day, iso_weekday, today_or_current, week_flag
 from matinee.operators.distribution import BROADCAST_ROWS
 
 # The ISO weeks in which schools are on holiday.
@@ -51,7 +51,7 @@ class Period(NamedTuple):
 
     def holds(self, day: str) -> Column:
         """Whether the date column lies in the period."""
-        return F.col(day).between(self.first, self.last)
+        return F.col(day).between(date_literal(self.first), date_literal(self.last))
 
     def each_day(self) -> Column:
         """A generator of one row for every day."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from statistics import NormalDist
 from typing import TypeVar
 
@@ -17,7 +18,12 @@ def z_score(interval: float) -> float:
     return NormalDist().inv_cdf((1 + interval) / 2)
 
 
-def bounds(forecast: Values, std_error: Values, z: Values | float) -> dict[str, Values]:
-    """``lower_bound`` and ``upper_bound``, ``z`` standard errors either side; of Spark columns or numpy arrays."""
-    margin = std_error * z
-    return {"lower_bound": forecast - margin, "upper_bound": forecast + margin}
+def bounds(
+    field: Callable[[str], Values], z: Values | float, greatest: Callable[[Values, Values], Values]
+) -> dict[str, Values]:
+    """``lower_bound`` and ``upper_bound``: ``z`` standard errors either side, but not below the ``least`` value.
+
+    ``field`` gives the fields of the predictions by name, as Spark columns or as numpy arrays.
+    """
+    forecast, margin = field("forecast"), field("std_error") * z
+    return {"lower_bound": greatest(forecast - margin, field("least")), "upper_bound": forecast + margin}

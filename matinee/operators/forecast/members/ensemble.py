@@ -24,6 +24,7 @@ STATE = (
 )
 
 _SCALE_SHARE = 0.5
+_STABLE_LIMIT = 50
 _HOLDOUT_POINTS = 56
 _SD_PER_MEAN_DEVIATION = np.sqrt(np.pi / 2)
 _SKILL_POWER = 4
@@ -100,9 +101,17 @@ def fit(batch: Sequence[Points], method: str) -> list[dict]:
     ]
 
 
-def predict(state: dict, points: Points, method: str) -> np.ndarray:
-    """Rows of forecasts, their standard errors, and each member's forecasts, in the target's units."""
-    members = _predict_members(state, points, method)
-    members = (state["scale"] * np.sinh(members.clip(-50, 50))).clip(state["floor"], state["ceiling"])
+def predict(state: dict, points: Points, method: str) -> dict[str, np.ndarray]:
+    """The forecasts, their standard errors and each member's forecasts, in the target's units.
+
+    ``least`` is the lowest value to expect: 0 for a series that has never been negative.
+    """
+    stable = _predict_members(state, points, method).clip(-_STABLE_LIMIT, _STABLE_LIMIT)
+    members = (state["scale"] * np.sinh(stable)).clip(state["floor"], state["ceiling"])
     forecast = sum(state["weights"][:, None] * members).clip(members.min(axis=0), members.max(axis=0))
-    return np.vstack([forecast, state["std_error"] * np.hypot(state["scale"], forecast), members])
+    return {
+        "forecast": forecast,
+        "std_error": state["std_error"] * np.hypot(state["scale"], forecast),
+        "least": np.full(len(points), 0.0 if state["floor"] >= 0 else np.finfo(float).min),
+        **{f"{name}_forecast": own for name, own in zip(MEMBERS[method], members)},
+    }

@@ -14,7 +14,7 @@ from matinee.operators.forecast.history import encoded_features, next_points, se
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.members.points import CLOCK_FEATURES
 from matinee.operators.forecast.spec import ForecastSpec
-from matinee.operators.forecast.tasks import prediction_names, predictor
+from matinee.operators.forecast.tasks import member_columns, predictor
 
 ROWS_PER_ARRAY = 20_000
 
@@ -135,13 +135,13 @@ class ForecastModel:
         rows = packed.select("series", F.inline(F.arrays_zip("requests", predicted)))
         rows = rows.select("series", "requests", "predicted.*")
         leading = [*self._keys(), "requests.point.ts", *(["requests.kept.*"] if keep else [])]
-        values = ["forecast", "lower_bound", "upper_bound", *prediction_names(self.spec)[2:]]
+        values = ["forecast", "lower_bound", "upper_bound", *member_columns(self.spec)]
         if isinstance(interval, Sequence):
             widths = (F.struct(F.lit(one).alias("interval"), F.lit(z_score(one)).alias("z")) for one in interval)
             rows, leading, z = rows.select("*", F.inline(F.array(*widths))), [*leading, "interval"], F.col("z")
         else:
             z = z_score(interval)
-        return rows.withColumns(bounds(F.col("forecast"), F.col("std_error"), z)).select(*leading, *values)
+        return rows.withColumns(bounds(F.col, z, F.greatest)).select(*leading, *values)
 
 
 def _pack_requests(rows: DataFrame) -> DataFrame:

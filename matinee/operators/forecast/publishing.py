@@ -50,7 +50,7 @@ def _define_forecast(model: ForecastModel, name: str) -> None:
             {"series.*, " if model.spec.series else ""}
             points.ts,
             predicted.forecast,
-            predicted.forecast - predicted.std_error * z as lower_bound,
+            greatest(predicted.forecast - predicted.std_error * z, predicted.least) as lower_bound,
             predicted.forecast + predicted.std_error * z as upper_bound
         from (
             select series, z, inline(arrays_zip(points, {quoted(f"{name}_predictions")}(state, points)))

@@ -116,7 +116,7 @@ class _Forecast:
         for (key, _), state in zip(waiting, states):
             future = call.future(_EPOCH + state["last"] * _MICROSECOND)
             predicted = predict_points(call.spec, state, {"ts": np.array(future, "datetime64[us]").astype(np.int64)})
-            interval = bounds(predicted["forecast"], predicted["std_error"], call.z)
+            interval = bounds(predicted.get, call.z, np.maximum)
             for row in zip(future, *np.array([predicted["forecast"], *interval.values()]).tolist()):
                 yield (key, *row) if call.spec.series else row
 

@@ -33,10 +33,10 @@ _OUTCOME = (
 )
 
 
-def prediction_names(spec: ForecastSpec) -> list[str]:
-    """The fields of one prediction. Members are listed only where there are several."""
+def member_columns(spec: ForecastSpec) -> list[str]:
+    """The names of the members' own forecasts, for a method that has several members."""
     members = ensemble.MEMBERS[spec.method]
-    return ["forecast", "std_error", *(f"{name}_forecast" for name in members if len(members) > 1)]
+    return [f"{name}_forecast" for name in members if len(members) > 1]
 
 
 def _features(spec: ForecastSpec, fields: Fields) -> tuple[np.ndarray, tuple[bool, ...]]:
@@ -85,10 +85,9 @@ def fit_each(spec: ForecastSpec, histories: Iterable[tuple[Fields, int]]) -> Ite
 
 
 def predict_points(spec: ForecastSpec, state: dict, fields: Fields) -> Fields:
-    """The ``prediction_names`` for each point."""
+    """The prediction for each point."""
     seen = (state[name] for name in ("first", "last", "step", "levels"))
-    predicted = ensemble.predict(state, Points(fields["ts"], *_features(spec, fields), *seen), spec.method)
-    return dict(zip(prediction_names(spec), predicted))
+    return ensemble.predict(state, Points(fields["ts"], *_features(spec, fields), *seen), spec.method)
 
 
 def _backtest_each(
@@ -107,7 +106,7 @@ def _backtest_each(
     for state, (index, cutoff, future) in zip(fit_each(spec, pasts), cases):
         predicted = predict_points(spec, state, future)
         known = {"cutoff": np.full(len(future["ts"]), cutoff), "ts": future["ts"], "actual": future["value"]}
-        interval = bounds(predicted["forecast"], predicted["std_error"], z_score(DEFAULT_INTERVAL))
+        interval = bounds(predicted.get, z_score(DEFAULT_INTERVAL), np.maximum)
         outcomes[index].append(known | predicted | interval)
     return outcomes
 
@@ -167,7 +166,8 @@ def fitted(spec: ForecastSpec, points: Column, step: Column, folds: Column, shar
 
 def predictor(spec: ForecastSpec) -> Callable[[Column, Column], Column]:
     """A function from a state and an array of points to the array of their predictions."""
-    result_type = DataType.fromDDL(f"array<struct<{', '.join(f'{name}: double' for name in prediction_names(spec))}>>")
+    fields = ", ".join(f"{name}: double" for name in ("forecast", "std_error", "least", *member_columns(spec)))
+    result_type = DataType.fromDDL(f"array<struct<{fields}>>")
     prediction = to_arrow_type(result_type).value_type
 
     def predict_series(states: pa.Array, futures: pa.Array) -> pa.Array:

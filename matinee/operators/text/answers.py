@@ -28,7 +28,10 @@ _WHOLE_VISIT = """
 """.split()
 
 _MIN_OVERLAP = 0.5
+# A plain statement of a fact weighs as much as two words of opinion.
+_STATEMENT_WEIGHT = 4
 _ASKS_FOR_NUMBER = r"(?i)\bhow (many|much|long|old|often)\b"
+# Spaces, punctuation and lower-case stop words, to be taken off the ends of an answer.
 _FILLER = rf"(?:[\s.,;:!?]{{1,8}}+|\b(?:{'|'.join(sorted(word for word in STOP_WORDS if len(word) > 1))})\b){{1,8}}"
 
 
@@ -38,13 +41,13 @@ def _mentions(terms: str) -> str:
     return f"r'(?iu)(?<!{LETTER})(' || array_join({forms}, '|') || r')(?:e|e?s|e?d|.?ing)?(?!{LETTER})'"
 
 
-def _overlap(passage: str) -> str:
-    """SQL for the share of the question's terms that a passage mentions."""
-    found = f"array_distinct(regexp_extract_all(lower({passage}), _mentions, 1))"
-    return f"least(size({found}) / greatest(size(_asked), 1), 1d)"
+def _overlap(passage: str, terms: str, mentions: str) -> str:
+    """SQL for the share of the terms that a passage mentions."""
+    found = f"array_distinct(regexp_extract_all(lower({passage}), {mentions}, 1))"
+    return f"least(size({found}) / greatest(size({terms}), 1), 1d)"
 
 
-def _answering_piece(sentence: str, question: str) -> str:
+def _answering_piece(sentence: str, question: str, mentions: str) -> str:
     """SQL for the stretch of a sentence that adds something to the question, or else the whole sentence."""
     has_number = "_piece rlike '[0-9]'"
     merit = f"""struct(
@@ -55,15 +58,16 @@ def _answering_piece(sentence: str, question: str) -> str:
         _piece as piece)"""
     return let(
         f"if(_chosen.informs, regexp_replace(_chosen.piece, r'(?U)^{_FILLER}|{_FILLER}\\z', ''), {sentence})",
-        _pieces=f"split({sentence}, _mentions)",
+        _pieces=f"split({sentence}, {mentions})",
         _chosen=f"array_max(transform(_pieces, (_piece, _at) -> {merit}))",
     )
 
 
 def answer(text: str, question: str) -> str:
     """SQL for a piece of the first sentence with most of the question's terms; null unless it has over half."""
-    candidate = f"struct({_overlap('_sentence')} as score, -_at as earliness, _sentence as sentence)"
-    found = f"struct({_answering_piece('_best.sentence', question)} as answer, _best.score as score)"
+    score = _overlap("_sentence", "_asked", "_mentions")
+    candidate = f"struct({score} as score, -_at as earliness, _sentence as sentence)"
+    found = f"struct({_answering_piece('_best.sentence', question, '_mentions')} as answer, _best.score as score)"
     from_best_sentence = let(
         f"if(_best.score > {_MIN_OVERLAP}, cast({found} as {ANSWER_TYPE}), null)",
         _best=f"array_max(transform({sentences(text)}, (_sentence, _at) -> {candidate}))",
@@ -84,9 +88,11 @@ def yes_no(text: str, question: str) -> str:
     weight_of = sentiment.BUILT_IN_LOOKUP
     is_topic = f"{weight_of('_term')} is null and not {is_one_of('_term', _WHOLE_VISIT)}"
     clauses = rf"split({text}, r'{SENTENCE_BREAK}|(?i),? but ')"
-    is_relevant = f"not endswith(_clause, '?') and (size(_asked) = 0 or {_overlap('_clause')} > {_MIN_OVERLAP})"
+    overlap = _overlap("_clause", "_asked", "_mentions")
+    is_relevant = f"not endswith(_clause, '?') and (size(_asked) = 0 or {overlap} > {_MIN_OVERLAP})"
     is_negated = f"exists({sentiment.tokens('_clause')}, _token -> {is_one_of('_token', sentiment.NEGATIONS)})"
-    support = f"if(_slant = 0, if({is_negated}, -4d, 4d), _slant * {sentiment.valence('_clause', weight_of)})"
+    as_fact = f"if({is_negated}, -1, 1) * {_STATEMENT_WEIGHT}d"
+    support = f"if(_slant = 0, {as_fact}, _slant * {sentiment.valence('_clause', weight_of)})"
     agreement = "struct(_one * _balance as agreement, _clause as clause)"
     strongest = f"array_max(zip_with(_support, _clauses, (_one, _clause) -> {agreement}))"
     verdict = f"""struct(

@@ -30,6 +30,7 @@ def summary(text: str, max_sentences: int = MAX_SENTENCES) -> str:
     Each pick is the sentence with the most keywords that are still open, so that a summary does not repeat
     itself. A text whose picks would have under three words is its own summary.
     """
+    # The state of the search, _so_far, holds the positions picked and the keywords that are still open.
     worth = "aggregate(_so_far.open, 0d, (_sum, _key) -> _sum + if(array_contains(_own, _key.item), _key.weight, 0))"
     pick_next = let(
         "struct(_so_far.picked || array(_best) as picked, "

@@ -25,6 +25,11 @@ def test_a_period_is_cut_without_losing_a_day(days, parts, lengths):
     assert pieces[-1].last == date(2024, 1, days)
 
 
+def test_a_period_may_lie_in_any_year(spark):
+    period = Period(date(1, 1, 1), date(1, 1, 2))
+    assert tuples(spark.range(1).select(period.each_day().alias("day")).where(period.holds("day"))) == list(zip(period))
+
+
 def test_today_defaults_to_the_current_date(spark):
     rows = literal_rows(spark, [(n, date.today() + timedelta(n)) for n in (-70, -50, 400)], "n int, day date")
     assert [n for n, _ in tuples(recent(rows, "day", 60))] == [-50, 400]

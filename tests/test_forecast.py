@@ -76,6 +76,7 @@ def test_odd_series_train_or_are_skipped_with_a_reason(store, table, method):
     rows = trained.forecast(400).collect()
     assert {row.site for row in rows} == {"constant", "zero", "negative", "two", None, "far apart"}
     assert all(-math.inf < row.lower_bound <= row.forecast <= row.upper_bound < math.inf for row in rows)
+    assert {row.site for row in rows if row.lower_bound < 0} == {"negative"}
     assert {row.forecast for row in rows if row.site in ("constant", "zero")} == {1e15 + 0.125, 0.0}
     assert {row.score for row in trained.feature_importance().where("site = 'constant'").collect()} == {0.0}
 
