@@ -1,5 +1,7 @@
 """The numerical steps that run inside a task, on a batch of series that Spark has checked and packed.
 
-Each kind of model has ``fit(batch)``, which gives one state of plain numbers per series, and
-``predict(state, points)``. A series' result never depends on the others in its batch.
+Each kind of model has ``fit(batch)``, which gives one state of plain numbers per series, of which ``STATE`` lists
+what is stored. ``arima`` and ``smoothing`` then ``predict`` from it. ``boosting`` and ``regression`` predict in two
+parts, ``trend`` and ``effects``, and their fresh states also hold the effects at the training points, ``in_sample``.
+A series' result never depends on the others in its batch.
 """

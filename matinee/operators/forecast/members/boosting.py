@@ -31,7 +31,7 @@ def fit(batch: Sequence[Points], drafts: Sequence[dict] = ()) -> list[dict]:
     work, so the first trees keep the drafts' splits and only get new leaves.
     """
     sizes = np.array([len(one) for one in batch])
-    series = np.arange(len(batch)).repeat(sizes)
+    series, starts = np.arange(len(batch)).repeat(sizes), sizes.cumsum() - sizes
     bins = np.hstack([trees.to_bins(one) for one in batch])
     weight = np.concatenate([one.weight for one in batch])
     position = np.concatenate([one.position() for one in batch])
@@ -39,14 +39,14 @@ def fit(batch: Sequence[Points], drafts: Sequence[dict] = ()) -> list[dict]:
     drafted = [np.array([draft[name] for draft in drafts]).reshape(-1, TREES, trees.SPLITS) for name in _SPLIT_FIELDS]
 
     def total(values: np.ndarray | float) -> np.ndarray:
-        return np.add.reduceat(weight * values, sizes.cumsum() - sizes)
+        return np.add.reduceat(weight * values, starts)
 
     mass = total(1.0)
     centre, intercept, slope = total(position) / mass, total(residual) / mass, np.zeros(len(batch))
     position -= centre[series]
     residual -= intercept[series]
     stiffness = total(position**2) + _SLOPE_PRIOR
-    grown = []
+    grown, in_sample = [], np.zeros(len(series))
     for number in range(TREES):
         limit = (_HUBER_DEVIATIONS * total(np.abs(residual)) / mass)[series]
         gradient = residual.clip(-limit, limit)
@@ -58,7 +58,9 @@ def fit(batch: Sequence[Points], drafts: Sequence[dict] = ()) -> list[dict]:
             leaf, *splits = trees.grow(series, bins, batch[0].is_category, pairs, total(gradient**2) / mass + 1e-18)
         sums = trees.histogram(leaf, pairs, len(batch) * trees.LEAVES)
         leaves = LEARNING_RATE * sums.real / (sums.imag + trees.LEAF_PRIOR)
-        residual -= leaves[leaf]
+        step = leaves[leaf]
+        in_sample += step
+        residual -= step
         tilt = (total(position * residual.clip(-limit, limit)) - _SLOPE_PRIOR * slope) / stiffness
         residual -= tilt[series] * position
         slope += tilt
@@ -69,7 +71,7 @@ def fit(batch: Sequence[Points], drafts: Sequence[dict] = ()) -> list[dict]:
     offset = total(recency * residual)
     doubt = _RECENT_DOUBT * total(recency**2) * total(recency * (residual - offset[series]) ** 2)
     intercept += offset**3 / (offset**2 + doubt + 1e-18)
-    fields = {"intercept": intercept - slope * centre, "slope": slope}
+    fields = {"intercept": intercept - slope * centre, "slope": slope, "in_sample": np.split(in_sample, starts[1:])}
     fields.update(zip((*_SPLIT_FIELDS, "leaves"), map(np.hstack, zip(*grown))))
     return [dict(zip(fields, of_series)) for of_series in zip(*fields.values())]
 

@@ -35,7 +35,7 @@ def _without_effects(batch: Sequence[Points], model, states: list[dict]) -> list
     """The series less a model's seasons and feature effects, with outliers pulled in."""
     adjusted = []
     for points, state in zip(batch, states):
-        value, trend = points.value - model.effects(state, points), model.trend(state, points)
+        value, trend = points.value - state["in_sample"], model.trend(state, points)
         limit = _OUTLIER_DEVIATIONS * np.abs(value - trend).mean()
         adjusted.append(replace(points, value=value.clip(trend - limit, trend + limit)))
     return adjusted

@@ -37,14 +37,10 @@ def _effect_terms(points: Points) -> tuple[np.ndarray, np.ndarray]:
     return stacked, stacked[:n_phases]
 
 
-def _ridge(blocks: Sequence[np.ndarray], value: np.ndarray, weight: np.ndarray) -> tuple[list, np.ndarray]:
-    """The coefficients of each block of terms, the first of which is the trend, and the fitted values."""
-    root = np.sqrt(weight)
-    scaled = np.vstack(blocks)
-    scaled *= root
-    penalty = np.append(_TREND_PENALTY, np.full(len(scaled) - len(_TREND_PENALTY), _EFFECT_PENALTY))
-    solution = np.linalg.solve(scaled @ scaled.T + np.diag(penalty), scaled @ (root * value))
-    return np.split(solution, np.cumsum([len(block) for block in blocks[:-1]])), solution @ scaled / root
+def _ridge(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Solve the normal equations of terms that start with those of the trend."""
+    penalty = np.append(_TREND_PENALTY, np.full(len(gram) - len(_TREND_PENALTY), _EFFECT_PENALTY))
+    return np.linalg.solve(gram + np.diag(penalty), moments)
 
 
 def _fit_one(points: Points) -> dict:
@@ -52,12 +48,20 @@ def _fit_one(points: Points) -> dict:
 
     The second lets the short season change with that lift: a holiday does more for a Tuesday than for a Saturday.
     """
-    line, (terms, season) = _trend_terms(points), _effect_terms(points)
-    (_, lift), fitted = _ridge([line, terms], points.value, points.weight)
+    line, (terms, season), root = _trend_terms(points), _effect_terms(points), np.sqrt(points.weight)
+    plain = np.vstack([line, terms])
+    plain *= root
+    gram = plain @ plain.T
+    first = _ridge(gram, plain @ (root * points.value))
+    fitted, lift = first @ plain / root, first[len(line) :]
     limit = _OUTLIER_DEVIATIONS * np.abs(points.value - fitted).mean()
-    tamed = points.value.clip(fitted - limit, fitted + limit)
-    coefficients, _ = _ridge([line, terms, season * (lift @ terms)], tamed, points.weight)
-    return dict(zip(("trend", "effects", "interaction"), coefficients), lift=lift)
+    tamed = root * points.value.clip(fitted - limit, fitted + limit)
+    lifted = season * (root * (lift @ terms))
+    across = lifted @ plain.T
+    second = _ridge(np.block([[gram, across.T], [across, lifted @ lifted.T]]), np.append(plain @ tamed, lifted @ tamed))
+    slopes, weights, interaction = np.split(second, [len(line), len(plain)])
+    in_sample = weights @ terms + interaction @ lifted / root
+    return {"trend": slopes, "lift": lift, "effects": weights, "interaction": interaction, "in_sample": in_sample}
 
 
 def fit(batch: Sequence[Points]) -> list[dict]:

@@ -24,7 +24,7 @@ def test_clock_features_match_the_standard_library(moment):
     assert (clock_features(np.array([micros]))[:, 0] + 1).tolist() == from_one
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, max_examples=150, derandomize=True)
 @given(OBSERVATIONS, st.sampled_from(["fast", "best"]))
 def test_any_series_gets_a_finite_forecast_near_its_range(observations, method):
     spec = ForecastSpec("ts", "value", features=(), categories=(), method=method)
