@@ -31,7 +31,9 @@ from matinee.operators.distribution import broadcast_if_small
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _PAIRS_AT_ONCE = 2**21
-_SLICE_BYTES = 2**17
+_SLICE_BYTES = 2**18
+# Shorter words are mostly the commonest ones, which would make the fingerprints of unrelated windows alike.
+_VOTING_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -82,18 +84,19 @@ class HammingIndex:
 
 
 class SimHasher:
-    """The SimHash of any window of at most ``longest`` words, from running counts of the words' bits."""
+    """The SimHash of any window of at most ``longest`` words, from running counts of the voting words' bits."""
 
-    def __init__(self, hashes: np.ndarray, longest: int):
-        self._counter = np.min_scalar_type(longest)
-        bits = np.unpackbits(np.insert(hashes, 0, 0).view(np.uint8)).reshape(-1, 64).astype(self._counter, copy=False)
+    def __init__(self, hashes: np.ndarray, has_vote: np.ndarray, longest: int):
+        self._counter, self._voters_before = np.min_scalar_type(longest), bounds_of(has_vote)
+        bits = np.unpackbits(np.insert(hashes[has_vote], 0, 0).view(np.uint8)).reshape(-1, 64)
         # Several counters are added as one integer. What overflows cancels out in the difference of two rows.
-        self._running = np.cumsum(bits.view(np.uint64), axis=0)
+        self._running = np.cumsum(bits.astype(self._counter, copy=False).view(np.uint64), axis=0)
 
     def of(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        votes = self._running.take(starts + sizes, axis=0)
-        votes -= self._running.take(starts, axis=0)
-        return np.packbits(votes.view(self._counter) > (sizes // 2).astype(self._counter)[:, None]).view(np.uint64)
+        first, stop = self._voters_before[starts], self._voters_before[starts + sizes]
+        votes, half = self._running.take(stop, axis=0), ((stop - first) >> 1).astype(self._counter)
+        votes -= self._running.take(first, axis=0)
+        return np.packbits(votes.view(self._counter) > half[:, None]).view(np.uint64)
 
 
 def _stride(window: int) -> int:
@@ -108,6 +111,10 @@ def _window_for(n_words: int) -> int:
     return window
 
 
+def _has_vote(words: Words) -> np.ndarray:
+    return words.ends - words.starts >= _VOTING_BYTES
+
+
 def _pair_keys(items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return mix(items.view(np.uint64)) ^ shingles.view(np.uint64)
 
@@ -120,25 +127,25 @@ class _BenchmarkIndex:
         words = Words.normalised(items["text"].combine_chunks())
         self.n_words = np.diff(words.bounds)
         windows = np.array([_window_for(n) for n in self.n_words.tolist()])
-        self.windows = np.unique(windows).tolist()
-        self.items, self.offsets = expand(self.n_words - windows + 1)
-        starts = words.bounds[self.items] + self.offsets
-        fingerprints = SimHasher(words.hashes(), self.windows[-1]).of(starts, windows[self.items])
-        self.fingerprints = HammingIndex(fingerprints, settings.radius)
+        hasher, self.by_window = SimHasher(words.hashes(), _has_vote(words), windows.max()), {}
+        for window in np.unique(windows).tolist():
+            owners, offsets = expand((self.n_words - window + 1) * (windows == window))
+            fingerprints = hasher.of(words.bounds[owners] + offsets, window)
+            self.by_window[window] = HammingIndex(fingerprints, settings.radius), owners, offsets
         weighted = items["weighted"].combine_chunks()
         owners = weighted.value_parent_indices().to_numpy()
         shingles, weights = (values.to_numpy() for values in weighted.flatten().flatten())
         self.shingles = pd.Index(_pair_keys(owners, shingles))
         self.shares = weights / np.bincount(owners, weights)[owners]
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _candidates(self, hasher: SimHasher, bounds: np.ndarray) -> np.ndarray:
         """Distinct rows of text, item, and the word of the text at which the item would start."""
-        hasher, lengths, found = SimHasher(hashes, self.windows[-1]), np.diff(bounds), []
-        for window in self.windows:
+        lengths, found = np.diff(bounds), []
+        for window, (index, items, offsets) in self.by_window.items():
             texts, steps = expand((np.maximum(lengths - window, 0) // _stride(window) + 1) * (lengths > 0))
             starts = steps * _stride(window)
-            asked, met = self.fingerprints.search(hasher.of(bounds[texts] + starts, np.minimum(lengths, window)[texts]))
-            found.append(np.column_stack([texts[asked], self.items[met], starts[asked] - self.offsets[met]]))
+            asked, met = index.search(hasher.of(bounds[texts] + starts, np.minimum(lengths, window)[texts]))
+            found.append(np.column_stack([texts[asked], items[met], starts[asked] - offsets[met]]))
         return np.unique(np.vstack(found), axis=0)
 
     def _similarities(self, candidates: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -155,7 +162,7 @@ class _BenchmarkIndex:
     def leaks(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words.normalised(docs["text"])
         hashes = words.hashes()
-        candidates = self._candidates(hashes, words.bounds)
+        candidates = self._candidates(SimHasher(hashes, _has_vote(words), max(self.by_window)), words.bounds)
         shingles, bounds = shingle_hashes(hashes, words.bounds, self.settings.shingle_words)
         for some in np.array_split(candidates, self.n_words[candidates[:, 1]].sum() // _PAIRS_AT_ONCE + 1):
             similarities = self._similarities(some, shingles, bounds)
