@@ -2,6 +2,7 @@
 
 A model is a table with one row per series. ``history`` checks and packs the series, ``training`` fits and
 backtests them, ``model`` predicts from the table and reports on it, and ``store`` keeps models by name.
+``long_series`` fits one series that is too long for a task, and ``table_function`` offers it all to SQL.
 """
 
 from matinee.operators.forecast.model import ForecastModel

@@ -1,7 +1,7 @@
 """From a long table to one checked row per series, which holds the series as an array of points.
 
-Rows are first reduced to one per series and timestamp. A series that is still too long for a task is then
-pooled into time slots, so that no array grows with the number of rows.
+Rows are reduced to one per series and timestamp before they are gathered, so an array has as many points as its
+series has observations, however many rows there were.
 """
 
 from __future__ import annotations
@@ -10,28 +10,35 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import oversized_groups, task_count
+from matinee.operators.distribution import task_count
 from matinee.operators.forecast.spec import MEAN_MONTH, ForecastSpec, Step
 
-MAX_POINTS = 100_000
 MAX_MAGNITUDE = 1e150
 MIN_OBSERVATIONS = 2
 TOO_FEW = "fewer than two observations"
 REPEATED = "repeated timestamps"
 TOO_LARGE = "values too large to model"
 
-# Slot lengths in seconds. Each divides a day, so no slot straddles two days.
-_SLOTS = (1, 10, 60, 300, 900, 3_600, 21_600, 86_400)
+_OBSERVED = "filter (where value is not null)"
 
 
-def series_key(spec: ForecastSpec) -> Column:
-    """The series columns as one struct, under which nulls are keys like any other."""
+def key_fields(spec: ForecastSpec) -> dict[str, str]:
+    """SQL for each part of a series' key, by name."""
     # A single series gets a computed constant: Spark would fold a literal away and join by nested loops.
-    fields = ", ".join(map(quoted, spec.series)) or f"pmod(hash({quoted(spec.timestamp)}), 1) as single"
-    return F.expr(f"struct({fields}) as series")
+    return {name: quoted(name) for name in spec.series} or {"single": f"pmod(hash({quoted(spec.timestamp)}), 1)"}
+
+
+def series_struct(spec: ForecastSpec) -> str:
+    """SQL for the series columns as one struct, under which nulls are keys like any other."""
+    return f"struct({', '.join(f'{sql} as {quoted(name)}' for name, sql in key_fields(spec).items())})"
+
+
+def series_key(spec: ForecastSpec) -> Column:
+    """The ``series_struct`` as the column ``series``."""
+    return F.expr(f"{series_struct(spec)} as series")
 
 
 def feature_names(spec: ForecastSpec) -> list[str]:
@@ -52,7 +59,14 @@ def encoded_features(spec: ForecastSpec, columns: Collection[str]) -> dict[str,
     }
 
 
-def _one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
+def point(spec: ForecastSpec, columns: Collection[str], *more: str) -> str:
+    """SQL for a row as a point: its time, any ``more`` fields, and its features."""
+    features = (f"{value} as {name}" for name, value in encoded_features(spec, columns).items())
+    return f"struct({', '.join([f'cast({quoted(spec.timestamp)} as timestamp_ntz) as ts', *more, *features])})"
+
+
+def one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """``series``, ``ts``, ``value`` and the features, with the number of rows and of usable values behind them."""
     time, target = quoted(spec.timestamp), quoted(spec.target)
     usable = f"{time} is not null"
     if isinstance(rows.schema[spec.target].dataType, (DoubleType, FloatType)):
@@ -67,71 +81,48 @@ def _one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
     return reduced.select(
         series_key(spec),
         F.expr(f"cast({time} as timestamp_ntz) as ts"),
-        F.expr(f"cast({time} as timestamp_ntz) as end_ts"),
         F.expr("_sum as value"),
-        F.expr("least(_values, 1) as weight"),
-        F.expr("0d as spread"),
         F.expr("_rows as n_rows"),
         F.expr("_values as n_values"),
         *features,
     )
 
 
-def _long_series(points: DataFrame) -> DataFrame | None:
-    """The series of more than ``MAX_POINTS``, each with the shortest ``slot`` that brings it within that."""
-    fitting = f"filter(array{_SLOTS}, length -> length * {MAX_POINTS}L > bigint(max(ts) - min(ts)))"
-    slot = F.expr(f"coalesce(array_min({fitting}), {_SLOTS[-1]}) as slot")
-    return oversized_groups(points, "series", MAX_POINTS, slot)
-
+def _steps(frequency: str | None) -> list[Column]:
+    """The step as given, or else the commonest gap, the smallest on a tie.
 
-def _pool(points: DataFrame, long_series: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """Reduce each long series to the count, mean and spread of each of its slots.
-
-    Every observation still counts, through the weight of its slot; the price is resolution in time. A feature
-    column enters as its mean in the slot, or as its commonest category.
+    A gap counts in calendar months if all observations share a day of the month, or all end their month.
     """
-    features = (
-        F.expr(f"mode({field}, true) as {field}" if name in spec.categories else f"avg({field}) as {field}")
-        for field, name in zip(feature_names(spec), spec.features)
-        if field in points.columns
-    )
-    return (
-        points.join(long_series, "series", "left")
-        .withColumn("slot_no", F.expr("bigint(ts - timestamp_ntz'0001-01-01') div slot"))
-        .groupBy("series", "slot_no", F.expr("if(slot is null, ts, null)"))
-        .agg(
-            F.expr("min(ts) filter (where weight > 0) as ts"),
-            F.expr("max(ts) filter (where weight > 0) as end_ts"),
-            F.expr("avg(value) as value"),
-            F.expr("sum(weight) as weight"),
-            F.expr("sqrt(greatest(avg(value * value) - avg(value) * avg(value), 0d)) as spread"),
-            F.expr("sum(n_rows) as n_rows"),
-            F.expr("sum(n_values) as n_values"),
-            *features,
-        )
-        .select(*points.columns)
-    )
+    is_month_end = f"every(date(ts) = last_day(date(ts))) {_OBSERVED}"
+    if frequency is None:
+        is_monthly = f"{is_month_end} or min(day(ts)) {_OBSERVED} = max(day(ts)) {_OBSERVED}"
+        in_months = f"int(round(bigint(mode(gap, true)) / {MEAN_MONTH.total_seconds()}))"
+        length, months = F.expr("mode(gap, true)"), F.expr(f"if({is_monthly}, {in_months}, 0)")
+    else:
+        length, months = map(F.lit, Step.parse(frequency))
+    return [length.alias("step"), months.alias("step_months"), F.expr(f"{is_month_end} as is_month_end")]
 
 
-def _given_step(frequency: str) -> list[Column]:
-    step = Step.parse(frequency)
-    return [F.lit(step.length).alias("step"), F.lit(step.months).alias("step_months")]
+def _whole_point(points: DataFrame) -> str:
+    return f"struct({', '.join(points.drop('series', 'n_rows', 'n_values', 'gap').columns)})"
 
 
-def _with_gap(points: DataFrame) -> DataFrame:
-    """Add the time since the observation before, or the mean time between the observations of a slot."""
-    before = F.lag(F.expr("if(weight > 0, end_ts, null)")).over(
-        Window.partitionBy("series").orderBy(F.expr("weight > 0"), "ts")
-    )
-    within = F.expr("if(weight > 1, (end_ts - ts) / (weight - 1), null)")
-    return points.withColumn("gap", F.coalesce(within, F.col("ts") - before))
-
-
-def _inferred_step() -> list[Column]:
-    """The commonest gap, the smallest on a tie; in calendar months if all points share a day of the month."""
-    gap = "mode(gap, true)"
-    months = f"int(round(bigint({gap}) / {MEAN_MONTH.total_seconds()}))"
-    return [F.expr(f"{gap} as step"), F.expr(f"if(min(day(ts)) = max(day(ts)), {months}, 0) as step_months")]
+def _profile(points: DataFrame, spec: ForecastSpec) -> list[Column]:
+    problem = f"""case
+        when {spec.on_duplicate == "error"} and sum(n_values) > count(value) then '{REPEATED}'
+        when count(value) < {MIN_OBSERVATIONS} then '{TOO_FEW}'
+        when max(abs(value)) > {MAX_MAGNITUDE} then '{TOO_LARGE}'
+    end"""
+    return [
+        F.expr("sum(n_rows) as n_rows"),
+        F.expr("sum(n_rows - n_values) as n_unusable_rows"),
+        F.expr("count(value) as n_observations"),
+        F.expr(f"min(ts) {_OBSERVED} as first_ts"),
+        F.expr(f"max(ts) {_OBSERVED} as last_ts"),
+        *_steps(spec.frequency),
+        F.expr(f"bit_xor(xxhash64({_whole_point(points)})) {_OBSERVED} as fingerprint"),
+        F.expr(f"{problem} as message"),
+    ]
 
 
 def pack_histories(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
@@ -139,36 +130,30 @@ def pack_histories(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
 
     ``fingerprint`` is a hash of the points that does not depend on their order. ``spec`` must be resolved.
     """
-    points, fields = _one_row_per_timestamp(rows, spec), ["ts", "value", *encoded_features(spec, rows.columns)]
-    # The calendar bounds a series of dates, so only series of timestamps have to be counted.
-    has_dates = isinstance(rows.schema[spec.timestamp].dataType, DateType)
-    if not has_dates and (long_series := _long_series(points)) is not None:
-        points, fields = _pool(points, long_series, spec), [*fields, "weight", "spread"]
-    points = points.repartition(task_count(rows), "series")
+    points = one_row_per_timestamp(rows, spec).repartition(task_count(rows), "series")
     if spec.frequency is None:
-        points = _with_gap(points)
-    point = f"struct({', '.join(fields)})"
-    problem = f"""case
-        when {spec.on_duplicate == "error"} and sum(n_values) > sum(weight) then '{REPEATED}'
-        when count(value) < {MIN_OBSERVATIONS} then '{TOO_FEW}'
-        when max(abs(value)) > {MAX_MAGNITUDE} then '{TOO_LARGE}'
-    end"""
-    return points.groupBy("series").agg(
-        F.expr("sum(n_rows) as n_rows"),
-        F.expr("sum(n_rows - n_values) as n_unusable_rows"),
-        F.expr("sum(weight) as n_observations"),
-        F.expr("min(ts) filter (where weight > 0) as first_ts"),
-        F.expr("max(end_ts) filter (where weight > 0) as last_ts"),
-        *(_inferred_step() if spec.frequency is None else _given_step(spec.frequency)),
-        F.expr(f"bit_xor(xxhash64({point})) filter (where weight > 0) as fingerprint"),
-        F.expr(f"{problem} as message"),
-        F.expr(f"collect_list({point}) filter (where weight > 0) as points"),
-    )
+        gaps_first = Window.partitionBy("series").orderBy(F.isnotnull("value"), "ts")
+        points = points.withColumn("gap", F.col("ts") - F.lag(F.expr("if(value is null, null, ts)")).over(gaps_first))
+    packed = F.expr(f"collect_list({_whole_point(points)}) {_OBSERVED} as points")
+    return points.groupBy("series").agg(*_profile(points, spec), packed)
+
+
+def profile_of_one(points: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """The row of ``pack_histories``, less its points, from ``one_row_per_timestamp`` of a series that no task holds."""
+    if spec.frequency is None:
+        observed = points.where("value is not null").withColumn("hour", F.expr("struct(date(ts), hour(ts))"))
+        hours = observed.groupBy("series", "hour").agg(F.min("ts").alias("opens"), F.max("ts").alias("closes"))
+        within = observed.selectExpr("series", "ts - lag(ts) over (partition by hour order by ts) as gap")
+        between = hours.selectExpr("series", "opens - lag(closes) over (partition by series order by opens)")
+        points = points.unionByName(within.union(between), allowMissingColumns=True)
+    return points.groupBy("series").agg(*_profile(points, spec))
 
 
 def steps_after(start: str, count: str) -> str:
     """SQL for the time that lies ``count`` of the series' steps after ``start``."""
-    return f"if(step_months > 0, {start} + make_ym_interval(0, step_months * {count}), {start} + step * {count})"
+    shifted = f"{start} + make_ym_interval(0, step_months * {count})"
+    to_month_end = f"make_dt_interval(if(is_month_end, datediff(last_day(date({shifted})), date({shifted})), 0))"
+    return f"if(step_months > 0, {shifted} + {to_month_end}, {start} + step * {count})"
 
 
 def next_points(count: str) -> str:

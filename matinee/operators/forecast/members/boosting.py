@@ -13,55 +13,46 @@ STATE = (
     "struct<intercept: double, slope: double, split_feature: array<bigint>, split_mask: array<bigint>, "
     "split_gain: array<double>, leaves: array<double>>"
 )
-_SPLIT_FIELDS = ("split_feature", "split_mask", "split_gain")
 
 TREES = 12
 LEARNING_RATE = 0.4
-_REUSED_TREES = 9
-_HUBER_DEVIATIONS = 2.5
-_SLOPE_PRIOR = 1.0
+HUBER_DEVIATIONS = 2.5
+SLOPE_PRIOR = 1.0
 _RECENT_HALF_LIFE = 10
 _RECENT_DOUBT = 16.0
 
 
-def fit(batch: Sequence[Points], drafts: Sequence[dict] = ()) -> list[dict]:
-    """Boost every series of the batch. The trend is refitted after each tree, as trees cannot extrapolate.
+def leaf_values(sums: np.ndarray) -> np.ndarray:
+    """What a tree adds in each leaf, from the leaves' histogram."""
+    return LEARNING_RATE * sums.real / (sums.imag + trees.LEAF_PRIOR)
 
-    ``drafts`` are states fitted to the earlier part of the same series. Searching for splits is most of the
-    work, so the first trees keep the drafts' splits and only get new leaves.
-    """
-    sizes = np.array([len(one) for one in batch])
+
+def fit(batch: Sequence[Points]) -> list[dict]:
+    """Boost every series of the batch. The trend is refitted after each tree, as trees cannot extrapolate."""
+    sizes, n_flags = np.array([len(one) for one in batch]), [trees.flag_count(one.levels) for one in batch]
     series, starts = np.arange(len(batch)).repeat(sizes), sizes.cumsum() - sizes
     bins = np.hstack([trees.to_bins(one) for one in batch])
-    weight = np.concatenate([one.weight for one in batch])
     position = np.concatenate([one.position() for one in batch])
     residual = np.concatenate([one.value for one in batch])
-    drafted = [np.array([draft[name] for draft in drafts]).reshape(-1, TREES, trees.SPLITS) for name in _SPLIT_FIELDS]
 
-    def total(values: np.ndarray | float) -> np.ndarray:
-        return np.add.reduceat(weight * values, starts)
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts)
 
-    mass = total(1.0)
-    centre, intercept, slope = total(position) / mass, total(residual) / mass, np.zeros(len(batch))
+    centre, intercept, slope = total(position) / sizes, total(residual) / sizes, np.zeros(len(batch))
     position -= centre[series]
     residual -= intercept[series]
-    stiffness = total(position**2) + _SLOPE_PRIOR
+    stiffness = total(position**2) + SLOPE_PRIOR
     grown, in_sample = [], np.zeros(len(series))
-    for number in range(TREES):
-        limit = (_HUBER_DEVIATIONS * total(np.abs(residual)) / mass)[series]
+    for _ in range(TREES):
+        limit = (HUBER_DEVIATIONS * total(np.abs(residual)) / sizes)[series]
         gradient = residual.clip(-limit, limit)
-        pairs = weight * (gradient + 1j)
-        if drafts and number < _REUSED_TREES:
-            splits = [field[:, number] for field in drafted]
-            leaf = trees.find_leaves(series, bins, *splits[:2])
-        else:
-            leaf, *splits = trees.grow(series, bins, batch[0].is_category, pairs, total(gradient**2) / mass + 1e-18)
-        sums = trees.histogram(leaf, pairs, len(batch) * trees.LEAVES)
-        leaves = LEARNING_RATE * sums.real / (sums.imag + trees.LEAF_PRIOR)
+        pairs, noise = gradient + 1j, total(gradient**2) / sizes + 1e-18
+        leaf, *splits = trees.grow(series, bins, batch[0].is_category, pairs, noise, max(n_flags))
+        leaves = leaf_values(trees.histogram(leaf, pairs, len(batch) * trees.LEAVES))
         step = leaves[leaf]
         in_sample += step
         residual -= step
-        tilt = (total(position * residual.clip(-limit, limit)) - _SLOPE_PRIOR * slope) / stiffness
+        tilt = (total(position * residual.clip(-limit, limit)) - SLOPE_PRIOR * slope) / stiffness
         residual -= tilt[series] * position
         slope += tilt
         grown.append([*splits, leaves.reshape(len(batch), -1)])
@@ -71,8 +62,10 @@ def fit(batch: Sequence[Points], drafts: Sequence[dict] = ()) -> list[dict]:
     offset = total(recency * residual)
     doubt = _RECENT_DOUBT * total(recency**2) * total(recency * (residual - offset[series]) ** 2)
     intercept += offset**3 / (offset**2 + doubt + 1e-18)
+    feature, right, gain, leaves = map(np.hstack, zip(*grown))
+    masks = [trees.to_masks(own[:, :count]) for own, count in zip(right, n_flags)]
     fields = {"intercept": intercept - slope * centre, "slope": slope, "in_sample": np.split(in_sample, starts[1:])}
-    fields.update(zip((*_SPLIT_FIELDS, "leaves"), map(np.hstack, zip(*grown))))
+    fields |= {"split_feature": feature, "split_mask": masks, "split_gain": gain, "leaves": leaves}
     return [dict(zip(fields, of_series)) for of_series in zip(*fields.values())]
 
 
@@ -83,6 +76,9 @@ def trend(state: dict, points: Points) -> np.ndarray:
 
 def effects(state: dict, points: Points) -> np.ndarray:
     """What the trees add to the trend."""
-    every_tree = np.arange(len(state["leaves"]) // trees.LEAVES)[:, None]
-    leaf = trees.find_leaves(every_tree, trees.to_bins(points), state["split_feature"], state["split_mask"])
-    return sum(state["leaves"][leaf])
+    return binned_effects(state, trees.to_bins(points))
+
+
+def binned_effects(state: dict, bins: np.ndarray) -> np.ndarray:
+    """``effects`` for points whose features are in bins already."""
+    return sum(state["leaves"][trees.find_leaves(bins, state["split_feature"], state["split_mask"])])

@@ -1,8 +1,9 @@
 """The two methods: ``fast`` is the boosted model, ``best`` a weighted mean of four kinds of model.
 
-Models work on ``asinh(target / scale)``. Like a logarithm it turns the factors of demand into sums and tames
-outliers, and unlike one it is defined for zeros and refunds. Weights and standard errors come from the latest
-points, held out of a first fit.
+A steady drift is taken out of the target first, and added to the forecasts again. Models work on
+``asinh(rest / scale)``. Like a logarithm it turns the factors of demand into sums and tames outliers, and unlike
+one it is defined for zeros and refunds. Weights and standard errors come from the latest points, held out of a
+first fit.
 """
 
 from __future__ import annotations
@@ -12,21 +13,21 @@ from dataclasses import replace
 
 import numpy as np
 
-from matinee.operators.forecast.members import arima, boosting, regression, smoothing
+from matinee.operators.forecast.members import arima, boosting, motion, regression, smoothing
 from matinee.operators.forecast.members.points import Points
 
 MEMBERS = {"fast": ("boosted",), "best": ("trend", "arima", "smoothing", "boosted")}
 
 STATE = (
     "struct<first: bigint, last: bigint, step: double, levels: array<array<double>>, scale: double, "
-    "floor: double, ceiling: double, std_error: double, weights: array<double>, "
+    "drift: double, floor: double, ceiling: double, least: double, std_error: double, wander: double, "
+    "weights: array<double>, "
     f"trend: {regression.STATE}, arima: {arima.STATE}, smoothing: {smoothing.STATE}, boosted: {boosting.STATE}>"
 )
 
 _SCALE_SHARE = 0.5
 _STABLE_LIMIT = 50
 _HOLDOUT_POINTS = 56
-_SD_PER_MEAN_DEVIATION = np.sqrt(np.pi / 2)
 _SKILL_POWER = 4
 _OUTLIER_DEVIATIONS = 4.0
 
@@ -41,8 +42,8 @@ def _without_effects(batch: Sequence[Points], model, states: list[dict]) -> list
     return adjusted
 
 
-def _fit_members(batch: Sequence[Points], method: str, trials: Sequence[dict] = ()) -> list[dict]:
-    states = {"boosted": boosting.fit(batch, [trial["boosted"] for trial in trials])}
+def _fit_members(batch: Sequence[Points], method: str) -> list[dict]:
+    states = {"boosted": boosting.fit(batch)}
     if method == "best":
         states["trend"] = regression.fit(batch)
         # The recursive models know no features, so each follows what one of the others' effects leave over.
@@ -66,52 +67,65 @@ def _holdout_size(size: int) -> int:
     return max(min(size // 4, _HOLDOUT_POINTS), size // 12, 1)
 
 
-def _calibration(errors: np.ndarray, points: Points, scale: float) -> dict:
+def _calibration(errors: np.ndarray, points: Points, held_out: Points) -> dict:
     """The members' weights and the standard error, from each member's errors on the series' latest points."""
-    held_out = slice(-errors.shape[1], None)
     skill = (np.abs(errors).mean(axis=1) + 1e-9) ** -_SKILL_POWER
     weights = skill / skill.sum()
-    within_slots = (points.spread / np.hypot(scale, points.value))[held_out]
-    deviations = np.hypot(_SD_PER_MEAN_DEVIATION * (weights @ errors), within_slots)
     # The series' whole variation counts as one more error, which matters when few points are held out.
-    overall = np.arcsinh(points.value / scale).std()
-    counts = points.weight[held_out]
-    return {"weights": weights, "std_error": ((deviations * counts).sum() + overall) / (counts.sum() + 1)}
+    deviations = np.append(motion.SD_PER_MEAN_DEVIATION * np.abs(weights @ errors), points.value.std())
+    uncertainty = motion.uncertainty(motion.change_sums(points), deviations.mean(), held_out.lead().mean())
+    return {"weights": weights} | uncertainty
 
 
-def _limits(values: np.ndarray) -> dict:
-    """No forecast strays further from the training values than they range, nor below 0 unless one of them does."""
-    low, high = values.min(), values.max()
-    return {"floor": max(2 * low - high, 0.0) if low >= 0 else 2 * low - high, "ceiling": 2 * high - low}
+def scale_for(mean_size: float) -> float:
+    """The scale for values of that mean size."""
+    return _SCALE_SHARE * mean_size or 1.0
+
+
+def limits(low: float, high: float, lowest_observed: float) -> dict:
+    """Apart from its drift, no forecast strays further from the training values than they range.
+
+    ``least`` is the lowest value to expect: 0 for a series that has never been negative.
+    """
+    least = 0.0 if lowest_observed >= 0 else np.finfo(float).min
+    return {"floor": 2 * low - high, "ceiling": 2 * high - low, "least": least}
+
+
+def frame_of(points: Points) -> dict:
+    """What a state keeps of its training points."""
+    return {"first": points.first, "last": points.last, "step": points.step, "levels": points.levels}
+
+
+def _stabilized(points: Points) -> tuple[Points, dict]:
+    """The points as the members see them, and the part of the state that leads back to the target's units."""
+    drift = motion.drift(motion.drift_sums(points))
+    steady = points.value - drift * points.lead()
+    scale = scale_for(np.abs(steady).mean())
+    state = frame_of(points) | {"drift": drift, "scale": scale} | limits(steady.min(), steady.max(), points.value.min())
+    return replace(points, value=np.arcsinh(steady / scale)), state
 
 
 def fit(batch: Sequence[Points], method: str) -> list[dict]:
     """One ``STATE`` for each series of two or more points."""
-    scales = [_SCALE_SHARE * np.abs(points.value).mean() or 1.0 for points in batch]
-    stable = [replace(points, value=np.arcsinh(points.value / scale)) for points, scale in zip(batch, scales)]
+    stable, states = zip(*map(_stabilized, batch))
     heads, tails = zip(*(points.split(len(points) - _holdout_size(len(points))) for points in stable))
-    trials = _fit_members(heads, method)
-    finals = _fit_members(stable, method, trials)
+    trials, finals = _fit_members(heads, method), _fit_members(stable, method)
     return [
-        members
-        | {"first": points.first, "last": points.last, "step": points.step, "levels": points.levels, "scale": scale}
-        | _limits(points.value)
-        | _calibration(_predict_members(trial, tail, method) - tail.value, points, scale)
-        for members, trial, tail, points, scale in zip(finals, trials, tails, batch, scales)
+        state | members | _calibration(_predict_members(trial, tail, method) - tail.value, points, tail)
+        for state, members, trial, tail, points in zip(states, finals, trials, tails, stable)
     ]
 
 
 def predict(state: dict, points: Points, method: str) -> dict[str, np.ndarray]:
-    """The forecasts, their standard errors and each member's forecasts, in the target's units.
-
-    ``least`` is the lowest value to expect: 0 for a series that has never been negative.
-    """
+    """The forecasts, their standard errors, the ``least`` value and each member's forecasts, in the target's units."""
     stable = _predict_members(state, points, method).clip(-_STABLE_LIMIT, _STABLE_LIMIT)
-    members = (state["scale"] * np.sinh(stable)).clip(state["floor"], state["ceiling"])
+    steady = (state["scale"] * np.sinh(stable)).clip(state["floor"], state["ceiling"])
+    members = np.maximum(steady + state["drift"] * points.lead(), state["least"])
     forecast = sum(state["weights"][:, None] * members).clip(members.min(axis=0), members.max(axis=0))
+    std_error = state["std_error"] * motion.widening(state["wander"], points.lead())
     return {
         "forecast": forecast,
-        "std_error": state["std_error"] * np.hypot(state["scale"], forecast),
-        "least": np.full(len(points), 0.0 if state["floor"] >= 0 else np.finfo(float).min),
+        "std_error": std_error * np.hypot(state["scale"], forecast),
+        "least": np.full(len(points), state["least"]),
         **{f"{name}_forecast": own for name, own in zip(MEMBERS[method], members)},
     }

@@ -16,8 +16,7 @@ YEAR = int(365.2425 * DAY)
 CLOCK_FEATURES = ("weekday", "week", "month", "hour", "day_of_month", "day_of_year", "minute", "day")
 CLOCK_IS_CATEGORY = tuple(name in ("weekday", "week", "month", "hour") for name in CLOCK_FEATURES)
 
-# With a bin for missing values, a set of levels fits the bits of one signed 64-bit integer.
-_MAX_LEVELS = 62
+NUMERIC_LEVELS = 62
 _MAX_PHASES = 24
 _TREND_REACH = 0.25
 
@@ -27,8 +26,7 @@ class Points:
     """Times in microseconds with one row of values for each feature.
 
     ``first``, ``last``, ``step`` and the features' ``levels`` describe the series' training data. Training
-    points are in time order and also have a ``value``. One that pools several observations has a larger
-    ``weight``, and their standard deviation as its ``spread``.
+    points are in time order and also have a ``value``.
     """
 
     time: np.ndarray
@@ -39,8 +37,6 @@ class Points:
     step: float
     levels: Sequence[np.ndarray]
     value: np.ndarray | None = None
-    weight: np.ndarray | None = None
-    spread: np.ndarray | float = 0.0
 
     def __len__(self) -> int:
         return len(self.time)
@@ -53,13 +49,16 @@ class Points:
                 time=self.time[part],
                 features=self.features[:, part],
                 value=self.value[part],
-                weight=self.weight[part],
                 last=int(self.time[size - 1]),
             )
             for part in (slice(size), slice(size, None))
         )
         return head, tail
 
+    def lead(self) -> np.ndarray:
+        """The steps from the last training point."""
+        return (self.time - self.last) / self.step
+
     def position(self) -> np.ndarray:
         """0 at the first training point and 1 at the last. It levels off outside, so that trends die away."""
         raw = (self.time - self.first) / max(self.last - self.first, 1)
@@ -94,12 +93,9 @@ def clock_features(time: np.ndarray) -> np.ndarray:
 
 
 def feature_levels(values: np.ndarray, is_category: bool) -> np.ndarray:
-    """A feature's sorted distinct values or, if they are many, its commonest categories or even quantiles."""
+    """A feature's sorted distinct values: all of a category's, and even quantiles for a number that has many."""
     ordered = np.sort(values[np.isfinite(values)])
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
-    if len(starts) <= _MAX_LEVELS:
+    if is_category or len(starts) <= NUMERIC_LEVELS:
         return ordered[starts]
-    if is_category:
-        counts = np.diff(starts, append=len(ordered))
-        return ordered[np.sort(starts[np.argsort(-counts, kind="stable")[:_MAX_LEVELS]])]
-    return np.unique(ordered[np.arange(_MAX_LEVELS) * len(ordered) // _MAX_LEVELS])
+    return np.unique(ordered[np.arange(NUMERIC_LEVELS) * len(ordered) // NUMERIC_LEVELS])

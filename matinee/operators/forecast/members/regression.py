@@ -48,19 +48,18 @@ def _fit_one(points: Points) -> dict:
 
     The second lets the short season change with that lift: a holiday does more for a Tuesday than for a Saturday.
     """
-    line, (terms, season), root = _trend_terms(points), _effect_terms(points), np.sqrt(points.weight)
+    line, (terms, season) = _trend_terms(points), _effect_terms(points)
     plain = np.vstack([line, terms])
-    plain *= root
     gram = plain @ plain.T
-    first = _ridge(gram, plain @ (root * points.value))
-    fitted, lift = first @ plain / root, first[len(line) :]
+    first = _ridge(gram, plain @ points.value)
+    fitted, lift = first @ plain, first[len(line) :]
     limit = _OUTLIER_DEVIATIONS * np.abs(points.value - fitted).mean()
-    tamed = root * points.value.clip(fitted - limit, fitted + limit)
-    lifted = season * (root * (lift @ terms))
+    tamed = points.value.clip(fitted - limit, fitted + limit)
+    lifted = season * (lift @ terms)
     across = lifted @ plain.T
     second = _ridge(np.block([[gram, across.T], [across, lifted @ lifted.T]]), np.append(plain @ tamed, lifted @ tamed))
     slopes, weights, interaction = np.split(second, [len(line), len(plain)])
-    in_sample = weights @ terms + interaction @ lifted / root
+    in_sample = weights @ terms + interaction @ lifted
     return {"trend": slopes, "lift": lift, "effects": weights, "interaction": interaction, "in_sample": in_sample}
 
 

@@ -1,11 +1,13 @@
 """Shallow regression trees on binned features, one for each series of a batch, all grown together.
 
 A node number names both the series and the place in its tree, so one pass fills the histograms of them all.
-A split is a feature and a bit mask of the bins that go right. A tree's splits are kept in heap order.
+A split is a feature and a flag for each bin that goes right. A tree's splits are kept in heap order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 
 from matinee.operators.forecast.members.points import Points
@@ -18,7 +20,7 @@ LEAF_PRIOR = 2.0
 
 def to_bins(points: Points) -> np.ndarray:
     """Each feature as a bin number. Bin 0 holds missing values and categories that training did not see."""
-    bins = np.zeros(points.features.shape, np.int8)
+    bins = np.zeros(points.features.shape, np.int32)
     for row, values, known, is_category in zip(bins, points.features, points.levels, points.is_category):
         if len(known):
             found = np.maximum(known.searchsorted(values, "right"), 1)
@@ -26,25 +28,42 @@ def to_bins(points: Points) -> np.ndarray:
     return bins
 
 
+def flag_count(levels: Sequence[np.ndarray]) -> int:
+    """How many flags a split has: enough for the bins of any feature, in whole 64-bit masks."""
+    return 64 * (max(map(len, levels)) // 64 + 1)
+
+
+def to_masks(right: np.ndarray) -> np.ndarray:
+    """The flags of some splits as they are stored."""
+    return np.packbits(right, bitorder="little").view(np.int64)
+
+
 def histogram(cell: np.ndarray, pairs: np.ndarray, size: int) -> np.ndarray:
-    """Sum ``pairs`` by cell. A pair is one complex number: weighted gradient and weight, added in one pass."""
+    """Sum ``pairs`` by cell. A pair is one complex number, a gradient and a count, so that one pass adds both."""
     sums = np.zeros(size, complex)
     np.add.at(sums, cell, pairs)
     return sums
 
 
-def find_leaves(tree: np.ndarray, bins: np.ndarray, feature: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """The leaf that each point reaches in the tree of the given number, counting the leaves of all trees."""
-    n_points = bins.shape[1]
-    point, node = np.arange(n_points), 0
-    for _ in range(DEPTH):
-        split = tree * SPLITS + node
-        node = 2 * node + 1 + (mask.take(split) >> bins.take(feature.take(split) * n_points + point) & 1)
-    return tree * LEAVES + node - SPLITS
+def descend(node: np.ndarray, bins: np.ndarray, feature: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The node that each point reaches in the next layer, given the splits of its own."""
+    own_bin = bins.take(feature.take(node) * bins.shape[1] + np.arange(bins.shape[1]))
+    return 2 * node + right.take(node * right.shape[-1] + own_bin)
 
 
-def _best_split(sums: np.ndarray, is_category: bool, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gain and mask of each node's best split of one feature, from its histogram.
+def find_leaves(bins: np.ndarray, feature: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """The leaf that each point reaches in each of a series' stored trees, counting the leaves of them all."""
+    feature = feature.reshape(-1, SPLITS)
+    right = np.unpackbits(masks.view(np.uint8), bitorder="little").reshape(*feature.shape, -1)
+    node = np.arange(len(feature))[:, None]
+    for depth in range(DEPTH):
+        layer = slice((1 << depth) - 1, (2 << depth) - 1)
+        node = descend(node, bins, feature[:, layer], right[:, layer])
+    return node
+
+
+def _best_split(sums: np.ndarray, is_category: bool, noise: np.ndarray, n_flags: int) -> tuple[np.ndarray, np.ndarray]:
+    """The gain and flags of each node's best split of one feature, from its histogram.
 
     Categories are ordered by their means, which finds the best of all subsets (Fisher 1958). The gain is net
     of what so many choices would win on pure noise, or a feature with many levels would always be chosen.
@@ -59,28 +78,45 @@ def _best_split(sums: np.ndarray, is_category: bool, noise: np.ndarray) -> tuple
     cut = score.argmax(axis=1)
     choices = 2 / np.pi * np.maximum(n_levels - 2, 0) if is_category else np.log(np.maximum(n_levels - 1, 1))
     gain = score[nodes, cut] - score[:, -1] - noise * (1 + choices)
+    is_upper = np.arange(n_flags) > cut[:, None]
     if not is_category:
-        return gain, -1 << (cut + 1)
+        return gain, is_upper
     # The smaller side goes right, so that a category the node has not seen joins the majority.
-    seen = ((sums.imag > 0) << order).cumsum(axis=1)
-    lower = seen[nodes, cut]
-    return gain, np.where(left[nodes, cut].imag < right[nodes, cut].imag, lower, seen[:, -1] - lower)
-
-
-def grow(series: np.ndarray, bins: np.ndarray, is_category: tuple[bool, ...], pairs: np.ndarray, noise: np.ndarray):
-    """Each point's leaf, and the features, masks and gains of the splits with one row per series."""
-    node, point, layers = series, np.arange(len(series)), []
+    lower_is_smaller = left[nodes, cut].imag < right[nodes, cut].imag
+    flags = np.zeros_like(is_upper)
+    flags[nodes[:, None], order] = (is_upper[:, : order.shape[1]] != lower_is_smaller[:, None]) & (sums.imag > 0)
+    return gain, flags
+
+
+def best_splits(
+    histograms: Iterable[tuple[int, np.ndarray]], is_category: Sequence[bool], noise: np.ndarray, n_flags: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The feature, flags and gain for each node of a layer, from the numbered histograms of the features."""
+    feature, right, gain = np.zeros(len(noise), np.int64), np.zeros((len(noise), n_flags), bool), np.zeros(len(noise))
+    for index, sums in histograms:
+        its_gain, its_right = _best_split(sums.reshape(len(noise), -1), is_category[index], noise, n_flags)
+        # Of two features that say the same, the first wins whatever the floating-point error.
+        better = its_gain > gain * (1 + 1e-9)
+        feature[better], right[better], gain[better] = index, its_right[better], its_gain[better]
+    return feature, right, gain
+
+
+def grow(
+    series: np.ndarray,
+    bins: np.ndarray,
+    is_category: Sequence[bool],
+    pairs: np.ndarray,
+    noise: np.ndarray,
+    n_flags: int,
+):
+    """Each point's leaf, and the features, flags and gains of the splits with one row per series."""
+    node, layers = series, []
     widths = bins.max(axis=1).astype(np.int64) + 1
     varying = np.flatnonzero(bins.min(axis=1) + 1 < widths)
     for depth in range(DEPTH):
         n_nodes = len(noise) << depth
-        feature, mask, gain = np.zeros(n_nodes, np.int64), np.zeros(n_nodes, np.int64), np.zeros(n_nodes)
-        for index in varying:
-            sums = histogram(node * widths[index] + bins[index], pairs, n_nodes * widths[index])
-            its_gain, its_mask = _best_split(sums.reshape(n_nodes, -1), is_category[index], noise.repeat(1 << depth))
-            # Of two features that say the same, the first wins whatever the floating-point error.
-            better = its_gain > gain * (1 + 1e-9)
-            feature[better], mask[better], gain[better] = index, its_mask[better], its_gain[better]
-        node = 2 * node + (mask.take(node) >> bins.take(feature.take(node) * len(point) + point) & 1)
-        layers.append([part.reshape(len(noise), -1) for part in (feature, mask, gain)])
+        histograms = [(at, histogram(node * widths[at] + bins[at], pairs, n_nodes * widths[at])) for at in varying]
+        splits = best_splits(histograms, is_category, noise.repeat(1 << depth), n_flags)
+        node = descend(node, bins, *splits[:2])
+        layers.append([part.reshape(len(noise), -1, *part.shape[1:]) for part in splits])
     return node, *map(np.hstack, zip(*layers))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.sql import quoted
 from matinee.operators.distribution import oversized_groups, task_count, with_share
-from matinee.operators.forecast.history import encoded_features, next_points, series_key
+from matinee.operators.forecast.history import next_points, point, series_key
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.members.points import CLOCK_FEATURES
 from matinee.operators.forecast.spec import ForecastSpec
@@ -55,11 +55,9 @@ class ForecastModel:
         model are left out or fail the job, as the spec's ``on_error`` says.
         """
         spec, time = self.spec, quoted(self.spec.timestamp)
-        if missing := [name for name in (*spec.series, spec.timestamp, *spec.features) if name not in rows.columns]:
-            raise ValueError(f"The rows to predict lack the columns {missing}.")
-        features = (f"{value} as {name}" for name, value in encoded_features(spec, rows.columns).items())
-        point = F.expr(f"struct({', '.join([f'cast({time} as timestamp_ntz) as ts', *features])}) as point")
-        request = F.struct(point, F.struct(*map(quoted, keep)).alias("kept")).alias("request")
+        spec.check_rows_to_predict(rows.columns)
+        kept = F.struct(*map(quoted, keep)).alias("kept")
+        request = F.struct(F.expr(point(spec, rows.columns)).alias("point"), kept).alias("request")
         packed = _pack_requests(rows.where(f"{time} is not null").select(series_key(spec), request))
         states = self._trained().select("series", "state")
         if spec.on_error == "skip":
@@ -107,16 +105,17 @@ class ForecastModel:
         )
 
     def changes_since(self, earlier: ForecastModel) -> DataFrame:
-        """For every series, its observations then and now, and whether it is skipped, new, kept or retrained."""
+        """Each series' observations then and now, and whether it is dropped, skipped, new, kept or retrained."""
         before = earlier.table.select("series", F.struct("n_observations", "fingerprint", "message").alias("before"))
         action = """case
+            when n_rows is null then 'dropped'
             when message is not null then 'skipped'
             when before is null or before.message is not null then 'new'
             when before.fingerprint = fingerprint then 'kept'
             else 'retrained'
         end as refresh_action"""
-        counts = ("coalesce(before.n_observations, 0) as n_before", "n_observations as n_after")
-        return self.table.join(before, "series", "left").selectExpr(*self._keys(), *counts, action)
+        counts = ("coalesce(before.n_observations, 0) as n_before", "coalesce(n_observations, 0) as n_after")
+        return self.table.join(before, "series", "full").selectExpr(*self._keys(), *counts, action)
 
     def _keys(self) -> list[str]:
         return ["series.*"] if self.spec.series else []

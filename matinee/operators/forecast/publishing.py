@@ -1,12 +1,13 @@
 """A stored model under names that SQL can use. After ``publish_model(model, "shops")``:
 
     select * from shops_forecast(periods => 60, prediction_interval => 0.25)
+    select * from shops_predict(input_data => table(coming_days), prediction_interval => 0.95)
     select * from shops_training_log
     select * from shops_feature_importance
     select * from shops_evaluation_metrics
     select * from shops_backtest
 
-The function needs a model without feature columns, and the last two views one that was evaluated.
+The first function needs a model without feature columns, and the last two views one that was evaluated.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from matinee.functions.sql import quoted
 from matinee.operators.forecast.history import next_points
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, z_score
 from matinee.operators.forecast.model import ForecastModel
+from matinee.operators.forecast.table_function import register_scoring_function
 from matinee.operators.forecast.tasks import predictor
 
 
@@ -26,19 +28,20 @@ def _z_scores(intervals: pa.Array) -> pa.Array:
 
 
 def publish_model(model: ForecastModel, name: str) -> None:
-    """Define the model's views and its table function for this session. None of them trains again."""
+    """Define the model's views and its table functions for this session. None of them trains again."""
     reports = [model.training_log, model.feature_importance]
     if model.spec.evaluation:
         reports += [model.evaluation_metrics, model.backtest]
     for report in reports:
         report().createOrReplaceTempView(quoted(f"{name}_{report.__name__}"))
+    model.table.createOrReplaceTempView(quoted(f"{name}_model"))
+    register_scoring_function(model.table.sparkSession, f"{name}_predict", model.spec, f"{name}_model")
     if not model.spec.features:
         _define_forecast(model, name)
 
 
 def _define_forecast(model: ForecastModel, name: str) -> None:
     spark = model.table.sparkSession
-    model.table.createOrReplaceTempView(quoted(f"{name}_model"))
     spark.udf.register(f"{name}_predictions", predictor(model.spec))
     spark.udf.register(f"{name}_z_score", F.arrow_udf(_z_scores, "double"))
     spark.sql(f"""

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sql import quoted
@@ -37,19 +38,29 @@ class SharedFeatures:
         is_listed = self.days[place] == time // DAY
         return {name: np.where(is_listed, values[place], np.nan) for name, values in self.values.items()}
 
-    def fingerprint(self) -> int:
-        """A hash of the whole table."""
-        digest = hashlib.sha256(np.vstack([self.days, *self.values.values()]).tobytes()).digest()
-        return int.from_bytes(digest[:7])
+    def fingerprint(self, points: str) -> Column:
+        """A hash of the features on the days of an array of points, so that other days make no difference."""
+
+        def of_series(times: np.ndarray) -> int:
+            features = np.array(list(self.at(np.sort(times)).values()))
+            return int.from_bytes(hashlib.sha256(features.tobytes()).digest()[:7])
+
+        def of_each(arrays: pa.Array) -> pa.Array:
+            times, sizes = arrays.flatten().field("ts").cast(pa.int64()).to_numpy(), arrays.value_lengths()
+            return pa.array(map(of_series, np.split(times, np.cumsum(sizes))[:-1]), pa.int64())
+
+        return F.arrow_udf(of_each, "bigint")(points)
 
 
 def attach_calendar(
-    rows: DataFrame, calendar: DataFrame, spec: ForecastSpec
+    rows: DataFrame, calendar: DataFrame | None, spec: ForecastSpec
 ) -> tuple[DataFrame, SharedFeatures | None]:
-    """The rows and the calendar as ``SharedFeatures`` or, beyond ``MAX_DAYS``, the rows joined to it."""
+    """The rows and the calendar as ``SharedFeatures``; beyond ``MAX_DAYS`` or if distributed, the rows joined to it."""
+    if calendar is None:
+        return rows, None
     features = (f"{value} as {name}" for name, value in encoded_features(spec, calendar.columns).items())
     table = calendar.selectExpr(f"unix_date({DAY_COLUMN}) as day", *features).limit(MAX_DAYS + 1).toArrow()
-    if not 0 < len(table) <= MAX_DAYS:
+    if spec.distributed or not 0 < len(table) <= MAX_DAYS:
         dated = rows.withColumn("_day", F.expr(f"date({quoted(spec.timestamp)})"))
         return lookup_join(dated, calendar.withColumnRenamed(DAY_COLUMN, "_day"), ["_day"]).drop("_day"), None
     days, *values = (column.to_numpy() for column in table.sort_by("day").columns)

@@ -14,6 +14,9 @@ _FREQUENCY = re.compile(r"\s*([1-9]\d*)\s*(second|minute|hour|day|week|month|qua
 _MONTHS = {"month": 1, "quarter": 3, "year": 12}
 MEAN_MONTH = timedelta(days=365.2425 / 12)
 
+SPEC_KEY = "forecast_spec"
+"""Where a model table that was trained in SQL has its spec: in the metadata of its ``state`` column."""
+
 
 class Step(NamedTuple):
     """The time between two points. With ``months`` it follows the calendar and ``length`` is its average."""
@@ -67,6 +70,8 @@ class ForecastSpec:
         on_duplicate: Whether a repeated timestamp is an ``error`` of its series, or is added up by ``sum``.
         on_error: Whether a series that cannot be trained makes the job ``abort``, or is left out by ``skip``.
         evaluation: The backtest to run while training, if any.
+        distributed: Whether to spread a single series over the cluster, for one that is too long for a task. It takes
+            about forty passes and the method ``fast``. Otherwise one task fits a series, whatever its length.
     """
 
     timestamp: str
@@ -80,6 +85,7 @@ class ForecastSpec:
     on_duplicate: str = "error"
     on_error: str = "abort"
     evaluation: Evaluation | None = None
+    distributed: bool = False
 
     def __post_init__(self):
         options = {"method": ("fast", "best"), "on_duplicate": ("error", "sum"), "on_error": ("abort", "skip")}
@@ -93,6 +99,8 @@ class ForecastSpec:
                 object.__setattr__(self, option, (names,) if isinstance(names, str) else tuple(names))
         if self.frequency is not None:
             Step.parse(self.frequency)
+        if self.distributed and (self.series or self.method != "fast"):
+            raise ValueError("A distributed fit is for a single series and the method 'fast'.")
 
     def resolved(self, schema: StructType) -> ForecastSpec:
         """Check the columns against the training data, and fill in the default features and categories."""
@@ -115,6 +123,11 @@ class ForecastSpec:
         ]
         return replace(self, features=features, categories=categories)
 
+    def check_rows_to_predict(self, columns: Sequence[str]) -> None:
+        """Refuse rows that lack a column which a model with this resolved spec needs."""
+        if missing := [name for name in (*self.series, self.timestamp, *self.features) if name not in columns]:
+            raise ValueError(f"The rows to predict lack the columns {missing}.")
+
     def to_json(self) -> dict:
         """The spec as plain values, to be stored with a model."""
         return asdict(self)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from matinee.operators.forecast.model import ForecastModel
 from matinee.operators.forecast.shared_features import DAY_COLUMN
-from matinee.operators.forecast.spec import ForecastSpec
-from matinee.operators.forecast.training import retrain_changed, train
+from matinee.operators.forecast.spec import SPEC_KEY, ForecastSpec
+from matinee.operators.forecast.training import retrain_changed, train, train_methods
 from matinee.sources.inputs import literal_rows
 from matinee.sources.journal import list_folder
 from matinee.sources.tables import StoredTable
@@ -45,10 +48,20 @@ class ModelStore:
         same as if they were joined to the rows, and far less data is moved.
         """
         spec = spec.resolved(_columns_on_offer(rows, calendar))
-        return ForecastModel(spec, self._table(name).replace(train(rows, spec, calendar), spec.to_json()))
+        return self._put(name, spec, train(rows, spec, calendar))
+
+    def train_methods(self, methods: Mapping[str, str], rows: DataFrame, spec: ForecastSpec) -> list[ForecastModel]:
+        """``train`` a model for each name with its method, reading the rows only once."""
+        spec = spec.resolved(rows.schema)
+        tables = train_methods(rows, spec, list(methods.values()))
+        return [self._put(name, replace(spec, method=methods[name]), table) for name, table in zip(methods, tables)]
+
+    def save(self, name: str, trained: DataFrame) -> ForecastModel:
+        """Store the result of the SQL function ``forecast_train`` in place of any model of that name."""
+        return self._put(name, ForecastSpec.from_json(json.loads(trained.schema["state"].metadata[SPEC_KEY])), trained)
 
     def refresh(self, name: str, rows: DataFrame, calendar: DataFrame | None = None) -> ForecastModel:
-        """Retrain the series whose history in ``rows`` is new or has changed. All others keep their models."""
+        """Retrain the series whose history in ``rows`` is new or has changed, and drop those that have no rows left."""
         spec = self.load(name).spec.resolved(_columns_on_offer(rows, calendar))
         table = self._table(name).rewrite(lambda stored: retrain_changed(stored, rows, spec, calendar))
         return ForecastModel(spec, table)
@@ -68,6 +81,9 @@ class ModelStore:
         summaries = (self.load(name).summary().withColumn("model_name", F.lit(name)) for name in self.names())
         return reduce(DataFrame.unionByName, summaries, literal_rows(self._spark, [], _CATALOG))
 
+    def _put(self, name: str, spec: ForecastSpec, table: DataFrame) -> ForecastModel:
+        return ForecastModel(spec, self._table(name).replace(table, spec.to_json()))
+
     def _table(self, name: str) -> StoredTable:
         if not _NAME.fullmatch(name):
             raise ValueError(f"A model name is a letter followed by letters, digits, _ or -, not {name!r}.")

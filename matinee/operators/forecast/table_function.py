@@ -1,155 +1,225 @@
-"""The forecaster as a SQL table function.
+"""The forecaster as SQL table functions.
 
     select * from forecast(
         input_data => table(daily_takings), series_column => 'cinema_id', timestamp_column => 'ticket_date',
-        target_column => 'takings', frequency => '1 day', periods => 60, prediction_interval => 0.95)
+        target_column => 'takings', periods => 60, prediction_interval => 0.95)
 
-``series_column``, ``prediction_interval``, ``method`` and ``on_error`` may be left out. The result equals
-``ModelStore.train`` without feature columns, followed by ``ForecastModel.forecast``.
+    select * from forecast_train(
+        input_data => table(history), series_column => array('cinema_id', 'ticket_type'),
+        timestamp_column => 'day', target_column => 'qty')
 
-Spark hands a table function its rows one by one and cannot aggregate them first. So the input has to have
-one row per series and time, and a series of more than ``MAX_POINTS`` needs the DataFrame API.
+``forecast`` trains on the timestamps alone and predicts at once. ``forecast_train`` takes all other columns as
+features and gives a model table for ``ModelStore.save``. Both also take ``frequency``, ``method`` and ``on_error``,
+and need no ``series_column`` for a single series. Their results equal those of the DataFrame calls.
+
+Spark packs each series into one array before Python sees it, and hands the arrays over in Arrow batches.
 """
 
 from __future__ import annotations
 
-import math
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from dateutil.relativedelta import relativedelta
-from pyspark.sql import Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
-from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, OrderingColumn, PartitioningColumn, SelectedColumn
+from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructField, StructType
+from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, SelectedColumn, UserDefinedTableFunction
+from pyspark.util import PythonEvalType
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import most_tasks
-from matinee.operators.forecast import history
+from matinee.operators.forecast import history, tasks
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
-from matinee.operators.forecast.spec import ForecastSpec, Step
-from matinee.operators.forecast.tasks import SERIES_PER_BATCH, fit_each, predict_points
-
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
-_GROUPS_PER_TASK = 16
-
-
-class _Call:
-    """The checked arguments of one call."""
-
-    def __init__(
-        self,
-        timestamp_column: str,
-        target_column: str,
-        frequency: str,
-        periods: int,
-        series_column: str | None = None,
-        prediction_interval: float = DEFAULT_INTERVAL,
-        method: str = "fast",
-        on_error: str = "abort",
-    ):
-        if periods < 1:
-            raise ValueError(f"Expected at least one period, not {periods}.")
-        columns = timestamp_column, target_column, series_column or ()
-        self.spec = ForecastSpec(*columns, features=(), categories=(), method=method, on_error=on_error)
-        self.step = Step.parse(frequency)
-        self.periods = periods
-        self.z = z_score(float(prediction_interval))
-
-    def future(self, last: datetime) -> list[datetime]:
-        step = relativedelta(months=self.step.months) if self.step.months else self.step.length
-        return [last + step * ahead for ahead in range(1, self.periods + 1)]
+from matinee.operators.forecast.members.ensemble import STATE
+from matinee.operators.forecast.spec import MEAN_MONTH, SPEC_KEY, ForecastSpec, Step
+
+_TIME, _COUNT = pa.timestamp("us"), pa.int64()
+_PREDICTION = pa.schema({"ts": _TIME} | dict.fromkeys(("forecast", "lower_bound", "upper_bound"), pa.float64()))
+_PROFILE = pa.schema(
+    dict.fromkeys(("n_rows", "n_unusable_rows", "n_observations"), _COUNT)
+    | {"first_ts": _TIME, "last_ts": _TIME, "step": pa.duration("us"), "step_months": pa.int32()}
+    | {"is_month_end": pa.bool_(), "fingerprint": _COUNT, "message": pa.string()}
+)
 
 
 @dataclass
-class _Analysis(AnalyzeResult):
-    """Carries the call from planning to the tasks."""
-
-    call: _Call | None = None
-
-
-class _Forecast:
-    """Takes the rows of many series in order of series and time, and forecasts them a batch at a time."""
-
-    def __init__(self, analysis: _Analysis):
-        self._call = analysis.call
-        self._key, self._times, self._values = None, [], []
-        self._waiting = []
-
-    def eval(self, input_data: Row, **_):
-        key, time, value = input_data[:3]
-        if key != self._key and self._times:
-            self._end_series()
-            if len(self._waiting) == SERIES_PER_BATCH:
-                yield from self._forecast_waiting()
-        if len(self._times) == history.MAX_POINTS:
-            raise ValueError(f"The series {key} is too long for the table function; use ModelStore.train.")
-        self._key = key
-        self._times.append(time or 0)
-        self._values.append(math.nan if time is None or value is None else value)
-
-    def terminate(self):
-        if self._times:
-            self._end_series()
-        yield from self._forecast_waiting()
-
-    def _end_series(self) -> None:
-        usable = np.isfinite(self._values)
-        time, value = np.array(self._times)[usable], np.array(self._values)[usable]
-        self._times, self._values = [], []
-        problems = {
-            history.REPEATED: (np.diff(time) == 0).any(),
-            history.TOO_FEW: len(time) < history.MIN_OBSERVATIONS,
-            history.TOO_LARGE: (np.abs(value) > history.MAX_MAGNITUDE).any(),
-        }
-        problem = next((message for message, found in problems.items() if found), None)
-        if problem is None:
-            self._waiting.append((self._key, {"ts": time, "value": value}))
-        elif self._call.spec.on_error == "abort":
-            raise ValueError(f"Cannot train the series {self._key}: {problem}")
-
-    def _forecast_waiting(self):
-        call, waiting, self._waiting = self._call, self._waiting, []
-        states = fit_each(call.spec, ((fields, call.step.length // _MICROSECOND) for _, fields in waiting))
-        for (key, _), state in zip(waiting, states):
-            future = call.future(_EPOCH + state["last"] * _MICROSECOND)
-            predicted = predict_points(call.spec, state, {"ts": np.array(future, "datetime64[us]").astype(np.int64)})
-            interval = bounds(predicted.get, call.z, np.maximum)
-            for row in zip(future, *np.array([predicted["forecast"], *interval.values()]).tolist()):
-                yield (key, *row) if call.spec.series else row
-
-
-def _analyze(input_data: AnalyzeArgument, arguments: dict[str, AnalyzeArgument], n_groups: int) -> AnalyzeResult:
-    """Have Spark narrow, partition and sort the input, so that the caller needs no ``partition by``."""
-    call = _Call(**{name: argument.value for name, argument in arguments.items()})
-    spec = call.spec.resolved(input_data.dataType)
-    key = quoted(spec.series[0]) if spec.series else "0"
-    time = quoted(spec.timestamp)
-    since_epoch = f"cast({time} as timestamp_ntz) - timestamp_ntz'{_EPOCH}'"
-    keys = [StructField(name, input_data.dataType[name].dataType) for name in spec.series]
-    values = [StructField(name, DoubleType()) for name in ("forecast", "lower_bound", "upper_bound")]
-    return _Analysis(
-        StructType([*keys, StructField("ts", TimestampNTZType()), *values]),
-        partitionBy=[PartitioningColumn(f"pmod(xxhash64({key}), {n_groups})")],
-        orderBy=[OrderingColumn(quoted(name)) for name in (*spec.series, spec.timestamp)],
-        select=[
-            SelectedColumn(key, "series_key"),
-            SelectedColumn(f"bigint(cast({since_epoch} as decimal(20,6)) * 1000000)", "series_time"),
-            SelectedColumn(f"double({quoted(spec.target)})", "series_value"),
-        ],
-        call=call,
+class _Call(AnalyzeResult):
+    """Carries to the tasks the function that turns a batch of packed series into the columns of the result."""
+
+    answer: Callable[[pa.RecordBatch], list[pa.Array]] | None = None
+
+
+def _register(spark: SparkSession, name: str, plan: Callable[..., _Call]) -> None:
+    """Define a table function. ``plan`` gets the columns of ``input_data`` and the values of the other arguments."""
+
+    class Function:
+        def __init__(self, call: _Call):
+            self._call = call
+
+        @staticmethod
+        def analyze(input_data: AnalyzeArgument, **arguments: AnalyzeArgument) -> _Call:
+            return plan(input_data.dataType, **{key: argument.value for key, argument in arguments.items()})
+
+        def eval(self, input_data: pa.RecordBatch, **_) -> Iterator[pa.RecordBatch]:
+            if len(packed := pa.RecordBatch.from_struct_array(input_data[0].drop_null())):
+                yield pa.record_batch(self._call.answer(packed), schema=to_arrow_schema(self._call.schema))
+
+    # In PySpark 4.1 `arrow_udtf` takes only a fixed result type (SPARK-53286), but the keys here are the caller's.
+    spark.udtf.register(name, UserDefinedTableFunction(Function, None, name, PythonEvalType.SQL_ARROW_UDTF, True))
+
+
+def _packed(groups: Sequence[str], **fields: str) -> list[SelectedColumn]:
+    """A struct on one row of each group, and null on the others. In a field, ``{group}`` is the group's window."""
+    window = f"partition by {', '.join(groups)}"
+    listed = ", ".join(f"{sql.replace('{group}', f'({window})')} as {name}" for name, sql in fields.items())
+    return [SelectedColumn(f"if(row_number() over ({window} order by 0) = 1, struct({listed}), null)", "packed")]
+
+
+def _keys(spec: ForecastSpec, columns: StructType) -> list[StructField]:
+    return [StructField(name, columns[name].dataType) for name in spec.series]
+
+
+def _spark_fields(schema: pa.Schema) -> list[StructField]:
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True).fields
+
+
+def _training_input(
+    columns: StructType,
+    features: Sequence[str] | None,
+    timestamp_column: str,
+    target_column: str,
+    series_column: str | Sequence[str] | None = None,
+    frequency: str | None = None,
+    method: str = "fast",
+    on_error: str = "abort",
+) -> tuple[ForecastSpec, list[SelectedColumn]]:
+    options = {"features": features, "frequency": frequency, "method": method, "on_error": on_error}
+    spec = ForecastSpec(timestamp_column, target_column, series_column or (), **options).resolved(columns)
+    target = f"double({quoted(spec.target)})"
+    point = history.point(spec, columns.names, f"{target} as value")
+    usable = f"{quoted(spec.timestamp)} is not null and abs({target}) < double('inf')"
+    return spec, _packed(
+        history.key_fields(spec).values(),
+        series=history.series_struct(spec),
+        n_rows="count(*) over {group}",
+        fingerprint=f"bit_xor(if({usable}, xxhash64({point}), null)) over {{group}}",
+        points=f"collect_list(if({usable}, {point}, null)) over {{group}}",
+    )
+
+
+def _profile(spec: ForecastSpec, fields: tasks.Fields, series: dict, n_rows: int, fingerprint: int | None) -> dict:
+    """What ``history.pack_histories`` notes of a series."""
+    time = np.unique(fields["ts"]).astype("datetime64[us]")
+    problems = {
+        history.REPEATED: len(time) < len(fields["ts"]),
+        history.TOO_FEW: len(time) < history.MIN_OBSERVATIONS,
+        history.TOO_LARGE: (np.abs(fields["value"]) > history.MAX_MAGNITUDE).any(),
+    }
+    message = next((problem for problem, is_found in problems.items() if is_found), None)
+    if message and spec.on_error == "abort":
+        raise ValueError(f"Cannot train the series {series}: {message}")
+    day, month = time.astype("datetime64[D]"), time.astype("datetime64[M]")
+    is_month_end = bool((day + 1 == month + 1).all())
+    step = Step.parse(spec.frequency) if spec.frequency else Step(None)
+    if not spec.frequency and len(time) > 1:
+        gaps, counts = np.unique(np.diff(time), return_counts=True)
+        gap = gaps[counts.argmax()].item()
+        step = Step(gap, round(gap / MEAN_MONTH) if is_month_end or len(set(day - month)) == 1 else 0)
+    span = time[[0, -1]].tolist() if len(time) else [None, None]
+    values = n_rows, n_rows - len(fields["ts"]), len(time), *span, *step, is_month_end, fingerprint, message
+    return dict(zip(_PROFILE.names, values))
+
+
+def _train(spec: ForecastSpec, packed: pa.RecordBatch) -> tuple[list[dict], list[dict | None]]:
+    """The profile and the state of each packed series."""
+    histories = list(tasks.unpack(packed["points"]))
+    profiles = [_profile(spec, own, **row) for own, row in zip(histories, packed.drop_columns("points").to_pylist())]
+    due = [(own, one["step"] // timedelta.resolution) for own, one in zip(histories, profiles) if not one["message"]]
+    states = tasks.fit_each(spec, due)
+    return profiles, [None if one["message"] else next(states) for one in profiles]
+
+
+def _predictions(spec: ForecastSpec, series: pa.StructArray, cases: Sequence[tuple | None], z: float) -> list[pa.Array]:
+    """The keys and the ``_PREDICTION`` columns, from a state and its points for each series that has any."""
+    rows = []
+    for case in cases:
+        predicted = case and tasks.predict_points(spec, *case)
+        rows.append([case[1] | predicted | bounds(predicted.get, z, np.maximum)] if case else [])
+    lists = tasks.pack(rows, pa.struct(_PREDICTION))
+    return [*series.take(lists.value_parent_indices()).flatten()[: len(spec.series)], *lists.flatten().flatten()]
+
+
+def _next_times(profile: dict, periods: int) -> tasks.Fields:
+    def ahead(count: int) -> datetime:
+        by_calendar = relativedelta(months=profile["step_months"] * count, day=31 if profile["is_month_end"] else None)
+        return profile["last_ts"] + (by_calendar if profile["step_months"] else profile["step"] * count)
+
+    return {"ts": np.array([ahead(count + 1) for count in range(periods)], "datetime64[us]").astype(np.int64)}
+
+
+def _plan_forecast(
+    columns: StructType, periods: int, prediction_interval: float = DEFAULT_INTERVAL, **options
+) -> _Call:
+    if periods < 1:
+        raise ValueError(f"Expected at least one period, not {periods}.")
+    (spec, select), z = _training_input(columns, (), **options), z_score(float(prediction_interval))
+
+    def answer(packed: pa.RecordBatch) -> list[pa.Array]:
+        cases = [state and (state, _next_times(profile, periods)) for profile, state in zip(*_train(spec, packed))]
+        return _predictions(spec, packed["series"], cases, z)
+
+    return _Call(StructType(_keys(spec, columns) + _spark_fields(_PREDICTION)), select=select, answer=answer)
+
+
+def _plan_training(state: StructField, single: StructField, columns: StructType, **options) -> _Call:
+    spec, select = _training_input(columns, None, **options)
+    series = StructField("series", StructType(_keys(spec, columns) or [single]))
+    described = StructField(state.name, state.dataType, metadata={SPEC_KEY: json.dumps(spec.to_json())})
+    [state_type] = to_arrow_schema(StructType([state])).types
+
+    def answer(packed: pa.RecordBatch) -> list[pa.Array]:
+        profiles, states = _train(spec, packed)
+        return [packed["series"], *pa.RecordBatch.from_pylist(profiles, _PROFILE).columns, pa.array(states, state_type)]
+
+    return _Call(StructType([series, *_spark_fields(_PROFILE), described]), select=select, answer=answer)
+
+
+def _plan_scoring(
+    spec: ForecastSpec, model_view: str, columns: StructType, prediction_interval: float = DEFAULT_INTERVAL
+) -> _Call:
+    spec.check_rows_to_predict(columns.names)
+    z, time = z_score(float(prediction_interval)), quoted(spec.timestamp)
+    states = f"(select series as _series, state as _state from {quoted(model_view)})"
+    # A series is packed a month at a time, so that no array grows with the rows to predict.
+    select = _packed(
+        [*map(quoted, spec.series), f"trunc({time}, 'month')"],
+        series=history.series_struct(spec),
+        state=f"(select any_value(_state) from {states} where _series = {history.series_struct(spec)})",
+        points=f"collect_list(if({time} is null, null, {history.point(spec, columns.names)})) over {{group}}",
     )
 
+    def answer(packed: pa.RecordBatch) -> list[pa.Array]:
+        has_model = packed["state"].is_valid().to_pylist()
+        if spec.on_error == "abort" and not all(has_model):
+            raise ValueError(f"There is no model for the series {packed['series'][has_model.index(False)].as_py()}")
+        known = packed.filter(has_model)
+        cases = zip(tasks.records(known["state"]), tasks.unpack(known["points"]))
+        return _predictions(spec, known["series"], list(cases), z)
+
+    return _Call(StructType(_keys(spec, columns) + _spark_fields(_PREDICTION)), select=select, answer=answer)
+
 
 def register_forecast_function(spark: SparkSession, name: str = "forecast") -> None:
-    """Make the forecaster callable under ``name`` in the ``from`` clause of this session's queries."""
-    n_groups = _GROUPS_PER_TASK * most_tasks(spark)
+    """Make ``<name>`` and ``<name>_train`` callable in the ``from`` clause of this session's queries."""
+    _register(spark, name, _plan_forecast)
+    _register(spark, f"{name}_train", partial(_plan_training, *StructType.fromDDL(f"state {STATE}, single int")))
 
-    class Forecast(_Forecast):
-        @staticmethod
-        def analyze(input_data: AnalyzeArgument, **arguments: AnalyzeArgument) -> AnalyzeResult:
-            return _analyze(input_data, arguments, n_groups)
 
-    spark.udtf.register(name, F.udtf(Forecast, useArrow=False).asDeterministic())
+def register_scoring_function(spark: SparkSession, name: str, spec: ForecastSpec, model_view: str) -> None:
+    """Define ``<name>(input_data, prediction_interval)``, which predicts given rows from the model table in a view."""
+    _register(spark, name, partial(_plan_scoring, spec, model_view))

@@ -31,6 +31,7 @@ _OUTCOME = (
     "struct<cutoff: timestamp_ntz, ts: timestamp_ntz, actual: double, forecast: double, lower_bound: double, "
     "upper_bound: double>"
 )
+FITTED = f"struct<state: {ensemble.STATE}, backtest: array<{_OUTCOME}>>"
 
 
 def member_columns(spec: ForecastSpec) -> list[str]:
@@ -39,7 +40,8 @@ def member_columns(spec: ForecastSpec) -> list[str]:
     return [f"{name}_forecast" for name in members if len(members) > 1]
 
 
-def _features(spec: ForecastSpec, fields: Fields) -> tuple[np.ndarray, tuple[bool, ...]]:
+def features_of(spec: ForecastSpec, fields: Fields) -> tuple[np.ndarray, tuple[bool, ...]]:
+    """A row of values for each feature, and whether each is a category."""
     rows = [fields[name] for name in feature_names(spec)]
     is_category = tuple(name in spec.categories for name in spec.features)
     if spec.clock_features:
@@ -56,8 +58,7 @@ def _between(fields: Fields, after: float, until: float) -> Fields:
 
 def _training_points(spec: ForecastSpec, fields: Fields, step: int) -> Points:
     fields = _between(fields, -math.inf, math.inf)
-    time, (features, is_category) = fields["ts"], _features(spec, fields)
-    weight = fields.get("weight", np.ones(len(time)))
+    time, (features, is_category) = fields["ts"], features_of(spec, fields)
     return Points(
         time,
         features,
@@ -67,8 +68,6 @@ def _training_points(spec: ForecastSpec, fields: Fields, step: int) -> Points:
         step=float(step),
         levels=list(map(feature_levels, features, is_category)),
         value=fields["value"],
-        weight=weight / weight.mean(),
-        spread=fields.get("spread", 0.0),
     )
 
 
@@ -87,7 +86,14 @@ def fit_each(spec: ForecastSpec, histories: Iterable[tuple[Fields, int]]) -> Ite
 def predict_points(spec: ForecastSpec, state: dict, fields: Fields) -> Fields:
     """The prediction for each point."""
     seen = (state[name] for name in ("first", "last", "step", "levels"))
-    return ensemble.predict(state, Points(fields["ts"], *_features(spec, fields), *seen), spec.method)
+    return ensemble.predict(state, Points(fields["ts"], *features_of(spec, fields), *seen), spec.method)
+
+
+def outcomes(spec: ForecastSpec, state: dict, cutoff: int, future: Fields) -> Fields:
+    """The observations after a cut-off, beside what a state that was fitted up to it predicts."""
+    predicted = predict_points(spec, state, future)
+    known = {"cutoff": np.full(len(future["ts"]), cutoff), "ts": future["ts"], "actual": future["value"]}
+    return known | predicted | bounds(predicted.get, z_score(DEFAULT_INTERVAL), np.maximum)
 
 
 def _backtest_each(
@@ -102,22 +108,23 @@ def _backtest_each(
     ]
     cases = [(index, cutoff, future) for index, cutoff, future in cases if len(future["ts"])]
     pasts = ((_between(histories[index][0], -math.inf, cutoff), histories[index][1]) for index, cutoff, _ in cases)
-    outcomes = [[] for _ in histories]
+    by_series = [[] for _ in histories]
     for state, (index, cutoff, future) in zip(fit_each(spec, pasts), cases):
-        predicted = predict_points(spec, state, future)
-        known = {"cutoff": np.full(len(future["ts"]), cutoff), "ts": future["ts"], "actual": future["value"]}
-        interval = bounds(predicted.get, z_score(DEFAULT_INTERVAL), np.maximum)
-        outcomes[index].append(known | predicted | interval)
-    return outcomes
+        by_series[index].append(outcomes(spec, state, cutoff, future))
+    return by_series
+
+
+def fields_of(points: pa.RecordBatch | pa.Table) -> Fields:
+    """The columns as numpy arrays."""
+    return {
+        name: (values.cast(pa.int64()) if pa.types.is_temporal(values.type) else values).to_numpy(zero_copy_only=False)
+        for name, values in zip(points.column_names, points.columns)
+    }
 
 
 def unpack(arrays: pa.Array) -> Iterator[Fields]:
     """Each array of structs as numpy views of its fields."""
-    flat = arrays.flatten()
-    columns = {
-        name: (values.cast(pa.int64()) if pa.types.is_timestamp(values.type) else values).to_numpy(zero_copy_only=False)
-        for name, values in zip(flat.type.names, flat.flatten())
-    }
+    columns = fields_of(pa.RecordBatch.from_struct_array(arrays.flatten()))
     sizes = arrays.value_lengths().to_numpy()
     for end, size in zip(sizes.cumsum(), sizes):
         yield {name: values[end - size : end] for name, values in columns.items()}
@@ -133,11 +140,18 @@ def pack(rows: Sequence[Sequence[Fields]], struct: pa.StructType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, struct.names))
 
 
-def _records(array: pa.Array):
+def records(array: pa.Array):
     """Like ``to_pylist``, but lists become numpy arrays."""
     if not pa.types.is_struct(array.type):
         return array.to_numpy(zero_copy_only=False)
-    return [dict(zip(array.type.names, row)) for row in zip(*map(_records, array.flatten()))]
+    return [dict(zip(array.type.names, row)) for row in zip(*map(records, array.flatten()))]
+
+
+def as_fitted(states: Sequence[dict], backtests: Sequence[Sequence[Fields]], kind: pa.StructType) -> pa.StructArray:
+    """States and their outcomes as an array of ``FITTED``, which ``kind`` is in Arrow's terms."""
+    state, backtest = kind
+    columns = [pa.array(states, state.type), pack(backtests, backtest.type.value_type)]
+    return pa.StructArray.from_arrays(columns, kind.names)
 
 
 def fitted(spec: ForecastSpec, points: Column, step: Column, folds: Column, shared: SharedFeatures | None) -> Column:
@@ -145,14 +159,13 @@ def fitted(spec: ForecastSpec, points: Column, step: Column, folds: Column, shar
 
     A fold is a struct of its ``cutoff`` and its ``end``. The result is null where the points are.
     """
-    result_type = DataType.fromDDL(f"struct<state: {ensemble.STATE}, backtest: array<{_OUTCOME}>>")
-    state_field, backtest_field = to_arrow_type(result_type)
+    result_type = DataType.fromDDL(FITTED)
+    kind = to_arrow_type(result_type)
 
     def fit_some(series: Sequence[tuple[Fields, int, Fields]]) -> pa.Array:
         histories = [(fields | (shared.at(fields["ts"]) if shared else {}), step) for fields, step, _ in series]
-        states = pa.array(list(fit_each(spec, histories)), state_field.type)
-        outcomes = _backtest_each(spec, histories, [own_folds for *_, own_folds in series])
-        return pa.StructArray.from_arrays([states, pack(outcomes, backtest_field.type.value_type)], result_type.names)
+        backtests = _backtest_each(spec, histories, [own_folds for *_, own_folds in series])
+        return as_fitted(list(fit_each(spec, histories)), backtests, kind)
 
     def fit_series(all_points: pa.Array, steps: pa.Array, all_folds: pa.Array) -> pa.Array:
         given = all_points.is_valid().to_numpy(zero_copy_only=False)
@@ -171,6 +184,6 @@ def predictor(spec: ForecastSpec) -> Callable[[Column, Column], Column]:
     prediction = to_arrow_type(result_type).value_type
 
     def predict_series(states: pa.Array, futures: pa.Array) -> pa.Array:
-        return pack([[predict_points(spec, *pair)] for pair in zip(_records(states), unpack(futures))], prediction)
+        return pack([[predict_points(spec, *pair)] for pair in zip(records(states), unpack(futures))], prediction)
 
     return F.arrow_udf(predict_series, result_type)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from matinee.functions.errors import array_error_metrics
-from matinee.operators.forecast.history import pack_histories, steps_after
+from matinee.operators.forecast import long_series
+from matinee.operators.forecast.history import one_row_per_timestamp, pack_histories, profile_of_one, steps_after
 from matinee.operators.forecast.shared_features import SharedFeatures, attach_calendar
 from matinee.operators.forecast.spec import Evaluation, ForecastSpec
-from matinee.operators.forecast.tasks import fitted
+from matinee.operators.forecast.tasks import FITTED, as_fitted, fitted
+from matinee.session import checkpoint
 
 
 def train(rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None = None) -> DataFrame:
@@ -17,45 +25,69 @@ def train(rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None = None
 
     With an evaluation, each series also gets its ``backtest`` predictions and their ``metrics``.
     """
-    return _fit(spec, *_prepare(rows, spec, calendar))
+    rows, shared = attach_calendar(rows, calendar, spec)
+    return _fit_distributed(rows, spec) if spec.distributed else _fit(spec, _histories(rows, spec, shared), shared)
+
+
+def train_methods(rows: DataFrame, spec: ForecastSpec, methods: Sequence[str]) -> list[DataFrame]:
+    """A model table for each method, from rows that are read and packed only once."""
+    if spec.distributed:
+        return [train(rows, replace(spec, method=method)) for method in methods]
+    histories = checkpoint(pack_histories(rows, spec))
+    return [_fit(replace(spec, method=method), histories, None) for method in methods]
 
 
 def retrain_changed(
     stored: DataFrame, rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None = None
 ) -> DataFrame:
-    """Merge into a model table the series that are new to it or whose history differs; only those are fitted."""
-    histories, shared = _prepare(rows, spec, calendar)
+    """The model table that ``train`` would give, with only the new and changed series fitted again."""
+    if spec.distributed:
+        return train(rows, spec, calendar)
+    rows, shared = attach_calendar(rows, calendar, spec)
+    histories = _histories(rows, spec, shared)
     identity = F.struct("fingerprint", "n_rows", "n_unusable_rows")
-    known = stored.select("series", identity.alias("known"))
-    changed = histories.join(known, "series", "left").where(~identity.eqNullSafe(F.col("known"))).drop("known")
-    model = F.struct(*(name for name in stored.columns if name != "series"))
-    return (
-        stored.select("series", model.alias("old"))
-        .join(_fit(spec, changed, shared).select("series", model.alias("new")), "series", "full")
-        .selectExpr("series", "coalesce(new, old) as model")
-        .select("series", "model.*")
-    )
-
-
-def _prepare(
-    rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None
-) -> tuple[DataFrame, SharedFeatures | None]:
-    rows, shared = (rows, None) if calendar is None else attach_calendar(rows, calendar, spec)
+    model = F.struct(*stored.drop("series").columns)
+    compared = histories.join(stored.select("series", identity.alias("known"), model.alias("kept")), "series", "left")
+    is_same = identity.eqNullSafe(F.col("known"))
+    due = compared.withColumns({"kept": F.when(is_same, F.col("kept")), "points": F.when(~is_same, F.col("points"))})
+    merged = _fit(spec, due.drop("known"), shared).select("series", F.coalesce("kept", model).alias("model"))
+    return merged.select("series", "model.*")
+
+
+def _histories(rows: DataFrame, spec: ForecastSpec, shared: SharedFeatures | None) -> DataFrame:
     histories = pack_histories(rows, spec)
     if shared:
-        histories = histories.withColumn("fingerprint", F.col("fingerprint").bitwiseXOR(shared.fingerprint()))
-    return histories, shared
+        return histories.withColumn("fingerprint", F.col("fingerprint").bitwiseXOR(shared.fingerprint("points")))
+    return histories
+
+
+def _if_trainable(spec: ForecastSpec, value: Column) -> Column:
+    """The value for a series without a ``message``. For any other it is null or an error, as the spec says."""
+    name = "to_json(series, map('ignoreNullFields', 'false'))" if spec.series else "'of this model'"
+    failure = F.expr(f"raise_error('Cannot train the series ' || {name} || ': ' || message)")
+    return F.when(F.col("message").isNull(), value).otherwise(failure if spec.on_error == "abort" else None)
 
 
 def _fit(spec: ForecastSpec, histories: DataFrame, shared: SharedFeatures | None) -> DataFrame:
-    trainable = F.when(F.col("message").isNull(), F.col("points"))
-    if spec.on_error == "abort":
-        name = "to_json(series, map('ignoreNullFields', 'false'))" if spec.series else "'of this model'"
-        failure = F.expr(f"raise_error('Cannot train the series ' || {name} || ': ' || message)")
-        trainable = trainable.otherwise(failure)
-    profile = [name for name in histories.columns if name != "points"]
-    results = histories.withColumn("fitted", fitted(spec, trainable, F.col("step"), _folds(spec.evaluation), shared))
-    models = results.select(*profile, "fitted.*")
+    result = fitted(spec, _if_trainable(spec, F.col("points")), F.col("step"), _folds(spec.evaluation), shared)
+    return _as_models(spec, histories.withColumn("fitted", result).drop("points"))
+
+
+def _fit_distributed(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
+    points = checkpoint(one_row_per_timestamp(rows, spec))
+    profile = profile_of_one(points, spec)
+    row = profile.withColumn("folds", _if_trainable(spec, _folds(spec.evaluation))).toArrow()
+    result = StructField("fitted", DataType.fromDDL(FITTED))
+    values = pa.nulls(len(row), to_arrow_type(result.dataType))
+    if row["message"].null_count:
+        state, outcomes = long_series.fit(points, spec, row.combine_chunks().to_batches()[0])
+        values = as_fitted([state], [outcomes], values.type)
+    table = row.drop_columns("folds").append_column(result.name, values)
+    return _as_models(spec, rows.sparkSession.createDataFrame(table, StructType([*profile.schema, result])))
+
+
+def _as_models(spec: ForecastSpec, results: DataFrame) -> DataFrame:
+    models = results.selectExpr("* except (fitted)", "fitted.*")
     return models.withColumn("metrics", array_error_metrics("backtest")) if spec.evaluation else models.drop("backtest")
 
 

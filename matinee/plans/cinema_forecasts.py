@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import iso_weekday, midnight
 from matinee.operators.calendar import Period, TimeSplit, calendar, calendar_days, holiday_flag
-from matinee.operators.forecast import Evaluation, ForecastModel, register_forecast_function
+from matinee.operators.forecast import Evaluation, ForecastModel, publish_model, register_forecast_function
+from matinee.operators.forecast.intervals import z_score
 from matinee.operators.forecast.short_series import forecast_short_series
 from matinee.operators.forecast.weight_search import search_smoothing_weights
 from matinee.operators.mood import mood_features
 from matinee.operators.series import to_series
 from matinee.plans.chain import CALENDAR, REPORT_DAY, SERIES, Workspace, publish
 from matinee.plans.forecast_reports import FROM_CALENDAR, FROM_DATES, compare_methods, senior_series
+from matinee.plans.series import train_score_split
 
 BACKTEST_DAYS = 30
 BACKTEST_FOLDS = 3
@@ -74,10 +76,13 @@ def forecast_horizon_intervals(
     percents: Sequence[int] = (25, 95),
 ) -> DataFrame:
     """Train once from dates alone, then predict the next 60 days of each series at several interval widths."""
-    space = Workspace(spark, data_dir, output_dir)
+    space, intervals = Workspace(spark, data_dir, output_dir), [percent / 100 for percent in percents]
+    # A bad width is refused here, before any series is trained.
+    for interval in intervals:
+        z_score(interval)
     space.models.train("cinemas_by_date", space.observations(TimeSplit.at(today).train), _BY_DATES)
     model = space.models.load("cinemas_by_date")
-    forecasts = model.forecast(periods=60, interval=[percent / 100 for percent in percents])
+    forecasts = model.forecast(periods=60, interval=intervals)
     in_percent = forecasts.withColumn("interval", F.expr("int(round(100 * interval))"))
     return in_percent.withColumnRenamed("interval", "interval_percent")
 
@@ -231,6 +236,35 @@ def sql_forecast_table_function(spark: SparkSession, data_dir: str, today: date
     """)
 
 
+def sql_forecast_train_and_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = REPORT_DAY
+) -> DataFrame:
+    """Train ``cinemas_sql`` in SQL on the training view, score it in SQL on the scoring view, and store the result.
+
+    No frequency is given, so ``step_days`` shows the step that training found for each series.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+    train_score_split(spark, data_dir, today)
+    register_forecast_function(spark)
+    trained = spark.sql("""
+        select * from forecast_train(
+            input_data => table(cinema_training),
+            series_column => array('cinema_id', 'ticket_type'),
+            timestamp_column => 'ml_date_point',
+            target_column => 'qty',
+            method => 'fast',
+            on_error => 'skip'
+        )
+    """)
+    publish_model(space.models.save("cinemas_sql", trained), "cinemas_sql")
+    predictions = spark.sql("""
+        select cinema_id, ticket_type, ts, extract(day from step) as step_days, forecast, lower_bound, upper_bound
+        from cinemas_sql_predict(input_data => table(cinema_scoring), prediction_interval => 0.95)
+        join cinemas_sql_training_log using (cinema_id, ticket_type)
+    """)
+    return space.table("cinema_predictions_sql").replace(predictions)
+
+
 def forecast_new_cinemas(spark: SparkSession, data_dir: str, today: date | None = REPORT_DAY) -> DataFrame:
     """Forecast the series of under four weeks, from a week ago on, by their type's weekday and holiday pattern."""
     split, week_ago = TimeSplit.at(today), (today or date.today()) - timedelta(7)

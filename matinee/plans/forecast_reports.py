@@ -51,12 +51,8 @@ def senior_method_comparison(spark: SparkSession, data_dir: str, output_dir: str
 
 def compare_methods(space: Workspace, name: str, rows: DataFrame, spec: ForecastSpec) -> DataFrame:
     """Train and evaluate ``<name>_fast`` and ``<name>_best``, and read each one's metrics from the store."""
-    metrics = (
-        space.models.train(f"{name}_{method}", rows, replace(spec, method=method))
-        .evaluation_metrics()
-        .select(F.lit(method).alias("method"), "*")
-        for method in ("fast", "best")
-    )
+    models = space.models.train_methods({f"{name}_{method}": method for method in ("fast", "best")}, rows, spec)
+    metrics = (model.evaluation_metrics().select(F.lit(model.spec.method).alias("method"), "*") for model in models)
     return reduce(DataFrame.union, metrics)
 
 
@@ -112,10 +108,14 @@ def region_revenue_outlook(
 def long_series_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = REPORT_DAY
 ) -> DataFrame:
-    """Train on the tickets posted in each second across the chain, and predict the seconds after training ends."""
+    """Train on the tickets posted in each second across the chain, and predict the seconds after training ends.
+
+    The series is fitted across the cluster, on every observation.
+    """
     space = Workspace(spark, data_dir, output_dir)
     is_past = F.col("posted_at") < TimeSplit.at(today).score.first
     postings = space.input("ticket_sales").withColumn("second", F.window("posted_at", "1 second").start)
     past, later = (to_series(postings.where(part), [], "second", "qty") for part in (is_past, ~is_past))
-    model = space.models.train("per_second", past, ForecastSpec("second", "qty", frequency="1 second", on_error="skip"))
+    spec = ForecastSpec("second", "qty", frequency="1 second", on_error="skip", distributed=True)
+    model = space.models.train("per_second", past, spec)
     return model.predict(later, keep=["qty"]).selectExpr("ts", "qty as actual", "forecast")

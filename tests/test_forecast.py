@@ -134,9 +134,11 @@ def test_a_calendar_gives_the_same_model_as_its_features_on_every_row(spark, sto
     assert tuples(store.train("long", rows, spec, days).backtest()) == expected
 
 
-def test_a_changed_calendar_retrains_every_series(spark, store, table):
+def test_a_calendar_retrains_a_series_only_if_its_own_days_change(spark, store, table):
     rows, period = table(noisy_weeks("a")), Period.starting(START, 140)
     first = store.train("m", rows, SPEC, calendar_days(spark, period))
+    longer = store.refresh("m", rows, calendar_days(spark, Period.starting(START, 141)))
+    assert longer.changes_since(first).first().refresh_action == "kept"
     second = store.refresh("m", rows, calendar_days(spark, period, holidays=[2]))
     assert second.changes_since(first).first().refresh_action == "retrained"
     with pytest.raises(ValueError, match="lacks the columns"):
@@ -156,11 +158,14 @@ def test_each_series_gets_its_own_commonest_step(spark, store):
         "hourly": [origin + timedelta(hours=n) for n in (0, 1, 2, 4, 5)],
         "tied": [origin + timedelta(n) for n in (0, 14, 21)],
         "monthly": [datetime(2023, month, 15) for month in (9, 10, 11, 12)],
+        "ends": [datetime(2023, 9, 30), datetime(2023, 10, 31), datetime(2023, 11, 30)],
     }
     rows = [(site, time, 1) for site, own in times.items() for time in own] + [("tied", origin + timedelta(1), None)]
     rows = literal_rows(spark, rows, "site string, ts timestamp_ntz, n int")
     trained = store.train("m", rows, ForecastSpec("ts", "n", "site"))
     assert [row[:2] for row in tuples(trained.forecast(2))] == [
+        ("ends", datetime(2023, 12, 31)),
+        ("ends", datetime(2024, 1, 31)),
         ("hourly", datetime(2024, 3, 10, 2)),
         ("hourly", datetime(2024, 3, 10, 3)),
         ("monthly", datetime(2024, 1, 15)),
@@ -168,30 +173,36 @@ def test_each_series_gets_its_own_commonest_step(spark, store):
         ("tied", datetime(2024, 4, 6, 20)),
         ("tied", datetime(2024, 4, 13, 20)),
     ]
+    register_forecast_function(spark)
+    columns = "input_data => table({rows}), series_column => 'site', timestamp_column => 'ts', target_column => 'n'"
+    at_once = spark.sql(f"select * from forecast({columns}, periods => 2)", rows=rows)
+    assert tuples(at_once) == tuples(trained.forecast(2))
+    saved = store.save("s", spark.sql(f"select * from forecast_train({columns})", rows=rows))
+    assert saved.spec == trained.spec and sorted(saved.table.collect()) == sorted(trained.table.collect())
 
 
-def test_a_long_series_is_pooled_and_leaves_short_ones_alone(spark, store, monkeypatch):
-    monkeypatch.setattr(history, "MAX_POINTS", 1_000)
+@pytest.mark.parametrize("distributed", [False, True])
+def test_a_long_series_is_learnt_from_every_observation(spark, store, monkeypatch, distributed):
     monkeypatch.setattr(model, "ROWS_PER_ARRAY", 500)
-    seconds = spark.range(0, 30 * 86_400, 20).selectExpr(
-        "'long' as site",
-        "timestamp_ntz'1969-12-20' + interval '1' second * id as ts",
-        "if(hour(ts) >= 18, 100, 20) + pmod(hash(id), 21) - 10d as n",
+    seconds = spark.range(102_001).selectExpr(
+        "timestamp_ntz'1969-12-31' + interval '1' second * id as ts",
+        "pmod(hash(id), 2) as promo",
+        "string(pmod(hash(-id), 100)) as till",
+        "10d + 90 * promo + int(till) / 10 as n",
     )
-    short = seconds.where("ts < '1969-12-20 02:00'").withColumn("site", F.lit("short"))
-    is_past, spec = F.expr("ts < '1970-01-17'"), ForecastSpec("ts", "n", "site")
-    rows = seconds.where(is_past).union(short)
-    assert history.pack_histories(rows, spec.resolved(rows.schema)).agg(F.max(F.size("points"))).first()[0] <= 1_000
-    trained = store.train("m", rows, spec)
-    log = trained.training_log().where("site = 'long'").first()
-    assert (log.n_observations, log.step) == (28 * 4_320, timedelta(seconds=20))
-    assert log.last_ts == datetime(1970, 1, 16, 23, 59, 40)
+    is_past = F.expr("ts <= timestamp_ntz'1969-12-31' + interval '100000' second")
+    store.train("m", seconds.where(is_past), ForecastSpec("ts", "n", evaluation=Evaluation(), distributed=distributed))
+    trained = store.load("m")
+    log = trained.training_log().first()
+    assert (log.n_observations, log.step) == (100_001, timedelta(seconds=1))
     predicted = trained.predict(seconds.where(~is_past), keep=["n"])
     count, error, covered = predicted.selectExpr(
         "count(*)", "avg(abs(forecast - n))", "avg(int(n between lower_bound and upper_bound))"
     ).first()
-    assert count == 2 * 4_320 and error < 5.5 and covered > 0.9
-    assert tuples(trained.forecast(5).where("site = 'short'")) == tuples(store.train("s", short, spec).forecast(5))
+    assert count == 2_000 and error < 0.5 and covered > 0.9
+    assert trained.backtest().join(seconds, "ts").where("actual = n").count() == 90
+    assert trained.evaluation_metrics().first().mae == pytest.approx(error, rel=0.5)
+    assert trained.feature_importance().where("feature_rank = 1").first().feature == "promo"
 
 
 def test_a_backtest_equals_training_at_the_cutoff(store, table):
@@ -207,13 +218,13 @@ def test_a_backtest_equals_training_at_the_cutoff(store, table):
 
 
 def test_a_refresh_fits_only_what_changed_and_equals_training_afresh(store, table):
-    before = noisy_weeks("same") + noisy_weeks("late", 100) + daily("new", [1.0])
+    before = noisy_weeks("same") + noisy_weeks("late", 100) + daily("new", [1.0]) + noisy_weeks("gone")
     after = noisy_weeks("same") + noisy_weeks("late", 101) + daily("new", [1.0, 2.0]) + daily("tiny", [1.0])
     first = store.train("m", table(before), SPEC)
     second = store.refresh("m", table(after))
     assert tuples(second.forecast(5)) == tuples(store.train("afresh", table(after), SPEC).forecast(5))
     actions = {row.site: row.refresh_action for row in second.changes_since(first).collect()}
-    assert actions == {"same": "kept", "late": "retrained", "new": "new", "tiny": "skipped"}
+    assert actions == {"same": "kept", "late": "retrained", "new": "new", "tiny": "skipped", "gone": "dropped"}
     marked = first.table.withColumn("n_observations", F.lit(-1).cast("bigint"))
     merged = retrain_changed(marked, table(after), first.spec)
     assert [row.series.site for row in merged.where("n_observations = -1").collect()] == ["same"]
@@ -254,6 +265,9 @@ def test_a_published_model_answers_in_sql(spark, store, table, series):
     assert tuples(narrow) == tuples(trained.forecast(3, 0.25))
     assert "NestedLoop" not in physical_plan(narrow)
     assert tuples(spark.sql("select * from shops_forecast(2)")) == tuples(trained.forecast(2))
+    asked = table([*noisy_weeks("a", 200), ("a", None, 1.0), ("b", START, None)])
+    scored = spark.sql("select * from shops_predict(input_data => table({asked}))", asked=asked)
+    assert tuples(scored) == tuples(trained.predict(asked))
     assert spark.sql("select n_points from shops_evaluation_metrics").first()[0] == 21
 
 
@@ -274,6 +288,7 @@ def test_an_interval_must_lie_between_0_and_1(table, interval):
         {"features": ["sold"]},
         {"features": ["absent"]},
         {"clock_features": False},
+        {"distributed": True},
     ],
 )
 def test_a_bad_spec_is_refused_before_any_work(store, table, change):

@@ -32,8 +32,31 @@ def test_any_series_gets_a_finite_forecast_near_its_range(observations, method):
     (state,) = fit_each(spec, [({"ts": np.array(list(observations)) * DAY, "value": values}, DAY)])
     predicted = predict_points(spec, state, {"ts": np.array([-10**5, 0, 5_001, 10**6]) * DAY})
     assert all(np.isfinite(column).all() for column in predicted.values()) and (predicted["std_error"] >= 0).all()
-    assert (predicted["forecast"] <= 2 * values.max() - values.min()).all()
-    assert (predicted["forecast"] >= 2 * values.min() - values.max()).all()
+    if not state["drift"]:
+        assert (predicted["forecast"] <= 2 * values.max() - values.min()).all()
+        assert (predicted["forecast"] >= 2 * values.min() - values.max()).all()
+
+
+def forecasts(series, n_days, method):
+    """The predictions for the 60 days after the first ``n_days`` of each series."""
+    spec, time = ForecastSpec("ts", "value", features=(), categories=(), method=method), np.arange(n_days + 60) * DAY
+    states = fit_each(spec, [({"ts": time[:n_days], "value": values[:n_days]}, DAY) for values in series])
+    return [predict_points(spec, state, {"ts": time[n_days:]}) for state in states]
+
+
+@pytest.mark.parametrize("method", ["fast", "best"])
+def test_a_straight_line_carries_on(method):
+    day = np.arange(150.0)
+    lines = [100 + 5 * day, 1_000 - 5 * day, 100 + 5 * day + 40 * (day % 7 == 3)]
+    assert [found["forecast"][-1] for found in forecasts(lines, 90, method)] == pytest.approx([845, 255, 845], rel=0.02)
+
+
+@pytest.mark.parametrize("method", ["fast", "best"])
+def test_intervals_widen_to_hold_random_walks(method):
+    walks = 100 + np.random.default_rng(5).normal(size=(200, 260)).cumsum(axis=1)
+    found = zip(forecasts(walks, 200, method), walks)
+    held = np.mean([abs(own["forecast"] - walk[200:]) <= 1.96 * own["std_error"] for own, walk in found], axis=0)
+    assert held[[0, 29, 59]].min() >= 0.88 and held[59] <= 0.99
 
 
 def test_a_category_split_is_the_best_of_all_subsets():
@@ -46,15 +69,25 @@ def test_a_category_split_is_the_best_of_all_subsets():
         return sum(gradient[side].sum() ** 2 / (side.sum() + trees.LEAF_PRIOR) for side in sides)
 
     series = np.zeros(len(bins), int)
-    leaf, feature, mask, _ = trees.grow(series, bins[None], (True,), gradient + 1j, np.array([0.01]))
+    leaf, feature, right, _ = trees.grow(series, bins[None], (True,), gradient + 1j, np.array([0.01]), 64)
     best = max(score(subset) for size in range(1, 7) for subset in combinations(range(1, 8), size))
-    assert score([level for level in range(8) if mask[0, 0] >> level & 1]) == pytest.approx(best)
-    assert (trees.find_leaves(series, bins[None], feature, mask) == leaf).all()
+    assert score(np.flatnonzero(right[0, 0])) == pytest.approx(best)
+    assert (trees.find_leaves(bins[None], feature, trees.to_masks(right)) == leaf).all()
+
+
+@pytest.mark.parametrize("method", ["fast", "best"])
+def test_every_one_of_many_categories_is_learnt(method):
+    noise, time = np.random.default_rng(6), np.arange(3_200) * DAY
+    level, film = noise.uniform(20, 200, 200), np.append(noise.integers(200, size=3_000), np.arange(200))
+    spec = ForecastSpec("ts", "value", features=["film"], categories=["film"], method=method)
+    (state,) = fit_each(spec, [({"ts": time[:3_000], "value": level[film[:3_000]], "feature_0": film[:3_000]}, DAY)])
+    predicted = predict_points(spec, state, {"ts": time[3_000:], "feature_0": film[3_000:]})
+    assert predicted["forecast"] == pytest.approx(level, rel=0.06)
 
 
-def test_many_levels_are_cut_to_the_commonest_or_to_quantiles():
+def test_a_number_with_many_values_gets_quantiles_and_a_category_keeps_them_all():
     values = np.concatenate([np.arange(1_000.0), np.full(50, 777.0), [np.nan, np.inf]])
-    assert 777 in feature_levels(values, True) and len(feature_levels(values, True)) == 62
+    assert len(feature_levels(values, True)) == 1_000
     assert np.diff(feature_levels(values, False)).max() < 20
     assert len(feature_levels(np.array([np.nan]), False)) == 0
 
