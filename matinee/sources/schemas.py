@@ -25,6 +25,8 @@ INPUT_SCHEMAS = {
     "language_models": "model_name string, model_function string",
     "glossary": "source_lang string, target_lang string, source_term string, target_term string",
     "sentiment_terms": "term string, weight double",
+    "kiosk_plan": "cinema_id bigint, plan_date date, product string, price decimal(10,2), promotion string",
+    "kiosk_sales": "cinema_id bigint, sale_date date, product string, qty bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": "doc_id bigint, text string",
 }

@@ -114,6 +114,20 @@ def _predictions(pick):
     return _with_copies(rows, pick)
 
 
+def _kiosks(pick):
+    days = [date(2023, 2, 28), *(date(2025, 1, 22) + timedelta(n) for n in (*range(14), 68, 69))]
+    plan = [
+        (cinema, day, product, pick([None, Decimal("0.00"), Decimal("4.50")]), pick([None, "", "none", "combo"]))
+        for cinema in (1, 3, HUGE_ID)
+        for day in days
+        for product in ("Popcorn", "Nachos")
+        if pick([True, True, False])
+    ]
+    cinemas, products = [None, 1, 2, HUGE_ID], [None, "", "popcorn", "Popcorn", "Nachos"]
+    sales = [(pick(cinemas), pick([None, *days]), pick(products), pick([None, 0, 3, -1, 10**9])) for _ in range(300)]
+    return {"kiosk_plan": _with_copies(plan, pick), "kiosk_sales": [*sales, (3, days[1], "Nachos", 1)]}
+
+
 def _written(review_id, pick):
     emails = [None, "", " ", "a@example.org", " A@EXAMPLE.ORG ", "b@example.org"]
     languages = [None, "en", "en", "en", "fr", "de", "EN", "fr "]
@@ -159,5 +173,6 @@ def awkward_tables():
         "glossary": glossary,
         "sentiment_terms": [("stale", -1.5), ("cramped", -2.0), ("rude", -2.5), ("good", 2.0), ("seat", 0.0)],
         "conversations": [*_with_copies(turns, pick), (3, None, "user", "lost")],
+        **_kiosks(pick),
         "documents": list(enumerate(TEXTS)),
     }

@@ -1,6 +1,7 @@
 """The forecast jobs give the right rows on any tables, and beat plain means on days they have not seen."""
 
-from datetime import date
+import random
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from matinee.plans import cinema_forecasts as cinemas
 from matinee.plans import equivalent_sql
 from matinee.plans import forecast_reports as reports
 from matinee.plans.chain import Workspace
+from matinee.plans.kiosk import kiosk_demand_forecast
+from tests.awkward_tables import write_tables
 from tests.helpers import assert_same_keys, duck, scalar, tuples
 
 TRAINING = "ticket_date between '2023-03-01' and '2025-01-30'"
@@ -132,6 +135,43 @@ def test_review_mood_is_ranked_beside_the_calendar(spark, tiny_dir):
     assert scores["is_school_holiday_week"] > 10 * scores["unhappy_share_28d"]
 
 
+def test_a_planted_effect_of_the_mood_is_ranked_first(spark, tmp_path):
+    noise, days = random.Random(8), [datetime(2023, 2, 1) + timedelta(n) for n in range(700)]
+    moods = [noise.choice([-0.9, 0.9]) for _ in days]
+    archive = [(n, 1, day, *[None] * 5, mood, None, None) for n, (day, mood) in enumerate(zip(days, moods))]
+    sold = {day: 300 + int(20 * sum(moods[n : n + 28])) for n, day in enumerate(days[28:])}
+    sales = [(1, day.date(), "Adult", qty, None, day) for day, qty in sold.items()]
+    folder = write_tables(tmp_path, {"review_archive": archive, "ticket_sales": sales})
+    leading = cinemas.review_mood_importance(spark, folder).where("feature_rank = 1").first()
+    assert leading.feature.endswith("_28d") and leading.score > 0.5
+
+
+def test_snack_forecasts_follow_the_plan(spark, data_dir, tiny_dir):
+    db = duck(data_dir, result=kiosk_demand_forecast(spark, data_dir))
+    db.execute("""create view sold as select cinema_id, product, sale_date as ticket_date, sum(qty) as qty
+        from kiosk_sales where qty is not null group by all""")
+    trained = f"(select #1, #2, avg(qty) as mean from sold where {TRAINING} group by 1, 2 having count(*) > 1)"
+    expected = f"""
+        select distinct cinema_id, product, ticket_date::timestamp, price, promotion, qty
+        from (select *, plan_date as ticket_date from kiosk_plan) join {trained} using (cinema_id, product)
+        left join sold using (cinema_id, product, ticket_date)
+        where ticket_date between '2025-01-31' and '2025-03-31'"""
+    assert_same_keys(db, "select * exclude (forecast, lower_bound, upper_bound) from result", expected)
+    assert_ordered_bounds(db)
+    if data_dir == tiny_dir:
+        outcomes = f"(select *, actual as qty from result) join {trained} using (cinema_id, product)"
+        assert scalar(db, f"select {ERROR_RATIO} < 0.5 and {COVERAGE} > 0.85 from {outcomes}")
+
+
+def test_training_and_scoring_in_sql_give_what_the_model_store_gives(spark, data_dir, tmp_path):
+    from_sql = cinemas.sql_forecast_train_and_score(spark, data_dir)
+    spec = ForecastSpec("ml_date_point", "qty", ["cinema_id", "ticket_type"], on_error="skip")
+    model = ModelStore(spark, str(tmp_path)).train("direct", spark.table("cinema_training"), spec)
+    assert tuples(from_sql.drop("step_days")) == tuples(model.predict(spark.table("cinema_scoring"))) != []
+    steps = {(*row[:2], row.step.days) for row in model.training_log().where("status = 'trained'").collect()}
+    assert set(tuples(from_sql.select("cinema_id", "ticket_type", "step_days"))) == steps
+
+
 def test_a_forecast_at_its_own_step_starts_on_the_inferred_next_day(spark, small_dir):
     db = duck(small_dir, result=cinemas.forecast_at_own_step(spark, small_dir, periods=2))
     expected = f"""select cinema_id, ticket_type, unnest([next_day, next_day + step_days])
