@@ -22,9 +22,9 @@ def with_sales_day(predictions: DataFrame) -> DataFrame:
 
 
 def _actuals(sales: DataFrame, predictions: DataFrame, first_day: str) -> DataFrame:
-    """Daily tickets over the span of the predictions only. The bounds reach the scan of the sales."""
-    first, last = (predictions.selectExpr(bound).scalar() for bound in (f"min({first_day})", "max(date(ts))"))
-    in_span = sales.where((F.col("ticket_date") >= first) & (F.col("ticket_date") <= last))
+    """Daily tickets over the span of the predictions only. Its ends are fetched, as only literals reach a scan."""
+    span = predictions.selectExpr(f"unix_date(min({first_day}))", "unix_date(max(date(ts)))").first()
+    in_span = sales.where(F.col("ticket_date").between(*(F.date_from_unix_date(F.lit(day)) for day in span)))
     return to_series(in_span, SALES_DAY[:2], "ticket_date", "qty").withColumnRenamed("qty", "actual")
 
 

@@ -48,6 +48,20 @@ def test_the_calendar_join_shuffles_only_keys_and_lets_a_date_filter_reach_the_s
     assert len(scans) == 2 and all(">= 2024-12-31" in scan and "posted_at" not in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    "job", ["prediction_accuracy", "prediction_skill_by_lead", "best_model_per_series", "prediction_error_quantiles"]
+)
+def test_both_ends_of_the_predicted_days_reach_the_scan_of_the_sales(spark, tiny_dir, job, capsys):
+    jobs()[job](spark, tiny_dir).explain("formatted")
+    pushed = re.findall(r"PushedFilters: (.*ticket_date.*)", capsys.readouterr().out)
+    assert pushed and all(f"{side}ThanOrEqual(ticket_date" in one for one in pushed for side in ("Greater", "Less"))
+
+
+def test_the_sql_forecaster_gets_arrow_batches(spark, tiny_dir):
+    plan = plan_of(spark, tiny_dir, "sql_forecast_table_function")
+    assert "ArrowEvalPythonUDTF" in plan and "BatchEvalPython" not in plan
+
+
 def test_training_with_a_backtest_and_an_inferred_step_takes_two_shuffles_and_one_python_stage(spark, tiny_dir):
     rows = Workspace(spark, tiny_dir).observations(CALENDAR)
     spec = ForecastSpec("ticket_date", "qty", SERIES, evaluation=Evaluation()).resolved(rows.schema)
