@@ -1,14 +1,16 @@
 """A like-for-like index of daily demand: observation = level of the site x factor of the day.
 
 Iterative proportional fitting (Deming and Stephan 1940) finds the factors that reproduce every site's total
-and every day's total. Sites are many and stay distributed. Only the table of days, whose size is checked,
-passes between the iterations. Where sites share so few days that this crawls, Newton steps take over.
+and every day's total. Sites are many and stay distributed. Only a table of days passes between the
+iterations, for as many groups at a time as ``MAX_DAY_ROWS`` allows. Where sites share so few days that this
+crawls, Newton steps take over.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from matinee.session import checkpoint
 from matinee.sources.inputs import literal_rows
 
-MAX_DAYS = 4_096
-MAX_GROUPS = 256
+MAX_DAY_ROWS = 1_000_000
+# A Newton step needs a matrix of days by days.
+_NEWTON_DAYS = 4_096
 _MAX_PASSES = 200
 _SCALING_TOLERANCE = 1e-12
 _NEWTON_TOLERANCE = 1e-8
@@ -43,15 +46,20 @@ def day_factors(observed: DataFrame, group: str, site: str, day: str, target: st
         .agg(F.sum(target).cast("double").alias("total"), F.collect_list(cell).alias("cells"))
         .selectExpr("grp", "site", "total", "cells.day as days", "cells.value as amounts")
     )
+    kinds = dict(observed.groupBy(group).agg(F.sum(target).alias(target)).dtypes)
+    schema = f"{group} {kinds[group]}, {day} int, n_sites bigint, {target} {kinds[target]}, day_factor double"
+    spans = sites.groupBy("grp").agg(F.expr("max(array_max(days)) - min(array_min(days)) + 1 as n_days"))
+    n_parts = math.ceil((spans.agg(F.sum("n_days")).first()[0] or 1) / MAX_DAY_ROWS)
+    parts = (_factors(sites.where(f"pmod(xxhash64(grp), {n_parts}) = {part}"), schema) for part in range(n_parts))
+    return reduce(DataFrame.union, parts).withColumn(day, F.date_from_unix_date(day))
+
+
+def _factors(sites: DataFrame, schema: str) -> DataFrame:
     days = _day_table(sites)
     factor = _converge(sites, days) if len(days) else np.empty(0)
     factor /= pd.Series(factor).groupby(_linked_sets(days)).transform("mean").to_numpy()
-    kinds = dict(observed.groupBy(group).agg(F.sum(target).alias(target)).dtypes)
-    return literal_rows(
-        observed.sparkSession,
-        zip(days["grp"], days["day"], days["n_sites"], days["total"], factor),
-        f"{group} {kinds[group]}, {day} int, n_sites bigint, {target} {kinds[target]}, day_factor double",
-    ).withColumn(day, F.date_from_unix_date(day))
+    rows = zip(days["grp"], days["day"], days["n_sites"], days["total"], factor)
+    return checkpoint(literal_rows(sites.sparkSession, rows, schema))
 
 
 def _day_table(sites: DataFrame) -> pd.DataFrame:
@@ -61,13 +69,9 @@ def _day_table(sites: DataFrame) -> pd.DataFrame:
         .selectExpr("grp", "first_day", "inline(arrays_zip(days, amounts)) as (day, amount)")
         .groupBy("grp", "day")
         .agg(F.expr("count(*) as n_sites"), F.expr("sum(amount) as total"), F.expr("collect_set(first_day) as links"))
-        .limit(MAX_GROUPS * MAX_DAYS + 1)
         .toArrow()
         .to_pandas()
     )
-    spans = days.groupby("grp")["day"].agg(np.ptp)
-    if len(spans) > MAX_GROUPS or (spans >= MAX_DAYS).any():
-        raise ValueError(f"Day factors cover at most {MAX_GROUPS} groups and {MAX_DAYS} days at a time.")
     return days.sort_values(["grp", "day"], ignore_index=True)
 
 
@@ -91,7 +95,7 @@ def _converge(sites: DataFrame, days: pd.DataFrame) -> np.ndarray:
         size = np.abs(step).max()
         if size < tolerance:
             return factor
-        if size > _GOOD_PROGRESS * previous:
+        if size > _GOOD_PROGRESS * previous and days["grp"].value_counts().max() <= _NEWTON_DAYS:
             find_step, tolerance = _newton_step, _NEWTON_TOLERANCE
         previous = size
     raise RuntimeError(f"The day factors did not settle in {_MAX_PASSES} passes.")

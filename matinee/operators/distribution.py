@@ -49,20 +49,26 @@ def spread(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, kept for several uses within the block. What a lost executor held is computed again."""
-    # Adaptive execution does not merge the small partitions of a plan that is cached.
-    kept = rows.coalesce(task_count(rows)).persist()
+    # Adaptive execution does not merge the small partitions of a plan that is cached. A large input keeps its own.
+    n_scan_tasks = min(estimated_bytes(rows) // _BYTES_PER_COMPUTE_TASK, 2**31 - 1)
+    kept = rows.coalesce(max(task_count(rows), n_scan_tasks)).persist()
     try:
         yield kept
     finally:
         kept.unpersist()
 
 
-def short_list(rows: DataFrame, column: str) -> list:
-    """The sorted distinct values of a settings table, such as the ticket types. A long table is refused."""
-    values = rows.select(column).take(LIST_LENGTH + 1)
-    if len(values) > LIST_LENGTH:
-        raise ValueError(f"Expected a short list of {column}, but there are more than {LIST_LENGTH} rows.")
-    return sorted({row[0] for row in values if row[0] is not None})
+def with_each(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """Repeat every row for each distinct string in a column of a settings table, such as the ticket types.
+
+    Up to ``LIST_LENGTH`` of them travel with the plan. More are numbered, and joined to the rows by number.
+    """
+    values = listed.select(column).dropna()
+    if len(fetched := values.take(LIST_LENGTH + 1)) <= LIST_LENGTH:
+        return rows.withColumn(column, each_of(sorted({row[0] for row in fetched})))
+    places, count = numbered(values.distinct(), column)
+    repeated = rows.withColumn("_place", F.expr(f"explode(sequence(0L, {count - 1}))"))
+    return lookup_join(repeated, places.withColumnRenamed("position", "_place"), ["_place"]).drop("_place")
 
 
 def each_of(values: Sequence[str]) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,31 +10,21 @@ from matinee.sources.tables import Batch, StoredTable
 
 SALE_KEY = ["cinema_id", "ticket_date", "ticket_type"]
 
-_SOURCE = "postings"
-_TICK = timedelta(microseconds=1)
-
 
 def sales_totals() -> list[Column]:
     """The aggregates ``n_rows``, ``qty`` and ``total_amount``. A sum of nothing but nulls is null."""
     return [F.count("*").alias("n_rows"), F.sum("qty").alias("qty"), F.sum("total_amount").alias("total_amount")]
 
 
-def merge_postings(totals: StoredTable, postings: DataFrame) -> None:
-    """Add to their days, however old, the postings that were sent after all those taken so far.
+def merge_postings(totals: StoredTable, postings: DataFrame, delivery: Batch) -> None:
+    """Add all the postings of a delivery to their days, however old, unless the table has taken that delivery.
 
-    Hand in batches in order of posting time. Each is recorded under the time of its last posting, so batches
-    may overlap or come again, and only the partitions of the days they touch are rewritten.
+    Deliveries are told apart by name alone, as in ``Batch("2025-01")``, so they may come in any order or come again.
+    Only the partitions of the days that they touch are rewritten.
     """
-    if (taken := totals.last_batch(_SOURCE)) is not None:
-        postings = postings.where(F.col("posted_at") > F.lit(str(datetime.min + taken * _TICK)).cast("timestamp_ntz"))
-    (latest,) = postings.agg(F.max("posted_at")).first()
     changes = (
         postings.dropna(subset=SALE_KEY)
         .groupBy(*SALE_KEY)
         .agg(*sales_totals(), F.max("posted_at").alias("last_posted_at"), F.lit(1).alias("n_batches"))
     )
-    if latest is None:
-        totals.create_if_absent(changes)
-    else:
-        batch = Batch(_SOURCE, (latest - datetime.min) // _TICK)
-        totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.greatest), batch)
+    totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.greatest), delivery)

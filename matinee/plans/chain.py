@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -9,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.calendar import Period
-from matinee.operators.distribution import broadcast_if_small, each_of, lookup_join, short_list
+from matinee.operators.distribution import broadcast_if_small, estimated_bytes, lookup_join, with_each
 from matinee.operators.forecast import ModelStore
 from matinee.operators.reviews import Enricher
 from matinee.operators.series import to_series
 from matinee.session import new_shared_folder
 from matinee.sources.inputs import read_input
-from matinee.sources.tables import StoredTable
+from matinee.sources.tables import StoredTable, by_hash, by_month
 
 # The day the reports are drawn up for. A job given ``today=None`` takes the current date instead.
 REPORT_DAY = date(2025, 3, 1)
@@ -26,6 +27,9 @@ CALENDAR = Period.starting(CALENDAR_START, CALENDAR_DAYS)
 
 SERIES = ["cinema_id", "ticket_type"]
 
+_MIN_BUCKETS = 16
+_BYTES_PER_BUCKET = 256 * 2**20
+
 
 class Workspace:
     """The input tables in ``data_dir``, and the tables and models in ``output_dir``."""
@@ -50,6 +54,19 @@ class Workspace:
         """A stored table."""
         return StoredTable(self.spark, f"{self.output_dir}/tables/{name}", partition_by)
 
+    def archive(self) -> StoredTable:
+        """The stored ``review_archive``, which starts as a copy of the input table."""
+        return self.table("review_archive", by_month("review_date")).create_if_absent(self.input("review_archive"))
+
+    def table_by_review(self, name: str) -> StoredTable:
+        """A stored table about the archived reviews, in which a review's id says where it lies."""
+        n_buckets = max(estimated_bytes(self.input("review_archive")) // _BYTES_PER_BUCKET, _MIN_BUCKETS)
+        return self.table(name, by_hash("review_id", n_buckets))
+
+    def failures(self) -> StoredTable:
+        """The stored ``model_failures``: the review, the stage and the error of every model call that failed."""
+        return self.table("model_failures")
+
     def input(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
         if name not in self._inputs:
@@ -62,8 +79,7 @@ class Workspace:
 
     def all_series(self) -> DataFrame:
         """Every cinema with every ticket type, whether or not it has sold any."""
-        types = short_list(self.ticket_types(), "ticket_type")
-        return self.input("cinemas").select("cinema_id", each_of(types).alias("ticket_type"))
+        return with_each(self.input("cinemas").select("cinema_id"), self.ticket_types(), "ticket_type")
 
     def listed_sales(self, period: Period) -> DataFrame:
         """The sales of the period whose type is on the price list."""
@@ -78,9 +94,17 @@ class Workspace:
         regions = self.input("cinemas").select("cinema_id", "region_name")
         return lookup_join(rows, regions, ["cinema_id"]).fillna("unknown", ["region_name"])
 
-    def enricher(self) -> Enricher:
-        """Review enrichment by the chain's glossary and sentiment terms."""
-        return Enricher.built_in(self.input("glossary"), self.input("sentiment_terms"))
+    def enricher(self, supplied: Enricher | None = None) -> Enricher:
+        """Review enrichment by the chain's glossary and sentiment terms, or by the caller's models.
+
+        Unless those name their own languages, they get the ones that the glossary can put into English.
+        """
+        if supplied is None:
+            return Enricher.built_in(self.input("glossary"), self.input("sentiment_terms"))
+        if supplied.languages is not None:
+            return supplied
+        into_english = self.input("glossary").where("target_lang = 'en'")
+        return replace(supplied, languages=into_english.agg(F.collect_set("source_lang")).first()[0])
 
 
 def publish(rows: DataFrame, view: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from matinee.functions.dates import weekend_flag
 from matinee.functions.numbers import uniform_integer
 from matinee.functions.strings import label_of
 from matinee.operators.calendar import Period, calendar, holiday_flag, put_on_calendar, recent
-from matinee.operators.distribution import cached, short_list, spread
+from matinee.operators.distribution import cached, lookup_join, spread
 from matinee.operators.pricing import amount_to_units, fill_missing_amounts, scale_by_rules
 from matinee.operators.totals import SALE_KEY, merge_postings, sales_totals
 from matinee.plans.chain import CALENDAR, CALENDAR_DAYS, CALENDAR_START, REPORT_DAY, Workspace, publish
 from matinee.sources.inputs import literal_rows
 from matinee.sources.schemas import CALENDAR_TABLE, bind_by_position
-from matinee.sources.tables import by_month
+from matinee.sources.tables import Batch, by_month
 from matinee.sources.till_exports import SALE_FIELDS, parse_till_lines
 
 # Factors on takings for a holiday weekday, a holiday weekend, a term weekday and a term weekend.
@@ -89,16 +90,19 @@ def recent_sales_explore(
 def sales_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every sale by cinema: it is on the calendar, or the first reason why it is not."""
     space = Workspace(spark, data_dir)
-    types = short_list(space.ticket_types(), "ticket_type")
+    spelling = F.lower(F.trim("ticket_type")).alias("spelling")
+    sales = space.input("ticket_sales").select("*", spelling)
+    sales = lookup_join(sales, space.ticket_types().withColumn("is_listed", F.lit(True)), ["ticket_type"])
+    spellings = space.ticket_types().select(spelling, F.lit(True).alias("is_like_listed")).distinct()
     reason = (
         F.when(F.col("ticket_date").isNull(), "no_date")
         .when(~CALENDAR.holds("ticket_date"), "date_outside")
         .when(F.col("ticket_type").isNull(), "no_type")
-        .when(F.col("ticket_type").isin(types), "matched")
-        .when(F.lower(F.trim("ticket_type")).isin([F.lower(F.trim(F.lit(one))) for one in types]), "type_spelling")
+        .when(F.col("is_listed"), "matched")
+        .when(F.col("is_like_listed"), "type_spelling")
         .otherwise("type_unlisted")
     )
-    return space.input("ticket_sales").groupBy("cinema_id", reason.alias("reason")).agg(*sales_totals())
+    return lookup_join(sales, spellings, ["spelling"]).groupBy("cinema_id", reason.alias("reason")).agg(*sales_totals())
 
 
 def sales_scale_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +144,13 @@ def series_random_draw(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
 def sales_fill_missing_amounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored ``ticket_sales``: missing takings become the tickets at their list price."""
     space = Workspace(spark, data_dir, output_dir)
-    stored = space.table("ticket_sales").create_if_absent(space.input("ticket_sales"))
-    return stored.rewrite(lambda sales: fill_missing_amounts(sales, space.input("ticket_types")))
+    unfilled, prices = space.input("ticket_sales").withColumn("was_filled", F.lit(False)), space.input("ticket_types")
+    stored = space.table("ticket_sales", by_month("posted_at")).create_if_absent(unfilled)
+    if "was_filled" not in stored.read().columns:
+        return stored.rewrite(lambda sales: fill_missing_amounts(sales, prices))
+    due = fill_missing_amounts(stored.read().where("total_amount is null"), prices).where("was_filled")
+    stored.merge(due, lambda sales, _: fill_missing_amounts(sales, prices))
+    return stored.read()
 
 
 def daily_totals_incremental_merge(
@@ -149,13 +158,21 @@ def daily_totals_incremental_merge(
 ) -> DataFrame:
     """Merge the postings into ``daily_totals``, in batches cut by posting time at the ``deliveries``.
 
-    A later run with the same ``output_dir`` takes only what has been posted since.
+    Each batch is recorded under its span of time and its last posting. So a later run with the same ``output_dir``
+    and ``deliveries`` takes the batches that were missing, and what each of the others has gained at its end.
     """
     space = Workspace(spark, data_dir, output_dir)
     totals, sales = space.table("daily_totals", by_month("ticket_date")), space.input("ticket_sales")
-    for day in sorted(deliveries):
-        merge_postings(totals, sales.where(F.col("posted_at") < day))
-    merge_postings(totals, sales)
+    microsecond = F.expr("(posted_at - timestamp_ntz'0001-01-01') div interval '0.000001' second")
+    for opens, closes in pairwise([None, *sorted(deliveries), None]):
+        name, postings = f"posted from {opens or 'the start'} to {closes or 'the end'}", sales
+        if opens:
+            postings = postings.where(F.col("posted_at") >= opens)
+        if closes:
+            postings = postings.where(F.col("posted_at") < closes)
+        if (taken := totals.last_batch(name)) is not None:
+            postings = postings.where(microsecond > taken)
+        merge_postings(totals, postings, Batch(name, postings.agg(F.max(microsecond)).first()[0] or 0))
     return totals.read()
 
 

@@ -60,6 +60,11 @@ def by_month(column: str) -> str:
     return f"trunc(cast({column} as date), 'month')"
 
 
+def by_hash(column: str, n_buckets: int) -> str:
+    """A partitioning by key, for a table whose changes come with nothing but their keys."""
+    return f"pmod(xxhash64({column}), {n_buckets})"
+
+
 class StoredTable:
     """A table at ``path`` with one writer at a time.
 

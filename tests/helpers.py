@@ -1,13 +1,20 @@
-"""Ways to read results and to compare them with DuckDB."""
+"""Ways to read results and to compare them with DuckDB, made-up models, and stops in mid-run."""
 
+import json
 import math
+import uuid
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 import regex
 
+from matinee.operators.text import TextModel
 from matinee.plans import shared_views
 from matinee.sources.inputs import literal_rows
+from matinee.sources.journal import Journal
 
 
 def duck(data_dir, **results):
@@ -74,3 +81,35 @@ def words_of(text):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def per_row(answer, log=None):
+    """A model that answers row by row, and notes every batch it is sent in the folder ``log``."""
+
+    def run(*columns):
+        if log:
+            (Path(log) / f"{uuid.uuid4().hex}.json").write_text(json.dumps(list(zip(*columns))))
+        return list(map(answer, *columns))
+
+    return TextModel(lambda: run, batch_size=8)
+
+
+def calls(log):
+    return sorted(call for path in Path(log).glob("*.json") for call in json.loads(path.read_text()))
+
+
+@contextmanager
+def stopping_at_commit(number, after):
+    """Expect a failure just before, or just after, the commit of that number."""
+    write, commits = Journal.write, count(1)
+
+    def write_and_stop(*arguments):
+        is_due = next(commits) == number
+        if after or not is_due:
+            write(*arguments)
+        if is_due:
+            raise InterruptedError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Journal, "write", write_and_stop)
+        yield

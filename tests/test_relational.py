@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import distribution
-from matinee.operators.distribution import lookup_join, numbered, oversized_groups, short_list, with_share
+from matinee.operators.distribution import lookup_join, numbered, oversized_groups, with_each, with_share
 from matinee.operators.updates import latest_per_key, update_by_key, update_where
 from matinee.sources.inputs import literal_rows
 from tests.helpers import physical_plan, tuples
@@ -65,7 +65,8 @@ def test_rows_are_numbered_in_order_without_gaps(skewed):
     assert count == 3_000 and tuples(rows.select("position", "id")) == [(n, 2_999 - n) for n in range(3_000)]
 
 
-def test_a_long_table_is_not_a_short_list(skewed):
-    assert short_list(skewed.where("id < 6"), "key") == [2, 5, 7]
-    with pytest.raises(ValueError, match="short list"):
-        short_list(skewed, "key")
+@pytest.mark.parametrize("count", [3, 1_001])
+def test_rows_are_repeated_for_a_list_of_any_length(spark, count):
+    listed = spark.range(-1, 2 * count).selectExpr(f"if(id < 0, null, string(id % {count})) as name")
+    expected = sorted((n, str(at)) for n in (0, 1) for at in range(count))
+    assert tuples(with_each(spark.range(2), listed, "name")) == expected

@@ -1,37 +1,21 @@
 """Jobs that are stopped at the worst moment, or run twice, end with the same tables as one clean run."""
 
-from contextlib import contextmanager
 from datetime import datetime
-from itertools import count
+from itertools import permutations
 
 import pytest
 
 from matinee.__main__ import main
+from matinee.operators.totals import merge_postings
 from matinee.plans import equivalent_sql, jobs
 from matinee.plans.chain import Workspace
 from matinee.plans.full_run import full_run_with_restart
 from matinee.plans.reviews import reviews_merge_into_archive
 from matinee.plans.streams import stream_reviews_enrich
-from matinee.sources.journal import Journal
+from matinee.sources.inputs import read_input
+from matinee.sources.tables import Batch, StoredTable
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import assert_same_keys, assert_same_rows, duck, scalar, tuples
-
-
-@contextmanager
-def stopping_at_commit(number, after):
-    """Expect a failure just before, or just after, the commit of that number."""
-    write, commits = Journal.write, count(1)
-
-    def write_and_stop(*arguments):
-        is_due = next(commits) == number
-        if after or not is_due:
-            write(*arguments)
-        if is_due:
-            raise InterruptedError("stopped on purpose")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Journal, "write", write_and_stop)
-        yield
+from tests.helpers import assert_same_keys, assert_same_rows, duck, scalar, stopping_at_commit, tuples
 
 
 @pytest.mark.parametrize(
@@ -39,8 +23,8 @@ def stopping_at_commit(number, after):
     [
         ("daily_totals_incremental_merge", [2, 1]),
         ("current_predictions_upsert", [2, 2]),
-        ("sales_fill_missing_amounts", [2, 1]),
-        ("offer_update_by_name", [2, 1]),
+        ("sales_fill_missing_amounts", [1, 1]),
+        ("offer_update_by_name", [1, 1]),
         ("ticket_sales_load", [1, 2]),
         ("stream_daily_sales", [4, 3]),
         ("stream_interval_breaches", [5, 3]),
@@ -55,6 +39,15 @@ def test_a_job_that_is_stopped_twice_loses_and_doubles_nothing(spark, awkward_di
     assert_same_rows(jobs()[job](spark, awkward_dir, str(tmp_path)), duck(awkward_dir), equivalent_sql(job))
 
 
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_deliveries_in_any_order_and_repeated_give_the_totals_of_one_pass(spark, awkward_dir, tmp_path, order):
+    sales, totals = read_input(spark, awkward_dir, "ticket_sales"), StoredTable(spark, str(tmp_path))
+    for number in (*order, order[0]):
+        postings = sales.where(f"int(posted_at >= '2025-01-01') + int(posted_at >= '2025-02-01') = {number}")
+        merge_postings(totals, postings, Batch(f"delivery {number}"))
+    assert_same_rows(totals.read(), duck(awkward_dir), equivalent_sql("daily_totals_incremental_merge"))
+
+
 def test_a_later_run_adds_only_what_has_been_posted_since(spark, awkward_dir, tmp_path_factory, tmp_path):
     early = [row for row in awkward_tables()["ticket_sales"] if row[-1] < datetime(2024, 6, 1)]
     early_dir = write_tables(tmp_path_factory.mktemp("early"), {"ticket_sales": early})
