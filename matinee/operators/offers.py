@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from matinee.functions.dates import epoch_seconds, timestamp_text
 from matinee.functions.numbers import finite_or_null, is_above, uniform_integer
 from matinee.functions.strings import fill_template, replace_text
-from matinee.operators.distribution import each_of, numbered, spread
-from matinee.operators.reviews import with_title
+from matinee.operators.distribution import numbered, spread, with_each
+from matinee.operators.reviews import failure, with_title
 from matinee.operators.text import TextModel, with_completion
 
 # The food discount in percent, and the most characters that an offer code has before its epoch seconds.
@@ -70,18 +69,16 @@ def with_offer_prompt(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(parts).withColumn("prompt", prompt)
 
 
-def draft_offers(reviews: DataFrame, model_name: str, using: TextModel | None = None) -> DataFrame:
-    """The model's ``offer``, or its ``offer_error``, for each review that lacks one. No other is sent to it."""
-    prompted = with_offer_prompt(spread(lacking_offer(reviews)))
-    answered = with_completion(prompted, F.lit(model_name), "prompt", using, "offer")
-    return answered.select("review_id", "discount_percent", "code_epoch", "offer", "offer_error")
+def draft_offers(prompted: DataFrame, model_name: str, using: TextModel | None = None) -> DataFrame:
+    """Add the model's ``offer`` for each ``prompt``, or the ``failure`` of its call."""
+    answered = with_completion(spread(prompted), F.lit(model_name), "prompt", using, "offer")
+    return answered.withColumn("failure", failure("offer", "offer")).drop("offer_error")
 
 
-def compare_models(reviews: DataFrame, model_names: Sequence[str], using: TextModel | None = None) -> DataFrame:
-    """Repeat each review for every model, with one ``prompt`` for them all and each one's ``completion``."""
+def compare_models(reviews: DataFrame, models: DataFrame, using: TextModel | None = None) -> DataFrame:
+    """Repeat each review for every ``model_name``, with one ``prompt`` for them all and each one's ``completion``."""
     prompted = spread(reviews).withColumn("prompt", fill_template(COMPARISON_PROMPT))
-    fanned_out = prompted.withColumn("model_name", each_of(model_names))
-    return with_completion(fanned_out, "model_name", "prompt", using, "completion")
+    return with_completion(with_each(prompted, models, "model_name"), "model_name", "prompt", using, "completion")
 
 
 def audit(reviews: DataFrame) -> DataFrame:

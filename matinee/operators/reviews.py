@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,29 +35,54 @@ def distinct_reviews(feed: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Enricher:
-    """Translates reviews into English, then scores and summarizes the translation."""
+    """Translates reviews into English, then scores and summarizes the translation.
+
+    ``languages`` are those that the translator is asked about; by default all.
+    """
 
     translator: WordTable | TextModel
     scorer: WordTable | TextModel
     summarizer: TextModel | None = None
+    languages: Collection[str] | None = None
 
     @classmethod
     def built_in(cls, glossary: DataFrame, sentiment_terms: DataFrame) -> Enricher:
         """An enricher that needs no model."""
         return cls(glossary_table(glossary), lexicon(sentiment_terms))
 
+    def is_due(self) -> Column:
+        """Whether a review has a name and a text in one of the languages, and lacks any of the ``DERIVED`` columns."""
+        is_unfinished = " or ".join(f"{name} is null" for name in DERIVED)
+        is_due = F.expr(f"name is not null and review is not null and ({is_unfinished})")
+        return is_due if self.languages is None else is_due & F.col("lang").isin("en", *self.languages)
+
     def __call__(self, reviews: DataFrame) -> DataFrame:
-        """Fill the ``DERIVED`` columns of each review that has a name and lacks any of them.
+        """Fill all the ``DERIVED`` columns of each review that is due, or none of them.
 
-        Finished reviews cost no model call and keep their values, so a second pass changes nothing.
+        ``failure`` is added with the ``stage`` and the ``error`` of a model call that failed or gave nothing. Finished
+        reviews cost no call and keep their values, so a second pass changes nothing.
         """
-        is_due = F.expr(f"name is not null and ({' or '.join(f'{name} is null' for name in DERIVED)})")
-        work = reviews.withColumn("_due", F.when(is_due, F.col("review")))
-        work = with_translation(work, "_due", F.col("lang"), F.lit("en"), self.translator, "_review_en")
-        work = with_sentiment(work, "_review_en", self.scorer, "_sentiment")
-        work = with_summary(work, "_review_en", self.summarizer, "_review_en_summary")
-        results = {name: F.col(f"_{name}") for name in DERIVED}
-        return update_where(work, F.col("_review_en").isNotNull(), results).select(*reviews.columns)
+        work = reviews.withColumn("_due", F.when(self.is_due(), F.col("review")))
+        work = with_translation(work, "_due", F.col("lang"), F.lit("en"), self.translator, "_translation")
+        work = with_sentiment(work, "_translation", self.scorer, "_sentiment")
+        work = with_summary(work, "_translation", self.summarizer, "_summary")
+        stages = ("translation", "sentiment", "summary")
+        failures = [
+            F.when(F.isnotnull("_translation") | F.isnotnull(f"_{stage}_error"), failure(stage, f"_{stage}"))
+            for stage in stages
+            if f"_{stage}_error" in work.columns
+        ]
+        no_failure = F.lit(None).cast("struct<stage: string, error: string>")
+        work = work.withColumn("failure", F.coalesce(*failures, no_failure))
+        results = {name: F.col(f"_{stage}") for name, stage in zip(DERIVED, stages)}
+        is_complete = F.expr("_translation is not null and failure is null")
+        return update_where(work, is_complete, results).select(*reviews.columns, "failure")
+
+
+def failure(stage: str, output: str) -> Column:
+    """The ``stage`` and the ``error`` of a model call whose ``output`` is null."""
+    error = F.coalesce(f"{output}_error", F.lit("The model gave no result."))
+    return F.when(F.isnull(output), F.struct(F.lit(stage).alias("stage"), error.alias("error")))
 
 
 def sentiment_band(
@@ -88,7 +113,7 @@ def with_title(reviews: DataFrame) -> DataFrame:
 
 def details(reviews: DataFrame, review_ids: Sequence[int] | None = None) -> DataFrame:
     """What the review desk shows of the chosen reviews, by default of all."""
-    chosen = reviews if review_ids is None else reviews.where(F.col("review_id").isin(*review_ids))
+    chosen = reviews if review_ids is None else reviews.where(F.col("review_id").isin(list(review_ids)))
     return chosen.select(
         "review_id",
         fill_template("{name} ({email})").alias("author_line"),

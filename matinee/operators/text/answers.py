@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sql import is_one_of, let, quoted
-from matinee.functions.words import LETTER, SENTENCE_BREAK, STOP_WORDS, content_words, sentences, stem
+from matinee.functions.words import LETTER, SENTENCE_BREAK, STOP_WORDS, content_words, sentences, stem, words
 from matinee.operators.text import sentiment
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.operators.text.word_tables import literal_lookup
@@ -14,13 +14,14 @@ from matinee.operators.text.word_tables import literal_lookup
 ANSWER_TYPE = "struct<answer: string, score: double>"
 YES_NO_TYPE = "struct<answer: string, confidence: double, evidence: string>"
 
-# Irregular verbs, whose forms a question and its answer seldom share.
-_VERB_FORMS = """
-    bring|brought buy|bought choose|chose|chosen come|came drink|drank eat|ate feel|felt find|found get|got
-    give|gave|given go|went|gone hear|heard leave|left make|made meet|met pay|paid see|saw|seen sell|sold
+# Irregular verbs and everyday synonyms, whose forms a question and its answer seldom share.
+_WORD_FORMS = """
+    bring|brought buy|bought choose|chose|chosen|pick|select come|came drink|drank eat|ate feel|felt find|found get|got
+    give|gave|given go|went|gone hear|heard leave|left make|made meet|met pay|paid see|saw|seen|watch sell|sold
     sit|sat spend|spent stand|stood take|took|taken tell|told think|thought write|wrote|written
+    book|novel film|movie queue|line
 """.split()
-_FORMS_OF = literal_lookup({form: forms for forms in _VERB_FORMS for form in forms.split("|")}, "string")
+_FORMS_OF = literal_lookup({form: forms for forms in _WORD_FORMS for form in forms.split("|")}, "string")
 
 # Words with which a question names the writer or the visit as a whole, and so no topic within the text.
 _WHOLE_VISIT = """
@@ -31,6 +32,11 @@ _MIN_OVERLAP = 0.5
 # A plain statement of a fact weighs as much as two words of opinion.
 _STATEMENT_WEIGHT = 4
 _ASKS_FOR_NUMBER = r"(?i)\bhow (many|much|long|old|often)\b"
+_ASKS_FOR_NAME = r"(?i)\b(called|named?|titled?)\b"
+# Capitalized words in the middle of a sentence.
+_NAME = r"(?<=\p{Ll} )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){0,8}"
+# The noun that names what is asked for, as in "which row" or "how many minutes".
+_KEY_NOUN = rf"\b(?:which|what|whose|how many|how much) ({LETTER}++)"
 # Spaces, punctuation and lower-case stop words, to be taken off the ends of an answer.
 _FILLER = rf"(?:[\s.,;:!?]{{1,8}}+|\b(?:{'|'.join(sorted(word for word in STOP_WORDS if len(word) > 1))})\b){{1,8}}"
 
@@ -64,12 +70,23 @@ def _answering_piece(sentence: str, question: str, mentions: str) -> str:
 
 
 def answer(text: str, question: str) -> str:
-    """SQL for a piece of the first sentence with most of the question's terms; null unless it has over half."""
-    score = _overlap("_sentence", "_asked", "_mentions")
+    """SQL for a piece of the first sentence with most of the question's terms; null unless it has over half.
+
+    If the question has a key noun, that counts as much as all the terms together. Where no sentence answers a question
+    for a name, but the text speaks of the thing, the first name in the text is given with the score one half.
+    """
+    overlap = _overlap("_sentence", "_asked", "_mentions")
+    score = f"if(_key is null, {overlap}, ({overlap} + int(_sentence rlike _key)) / 2)"
+    key_nouns = content_words(f"regexp_extract(lower({question}), r'{_KEY_NOUN}')")
     candidate = f"struct({score} as score, -_at as earliness, _sentence as sentence)"
     found = f"struct({_answering_piece('_best.sentence', question, '_mentions')} as answer, _best.score as score)"
+    things = f"filter(_asked, _term -> not _term rlike r'{_ASKS_FOR_NAME}')"
+    wants_name = "size(_things) > 0 and size(_things) < size(_asked)"
+    names_it = let(f"{wants_name} and {text} rlike r'{_NAME}' and {text} rlike {_mentions('_things')}", _things=things)
+    guess = f"if({names_it}, struct(regexp_extract({text}, r'{_NAME}', 0) as answer, {_MIN_OVERLAP}d as score), null)"
     from_best_sentence = let(
-        f"if(_best.score > {_MIN_OVERLAP}, cast({found} as {ANSWER_TYPE}), null)",
+        f"cast(if(_best.score > {_MIN_OVERLAP}, {found}, {guess}) as {ANSWER_TYPE})",
+        _key=let(f"if(size(_nouns) > 0, {_mentions('_nouns')}, null)", _nouns=key_nouns),
         _best=f"array_max(transform({sentences(text)}, (_sentence, _at) -> {candidate}))",
     )
     return let(
@@ -89,7 +106,9 @@ def yes_no(text: str, question: str) -> str:
     is_topic = f"{weight_of('_term')} is null and not {is_one_of('_term', _WHOLE_VISIT)}"
     clauses = rf"split({text}, r'{SENTENCE_BREAK}|(?i),? but ')"
     overlap = _overlap("_clause", "_asked", "_mentions")
-    is_relevant = f"not endswith(_clause, '?') and (size(_asked) = 0 or {overlap} > {_MIN_OVERLAP})"
+    # A clause that repeats the question's own word of opinion needs only touch on its topic.
+    needed = f"if(arrays_overlap({words('_clause')}, _opinions), 0, {_MIN_OVERLAP})"
+    is_relevant = f"not endswith(_clause, '?') and (size(_asked) = 0 or {overlap} > {needed})"
     is_negated = f"exists({sentiment.tokens('_clause')}, _token -> {is_one_of('_token', sentiment.NEGATIONS)})"
     as_fact = f"if({is_negated}, -1, 1) * {_STATEMENT_WEIGHT}d"
     support = f"if(_slant = 0, {as_fact}, _slant * {sentiment.valence('_clause', weight_of)})"
@@ -102,6 +121,7 @@ def yes_no(text: str, question: str) -> str:
     return let(
         f"if(_balance is null or _slant is null, null, cast({verdict} as {YES_NO_TYPE}))",
         _slant=f"sign({sentiment.valence(question, weight_of)})",
+        _opinions=f"filter({content_words(question)}, _term -> {weight_of('_term')} is not null)",
         _asked=f"filter({content_words(question)}, _term -> {is_topic})",
         _mentions=_mentions("_asked"),
         _clauses=f"filter({clauses}, _clause -> {is_relevant})",

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +11,8 @@ from matinee.functions.sql import quoted
 from matinee.functions.words import words
 
 MIN_WORD_LENGTH = 4
-# Words are hashed, so that the centres, which every task receives, do not grow with the vocabulary.
-_DIMENSIONS = 2**14
+# Every task receives the centres, so they may not grow with the vocabulary beyond this.
+MAX_DIMENSIONS = 2**20
 _MAX_PASSES = 100
 _SETTLED_SHIFT = 0.01
 
@@ -21,19 +20,18 @@ _SETTLED_SHIFT = 0.01
 def cluster_texts(rows: DataFrame, key: str, text: str, n_clusters: int, seed: int = 0) -> DataFrame:
     """The ``cluster_no``, from 1, and ``n_words`` of each text that has a word of four or more characters.
 
-    A text's vector counts those words and has length 1. Passes go on until no centre moves by a hundredth.
+    A text's vector counts those words and has length 1. Passes go on until no centre moves by a hundredth. Each
+    word has a dimension of its own, unless there are more than ``MAX_DIMENSIONS``; then they are hashed into so many.
     """
     counted = rows.select(key, F.expr(words(quoted(text), MIN_WORD_LENGTH)).alias("words")).where("size(words) > 0")
-    to_vectors = PipelineModel(
-        [
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=_DIMENSIONS),
-            Normalizer(inputCol="counts", outputCol="features"),
-        ]
-    )
-    vectors = to_vectors.transform(counted)
-    if counted.isEmpty():
-        assigned = vectors.withColumn("prediction", F.lit(0))
+    n_distinct = counted.select(F.explode("words")).distinct().count()
+    if n_distinct == 0:
+        assigned = counted.withColumn("prediction", F.lit(0))
     else:
+        counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=MAX_DIMENSIONS)
+        if n_distinct <= MAX_DIMENSIONS:
+            counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=n_distinct).fit(counted)
+        vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(counted))
         means = KMeans(k=n_clusters, maxIter=_MAX_PASSES, tol=_SETTLED_SHIFT, seed=seed, solver="row")
         assigned = means.fit(vectors.select("features")).transform(vectors)
     return assigned.selectExpr(quoted(key), "size(words) as n_words", "prediction + 1 as cluster_no")

@@ -12,22 +12,29 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.distribution import short_list, spread
+from matinee.operators.distribution import spread
 from matinee.operators.text.models import TextModel, with_model_result
 from matinee.operators.text.stand_in import STAND_IN
 
 
-def completion_model_names(language_models: DataFrame) -> list[str]:
-    """The names that the model list offers for completion, in order."""
-    return short_list(language_models.where("model_function = 'COMPLETE'"), "model_name")
+def completion_models(language_models: DataFrame) -> DataFrame:
+    """The rows of the model list that offer completion."""
+    return language_models.where("model_function = 'COMPLETE'")
 
 
 def choose_model_name(language_models: DataFrame, wanted: str | None = None) -> str | None:
     """``wanted``, which must be on offer for completion; by default the first that is, if any."""
-    names = completion_model_names(language_models)
-    if wanted is not None and wanted not in names:
-        raise ValueError(f"{wanted!r} is not among the completion models {names}.")
-    return wanted or next(iter(names), None)
+    on_offer = completion_models(language_models)
+    if wanted is None:
+        return on_offer.agg(F.min("model_name")).first()[0]
+    if on_offer.where(F.col("model_name") == wanted).isEmpty():
+        raise ValueError(f"{wanted!r} is not among the completion models.")
+    return wanted
+
+
+def transcript(turns: str) -> str:
+    """SQL for an array of turns as lines of role and text."""
+    return f"array_join(transform({turns}, _turn -> _turn.role || ': ' || _turn.text), char(10))"
 
 
 def by_name(models: Mapping[str, TextModel]) -> TextModel:
@@ -77,7 +84,7 @@ def complete_conversations(turns: DataFrame, model_name: str | None, using: Text
         "conv_id",
         "bigint(size(turns)) as n_turns",
         "try_element_at(turns, -1).role as last_role",
-        "array_join(transform(prompt, one -> one.role || ': ' || one.text), char(10)) as transcript",
+        f"{transcript('prompt')} as transcript",
         "model_name",
         "response",
         "response_error",

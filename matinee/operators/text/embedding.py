@@ -5,18 +5,20 @@ The built-in vectors are lexical: texts lie close when they share words, not whe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.sql import is_one_of, quoted
 from matinee.functions.words import STOP_WORDS, has_letter, stem, words
-from matinee.operators.distribution import LIST_LENGTH
+from matinee.operators.distribution import LIST_LENGTH, spread
 from matinee.operators.text.models import TextModel, with_model_result
+from matinee.session import checkpoint
 from matinee.sources.inputs import literal_rows
+from matinee.sources.tables import StoredTable
 
 # A word goes to several places, so that a chance collision counts for only part of a shared word.
 _PLACES_PER_WORD = 3
@@ -25,10 +27,14 @@ _STOP_WORD_WEIGHT = 0.25
 _TEXTS_AT_A_TIME = 128
 
 
-def _hashed_words(text: str) -> str:
-    """SQL for a 64-bit hash of each word's stem, negative for stop words."""
+def _if_lettered(text: str) -> str:
+    return f"if({has_letter(text)}, {text}, null)"
+
+
+def hashed_words(text: str) -> str:
+    """SQL for a 64-bit hash of each word's stem, negative for stop words; null for a text without letters."""
     hashed = f"shiftrightunsigned(xxhash64({stem('_word')}), 1)"
-    return f"transform({words(text)}, _word -> if({is_one_of('_word', STOP_WORDS)}, -1, 1) * {hashed})"
+    return f"transform({words(_if_lettered(text))}, _word -> if({is_one_of('_word', STOP_WORDS)}, -1, 1) * {hashed})"
 
 
 def _as_rows(matrix: np.ndarray, missing: pa.Array | None = None) -> pa.Array:
@@ -63,9 +69,13 @@ def with_embedding(
 
     A model takes texts and gives such vectors.
     """
-    embeddable = f"if({has_letter(quoted(text))}, {quoted(text)}, null)"
     if using is not None:
-        return with_model_result(rows, using, [F.expr(embeddable)], output, "array<float>")
+        return with_model_result(rows, using, [F.expr(_if_lettered(quoted(text)))], output, "array<float>")
+    return rows.withColumn(output, scatter_function(n_dims)(F.expr(hashed_words(quoted(text)))))
+
+
+def scatter_function(n_dims: int) -> Callable[[Column], Column]:
+    """The function that turns ``hashed_words`` into a built-in vector."""
 
     def scatter_words(hashed: pa.Array) -> pa.Array:
         vectors = np.empty((len(hashed), n_dims), np.float32)
@@ -74,7 +84,26 @@ def with_embedding(
             vectors[part] = _unit_vectors(hashed[part], n_dims)
         return _as_rows(vectors, hashed.is_null())
 
-    return rows.withColumn(output, F.arrow_udf(scatter_words, "array<float>")(F.expr(_hashed_words(embeddable))))
+    return F.arrow_udf(scatter_words, "array<float>")
+
+
+def refresh_vectors(
+    vectors: StoredTable, rows: DataFrame, key: str, text: str, n_dims: int, using: TextModel | None
+) -> None:
+    """Make a table of ``key`` and ``embedding`` fit the rows, embedding only what it lacks.
+
+    A vector is kept with a hash of its text and its model. It is replaced if either has changed, and dropped if its
+    row is gone. Where a call failed, ``embedding_error`` says why, and the next refresh tries again.
+    """
+    origin = F.xxhash64(text, F.lit(n_dims), F.lit(using.identity() if using else "built-in")).alias("origin")
+    due = current = rows.where(F.isnotnull(text)).select(key, text, origin)
+    if vectors.exists():
+        due = current.join(vectors.read().where("embedding_error is null"), [key, "origin"], "left_anti")
+        gone = vectors.read().select(key).join(current, key, "left_anti")
+        due = due.unionByName(gone, allowMissingColumns=True)
+    unfailed = spread(due).withColumn("embedding_error", F.lit(None).cast("string"))
+    changes = checkpoint(with_embedding(unfailed, text, n_dims, using).drop(text))
+    vectors.merge(changes, lambda old, new: old.join(new, key, "left_anti").union(new.where("origin is not null")))
 
 
 def search(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -18,27 +21,68 @@ from matinee.functions.sql import quoted
 class TextModel:
     """A model to run on the executors.
 
-    ``load`` is called once in each task that has work, and returns a function that takes one list for each
-    input and gives a list of results. Rows with a null input are never sent, and equal rows that arrive
-    together are sent once. A lost task repeats its calls, so store costly results before using them twice.
+    Rows with a null input are never sent, and equal rows that arrive together are sent once. A lost task repeats
+    its calls, so store costly results before using them twice.
+
+    Attributes:
+        load: Called once in each task that has work. It returns a function that takes one list for each input and
+            gives a list of results.
+        name: Tells this model's stored results from another's. Without one, a hash of ``load`` does.
+        outages: The errors that mean the model is unavailable. Any other is taken to be the fault of some rows.
+        retry_delays: The seconds to wait before each further attempt during an outage.
+        raises: Whether a failed call fails the job, instead of being noted for its row.
     """
 
     load: Callable[[], Callable[..., Sequence]]
     batch_size: int = 64
+    name: str | None = None
+    outages: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
+    retry_delays: Sequence[float] = (0.5, 2.0)
+    raises: bool = False
+
+    def identity(self) -> str:
+        """The name, or else a hash of the code."""
+        return self.name or hashlib.sha256(cloudpickle.dumps(self.load)).hexdigest()[:16]
+
+
+def raising(model: TextModel | None) -> TextModel | None:
+    """The model for a result that has no place for errors, where a failed call must not pass for a null."""
+    return model and replace(model, raises=True)
 
 
-def _answer(run: Callable[..., Sequence], calls: Sequence[tuple], value_type: pa.DataType) -> list[dict]:
-    """The outcome of each call. A failed batch is halved until the rows at fault stand alone."""
-    try:
-        values = pa.array(list(run(*map(list, zip(*calls)))), value_type)
+class _Caller:
+    """One task's calls to a model."""
+
+    def __init__(self, model: TextModel, value_type: pa.DataType):
+        self._model, self._value_type, self._run, self._is_down = model, value_type, model.load(), False
+
+    def _attempt(self, calls: Sequence[tuple]) -> list[dict]:
+        values = pa.array(list(self._run(*map(list, zip(*calls)))), self._value_type)
         if len(values) != len(calls):
             raise ValueError(f"The model gave {len(values)} results for {len(calls)} inputs.")
+        self._is_down = False
         return [{"value": value} for value in values.to_pylist()]
-    except Exception as error:
-        if len(calls) == 1:
-            return [{"error": f"{type(error).__name__}: {error}"}]
-        half = len(calls) // 2
-        return _answer(run, calls[:half], value_type) + _answer(run, calls[half:], value_type)
+
+    def _patiently(self, calls: Sequence[tuple]) -> list[dict]:
+        """Wait for the end of an outage. Once that has been in vain, each batch gets one attempt until one succeeds."""
+        for delay in () if self._is_down else self._model.retry_delays:
+            try:
+                return self._attempt(calls)
+            except self._model.outages:
+                time.sleep(delay)
+        return self._attempt(calls)
+
+    def outcomes(self, calls: Sequence[tuple]) -> list[dict]:
+        """The outcome of each call. Outages apart, a failed batch is halved until the rows at fault stand alone."""
+        try:
+            return self._patiently(calls)
+        except Exception as error:
+            self._is_down = isinstance(error, self._model.outages)
+            if len(calls) > 1 and not self._is_down:
+                return self.outcomes(calls[: len(calls) // 2]) + self.outcomes(calls[len(calls) // 2 :])
+            if self._model.raises:
+                raise
+            return [{"error": f"{type(error).__name__}: {error}"}] * len(calls)
 
 
 def model_function(model: TextModel, value_type: str) -> Callable[[Column], Column]:
@@ -47,16 +91,16 @@ def model_function(model: TextModel, value_type: str) -> Callable[[Column], Colu
     arrow_type = to_arrow_type(outcome_type)
 
     def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        run = None
+        caller = None
         for batch in batches:
             rows = list(zip(*(column.to_pylist() for column in batch.flatten())))
             keys = [repr(row) for row in rows]
             pending = list({key: row for key, row in zip(keys, rows) if None not in row}.items())
             outcomes = {}
             for start in range(0, len(pending), model.batch_size):
-                run = run or model.load()
+                caller = caller or _Caller(model, arrow_type.field("value").type)
                 sent, calls = zip(*pending[start : start + model.batch_size])
-                outcomes.update(zip(sent, _answer(run, calls, arrow_type.field("value").type)))
+                outcomes.update(zip(sent, caller.outcomes(calls)))
             yield pa.array([outcomes.get(key, {}) for key in keys], arrow_type)
 
     # Spark may evaluate a deterministic function once for every place that uses its result.

@@ -1,8 +1,9 @@
-"""Each text's nearest neighbours by the cosine of word counts, at a cost in proportion to the number of texts.
+"""Each text's nearest neighbours by the cosine of word counts, without comparing all pairs.
 
 The texts are sorted several times, each time by a weighted min-hash of their words (Cohen 1997), which puts
 like texts near each other. Each order is cut into blocks of one size, in which exact cosines are taken. So no
-word and no crowd of copies can make a large group, and every text has the same number of candidates.
+word and no crowd of copies can make a large group, and every text has the same number of candidates. The number
+of orders is doubled until that hardly improves the neighbours, so a larger or more varied corpus gets more of them.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from matinee.functions.sql import quoted, tally
 from matinee.functions.words import words
 from matinee.operators.distribution import numbered, task_count
 from matinee.operators.text.clustering import MIN_WORD_LENGTH
+from matinee.session import checkpoint
 
-ORDERINGS = 6
 BLOCK_SIZE = 512
+SETTLED_GAIN = 0.02
+_ORDERINGS_AT_A_TIME = 4
 _SIGNATURE_WORDS = 6
 _WORDS_AT_A_TIME = 4_096
 
@@ -52,43 +55,45 @@ def _nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     return pa.table({"id": ids, "near": near})
 
 
-def _signed_vectors(rows: DataFrame, key: str, text: str, orderings: int) -> DataFrame:
-    """Each text's ``id`` and ``vector`` of word counts, once for every ``ordering`` with its ``signature``."""
-    vector = tally(f"transform({words(quoted(text), MIN_WORD_LENGTH)}, _word -> xxhash64(_word))")
+def _candidates(vectors: DataFrame, n_texts: int, orderings: range, count: int, block_size: int) -> DataFrame:
+    """Each text's ``near`` ones in each of the orderings."""
     # An exponential draw for each word, the sooner the more the word weighs in the vector's length.
     draw = "-ln((pmod(xxhash64(word.item, ordering), 1000000000) + 0.5d) / 1e9) / word.n / word.n"
     draws = f"sort_array(transform(vector, word -> struct({draw} as draw, hash(word.item, ordering) as mark)))"
+    repeated = vectors.withColumn("ordering", F.explode(F.lit(list(orderings))))
+    signed = repeated.withColumn("signature", F.expr(f"slice({draws}.mark, 1, {_SIGNATURE_WORDS})"))
+    placed, _ = numbered(signed, "ordering", "signature", "id")
+    # The remainder joins the last block, so that no block is too small to hold the neighbours.
+    block = f"least((position % {max(n_texts, 1)}) div {block_size}, {max(n_texts // block_size - 1, 0)}) as block"
+    id_type = dict(vectors.dtypes)["id"]
+    schema = f"id {id_type}, near array<struct<minus_cosine: double, id: {id_type}>>"
     return (
-        rows.selectExpr(f"{quoted(key)} as id", f"{vector} as vector")
-        .withColumn("ordering", F.expr(f"explode(if(size(vector) > 0, sequence(1, {int(orderings)}), null))"))
-        .withColumn("signature", F.expr(f"slice({draws}.mark, 1, {_SIGNATURE_WORDS})"))
+        placed.selectExpr("ordering", block, "id", "vector")
+        .repartition(task_count(vectors), "ordering", "block")
+        .groupBy("ordering", "block")
+        .applyInArrow(lambda texts: _nearest_in_block(texts, count), schema)
     )
 
 
 def nearest_neighbours(
-    rows: DataFrame, key: str, text: str, count: int, orderings: int = ORDERINGS, block_size: int = BLOCK_SIZE
+    rows: DataFrame, key: str, text: str, count: int, settled_gain: float = SETTLED_GAIN, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each text with a word of four or more characters, ``count`` others, or all if there are fewer.
 
-    Every ``similarity`` is exact. The choice of neighbours is exact below twice ``block_size`` texts, and
-    otherwise approximate; more ``orderings`` make it better.
+    Every ``similarity`` is exact. The choice of neighbours is exact below twice ``block_size`` texts. Otherwise the
+    search ends when twice the effort raises the sum of the similarities by no more than the share ``settled_gain``.
     """
-    if not 0 < count < block_size or orderings < 1:
-        raise ValueError(f"Expected 1 to {block_size - 1} neighbours and at least one ordering.")
-    placed, n_rows = numbered(_signed_vectors(rows, key, text, orderings), "ordering", "signature", "id")
-    n_texts = max(n_rows // orderings, 1)
-    # The remainder joins the last block, so that no block is too small to hold the neighbours.
-    block = f"least((position % {n_texts}) div {block_size}, {max(n_texts // block_size - 1, 0)}) as block"
-    id_type = dict(rows.dtypes)[key]
-    candidates = f"id {id_type}, near array<struct<minus_cosine: double, id: {id_type}>>"
-    neighbour = ("pos + 1 as neighbour_rank", "col.id as neighbour_id", "abs(col.minus_cosine) as similarity")
-    return (
-        placed.selectExpr("ordering", block, "id", "vector")
-        .repartition(task_count(rows), "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInArrow(lambda texts: _nearest_in_block(texts, count), candidates)
-        .groupBy("id")
-        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(near)))) as near"))
-        .select("id", F.posexplode(F.slice("near", 1, count)))
-        .selectExpr(f"id as {quoted(key)}", *neighbour)
-    )
+    if not 0 < count < block_size or settled_gain <= 0:
+        raise ValueError(f"Expected 1 to {block_size - 1} neighbours and a gain above 0.")
+    vector = tally(f"transform({words(quoted(text), MIN_WORD_LENGTH)}, _word -> xxhash64(_word))")
+    vectors = checkpoint(rows.selectExpr(f"{quoted(key)} as id", f"{vector} as vector")).where("size(vector) > 0")
+    nearest = F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(near)))), 1, {int(count)}) as near")
+    n_texts, n_done, best, total = vectors.count(), 0, None, 0.0
+    while True:
+        for first in range(n_done, n_done := max(2 * n_done, _ORDERINGS_AT_A_TIME), _ORDERINGS_AT_A_TIME):
+            found = _candidates(vectors, n_texts, range(first, first + _ORDERINGS_AT_A_TIME), count, block_size)
+            best = checkpoint((found if best is None else best.union(found)).groupBy("id").agg(nearest))
+        before, total = total, -(best.select(F.inline("near")).agg(F.sum("minus_cosine")).first()[0] or 0.0)
+        if n_texts < 2 * block_size or total <= before * (1 + settled_gain):
+            neighbour = ("pos + 1 as neighbour_rank", "col.id as neighbour_id", "abs(col.minus_cosine) as similarity")
+            return best.select("id", F.posexplode("near")).selectExpr(f"id as {quoted(key)}", *neighbour)

@@ -1,6 +1,6 @@
 """Sentiment from a word list, with negation and intensifiers (after Hutto and Gilbert 2014).
 
-The list is English, so translate other languages first; unknown words count as neutral.
+The lists are English, French, German and Spanish; translate other languages first. Unknown words count as neutral.
 """
 
 from __future__ import annotations
@@ -31,12 +31,57 @@ _OPINION_WORDS = {
     ),
     -3.0: "appalling awful disgusting dreadful filthy hate hated horrible terrible useless worst",
 }
-BUILT_IN_WEIGHTS = {word: weight for weight, listed in _OPINION_WORDS.items() for word in listed.split()}
+# The same in French, German and Spanish, one language to a line or more. Words that English spells alike, such as
+# "sale", "fade" and "lent", are left out.
+_FOREIGN_OPINION_WORDS = {
+    3.0: (
+        "adoré adore excellente fantastique formidable génial magnifique merveilleux parfait parfaite ravi superbe "
+        "ausgezeichnet begeistert fantastisch großartig hervorragend liebe liebten perfekt toll wunderbar "
+        "adoramos encanta encantados encantó estupendo excelente fantástico magnífico maravilloso perfecta perfecto"
+    ),
+    2.0: (
+        "accueillant agréable aimable aimé apprécié attractif beau belle bon bonne confortable copieux délicieux "
+        "élégant généreux heureux immersif poli recommande satisfait serviable spacieux sympathique volontiers "
+        "angenehm attraktiv bequem empfehle freundlich gemütlich genossen geräumig gern gut gute guter hilfsbereit "
+        "höflich köstlich lecker mitreißend schön üppig zufrieden "
+        "abundante acogedor agradable amable atractivo bonito buen buena bueno cómoda cómodo contento cortés delicioso "
+        "disfrutamos elegante envolvente espacioso recomiendo sabroso satisfecho servicial"
+    ),
+    1.0: (
+        "abordable clair frais lumineux merci moelleux propre raisonnable rapide "
+        "danke frisch günstig klar nett sauber scharf schnell weich "
+        "asequible claro fresco gracias justo limpia limpio luminoso nítido rápido suave"
+    ),
+    -1.0: (
+        "bondé bruyant cher chère confus faible flou froid lente sombre usé "
+        "abgenutzt düster kalt langsam laut schwach teuer überfüllt unscharf verwirrend "
+        "borroso caro confuso débil frío gastado lenta lento oscuro ruidoso soso"
+    ),
+    -2.0: (
+        "agaçant brûlé cassé décevant déçu déformé dommage ennuyeux étroit excessif glacial impoli inconfortable "
+        "mauvais mauvaise médiocre négligent rassis regretté "
+        "abgestanden ärgerlich bedauerten dürftig eiskalt eng enttäuschend enttäuscht kaputt langweilig nachlässig "
+        "schade schlecht schlechte schmutzig unbequem unfreundlich unhöflich verbrannt verzerrt "
+        "aburrido decepcionante descuidado distorsionado estrecho excesivo grosero incómodo lamentamos lástima mala "
+        "malo molesto quemado rancio roto sucia sucio"
+    ),
+    -3.0: (
+        "affreux dégoûtant détesté épouvantable lamentable nul pire "
+        "ekelhaft entsetzlich furchtbar hassten miserabel schrecklich "
+        "asqueroso espantoso odiamos peor pésima pésimo"
+    ),
+}
+BUILT_IN_WEIGHTS, _FOREIGN_WEIGHTS = (
+    {word: weight for weight, listed in by_weight.items() for word in listed.split()}
+    for by_weight in (_OPINION_WORDS, _FOREIGN_OPINION_WORDS)
+)
 BUILT_IN_LOOKUP = literal_lookup(BUILT_IN_WEIGHTS, "double")
 
 NEGATIONS = ("not", "no", "never", "nothing", "nobody", "neither", "nor", "hardly", "barely", "without")
-_STRONGER = ("very", "really", "so", "too", "truly", "simply", "extremely", "absolutely", "totally")
-_WEAKER = ("rather", "slightly", "somewhat", "fairly", "bit")
+_FOREIGN_NEGATIONS = ("pas", "jamais", "sans", "nicht", "nie", "kein", "keine", "ohne", "nunca", "nada")
+_CONTRASTS = ("but", "mais", "aber", "pero")
+_STRONGER = "very really so too truly simply extremely absolutely totally très vraiment sehr wirklich muy".split()
+_WEAKER = "rather slightly somewhat fairly bit assez plutôt etwas ziemlich algo bastante".split()
 _NEGATED, _STRENGTHENED, _WEAKENED = -0.75, 1.3, 0.8
 _SATURATION = 15
 
@@ -44,7 +89,8 @@ _SATURATION = 15
 def lexicon(terms: DataFrame) -> WordTable:
     """A table of ``term`` and ``weight``, completed by the built-in words that it does not list."""
     own = terms.where(is_finite("weight")).selectExpr("term as key", "double(weight) as value")
-    built_in = literal_rows(terms.sparkSession, BUILT_IN_WEIGHTS.items(), "key string, value double")
+    weights = BUILT_IN_WEIGHTS | _FOREIGN_WEIGHTS
+    built_in = literal_rows(terms.sparkSession, weights.items(), "key string, value double")
     return WordTable(own.union(built_in.join(own, "key", "left_anti")))
 
 
@@ -57,8 +103,9 @@ def tokens(text: str) -> str:
 def valence(text: str, weight_of: Lookup) -> str:
     """SQL for the sum of the words' weights. A negation up to three words before one turns it about."""
     before = "concat_ws(' ', '', get(_tokens, _at - 3), get(_tokens, _at - 2), get(_tokens, _at - 1))"
+    negations, contrasts = "|".join(NEGATIONS + _FOREIGN_NEGATIONS), "|".join(_CONTRASTS)
     modifier = rf"""case
-        when {before} rlike r' ({"|".join(NEGATIONS)})( (?!but\b){LETTER}+)*$' then {_NEGATED}d
+        when {before} rlike r' ({negations})( (?!(?:{contrasts})\b){LETTER}+)*$' then {_NEGATED}d
         when {is_one_of("get(_tokens, _at - 1)", _STRONGER)} then {_STRENGTHENED}d
         when {is_one_of("get(_tokens, _at - 1)", _WEAKER)} then {_WEAKENED}d
         else 1d

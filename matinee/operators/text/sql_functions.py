@@ -4,9 +4,13 @@
     text_sentiment(text)                              double
     text_summarize(text)                              string
     text_extract_answer(text, question)               struct<answer, score>
+    text_answer_yes_no(text, question)                struct<answer, confidence, evidence>
     text_complete(model_name, prompt)                 string
+    text_complete_conversation(model_name, turns)     string, for an array of struct<role, text>
+    text_embed_768(text), text_embed_1024(text)       array<float>
 
-The built-in methods are SQL functions, which Spark inlines, so they run without Python.
+The built-in methods are SQL functions, which Spark inlines. Only embeddings and models need Python. A failed call of
+a model fails the query; ``<function>_outcome(struct(...))`` gives its ``value`` or its ``error`` instead.
 """
 
 from __future__ import annotations
@@ -15,47 +19,92 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from matinee.operators.text.answers import ANSWER_TYPE, answer
-from matinee.operators.text.models import TextModel, all_present, model_function
-from matinee.operators.text.sentiment import sentiment
+from matinee.functions.words import has_letter
+from matinee.operators.text import embedding, sentiment, translation
+from matinee.operators.text.answers import ANSWER_TYPE, YES_NO_TYPE, answer, yes_no
+from matinee.operators.text.models import TextModel, all_present, model_function, raising
 from matinee.operators.text.stand_in import STAND_IN
 from matinee.operators.text.summary import summary
-from matinee.operators.text.translation import translation
-from matinee.operators.text.word_tables import MAX_LITERAL_ENTRIES, WordTable
+from matinee.operators.text.word_tables import WordTable
+
+_TYPES = {"turns": "array<struct<role: string, text: string>>", "keys": "array<string>"}
 
 
 def register_text_functions(
     spark: SparkSession,
-    translator: WordTable | TextModel,
-    scorer: WordTable | TextModel,
+    translator: WordTable | TextModel | None = None,
+    scorer: WordTable | TextModel | None = None,
     summarizer: TextModel | None = None,
     answerer: TextModel | None = None,
     completer: TextModel | None = None,
+    decider: TextModel | None = None,
+    embedder_768: TextModel | None = None,
+    embedder_1024: TextModel | None = None,
 ) -> None:
-    """Define the five functions for this session. A model's failed call gives null."""
-    _define(spark, "text_translate", ["text", "source_lang", "target_lang"], "string", translator, translation)
-    _define(spark, "text_sentiment", ["text"], "double", scorer, sentiment)
-    _define(spark, "text_summarize", ["text"], "string", summarizer, summary)
-    _define(spark, "text_extract_answer", ["text", "question"], ANSWER_TYPE, answerer, answer)
-    _define(spark, "text_complete", ["model_name", "prompt"], "string", completer or STAND_IN)
+    """Define the functions for this session. Translation and sentiment need a word table or a model to be defined."""
+    if translator:
+        parameters = ["text", "source_lang", "target_lang"]
+        _by_words(spark, "text_translate", parameters, "string", translator, translation.translation, translation.keys)
+    if scorer:
+        _by_words(spark, "text_sentiment", ["text"], "double", scorer, sentiment.sentiment, sentiment.tokens)
+    for name, parameters, returns, model, built_in in (
+        ("text_summarize", ["text"], "string", summarizer, summary),
+        ("text_extract_answer", ["text", "question"], ANSWER_TYPE, answerer, answer),
+        ("text_answer_yes_no", ["text", "question"], YES_NO_TYPE, decider, yes_no),
+    ):
+        if model:
+            _by_model(spark, name, parameters, returns, model)
+        else:
+            _create(spark, name, parameters, built_in(*parameters))
+    completer = completer or STAND_IN
+    _by_model(spark, "text_complete", ["model_name", "prompt"], "string", completer)
+    _by_model(spark, "text_complete_conversation", ["model_name", "turns"], "string", completer, "size(turns) > 0")
+    for n_dims, model in ((768, embedder_768), (1024, embedder_1024)):
+        _embedding(spark, f"text_embed_{n_dims}", n_dims, model)
+
+
+def _create(spark: SparkSession, name: str, parameters: Sequence[str], body: str, **types: str) -> None:
+    signature = ", ".join(f"{one} {(_TYPES | types).get(one, 'string')}" for one in parameters)
+    spark.sql(f"create or replace temporary function {name}({signature}) return {body}")
 
 
-def _define(
+def _by_model(
+    spark: SparkSession, name: str, parameters: Sequence[str], returns: str, model: TextModel, is_due: str = "true"
+) -> None:
+    spark.udf.register(f"{name}_outcome", model_function(model, returns))
+    spark.udf.register(f"{name}_call", model_function(raising(model), returns))
+    # Spark evaluates a Python function for every row, whatever branch it stands in; only a null input spares a call.
+    inputs = ", ".join([f"if({is_due}, {parameters[0]}, null)", *parameters[1:]])
+    _create(spark, name, parameters, f"if({all_present(parameters)}, {name}_call(struct({inputs})).value, null)")
+
+
+def _by_words(
     spark: SparkSession,
     name: str,
     parameters: Sequence[str],
     returns: str,
-    using: WordTable | TextModel | None,
-    built_in: Callable[..., str] | None = None,
+    using: WordTable | TextModel,
+    built_in: Callable[..., str],
+    keys: Callable[..., str],
 ) -> None:
+    """A word table too large for a literal becomes a view, in which a subquery finds the entries of each text."""
     if isinstance(using, TextModel):
-        spark.udf.register(f"{name}_outcome", model_function(using, returns))
-        body = f"if({all_present(parameters)}, {name}_outcome(struct({', '.join(parameters)})).value, null)"
-    elif using is None:
-        body = built_in(*parameters)
+        _by_model(spark, name, parameters, returns, using)
     elif using.literal:
-        body = built_in(*parameters, using.literal)
+        _create(spark, name, parameters, built_in(*parameters, using.literal))
+    else:
+        using.entries.distinct().createOrReplaceTempView(f"{name}_words")
+        wanted = "(select explode(own) as key from (select array_distinct(keys) as own))"
+        found = f"(select map_from_entries(collect_list((key, value))) from {wanted} join {name}_words using (key))"
+        _create(spark, f"{name}_entries", ["keys"], found)
+        body = built_in(*parameters, lambda key: f"entries[{key}]")
+        _create(spark, f"{name}_with", [*parameters, "entries"], body, entries=f"map<string, {returns}>")
+        _create(spark, name, parameters, f"{name}_with({', '.join(parameters)}, {name}_entries({keys(*parameters)}))")
+
+
+def _embedding(spark: SparkSession, name: str, n_dims: int, model: TextModel | None) -> None:
+    if model:
+        _by_model(spark, name, ["text"], "array<float>", model, has_letter("text"))
     else:
-        raise ValueError(f"{name} holds at most {MAX_LITERAL_ENTRIES} words; use the DataFrame operator, which joins.")
-    signature = ", ".join(f"{parameter} string" for parameter in parameters)
-    spark.sql(f"create or replace temporary function {name}({signature}) returns {returns} return {body}")
+        spark.udf.register(f"{name}_scatter", embedding.scatter_function(n_dims))
+        _create(spark, name, ["text"], f"{name}_scatter({embedding.hashed_words('text')})")

@@ -39,6 +39,11 @@ def _words_as_written(text: str) -> str:
     return f"regexp_extract_all({text}, r'{LETTER}++', 0)"
 
 
+def keys(text: str, source: str, target: str) -> str:
+    """SQL for all the keys that ``translation`` looks up."""
+    return f"transform(array('') || {_words_as_written(text)}, _word -> {_pair(source, target)} || lower(_word))"
+
+
 def translation(text: str, source: str, target: str, term_for: Lookup) -> str:
     """SQL for the translation: the text itself for equal languages, and null for an unknown pair."""
     # Capitals carry over unless they would change the word, as they do with the German sharp s.
@@ -73,15 +78,17 @@ def with_translation(
 
     ``using`` is a ``glossary_table``, or a model that takes texts, source languages and target languages and
     gives ``None`` for a pair it does not support. A text already in the target language is not sent to it.
+    Where its call fails, the status is ``failed`` and ``<output>_error`` says why.
     """
     prepared = rows.withColumns({"_source": source, "_target": target})
     arguments, status = (quoted(text), "_source", "_target"), f"{output}_status"
     if isinstance(using, TextModel):
         foreign = F.expr(f"if(_source != _target, {quoted(text)}, null)")
         translated = with_model_result(prepared, using, [foreign, "_source", "_target"], output, "string")
+        otherwise = F.expr(_status(*arguments, f"{quoted(output)} is not null"))
         columns = {
             output: F.expr(f"if(_source = _target, {quoted(text)}, {quoted(output)})"),
-            status: F.expr(_status(*arguments, f"{quoted(output)} is not null")),
+            status: F.when(F.isnotnull(quoted(f"{output}_error")), "failed").otherwise(otherwise),
         }
         return translated.withColumns(columns).drop("_source", "_target")
     pair = _pair("_source", "_target")
@@ -89,8 +96,7 @@ def with_translation(
     def by_glossary(term_for: Lookup) -> dict[str, str]:
         return {output: translation(*arguments, term_for), status: _status(*arguments, f"{term_for(pair)} is not null")}
 
-    keys = f"transform(array('') || {_words_as_written(quoted(text))}, _word -> {pair} || lower(_word))"
-    return using.evaluate(prepared, keys, by_glossary).drop("_source", "_target")
+    return using.evaluate(prepared, keys(*arguments), by_glossary).drop("_source", "_target")
 
 
 def missing_terms(rows: DataFrame, text: str, lang: str, glossary: DataFrame, top: int) -> DataFrame:

@@ -35,15 +35,15 @@ class WordTable:
     """Rows of ``key`` and ``value``, in which rows with one key are copies."""
 
     def __init__(self, entries: DataFrame):
-        self._entries = entries
+        self.entries = entries
 
     @cached_property
     def literal(self) -> Lookup | None:
         """A lookup that needs no join, if the table has at most ``MAX_LITERAL_ENTRIES``."""
-        found = self._entries.select("key", "value").limit(MAX_LITERAL_ENTRIES + 1).toArrow()
+        found = self.entries.select("key", "value").limit(MAX_LITERAL_ENTRIES + 1).toArrow()
         if len(found) > MAX_LITERAL_ENTRIES:
             return None
-        return literal_lookup(dict(zip(*found.to_pydict().values())), dict(self._entries.dtypes)["value"])
+        return literal_lookup(dict(zip(*found.to_pydict().values())), dict(self.entries.dtypes)["value"])
 
     def evaluate(self, rows: DataFrame, keys: str, columns: Callable[[Lookup], Mapping[str, str]]) -> DataFrame:
         """Add the columns whose SQL ``columns`` makes from a lookup. ``keys`` is SQL for all that a row looks up.
@@ -57,6 +57,6 @@ class WordTable:
     def _with_own_entries(self, rows: DataFrame, keys: str) -> DataFrame:
         marked = rows.withColumn("_digest", F.expr(f"sha2(to_json({keys}), 256)"))
         wanted = marked.selectExpr("_digest", f"explode({keys}) as key").distinct()
-        found = lookup_join(wanted, self._entries.distinct(), ["key"]).where("value is not null")
+        found = lookup_join(wanted, self.entries.distinct(), ["key"]).where("value is not null")
         maps = found.groupBy("_digest").agg(F.expr("map_from_entries(collect_list(struct(key, value))) as _entries"))
         return lookup_join(marked, maps, ["_digest"]).select(*rows.columns, "_entries")

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import offers
+from matinee.operators import offers, review_desk
+from matinee.operators.distribution import lookup_join
 from matinee.operators.text import TextModel
-from matinee.operators.text.completion import choose_model_name, completion_model_names
+from matinee.operators.text.completion import choose_model_name, completion_models
+from matinee.operators.text.models import raising
 from matinee.operators.updates import latest_per_key, update_by_key
 from matinee.plans.chain import Workspace
 
@@ -34,28 +36,30 @@ def offers_generate_missing(
 ) -> DataFrame:
     """Have a model write each missing offer, and store it by review id in ``review_archive``.
 
-    The responses, and the errors of failed calls, are stored in ``offer_drafts`` first, so that the update
-    cannot repeat a call. Stored offers are never replaced, and failed calls are tried again by the next run.
+    Responses are kept in ``offer_drafts`` first, so that a restart repeats no call. Stored offers are never replaced.
+    Failed calls are noted in ``model_failures``, and tried again by the next run.
     """
     space = Workspace(spark, data_dir, output_dir)
     name = choose_model_name(space.input("language_models"), model_name)
-    archive = space.table("review_archive").create_if_absent(space.input("review_archive"))
-    drafts = space.table("offer_drafts").replace(offers.draft_offers(archive.read(), name or "", model))
-    written = drafts.where("offer is not null").drop("offer_error")
+    archive = space.archive()
+    offered = review_desk.write_missing_offers(archive, space.table("offer_drafts"), space.failures(), name, model)
     terms = ["discount_percent", "code_epoch"]
-    updated = archive.rewrite(lambda stored: update_by_key(stored, written, ["review_id"]), notes=terms)
+    updated = archive.read().join(offered.select("review_id", *terms), "review_id", "left")
     return updated.selectExpr("review_id", "code_epoch is not null as is_new", *terms, "offer")
 
 
 def offer_model_comparison(
     spark: SparkSession, data_dir: str, authors: Sequence[str] | None = None, model: TextModel | None = None
 ) -> DataFrame:
-    """Every completion model's draft for each review of the ``authors``, by default of all. Nothing is stored."""
+    """Every completion model's draft for each review of the ``authors``, by default of all.
+
+    Nothing is stored, so a failed call fails the job.
+    """
     space = Workspace(spark, data_dir)
     reviews = space.input("review_archive")
     chosen = reviews if authors is None else reviews.where(F.col("name").isin(*authors))
-    drafts = offers.compare_models(chosen, completion_model_names(space.input("language_models")), model)
-    outcome = ("completion is not null as has_completion", "prompt", "completion")
+    drafts = offers.compare_models(chosen, completion_models(space.input("language_models")), raising(model))
+    outcome = ("review_en is not null as has_completion", "prompt", "completion")
     return drafts.selectExpr("review_id", "model_name", "name", "email", "sentiment", *outcome)
 
 
@@ -64,9 +68,12 @@ def offer_update_by_name(spark: SparkSession, data_dir: str, output_dir: str | N
     space = Workspace(spark, data_dir, output_dir)
     edits = space.input("offer_edits").drop("review_id")
     latest = latest_per_key(edits, ["name"], ["edited_at", "edit_id"]).drop("edited_at")
-    archive = space.table("review_archive").create_if_absent(space.input("review_archive"))
-    updated = archive.rewrite(lambda stored: update_by_key(stored, latest, ["name"]), notes=["edit_id"])
-    return updated.select("review_id", "name", "offer", "edit_id")
+    archive, saved = space.archive(), latest.select("name", "offer")
+    compared = lookup_join(archive.read(), latest.withColumnRenamed("offer", "saved"), ["name"])
+    due = compared.where("edit_id is not null and not offer <=> saved")
+    archive.merge(due, lambda stored, _: update_by_key(stored, saved, ["name"]))
+    edited = lookup_join(archive.read(), latest.drop("offer"), ["name"])
+    return edited.select("review_id", "name", "offer", "edit_id")
 
 
 def offer_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matinee.operators import mood, reviews
+from matinee.operators import mood, review_desk, reviews
 from matinee.operators.digest import monthly_digest, topic_opinions
 from matinee.operators.distribution import lookup_join, spread
 from matinee.operators.reviews import DERIVED, Enricher
+from matinee.operators.text import TextModel
+from matinee.operators.text.completion import choose_model_name
 from matinee.plans.chain import Workspace
 from matinee.sources.schemas import REVIEW_TABLE, WRITTEN_COLUMNS, bind_by_name
+from matinee.sources.tables import by_month
 
 WATCHED_PATTERNS = ("%cramped%", "%waited __ minutes%", "%wasn't%", "%ÉCRAN%", "the %popcorn%stale%")
 
@@ -20,19 +24,23 @@ def reviews_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Replace the stored ``customer_reviews`` by the feed. The columns that later jobs fill start as null."""
     space = Workspace(spark, data_dir, output_dir)
     incoming = space.input("customer_reviews").select(*WRITTEN_COLUMNS)
-    return space.table("customer_reviews").replace(bind_by_name(incoming, REVIEW_TABLE))
+    return space.table("customer_reviews", by_month("review_date")).replace(bind_by_name(incoming, REVIEW_TABLE))
 
 
 def enrich_stored_reviews(space: Workspace, enricher: Enricher | None = None) -> DataFrame:
     """Update the stored ``customer_reviews`` with their English text, sentiment and summary."""
-    enrich = enricher or space.enricher()
-    return space.table("customer_reviews").rewrite(lambda stored: enrich(spread(stored)))
+    stored = space.table("customer_reviews")
+    review_desk.enrich_due(stored, space.failures(), space.enricher(enricher))
+    return stored.read()
 
 
 def reviews_enrich(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enricher: Enricher | None = None
 ) -> DataFrame:
-    """Translate, score and summarize every named review in the stored table, loading it first if there is none."""
+    """Translate, score and summarize every named review in the stored table, loading it first if there is none.
+
+    A review whose model call fails stays as it is for the next run, and ``model_failures`` keeps the error.
+    """
     space = Workspace(spark, data_dir, output_dir)
     if not space.table("customer_reviews").exists():
         reviews_load(spark, data_dir, space.output_dir)
@@ -43,9 +51,40 @@ def reviews_enrich(
 def reviews_merge_into_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the stored ``review_archive``, and return it with what happened to each review."""
     space = Workspace(spark, data_dir, output_dir)
-    archive = space.table("review_archive").create_if_absent(space.input("review_archive"))
-    feed = space.input("customer_reviews")
-    return archive.rewrite(lambda stored: reviews.merge_feed(stored, feed), notes=["merge_action"])
+    archive = space.archive()
+    actions = review_desk.take_in_feed(archive, space.input("customer_reviews"))
+    return _with_actions(archive.read(), actions)
+
+
+def _with_actions(archived: DataFrame, actions: DataFrame) -> DataFrame:
+    return actions.join(archived, "review_id", "right").fillna("kept", ["merge_action"])
+
+
+def review_desk_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    enricher: Enricher | None = None,
+    model_name: str | None = None,
+    model: TextModel | None = None,
+) -> DataFrame:
+    """From the raw feed to stored offers: merge it into the archive, enrich what is new, and write the missing offers.
+
+    New and rewritten reviews are listed in ``enrichment_queue`` before the merge, after which they could not be told
+    from old ones. So the next run makes up whatever a stop or a failed call, noted in ``model_failures``, left undone.
+    ``is_enriched`` and ``is_new_offer`` say what this run did.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+    name = choose_model_name(space.input("language_models"), model_name)
+    archive, queue = space.archive(), space.table("enrichment_queue")
+    actions = review_desk.take_in_feed(archive, space.input("customer_reviews"), queue)
+    enriched = review_desk.enrich_due(archive, space.failures(), space.enricher(enricher), among=queue.read())
+    offered = review_desk.write_missing_offers(archive, space.table("offer_drafts"), space.failures(), name, model)
+    report = _with_actions(archive.read(), actions)
+    for flag, done in {"is_enriched": enriched, "is_new_offer": offered}.items():
+        flagged = done.select("review_id", F.lit(True).alias(flag))
+        report = report.join(flagged, "review_id", "left").fillna(False, [flag])
+    return report.select("review_id", "merge_action", "review_date", "is_enriched", *DERIVED, "is_new_offer", "offer")
 
 
 def review_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators.review_desk import enrich_due
 from matinee.operators.reviews import DERIVED, Enricher
 from matinee.plans.chain import Workspace
 from matinee.sources.inputs import input_path
@@ -47,11 +48,16 @@ def stream_interval_breaches(spark: SparkSession, data_dir: str, output_dir: str
 def stream_reviews_enrich(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enricher: Enricher | None = None
 ) -> DataFrame:
-    """Translate, score and summarize each review once as it arrives, into ``live_reviews``."""
+    """Translate, score and summarize each review once as it arrives, into ``live_reviews``.
+
+    Failed model calls are noted in ``model_failures``, and made up at the start of the next run.
+    """
     space = Workspace(spark, data_dir, output_dir)
-    stored = space.table("live_reviews", by_month("review_date"))
-    handle = reviews.enrich_new_reviews(stored, enricher or space.enricher())
-    _backfill(space, "reviews_enrich", "customer_reviews", handle)
+    stored, failures = space.table("live_reviews", by_month("review_date")), space.failures()
+    enrich = space.enricher(enricher)
+    if stored.exists() and failures.exists():
+        enrich_due(stored, failures, enrich, among=failures.read())
+    _backfill(space, "reviews_enrich", "customer_reviews", reviews.enrich_new_reviews(stored, failures, enrich))
     as_written = ("review_id", "review_date", "name", "lang", "review")
     return stored.read().selectExpr(*as_written, "review_en is not null as is_enriched", *DERIVED)
 
@@ -59,7 +65,7 @@ def stream_reviews_enrich(
 def stream_offer_edits_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the saved offers by review id to ``edited_reviews``, a stored copy of the archive."""
     space = Workspace(spark, data_dir, output_dir)
-    stored = space.table("edited_reviews", by_month("review_date"))
+    stored = space.table_by_review("edited_reviews")
     stored.create_if_absent(reviews.without_edits(space.input("review_archive")))
     seen = space.table("seen_edits", by_month("edited_at"))
     _backfill(space, "offer_edits", "offer_edits", reviews.apply_offer_edits(stored, seen))

@@ -1,4 +1,7 @@
-"""Jobs that apply one text function to a whole table. Each takes a ``model`` in place of the built-in method."""
+"""Jobs that apply one text function to a whole table. Each takes a ``model`` in place of the built-in method.
+
+A job that stores its results keeps the error of a failed call with them. In any other, a failed call fails the job.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +17,8 @@ from matinee.operators.distribution import each_of, spread
 from matinee.operators.reviews import distinct_reviews
 from matinee.operators.text import TextModel, classifier, embedding
 from matinee.operators.text.clustering import cluster_texts
-from matinee.operators.text.completion import choose_model_name
+from matinee.operators.text.completion import choose_model_name, transcript
+from matinee.operators.text.models import raising
 from matinee.operators.text.neighbours import nearest_neighbours
 from matinee.operators.text.sentiment import lexicon
 from matinee.operators.text.translation import glossary_table, missing_terms
@@ -39,7 +43,7 @@ def text_sentiment(spark: SparkSession, data_dir: str, model: TextModel | None =
     """Score every new review from -1 to 1."""
     space = Workspace(spark, data_dir)
     reviews = distinct_reviews(space.input("customer_reviews"), "review")
-    scored = text.with_sentiment(reviews, "review", model or lexicon(space.input("sentiment_terms")))
+    scored = text.with_sentiment(reviews, "review", raising(model) or lexicon(space.input("sentiment_terms")))
     return scored.selectExpr("review_id", "review is not null as has_text", "sentiment")
 
 
@@ -54,7 +58,7 @@ def text_translate(
         "review",
         F.col("lang"),
         F.col("target_lang"),
-        model or glossary_table(space.input("glossary")),
+        raising(model) or glossary_table(space.input("glossary")),
     )
     outcome = ("translation_status as status", "translation as translated_text")
     return translated.selectExpr("review_id", "target_lang", *outcome)
@@ -70,7 +74,7 @@ def glossary_gaps(spark: SparkSession, data_dir: str, top: int = 25) -> DataFram
 def text_summarize(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
     """Summarize every new review, with the lengths before and after."""
     reviews = distinct_reviews(Workspace(spark, data_dir).input("customer_reviews"), "review")
-    return text.with_summary(reviews, "review", model).selectExpr(
+    return text.with_summary(reviews, "review", raising(model)).selectExpr(
         "review_id", "length(review) as review_length", "summary", "length(summary) as summary_length"
     )
 
@@ -82,7 +86,7 @@ def text_extract_answer(
     reviews, answers = _english_texts(Workspace(spark, data_dir)), []
     for number, question in enumerate(questions):
         answers.append(f"answer_{number}")
-        reviews = text.with_answer(reviews, "review_en", F.lit(question), model, answers[-1])
+        reviews = text.with_answer(reviews, "review_en", F.lit(question), raising(model), answers[-1])
     answered = reviews.select("review_id", F.posexplode(F.array(*answers)))
     return answered.selectExpr("review_id", "pos + 1 as question_no", "col.answer", "col.score")
 
@@ -94,7 +98,8 @@ def text_answer_yes_no(
     model: TextModel | None = None,
 ) -> DataFrame:
     """Answer a question about every archived review with ``yes``, ``no`` or ``unknown``, and show the evidence."""
-    answered = text.with_yes_no(_english_texts(Workspace(spark, data_dir)), "review_en", F.lit(question), model)
+    reviews = _english_texts(Workspace(spark, data_dir))
+    answered = text.with_yes_no(reviews, "review_en", F.lit(question), raising(model))
     return answered.select("review_id", F.lit(question).alias("question"), "verdict.*")
 
 
@@ -122,20 +127,20 @@ def text_complete_conversation(
     """Have a model write the next response of every conversation."""
     space = Workspace(spark, data_dir)
     name = choose_model_name(space.input("language_models"), model_name)
-    return text.complete_conversations(space.input("conversations"), name, model).drop("response_error")
+    return text.complete_conversations(space.input("conversations"), name, raising(model)).drop("response_error")
 
 
 def text_embed_768(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
     """A vector of 768 dimensions for every new review."""
     reviews = distinct_reviews(Workspace(spark, data_dir).input("customer_reviews"), "review")
-    embedded = text.with_embedding(reviews, "review", REVIEW_DIMENSIONS, model)
+    embedded = text.with_embedding(reviews, "review", REVIEW_DIMENSIONS, raising(model))
     return embedded.selectExpr("review_id", "array_size(embedding) as n_dims", "embedding")
 
 
 def text_embed_1024(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
     """A vector of 1024 dimensions for every document, however long."""
     documents = spread(Workspace(spark, data_dir).input("documents"))
-    embedded = text.with_embedding(documents, "text", DOCUMENT_DIMENSIONS, model)
+    embedded = text.with_embedding(documents, "text", DOCUMENT_DIMENSIONS, raising(model))
     return embedded.selectExpr("doc_id", "array_size(embedding) as n_dims", "embedding")
 
 
@@ -164,6 +169,71 @@ def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(statement, values)
 
 
+def sql_offer_follow_up(
+    spark: SparkSession, data_dir: str, follow_up: str = "What happens next?", model: TextModel | None = None
+) -> DataFrame:
+    """In one SQL statement, ask if each customer with an offer wants a refund, and have a model answer a follow-up."""
+    space = Workspace(spark, data_dir)
+    text.register_text_functions(spark, completer=model)
+    offered = space.input("review_archive").select("review_id", "review_en", "offer").dropna()
+    publish(spread(offered), "offered_reviews")
+    statement = f"""
+        with talks as (
+            select review_id, review_en, array(
+                named_struct('role', 'user', 'text', review_en),
+                named_struct('role', 'assistant', 'text', offer),
+                named_struct('role', 'user', 'text', :follow_up)
+            ) as turns
+            from offered_reviews
+        )
+        select
+            review_id,
+            text_answer_yes_no(review_en, 'Do they want a refund?').answer as wants_refund,
+            {transcript("turns")} as transcript,
+            string(:model_name) as model_name,
+            text_complete_conversation(:model_name, turns) as response
+        from talks
+    """
+    model_name = choose_model_name(space.input("language_models"))
+    return spark.sql(statement, {"follow_up": follow_up, "model_name": model_name})
+
+
+def sql_rewrite_similarity(
+    spark: SparkSession, data_dir: str, model_768: TextModel | None = None, model_1024: TextModel | None = None
+) -> DataFrame:
+    """Measure in SQL how far each resubmitted review has moved from its archived text, by vectors of both sizes."""
+    space = Workspace(spark, data_dir)
+    text.register_text_functions(spark, embedder_768=model_768, embedder_1024=model_1024)
+    old = space.input("review_archive").selectExpr("review_id", "review as old_text")
+    new = space.input("customer_reviews").selectExpr("review_id", "review as new_text").distinct()
+    publish(old.join(new, "review_id"), "resubmitted_reviews")
+    return spark.sql("""
+        with vectors as (
+            select
+                review_id,
+                text_embed_768(old_text) as old_768,
+                text_embed_768(new_text) as new_768,
+                text_embed_1024(old_text) as old_1024,
+                text_embed_1024(new_text) as new_1024
+            from resubmitted_reviews
+        ), embedded as (
+            select
+                review_id,
+                stack(2, 768, old_768, new_768, 1024, old_1024, new_1024) as (n_dims, old_embedding, new_embedding)
+            from vectors
+        )
+        select
+            review_id,
+            n_dims,
+            old_embedding is not null and new_embedding is not null as is_comparable,
+            old_embedding,
+            new_embedding,
+            aggregate(zip_with(old_embedding, new_embedding, (a, b) -> double(a) * b), 0d, (sum, ab) -> sum + ab)
+                as similarity
+        from embedded
+    """)
+
+
 def review_semantic_search(
     spark: SparkSession,
     data_dir: str,
@@ -172,15 +242,11 @@ def review_semantic_search(
     hits: int = 10,
     model: TextModel | None = None,
 ) -> DataFrame:
-    """The archived reviews closest to each phrase. Only reviews that ``review_vectors`` lacks are embedded."""
+    """The archived reviews closest to each phrase. Only new and changed texts are embedded for ``review_vectors``."""
     space = Workspace(spark, data_dir, output_dir)
-    vectors = space.table("review_vectors")
-    texts = space.input("review_archive").select("review_id", "review_en").where("review_en is not null")
-    if vectors.exists():
-        texts = texts.join(vectors.read(), "review_id", "left_anti")
-    embedded = text.with_embedding(spread(texts), "review_en", REVIEW_DIMENSIONS, model)
-    vectors.append(embedded.select("review_id", "embedding"))
-    return embedding.search(vectors.read(), "review_id", phrases, REVIEW_DIMENSIONS, hits, model)
+    vectors, archive = space.table_by_review("review_vectors"), space.input("review_archive")
+    embedding.refresh_vectors(vectors, archive, "review_id", "review_en", REVIEW_DIMENSIONS, model)
+    return embedding.search(vectors.read(), "review_id", phrases, REVIEW_DIMENSIONS, hits, raising(model))
 
 
 def similar_reviews(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

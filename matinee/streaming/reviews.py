@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from matinee.operators.distribution import spread
 from matinee.operators.mood import window_counts
+from matinee.operators.review_desk import note_failures
 from matinee.operators.reviews import Enricher
 from matinee.operators.updates import adding_up, latest_per_key, update_where
+from matinee.session import checkpoint
 from matinee.sources.schemas import REVIEW_TABLE, WRITTEN_COLUMNS, bind_by_name
 from matinee.sources.tables import Batch, StoredTable
 from matinee.streaming.runner import BatchHandler, once_each
@@ -16,17 +18,20 @@ from matinee.streaming.runner import BatchHandler, once_each
 _EDIT = ("offer", "edit_id", "edited_at")
 
 
-def enrich_new_reviews(reviews: StoredTable, enrich: Enricher) -> BatchHandler:
+def enrich_new_reviews(reviews: StoredTable, failures: StoredTable, enrich: Enricher) -> BatchHandler:
     """Enrich and store each review that the table does not hold yet.
 
-    Copies of a review have the same date, so only the months of the batch are searched for it.
+    Copies of a review have the same date, so only the months of the batch are searched for it. A review whose
+    model call fails is stored as it came, for ``review_desk.enrich_due`` to make up.
     """
 
     def add(arrivals: DataFrame, batch: Batch) -> None:
         new = arrivals.select(*WRITTEN_COLUMNS).distinct()
         if reviews.exists():
             new = new.join(reviews.read(near=arrivals), "review_id", "left_anti")
-        reviews.append(enrich(bind_by_name(spread(new), REVIEW_TABLE)), batch)
+        attempts = checkpoint(enrich(bind_by_name(spread(new), REVIEW_TABLE)))
+        note_failures(failures, attempts, batch)
+        reviews.append(attempts.drop("failure"), batch)
 
     return add
 
@@ -38,7 +43,10 @@ def without_edits(reviews: DataFrame) -> DataFrame:
 
 
 def apply_offer_edits(reviews: StoredTable, seen: StoredTable) -> BatchHandler:
-    """Give each review the offer of its latest edit, the highest id on a tie, whenever that edit arrives."""
+    """Give each review the offer of its latest edit, the highest id on a tie, whenever that edit arrives.
+
+    ``reviews`` is partitioned ``by_hash`` of ``review_id``, so the edits alone say which partitions to read.
+    """
 
     def keep_later(stored: DataFrame, edits: DataFrame) -> DataFrame:
         joined = stored.join(edits.select("review_id", F.struct(*_EDIT, "n_edits").alias("new")), "review_id", "left")
@@ -48,11 +56,9 @@ def apply_offer_edits(reviews: StoredTable, seen: StoredTable) -> BatchHandler:
 
     def apply(edits: DataFrame, batch: Batch) -> None:
         winners = latest_per_key(edits, ["review_id"], ["edited_at", "edit_id"], n_edits=F.count("*"))
-        # The review's own columns say which partitions the edits fall in.
-        located = reviews.read().drop(*winners.columns[1:]).join(winners, "review_id")
-        reviews.merge(located, lambda stored, _: keep_later(stored, winners), batch)
+        reviews.merge(winners, keep_later, batch)
 
-    return once_each(seen, apply)
+    return once_each(seen, "edited_at", apply)
 
 
 def keep_sentiment_windows(windows: StoredTable, days: int = 7) -> BatchHandler:

@@ -53,9 +53,10 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, every: str |
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def once_each(seen: StoredTable, handle: BatchHandler) -> BatchHandler:
+def once_each(seen: StoredTable, time: str, handle: BatchHandler) -> BatchHandler:
     """Pass on only the rows that have not come before, however long ago; null equals null.
 
+    Copies have the same ``time``, which is never null, so only the span of the batch is searched for them.
     ``seen`` takes a batch last, so a stop in between finds the same rows new when the batch comes again.
     """
 
@@ -64,7 +65,9 @@ def once_each(seen: StoredTable, handle: BatchHandler) -> BatchHandler:
             return
         marked = rows.withColumn("_is_new", F.lit(True))
         if seen.exists():
-            marked = marked.union(seen.read(near=rows).withColumn("_is_new", F.lit(False)))
+            span = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+            in_span = F.col(time).between(*(F.lit(end).cast(rows.schema[time].dataType) for end in span))
+            marked = marked.union(seen.read(near=rows).where(in_span).withColumn("_is_new", F.lit(False)))
         verdicts = marked.groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
         with cached(verdicts.where("_is_new").drop("_is_new")) as new:
             handle(new, batch)

@@ -32,7 +32,7 @@ def keep_daily_totals(totals: StoredTable, seen: StoredTable) -> BatchHandler:
         )
         totals.merge(changes, adding_up(SALES_DAY), batch)
 
-    return once_each(seen, add)
+    return once_each(seen, "posted_at", add)
 
 
 def latest_intervals(predictions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from matinee.sources.inputs import literal_rows
 from matinee.sources.schemas import INPUT_SCHEMAS
-from matinee.sources.tables import StoredTable, by_month
+from matinee.sources.tables import StoredTable, by_hash, by_month
 from matinee.streaming import reviews, sales
 from matinee.streaming.runner import read_stream, replay, start
 from tests.helpers import tuples
@@ -66,16 +66,16 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, table, deliver):
         assert tuples(alerts.read().select("actual", "direction")) == expected
 
 
-def test_an_older_edit_that_arrives_later_only_counts(spark, table, deliver):
-    stored = table("reviews", "review_date")
+def test_an_older_edit_that_arrives_later_only_counts(spark, table, deliver, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "reviews"), by_hash("review_id", 16))
     archive = [(1, datetime(2024, 1, 1), "sent"), (2, datetime(2024, 2, 1), "untouched")]
     archive = literal_rows(spark, archive, "review_id bigint, review_date timestamp_ntz, offer string")
     stored.replace(reviews.without_edits(archive))
-    february = stored.folders()[1]
+    before = set(stored.folders())
     handle = reviews.apply_offer_edits(stored, table("seen", "edited_at"))
     withdrawal = (8, 1, None, None, datetime(2024, 10, 1))
     deliver("offer_edits", handle, withdrawal)
     deliver("offer_edits", handle, withdrawal, (9, 1, None, "older", datetime(2024, 9, 1)))
     edited = stored.read().select("review_id", "offer", "edit_id", "n_edits")
     assert tuples(edited) == [(1, None, 8, 2), (2, "untouched", None, 0)]
-    assert february in stored.folders()
+    assert len(before) == 2 and len(before & set(stored.folders())) == 1

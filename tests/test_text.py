@@ -1,14 +1,13 @@
 """The text operators on single texts, and with models that a caller supplies. All texts are made up for the tests."""
 
-import json
 import uuid
-from pathlib import Path
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import text
-from matinee.operators.digest import monthly_digest
+from matinee.operators.digest import monthly_digest, topic_opinions
 from matinee.operators.text import TextModel, classifier, word_tables
 from matinee.operators.text.clustering import cluster_texts
 from matinee.operators.text.completion import by_name, choose_model_name
@@ -19,7 +18,7 @@ from matinee.plans import offers, reviews
 from matinee.plans import text as jobs
 from matinee.plans.chain import Workspace
 from matinee.sources.inputs import literal_rows, read_input
-from tests.helpers import each, tuples
+from tests.helpers import calls, each, per_row, tuples
 
 PASSAGE = (
     "I am in my first year at the academy. I saw Harbour Lights during the autumn of my last year at school. "
@@ -27,21 +26,6 @@ PASSAGE = (
 )
 
 
-def per_row(answer, log=None):
-    """A model that answers row by row, and notes every batch it is sent in the folder ``log``."""
-
-    def run(*columns):
-        if log:
-            (Path(log) / f"{uuid.uuid4().hex}.json").write_text(json.dumps(list(zip(*columns))))
-        return list(map(answer, *columns))
-
-    return TextModel(lambda: run, batch_size=8)
-
-
-def calls(log):
-    return sorted(call for path in Path(log).glob("*.json") for call in json.loads(path.read_text()))
-
-
 def test_sentiment_follows_negation_intensifiers_and_the_callers_terms(spark):
     terms = lexicon(literal_rows(spark, [("cold", 3.0), ("meh", -1.0)], "term string, weight double"))
     rising = [
@@ -71,9 +55,17 @@ def test_translation_keeps_capitals_spacing_and_unknown_words(spark, awkward_dir
 
 
 def test_word_tables_too_large_for_a_literal_are_joined_to_the_same_effect(spark, awkward_dir, monkeypatch):
-    expected = [tuples(job(spark, awkward_dir)) for job in (reviews.reviews_enrich, jobs.text_translate)]
+    compared = (reviews.reviews_enrich, jobs.text_translate, jobs.sql_text_functions)
+    expected = [tuples(job(spark, awkward_dir)) for job in compared]
     monkeypatch.setattr(word_tables, "MAX_LITERAL_ENTRIES", 3)
-    assert [tuples(job(spark, awkward_dir)) for job in (reviews.reviews_enrich, jobs.text_translate)] == expected
+    assert [tuples(job(spark, awkward_dir)) for job in compared] == expected
+
+
+def test_sql_translates_with_a_whole_dictionary(spark):
+    terms = "translate(string(id), '0123456789', 'abcdefghij')"
+    dictionary = spark.range(60_000).selectExpr("'xx' source_lang", "'en' target_lang", f"{terms} source_term")
+    text.register_text_functions(spark, glossary_table(dictionary.withColumn("target_term", F.reverse("source_term"))))
+    assert tuples(spark.sql("select text_translate('Fjjjj, bc or gaaaa', 'xx', 'en')")) == [("Jjjjf, cb or gaaaa",)]
 
 
 def test_a_summary_covers_different_points_from_the_whole_text(spark):
@@ -113,6 +105,21 @@ def test_questions_may_come_from_a_column(spark):
     assert [found and found["answer"] for found in each(spark, questions, "string", ask)] == list(questions.values())
 
 
+def test_a_reworded_fact_is_found_by_the_key_noun_of_the_question(spark):
+    cases = [
+        ("Our seats were in row 7.", "Which row did they sit in?", "7"),
+        ("The line took 25 minutes.", "How many minutes did they wait in the queue?", "25"),
+        (PASSAGE, "What year at school were they in?", "last"),
+        ("I finished Paper Moons last week. It is a fine novel.", "What is the book called?", "Paper Moons"),
+        ("We sat down. The seat was soft.", "Which row did they sit in?", None),
+    ]
+    rows = literal_rows(spark, cases, "text string, question string, fact string")
+    for row in text.with_answer(rows, "text", F.col("question")).collect():
+        assert row.fact in row.answer.answer if row.fact else row.answer is None
+    glad = text.with_yes_no(rows.where("fact = 'last'"), "text", F.lit("Were they glad they picked the film?"))
+    assert glad.first().verdict.answer == "yes"
+
+
 def test_yes_or_no_looks_at_the_topic_of_the_question(spark):
     review = "The seats were awful, but the staff were kind. We didn't want a refund. Is the bar open? We loved it!"
     questions = {
@@ -149,6 +156,24 @@ def test_a_failed_call_is_recorded_for_its_row_alone(spark):
     assert outcomes[5][2].startswith("ZeroDivisionError") and outcomes[6] == (6, "100", None)
 
 
+def test_an_outage_is_waited_out_and_never_taken_for_bad_rows(spark, tmp_path):
+    def down(*_):
+        raise ConnectionError("no route")
+
+    def flaky():
+        answers = iter([down, down])
+        return lambda names, prompts: next(answers, lambda *_: prompts)(names, prompts)
+
+    def errors(model):
+        rows = spark.range(40).selectExpr("string(id) as prompt").coalesce(1)
+        answered = text.with_completion(rows, F.lit("m"), "prompt", replace(model, retry_delays=(0.01, 0.01)))
+        return {row.response_error for row in answered.collect()}
+
+    assert errors(TextModel(flaky)) == {None}
+    assert errors(per_row(down, str(tmp_path))) == {"ConnectionError: no route"}
+    assert len(list(tmp_path.iterdir())) == 40 // 8 + 2
+
+
 def test_each_prompt_goes_to_the_model_named_in_its_row(spark, awkward_dir):
     models = by_name({"Alpha": per_row(lambda *_: "from Alpha"), "b'eta": per_row(lambda *_: "from b'eta")})
     drafts = offers.offer_model_comparison(spark, awkward_dir, authors=["O'Tarn"], model=models).where("has_completion")
@@ -229,6 +254,22 @@ def test_fewer_texts_than_neighbours_or_clusters(spark, count):
     assert [row.cluster_no for row in cluster_texts(rows, "id", "text", 12).collect()] == [1] * count
 
 
+def test_topics_are_counted_once_for_each_review_that_praises_or_blames_them(spark):
+    rows = [
+        ("north", "The seat was awful, but the coffee was good. The armrest was broken."),
+        ("north", "The seat was comfortable. The popcorn was superb!"),
+        ("north", "We sat in a seat."),
+        ("south", "The usher wasn't friendly."),
+        ("south", None),
+    ]
+    counts = topic_opinions(literal_rows(spark, rows, "region string, review_en string"), ["region"])
+    assert tuples(counts.select("region", "topic", "n_praising", "n_blaming")) == [
+        ("north", "food", 2, 0),
+        ("north", "seats", 1, 1),
+        ("south", "staff", 0, 1),
+    ]
+
+
 def test_a_briefing_names_the_mood_and_what_stood_out(spark):
     rows = [
         (1, "2024-01-09", 0.5, "Fine."),

@@ -10,6 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from matinee.operators import text as operators
+from matinee.operators.text.completion import choose_model_name
 from matinee.operators.text.neighbours import nearest_neighbours
 from matinee.operators.text.sentiment import lexicon
 from matinee.plans import offers, reviews, streams, text
@@ -56,6 +57,8 @@ def test_scores_follow_the_stars(spark, small_dir):
     )
     rated = "join customer_reviews using (review_id) where sentiment is not null"
     assert scalar(db, f"select {RIGHT_SIGN} from built_in {rated} and lang = 'en'") > 0.82
+    for lang in ("fr", "de", "es"):
+        assert scalar(db, f"select {RIGHT_SIGN} from built_in {rated} and lang = '{lang}'") > 0.78
     assert scalar(db, f"select {RIGHT_SIGN} from translated {rated}") > 0.8
     assert scalar(db, f"select {RIGHT_SIGN} from learnt {rated}") > 0.8
 
@@ -247,6 +250,38 @@ def test_sql_functions_equal_the_operators(spark, data_dir):
     assert tuples(from_sql) == tuples(expected)
 
 
+def test_the_follow_up_in_sql_equals_the_operators(spark, data_dir):
+    offered = read_input(spark, data_dir, "review_archive").dropna(subset=["review_en", "offer"])
+    said = "stack(3, 0, 'user', review_en, 1, 'assistant', offer, 2, 'user', 'What happens next?')"
+    name = choose_model_name(read_input(spark, data_dir, "language_models"))
+    turns = offered.selectExpr("review_id", said).toDF("conv_id", "turn", "role", "text")
+    talks = operators.complete_conversations(turns, name)
+    asked = operators.with_yes_no(offered, "review_en", F.lit("Do they want a refund?"))
+    both = asked.join(talks, F.expr("review_id = conv_id"))
+    expected = both.select("review_id", "verdict.answer", "transcript", "model_name", "response")
+    assert tuples(text.sql_offer_follow_up(spark, data_dir)) == tuples(expected) != []
+
+
+def test_embeddings_in_sql_equal_the_operator(spark, awkward_dir):
+    def vectors(table, n_dims):
+        embedded = operators.with_embedding(read_input(spark, awkward_dir, table), "review", n_dims)
+        return dict(embedded.select("review_id", "embedding").collect())
+
+    expected = []
+    for n_dims in (768, 1024):
+        old, new = vectors("review_archive", n_dims), vectors("customer_reviews", n_dims)
+        for key in old.keys() & new.keys():
+            cosine = pytest.approx(np.dot(old[key], new[key])) if old[key] and new[key] else None
+            expected.append((key, n_dims, cosine is not None, old[key], new[key], cosine))
+    assert tuples(text.sql_rewrite_similarity(spark, awkward_dir)) == sorted(expected) != []
+
+
+def test_details_of_chosen_reviews(spark, awkward_dir):
+    everything = tuples(reviews.review_details(spark, awkward_dir))
+    assert tuples(reviews.review_details(spark, awkward_dir, [7, 3, 7, -1])) == [everything[3], everything[7]]
+    assert tuples(reviews.review_details(spark, awkward_dir, [])) == []
+
+
 def test_enrichment_is_the_same_in_batch_again_and_as_a_stream(spark, data_dir, tmp_path):
     enriched = reviews.reviews_enrich(spark, data_dir, str(tmp_path))
     assert tuples(reviews.reviews_enrich(spark, data_dir, str(tmp_path))) == tuples(enriched)
