@@ -52,24 +52,30 @@ class _Join:
         probed_share = min(max(1.5 * (1 - settings.threshold), 0.1), 0.99)
         probes = F.filter("shingles", lambda shingle: shingle < int((probed_share - 0.5) * 2**64)).alias("probes")
         node = F.monotonically_increasing_id().alias("node")
-        self.documents = store(_shingled(texts, shingle_words).select("key", "digest", "n_shingles", probes, node))
         leader = F.min(F.struct(F.isnull("key.id").alias("is_unnamed"), "key")).alias("leader")
-        worded = self.documents.where("n_shingles > 0")
-        self.classes = store(worded.groupBy("digest").agg(F.min("node").alias("node"), leader))
+        with scratch_tables(texts.sparkSession) as briefly:
+            probed = briefly(_shingled(texts, shingle_words).select("key", "digest", "n_shingles", probes, node))
+            self.documents = store(probed.drop("probes"))
+            worded = self.documents.where("n_shingles > 0")
+            self.classes = store(worded.groupBy("digest").agg(F.min("node").alias("node"), leader))
+            copies = briefly(self.documents.select("node").join(self.classes.hint("merge"), "node", "left_anti"))
+            self._suspects = store(self._unproven(probed.join(broadcast_if_small(copies), "node", "left_anti")))
 
-    def _suspects(self) -> DataFrame:
-        """The ``node`` and ``shingles`` of the classes that may have a link.
+    def _unproven(self, heads: DataFrame) -> DataFrame:
+        """The ``key`` and ``node`` of the classes that may have a link, from one row of each class.
 
         A set with more than ``spare`` shingles that no other set has cannot have one. For most sets, a count of the
         shingles in one part of the hash range, the probes, is enough to prove that. All others go on.
         """
-        heads = self.documents.join(self.classes.select("node"), "node", "left_semi")
         probes = heads.select("node", F.explode("probes").alias("shingle"))
         holders = probes.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
         unshared = holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_unshared"))
         unproven = heads.join(unshared, "node", "left").where(F.coalesce("n_unshared", F.lit(0)) <= self.spare)
-        keys = self.store(unproven.select("key", "node"))
-        sets = _shingled(self.texts.join(broadcast_if_small(keys), "key"), self.shingle_words)
+        return unproven.select("key", "node")
+
+    def _sets(self) -> DataFrame:
+        """The ``node`` and all the ``shingles`` of the classes that may have a link."""
+        sets = _shingled(self.texts.join(broadcast_if_small(self._suspects), "key"), self.shingle_words)
         return self.store(sets.select("node", "n_shingles", "shingles").dropDuplicates(["node"]))
 
     def _islands(self, sets: DataFrame) -> DataFrame:
@@ -83,7 +89,8 @@ class _Join:
         shared = held.join(self.store(holders.where("n_holders > 1")), "shingle")
         counts = shared.groupBy("node", "n_shingles", "n_holders", "first_holder").count()
         of_node = Window.partitionBy("node")
-        n_rarer = F.col("n_shingles") - F.sum("count").over(of_node.orderBy(F.desc("n_holders"), F.desc("first_holder")))
+        commonest_first = of_node.orderBy(F.desc("n_holders"), F.desc("first_holder"))
+        n_rarer = F.col("n_shingles") - F.sum("count").over(commonest_first)
         # Nodes are never negative, so ties can be nodes of the same graph.
         tie = F.xxhash64("n_holders", "first_holder").bitwiseOR(-(2**63))
         ranked = counts.withColumns({"n_shared": F.sum("count").over(of_node), "n_rarer": n_rarer, "tie": tie})
@@ -93,7 +100,7 @@ class _Join:
 
     def links(self, every_link: bool) -> DataFrame:
         """``node``, ``other`` and ``similarity``: every link between classes, or enough of them to connect the same."""
-        return join_regions(self._islands(self._suspects()), self.settings, every_link, self.store)
+        return join_regions(self._islands(self._sets()), self.settings, every_link, self.store)
 
     def components(self) -> DataFrame:
         """``key``, ``n_shingles``, ``class_id`` and the ``leader_key`` of its component, for each input row."""
