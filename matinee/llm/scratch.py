@@ -13,6 +13,14 @@ from matinee.session import new_shared_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_INPUT_BYTES_PER_FILE = 4 * 2**20
+
+
+def _file_count(rows: DataFrame) -> int:
+    """The most files that the tables behind some rows are worth, so that a small result is not cut into hundreds."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
+    return min(max(n_bytes // _INPUT_BYTES_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism), 2**31 - 1)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -21,7 +29,7 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        rows.coalesce(_file_count(rows)).write.parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
