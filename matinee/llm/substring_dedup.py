@@ -132,7 +132,8 @@ def _blocks(docs: pa.RecordBatch, crowded: pd.Index, min_words: int, n_buckets:
     named = _named_suffixes(prefixes, lengths, windows, min_words)
     runs = np.flatnonzero((np.diff(named, prepend=-2) != 0) | (np.diff(windows, prepend=-2) != 1))
     firsts, suffixes, sizes = windows[runs], named[runs], np.diff(runs, append=len(windows)) + min_words - 1
-    buckets = np.where(suffixes < 0, firsts, prefixes[suffixes].astype(np.uint32)) % n_buckets
+    routes = np.where(suffixes < 0, mix(firsts.view(np.uint64)), prefixes[suffixes])
+    buckets = (routes % 2**32 % n_buckets).view(np.int64)
     order = np.argsort(buckets, kind="stable")
     firsts, suffixes, sizes = firsts[order], suffixes[order], sizes[order]
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
