@@ -28,6 +28,7 @@ from matinee.llm.documents import keyed_rows, keyed_texts, unpacked, with_comput
 from matinee.llm.scratch import scratch_tables, stored
 from matinee.llm.words import Words, bounds_of, expand, mix, shingle_hashes, shingle_sets, slices
 from matinee.operators.distribution import broadcast_if_small
+from matinee.sources.inputs import literal_rows
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _PAIRS_AT_ONCE = 2**21
@@ -148,16 +149,22 @@ class _BenchmarkIndex:
             found.append(np.column_stack([texts[asked], items[met], starts[asked] - offsets[met]]))
         return np.unique(np.vstack(found), axis=0)
 
-    def _similarities(self, candidates: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The weighted share of each item's shingles that stand in its place, give or take an eighth of its length."""
+    def _verify(self, candidates: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The weighted share of each item's shingles that stand in its place, and where the first of them starts.
+
+        The place is widened by an eighth of the item's length on each side, for words that were put in.
+        """
         texts, items, starts = candidates.T
         slack, lengths = self.n_words[items] // 8, np.diff(bounds)[texts]
         ends = starts + np.maximum(self.n_words[items] - self.settings.shingle_words + 1, 1)
         lows, highs = np.clip(starts - slack, 0, lengths), np.clip(ends + slack, 0, lengths)
         numbers, places = expand(highs - lows)
         met = self.shingles.get_indexer(_pair_keys(items[numbers], shingles[(bounds[texts] + lows)[numbers] + places]))
-        numbers, met = np.divmod(np.unique((numbers * len(self.shares) + met)[met >= 0]), len(self.shares))
-        return np.bincount(numbers, self.shares[met], len(candidates)).astype(float).round(9)
+        numbers, places, met = numbers[met >= 0], places[met >= 0], met[met >= 0]
+        firsts = highs.copy()
+        np.minimum.at(firsts, numbers, lows[numbers] + places)
+        numbers, met = np.divmod(np.unique(numbers * len(self.shares) + met), len(self.shares))
+        return np.bincount(numbers, self.shares[met], len(candidates)).astype(float).round(9), firsts
 
     def leaks(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words.normalised(docs["text"])
@@ -165,11 +172,11 @@ class _BenchmarkIndex:
         candidates = self._candidates(SimHasher(hashes, _has_vote(words), max(self.by_window)), words.bounds)
         shingles, bounds = shingle_hashes(hashes, words.bounds, self.settings.shingle_words)
         for some in np.array_split(candidates, self.n_words[candidates[:, 1]].sum() // _PAIRS_AT_ONCE + 1):
-            similarities = self._similarities(some, shingles, bounds)
+            similarities, starts = self._verify(some, shingles, bounds)
             if (verified := similarities >= self.settings.threshold).any():
-                texts, items, starts = some[verified].T.copy()
+                texts, items, _ = some[verified].T.copy()
                 found = {"key": docs["key"].take(texts), "item_id": self.item_ids.take(items)}
-                yield pa.record_batch(found | {"similarity": similarities[verified], "start": np.maximum(starts, 0)})
+                yield pa.record_batch(found | {"similarity": similarities[verified], "start": starts[verified]})
 
 
 def _search(texts: DataFrame, index: _BenchmarkIndex, schema: str) -> DataFrame:
@@ -192,7 +199,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Da
     spark = texts.sparkSession
     distinct = benchmark.select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id())
     schema = f"key {texts.dtypes[0][1]}, item_id {distinct.dtypes[0][1]}, similarity double, start long"
-    found = [spark.createDataFrame(pa.table({"none": pa.nulls(0)})).selectExpr(f"inline(null::array<struct<{schema}>>)")]
+    found = [literal_rows(spark, [], schema)]
     with scratch_tables(spark) as store:
         items = store(with_computed(distinct, shingle, "shingles array<long>, n_windows long", "text"))
         held = items.select("item", F.explode("shingles").alias("shingle"))
@@ -217,10 +224,10 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks`` to every row, given a ``benchmark`` of ``item_id`` and ``text``.
 
-    ``leaks`` lists each item found, the most similar first: its ``similarity``, its ``item_id`` and the word at which
-    it would ``start``; of equally good places, the first. A text without words, be it a document or an item, matches
-    nothing. An item shorter than a shingle is too short to be recognised in prose, and matches only a document that
-    says just the same. Repeated items count once, and repeated documents each get the result.
+    ``leaks`` lists each item found, the most similar first: its ``similarity``, its ``item_id`` and the ``start`` of
+    the match, in words from 0; of equally good places, the first. A text without words, be it a document or an item,
+    matches nothing. An item shorter than a shingle is too short to be recognised in prose, and matches only a document
+    that says just the same. Repeated items count once, and repeated documents each get the result.
     """
     places = _leaks(keyed_texts(docs, id_column, text_column), benchmark, settings).groupBy("key", "item_id")
     best = places.agg(F.max("similarity").alias("similarity"), F.expr("max_by(start, (similarity, -start)) as start"))
