@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.documents import ascii_lower, text_or_empty
 from matinee.llm.scratch import stored
-from matinee.operators.distribution import lookup_join, most_tasks
+from matinee.operators.distribution import most_tasks
 from matinee.sources.inputs import literal_rows
 
 
@@ -54,10 +53,7 @@ class DigestIndex:
     def _settled_buckets(self, path: str, wanted: int) -> int:
         """The bucket count that is kept beside the index, since a catalog may not outlast its session."""
         literal_rows(self.spark, [[wanted]], "n_buckets int").write.mode("ignore").parquet(path)
-        try:
-            return self.spark.read.parquet(path).first().n_buckets
-        except AnalysisException as error:
-            raise ValueError(f"{path} does not hold the layout of a digest index.") from error
+        return self.spark.read.parquet(path).first().n_buckets
 
     def entries(self) -> DataFrame:
         """The index: ``digest`` and ``keep_id``."""
@@ -81,7 +77,9 @@ class DigestIndex:
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
         groups = stored(sizes.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest"))
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-        return lookup_join(digests, groups, ["digest"]).select("doc_id", "keep_id", "group_size", kept, "digest")
+        # Both sides being plain tables, Spark splits the partition of a text that has very many copies.
+        resolved = digests.join(groups.hint("merge"), "digest")
+        return resolved.select("doc_id", "keep_id", "group_size", kept, "digest")
 
     def deduplicate(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Add a delivery, and return one whole row for each text that no other delivery brought earlier.
