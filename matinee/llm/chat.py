@@ -61,7 +61,7 @@ def best_paths(replies: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         nodes = store(merged.select(_node("message_id").alias("node"), parent.alias("above"), "score"))
         known = nodes.select(F.col("node").alias("above"))
         jumps = store(nodes.where("above is not null").join(known, "above", "left_semi").select("node", "above"))
-        facts = store(nodes.drop("above").join(jumps, "node", "left").selectExpr("node", "score", "isnull(above) is_root"))
+        facts = store(nodes.drop("above").join(jumps, "node", "left"))
         leaves = nodes.join(jumps.selectExpr("above as node").distinct(), "node", "left_anti")
         paths = store(leaves.selectExpr("node as leaf", "node", "0L as height"))
         longest = jumps.groupBy("node.tree_id").count().agg(F.max("count")).first()[0] or 0
@@ -72,9 +72,9 @@ def best_paths(replies: DataFrame, paths_per_tree: int = 1) -> DataFrame:
             jumps = store(jumps.join(jumps.toDF("above", "beyond"), "above").selectExpr("node", "beyond as above"))
             stride *= 2
         branches = paths.join(facts, "node").groupBy("leaf")
-        scored = branches.agg(*map(F.expr, ("avg(score) branch_score", "max(height) top", "any(is_root) is_rooted")))
-        best_first = Window.partitionBy("leaf.tree_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("top"), "leaf")
-        ranked = scored.where("is_rooted").withColumn("branch_rank", F.row_number().over(best_first))
+        scored = branches.agg(*map(F.expr, ("avg(score) branch_score", "max(height) top", "any(isnull(above)) rooted")))
+        best_first = Window.partitionBy("leaf.tree_id").orderBy(F.desc("branch_score"), F.desc("top"), "leaf")
+        ranked = scored.where("rooted").withColumn("branch_rank", F.row_number().over(best_first))
         chosen = paths.join(ranked.where(F.col("branch_rank") <= paths_per_tree), "leaf")
         columns = "leaf.tree_id", "branch_rank", "branch_score", "leaf.id leaf_id", "node.id message_id"
         return stored(chosen.selectExpr(*columns, "top - height as depth"))

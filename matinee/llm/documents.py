@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,7 +49,7 @@ def unpacked(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def with_computed(rows: DataFrame, compute: Callable[..., list], schema: str, text: str, *others: str) -> DataFrame:
+def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str, text: str, *others: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns as arrays for a slice of ``text`` and ``others``."""
     declared = StructType.fromDDL(schema)
     fields = to_arrow_schema(declared)
@@ -57,7 +57,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., list], schema: str, te
     @F.arrow_udf(declared)
     def computed(*columns: pa.Array) -> pa.Array:
         parts = (compute(*(column[part] for column in columns)) for part in slices(columns[0]))
-        return pa.concat_arrays([pa.record_batch(arrays, schema=fields).to_struct_array() for arrays in parts])
+        return pa.concat_arrays([pa.record_batch(list(arrays), schema=fields).to_struct_array() for arrays in parts])
 
     # Behind a generator, the function runs once even if a filter reads its result.
     result = F.explode(F.array(computed(text, *others))).alias("result")

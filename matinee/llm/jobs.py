@@ -86,7 +86,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None, n_deliveries: int = 2) -> DataFrame:
+def exact_duplicates(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, n_deliveries: int = 2
+) -> DataFrame:
     """Give every document the one that stays for its text, and leave an index for later data in ``index_dir``.
 
     The corpus enters the index in ``n_deliveries`` ranges of ids, so that a stop costs only one of them. The highest
@@ -112,11 +114,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece with a checksum of its ids."""
-    pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_path or tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack(docs, tokenizer_path or tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by sharing at least 80% of their five-word shingles."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("class_id")

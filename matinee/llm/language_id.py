@@ -143,7 +143,10 @@ def _fit(texts: pa.Array, names: list[str], settings: NetworkSettings) -> ByteNe
 
 
 def train_network(
-    docs: DataFrame, settings: NetworkSettings = NetworkSettings(), text_column: str = "text", label_column: str = "lang"
+    docs: DataFrame,
+    settings: NetworkSettings = NetworkSettings(),
+    text_column: str = "text",
+    label_column: str = "lang",
 ) -> ByteNetwork:
     """Learn from the rows that have a label and a letter. Without any, every text will be undetermined."""
     labelled = docs.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("label"))
@@ -157,4 +160,4 @@ def with_language(docs: DataFrame, network: ByteNetwork, text_column: str = "tex
 
     A text that is null or has no letter is ``und`` with score 0. Of equally likely languages, the first by name wins.
     """
-    return with_computed(docs, lambda texts: list(network.identify(texts)), "lang_pred string, score double", text_column)
+    return with_computed(docs, network.identify, "lang_pred string, score double", text_column)

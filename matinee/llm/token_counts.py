@@ -112,7 +112,9 @@ def _trees_of(texts: pa.Array, encoder: Encoder) -> list[CountTree]:
     ]
 
 
-def count_trees(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def count_trees(
+    docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Encode every row once, and give its ``doc_id``, ``n_tokens`` and ``tree``, which holds the text too.
 
     A null or empty text has no tokens. Rows with a null or a repeated id each get a tree.
@@ -183,9 +185,8 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_path: str) -> Data
         *(F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in ("start", "length")),
         text_or_empty("replacement").alias("new"),
     )
-    result = StructType.fromDDL(
-        f"doc_id {id_type}, n_tokens long, tree binary, text string, tokens_before long, n_edits long, chars_encoded long"
-    )
+    notes = "text string, tokens_before long, n_edits long, chars_encoded long"
+    result = StructType.fromDDL(f"doc_id {id_type}, n_tokens long, tree binary, {notes}")
     fields = to_arrow_schema(result)
 
     def revise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -134,7 +134,8 @@ class _Sample:
         for rows, weight in zip(holders, weights):
             logits[rows] += weight
         used = weights != 0
-        return _Link(pd.Index(self._features[chosen[used]]), weights[used], earlier_weights, intercept), _sigmoid(logits)
+        link = _Link(pd.Index(self._features[chosen[used]]), weights[used], earlier_weights, intercept)
+        return link, _sigmoid(logits)
 
 
 @dataclass(frozen=True)
@@ -202,7 +203,7 @@ def train_chain(
 def with_probabilities(docs: DataFrame, chain: ClassifierChain, text_column: str = "text") -> DataFrame:
     """Add ``<category>_probability`` for each category. A null or empty text has no feature that speaks for any."""
     schema = ", ".join(f"{quoted(f'{name}_probability')} double" for name in chain.categories)
-    return with_computed(docs, lambda texts: list(chain.predict(texts).T.copy()), schema, text_column)
+    return with_computed(docs, lambda texts: chain.predict(texts).T.copy(), schema, text_column)
 
 
 def reject(
