@@ -7,6 +7,7 @@ so a worker hands each to the tokenizer once and remembers its ids.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
@@ -32,6 +33,7 @@ _KINDS = bytes(
 )
 # The last byte but one in the UTF-8 of every white space character beyond ASCII.
 _WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PROBE = "It's  a Test, isn't it?\n\n  Über 1,234.5 Dinge  \tgesagt... Café; END!\r\n(x) 中文 "
 
 
@@ -70,13 +72,24 @@ class Encoder:
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *added, *map(str.upper, added)])
-        pieces = pre_tokens(pa.array([probe]))[0]
-        [expected] = self.ids_of([probe])
-        if list(chain(*self.ids_of(pieces.to_pylist()))) != expected:
+        pieces, expected = pre_tokens(pa.array([probe]))[0], self.ids_of([probe])[0]
+
+        def is_right(tried: pa.Array) -> bool:
+            return list(chain(*self._ids_of_pieces(tried))) == expected
+
+        self._spelling = {code: self._as_the_model_sees(chr(code)) for code in range(256)}
+        if not is_right(pieces):
+            self._spelling = None
+        if not is_right(pieces):
             raise ValueError("This tokenizer's tokens cross white space or punctuation.")
-        self._ignores_case = list(chain(*self.ids_of(self._folded(pieces).to_pylist()))) == expected
+        self._ignores_case = is_right(self._folded(pieces))
         self._forget()
 
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
@@ -90,10 +103,20 @@ class Encoder:
         """The ids of a few texts, straight from the tokenizer."""
         return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ids_of_pieces(self, pieces: pa.Array) -> list[list[int]]:
+        """A plain word has nothing to be split at. It goes straight to the model, which takes a third of the time."""
+        tokenize, spelling, is_plain = self._tokenizer.model.tokenize, self._spelling, _PLAIN_WORD.fullmatch
+        return [
+            [token.id for token in tokenize(piece.translate(spelling))]
+            if spelling and is_plain(piece)
+            else self.ids_of([piece])[0]
+            for piece in pieces.to_numpy(zero_copy_only=False)
+        ]
+
     def _learn(self, pieces: pa.Array) -> None:
         parts = [self._known_ids]
         for start in range(0, len(pieces), _WORDS_PER_CALL):
-            found = self.ids_of(pieces[start : start + _WORDS_PER_CALL].to_pylist())
+            found = self._ids_of_pieces(pieces[start : start + _WORDS_PER_CALL])
             buffers = 4 * bounds_of(list(map(len, found))), np.fromiter(chain.from_iterable(found), "<u4")
             parts.append(pa.Array.from_buffers(pa.large_binary(), len(found), [None, *map(pa.py_buffer, buffers)]))
         self._known, self._known_ids = pa.concat_arrays([self._known, pieces]), pa.concat_arrays(parts)
