@@ -87,6 +87,11 @@ class _Fit:
             self.state["boosted"][name] = np.append(self.state["boosted"][name], values)
         self.limit, self.layers = boosting.HUBER_DEVIATIONS * mean_size, []
 
+    def change_sums(self, points: Points) -> np.ndarray:
+        """The ``motion.change_sums``, and then the residual of the last point."""
+        last_miss = self.residuals(points)[points.time == points.last].sum()
+        return np.append(motion.change_sums(replace(points, value=self.stable(points))), last_miss)
+
     def test_sums(self, points: Points) -> np.ndarray:
         return np.array([len(points), np.abs(self.residuals(points)).sum(), points.lead().sum()])
 
@@ -178,12 +183,12 @@ def fit(points: DataFrame, spec: ForecastSpec, profile: pa.RecordBatch) -> tuple
     for _ in range(boosting.TREES * trees.DEPTH):
         for one, histograms in blocks.gather(finals + trials, _Fit.histograms):
             one.add_layer(histograms)
-    changes = blocks.gather(finals, lambda one, own: motion.change_sums(replace(own, value=one.stable(own))))
+    changes = blocks.gather(finals, _Fit.change_sums)
     tests = blocks.gather(trials, _Fit.test_sums, held_out=True)
-    for (final, sums), (_, (count, misses, leads)) in zip(changes, tests):
+    for (final, (*sums, last_miss)), (_, (count, misses, leads)) in zip(changes, tests):
         deviation = motion.SD_PER_MEAN_DEVIATION * (misses / count if count else sums[1] / max(sums[0], 1))
         final.state |= ensemble.frame_of(final.frame) | motion.uncertainty(sums, deviation, leads / max(count, 1))
-        final.state["weights"] = np.ones(1)
+        final.state |= {"weights": np.ones(1), "offsets": np.array([final.state["wander"] * last_miss])}
     outcomes = []
     for (cutoff, end), final in zip(folds, finals[1:]):
         after, until = (F.lit(str(np.datetime64(time, "us"))).cast("timestamp_ntz") for time in (cutoff, end))

@@ -46,9 +46,11 @@ def fit(batch: Sequence[Points]) -> list[dict]:
     for _ in range(TREES):
         limit = (HUBER_DEVIATIONS * total(np.abs(residual)) / sizes)[series]
         gradient = residual.clip(-limit, limit)
-        pairs, noise = gradient + 1j, total(gradient**2) / sizes + 1e-18
-        leaf, *splits = trees.grow(series, bins, batch[0].is_category, pairs, noise, max(n_flags))
-        leaves = leaf_values(trees.histogram(leaf, pairs, len(batch) * trees.LEAVES))
+        noise = total(gradient**2) / sizes + 1e-18
+        leaf, *splits = trees.grow(series, bins, batch[0].is_category, gradient + 1j, noise, max(n_flags))
+        # A clipped point counts for less in its leaf, so a leaf whose points are all far off still catches up.
+        share = np.divide(gradient, residual, out=np.ones(len(series)), where=residual != 0)
+        leaves = leaf_values(trees.histogram(leaf, gradient + 1j * share, len(batch) * trees.LEAVES))
         step = leaves[leaf]
         in_sample += step
         residual -= step

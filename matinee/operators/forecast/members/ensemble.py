@@ -21,7 +21,7 @@ MEMBERS = {"fast": ("boosted",), "best": ("trend", "arima", "smoothing", "booste
 STATE = (
     "struct<first: bigint, last: bigint, step: double, levels: array<array<double>>, scale: double, "
     "drift: double, floor: double, ceiling: double, least: double, std_error: double, wander: double, "
-    "weights: array<double>, "
+    "weights: array<double>, offsets: array<double>, "
     f"trend: {regression.STATE}, arima: {arima.STATE}, smoothing: {smoothing.STATE}, boosted: {boosting.STATE}>"
 )
 
@@ -77,6 +77,13 @@ def _calibration(errors: np.ndarray, points: Points, held_out: Points) -> dict:
     return {"weights": weights} | uncertainty
 
 
+def _anchored(state: dict, points: Points, method: str) -> dict:
+    """Add each member's ``offsets``. As far as a series wanders, it goes on from where it last stood."""
+    last = points.split(len(points) - 1)[1]
+    misses = last.value - _predict_members(state, last, method)[:, 0] if state["wander"] else 0 * state["weights"]
+    return state | {"offsets": state["wander"] * misses}
+
+
 def scale_for(mean_size: float) -> float:
     """The scale for values of that mean size."""
     return _SCALE_SHARE * mean_size or 1.0
@@ -110,15 +117,16 @@ def fit(batch: Sequence[Points], method: str) -> list[dict]:
     stable, states = zip(*map(_stabilized, batch))
     heads, tails = zip(*(points.split(len(points) - _holdout_size(len(points))) for points in stable))
     trials, finals = _fit_members(heads, method), _fit_members(stable, method)
-    return [
+    calibrated = [
         state | members | _calibration(_predict_members(trial, tail, method) - tail.value, points, tail)
         for state, members, trial, tail, points in zip(states, finals, trials, tails, stable)
     ]
+    return [_anchored(state, points, method) for state, points in zip(calibrated, stable)]
 
 
 def predict(state: dict, points: Points, method: str) -> dict[str, np.ndarray]:
     """The forecasts, their standard errors, the ``least`` value and each member's forecasts, in the target's units."""
-    stable = _predict_members(state, points, method).clip(-_STABLE_LIMIT, _STABLE_LIMIT)
+    stable = (_predict_members(state, points, method) + state["offsets"][:, None]).clip(-_STABLE_LIMIT, _STABLE_LIMIT)
     steady = (state["scale"] * np.sinh(stable)).clip(state["floor"], state["ceiling"])
     members = np.maximum(steady + state["drift"] * points.lead(), state["least"])
     forecast = sum(state["weights"][:, None] * members).clip(members.min(axis=0), members.max(axis=0))

@@ -33,8 +33,8 @@ _MIN_OVERLAP = 0.5
 _STATEMENT_WEIGHT = 4
 _ASKS_FOR_NUMBER = r"(?i)\bhow (many|much|long|old|often)\b"
 _ASKS_FOR_NAME = r"(?i)\b(called|named?|titled?)\b"
-# Capitalized words in the middle of a sentence.
-_NAME = r"(?<=\p{Ll} )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){0,8}"
+# Capitalized words in the middle of an English sentence.
+_NAME = r"(?<=[a-z] )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){0,8}"
 # The noun that names what is asked for, as in "which row" or "how many minutes".
 _KEY_NOUN = rf"\b(?:which|what|whose|how many|how much) ({LETTER}++)"
 # Spaces, punctuation and lower-case stop words, to be taken off the ends of an answer.

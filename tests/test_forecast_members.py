@@ -82,7 +82,7 @@ def test_every_one_of_many_categories_is_learnt(method):
     spec = ForecastSpec("ts", "value", features=["film"], categories=["film"], method=method)
     (state,) = fit_each(spec, [({"ts": time[:3_000], "value": level[film[:3_000]], "feature_0": film[:3_000]}, DAY)])
     predicted = predict_points(spec, state, {"ts": time[3_000:], "feature_0": film[3_000:]})
-    assert predicted["forecast"] == pytest.approx(level, rel=0.06)
+    assert predicted["forecast"] == pytest.approx(level, abs=0.03 * np.ptp(level))
 
 
 def test_a_number_with_many_values_gets_quantiles_and_a_category_keeps_them_all():
