@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import keyed_rows, keyed_texts, unpacked, with_computed
+from matinee.llm.documents import keyed_rows, keyed_texts, map_texts, unpacked, with_computed
 from matinee.llm.scratch import scratch_tables, stored
-from matinee.llm.words import Words, bounds_of, expand, mix, shingle_hashes, shingle_sets, slices
+from matinee.llm.words import Words, bounds_of, expand, mix, shingle_hashes, shingle_sets
 from matinee.operators.distribution import broadcast_if_small
 from matinee.sources.inputs import literal_rows
 
@@ -179,15 +179,6 @@ class _BenchmarkIndex:
                 yield pa.record_batch(found | {"similarity": similarities[verified], "start": starts[verified]})
 
 
-def _search(texts: DataFrame, index: _BenchmarkIndex, schema: str) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                yield from index.leaks(batch[part])
-
-    return stored(texts.mapInArrow(search, schema))
-
-
 def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """``key``, ``item_id``, ``similarity`` and ``start`` of each place where an item was found."""
 
@@ -211,7 +202,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Da
         for number in range(n_passes):
             share = weighted.where(F.pmod(F.xxhash64("item"), F.lit(n_passes)) == number)
             if len(fetched := share.select("item_id", "text", "weighted").toArrow()):
-                found.append(_search(texts, _BenchmarkIndex(fetched, settings), schema))
+                found.append(stored(map_texts(texts, _BenchmarkIndex(fetched, settings).leaks, schema, _SLICE_BYTES)))
     return reduce(DataFrame.union, found)
 
 

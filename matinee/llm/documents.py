@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from matinee.llm.words import slices
 from matinee.sources.inputs import literal_rows
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and every other character as it is."""
@@ -49,6 +51,29 @@ def unpacked(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send 4 MB at a time to Python, unless it has a setting of its own.
+
+    With Spark's default of 64 MB, the buffers on both sides take some hundred MB for every core, and gain nothing.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_texts(
+    rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str, slice_bytes: int
+) -> DataFrame:
+    """The batches of ``schema`` that ``transform`` makes of each run of rows with about ``slice_bytes`` of ``text``."""
+
+    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], slice_bytes):
+                yield from transform(batch[part])
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(each_slice, schema)
+
+
 def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str, text: str, *others: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns as arrays for a slice of ``text`` and ``others``."""
     declared = StructType.fromDDL(schema)
@@ -59,6 +84,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str
         parts = (compute(*(column[part] for column in columns)) for part in slices(columns[0]))
         return pa.concat_arrays([pa.record_batch(list(arrays), schema=fields).to_struct_array() for arrays in parts])
 
+    _prefer_small_batches(rows.sparkSession)
     # Behind a generator, the function runs once even if a filter reads its result.
     result = F.explode(F.array(computed(text, *others))).alias("result")
     both = rows.select(F.struct("*").alias("row"), result)

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.llm.documents import map_texts
 from matinee.llm.tokenization import BATCH_BYTES, Encoder, worker_encoder
-from matinee.llm.words import bounds_of, expand, slices
+from matinee.llm.words import bounds_of, expand
 
 _SEQUENCES_PER_GROUP = 2**32
 
@@ -105,16 +106,10 @@ def pack(
     encoder = worker_encoder(docs.sparkSession, tokenizer_path)
     n_groups = max(math.ceil(texts.count() / docs_per_group), 1)
     piece = f"doc_id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, token_ids binary"
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], BATCH_BYTES):
-                yield _pieces(batch[part], encoder(), capacity, end_id)
-
+    pieces = map_texts(texts, lambda some: [_pieces(some, encoder(), capacity, end_id)], piece, BATCH_BYTES)
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "token_ids"), F.lit(n_groups))
     return (
-        texts.mapInArrow(cut, piece)
-        .withColumn("group", group)
+        pieces.withColumn("group", group)
         .repartition("group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "token_ids")
         .mapInArrow(lambda batches: _placed(batches, capacity), f"{piece}, sequence_id long, offset long")
