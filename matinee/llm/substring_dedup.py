@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.compression import compress, decompress
-from matinee.llm.documents import keyed_rows, keyed_texts, unpacked, with_computed
+from matinee.llm.documents import keyed_rows, keyed_texts, map_texts, unpacked, with_computed
 from matinee.llm.scratch import stored
-from matinee.llm.words import Words, bounds_of, extended, mix, slices
+from matinee.llm.words import Words, bounds_of, extended, hash_ranges, mix
 from matinee.operators.distribution import most_tasks
 
 MAX_CROWDED_PREFIXES = 4_000_000
@@ -74,21 +74,19 @@ def _crowded_prefixes(texts: DataFrame, min_words: int, group_size: int) -> np.n
     """
     spacing = max(group_size // _PROBES_PER_GROUP, 1)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _BLOCK_SLICE_BYTES):
-                words = Words.between_spaces(batch["text"][part])
-                remaining = words.remaining()
-                at = np.random.default_rng(len(words.data)).choice(len(remaining), len(remaining) // spacing, False)
-                prefixes = np.zeros(len(at), np.uint64)
-                for place in range(min_words):
-                    fits = remaining[at] > place
-                    at = at[fits]
-                    next_words = words.hash_ranges(words.starts[at + place], words.ends[at + place])
-                    prefixes = extended(prefixes[fits], next_words)
-                    yield pa.record_batch({"prefix": prefixes.view(np.int64)})
-
-    counts = texts.select("text").mapInArrow(probe, "prefix long").groupBy("prefix").count()
+    def probe(some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = Words.between_spaces(some["text"])
+        remaining = words.remaining()
+        at = np.random.default_rng(len(words.data)).choice(len(remaining), len(remaining) // spacing, replace=False)
+        prefixes = np.zeros(len(at), np.uint64)
+        for place in range(min_words):
+            fits = remaining[at] > place
+            at = at[fits]
+            next_words = hash_ranges(words.data, words.starts[at + place], words.ends[at + place])
+            prefixes = extended(prefixes[fits], next_words)
+            yield pa.record_batch({"prefix": prefixes.view(np.int64)})
+
+    counts = map_texts(texts.select("text"), probe, "prefix long", _BLOCK_SLICE_BYTES).groupBy("prefix").count()
     crowded = stored(counts.where(F.col("count") >= _PROBES_PER_GROUP))
     listed = crowded.orderBy(F.desc("count"), "prefix").limit(min(crowded.count(), MAX_CROWDED_PREFIXES))
     return listed.toArrow()["prefix"].to_numpy().view(np.uint64)
@@ -192,19 +190,17 @@ def _repeated_ranges(texts: DataFrame, min_words: int, group_size: int, bucket_b
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), _BUCKETS_PER_TASK * most_tasks(texts.sparkSession))
     crowded = _crowded_prefixes(texts, min_words, max(group_size, n_bytes // _BYTES_PER_WORD // MAX_CROWDED_PREFIXES))
+    known = pd.Index(crowded)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(crowded)
-        for batch in batches:
-            for part in slices(batch["text"], _BLOCK_SLICE_BYTES):
-                yield _blocks(batch[part], known, min_words, n_buckets)
+    def deal(some: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [_blocks(some, known, min_words, n_buckets)]
 
     def search(blocks: pa.Table) -> pa.Table:
         return _repeats(blocks, min_words)
 
     key = dict(texts.dtypes)["key"]
     lists = f"keys array<{key}>, firsts array<int>, sizes array<int>, leads array<short>"
-    blocks = texts.mapInArrow(deal, f"bucket long, {lists}, passages binary")
+    blocks = map_texts(texts, deal, f"bucket long, {lists}, passages binary", _BLOCK_SLICE_BYTES)
     repeats = blocks.groupBy("bucket").applyInArrow(search, f"key {key}, start int, end int")
     return stored(repeats.groupBy("key").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("ranges")))
 

@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee.llm.compression import compress, decompress
-from matinee.llm.documents import text_or_empty
+from matinee.llm.documents import map_texts, text_or_empty
 from matinee.llm.tokenization import BATCH_BYTES, Encoder, pre_tokens, worker_encoder
-from matinee.llm.words import bounds_of, expand, slices
+from matinee.llm.words import bounds_of, expand
 
 PRE_TOKENS_PER_LEAF = 8
 
@@ -122,15 +122,13 @@ def count_trees(
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     encoder = worker_encoder(docs.sparkSession, tokenizer_path)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], BATCH_BYTES):
-                trees = _trees_of(batch["text"][part], encoder())
-                n_tokens = pa.array([tree.n_tokens for tree in trees], pa.int64())
-                packed = pa.array([tree.to_bytes() for tree in trees], pa.binary())
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "n_tokens": n_tokens, "tree": packed})
+    def build(some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        trees = _trees_of(some["text"], encoder())
+        n_tokens = pa.array([tree.n_tokens for tree in trees], pa.int64())
+        packed = pa.array([tree.to_bytes() for tree in trees], pa.binary())
+        yield pa.record_batch({"doc_id": some["doc_id"], "n_tokens": n_tokens, "tree": packed})
 
-    return texts.mapInArrow(build, f"doc_id {texts.dtypes[0][1]}, n_tokens long, tree binary")
+    return map_texts(texts, build, f"doc_id {texts.dtypes[0][1]}, n_tokens long, tree binary", BATCH_BYTES)
 
 
 @dataclass

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.sql import quoted
 from matinee.llm.documents import training_sample, with_computed
-from matinee.llm.words import Words, bounds_of
+from matinee.llm.words import Words, bounds_of, hash_ranges
 
 _STEM_BYTES = (4, 6)
 _SWEEPS = 20
@@ -47,9 +47,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = [(owners, words.hashes())]
     for size in _STEM_BYTES:
         long = np.flatnonzero(lengths > size)
-        found.append((owners[long], ~words.hash_ranges(words.starts[long], words.starts[long] + size)))
+        found.append((owners[long], ~hash_ranges(words.data, words.starts[long], words.starts[long] + size)))
     gaps = np.flatnonzero((words.starts[1:] - words.ends[:-1] > 2) & (owners[1:] == owners[:-1]))
-    found.append((owners[gaps], words.hash_ranges(words.ends[gaps], words.starts[gaps + 1])))
+    found.append((owners[gaps], hash_ranges(words.data, words.ends[gaps], words.starts[gaps + 1])))
     owners, hashes = map(np.concatenate, zip(*found))
     return owners, hashes.astype(np.uint32)
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2**19
+PADDING = b" " * 8
 
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
@@ -24,8 +25,8 @@ _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, so that the arrays made for one run stay small."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    starts = bounds_of(pc.binary_length(texts).fill_null(0))[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
@@ -61,6 +62,22 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of some ranges of bytes. They are read eight at a time, so the data must end with ``PADDING``."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def hash_eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix((eights[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _GOLDEN)
+
+    lengths = ends - starts
+    hashes = hash_eight(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    runs, places = expand((lengths[long] - 1) // 8)
+    ranges, skipped = long[runs], 8 * places + 8
+    np.add.at(hashes, ranges, hash_eight(starts[ranges] + skipped, lengths[ranges] - skipped))
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, as byte ranges of ``data``. A space stands before each text and after the last."""
@@ -85,8 +102,7 @@ class Words:
     @classmethod
     def _split(cls, texts: pa.Array, word_bytes: bytes, separators: tuple) -> Words:
         joined, offsets = utf8(texts)
-        # The padding lets eight bytes be read from any position.
-        data = np.insert(joined, offsets[:-1], ord(" ")).tobytes() + b" " * 8
+        data = np.insert(joined, offsets[:-1], ord(" ")).tobytes() + PADDING
         codes, inside = np.frombuffer(data, np.uint8), np.frombuffer(bytearray(data.translate(word_bytes)), bool)
         for first, second, length in separators:
             found = np.flatnonzero(codes == first)
@@ -106,22 +122,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self.hash_ranges(self.starts, self.ends)
-
-    def hash_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of any ranges of ``data``, which is read eight bytes at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-
-        def hash_eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return mix((eights[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _GOLDEN)
-
-        lengths = ends - starts
-        hashes = hash_eight(starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        runs, places = expand((lengths[long] - 1) // 8)
-        ranges, skipped = long[runs], 8 * places + 8
-        np.add.at(hashes, ranges, hash_eight(starts[ranges] + skipped, lengths[ranges] - skipped))
-        return hashes
+        return hash_ranges(self.data, self.starts, self.ends)
 
 
 def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

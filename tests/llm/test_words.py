@@ -41,4 +41,4 @@ def test_normalised_words_have_no_capitals_and_no_punctuation():
 def test_slices_cover_every_text_once():
     texts = pa.array(["aaa", None, "b" * 50, "", "cc", "dddd"])
     parts = [texts[part].to_pylist() for part in slices(texts, 4)]
-    assert sum(parts, []) == texts.to_pylist() and len(parts) == 3
+    assert parts == [["aaa", None, "b" * 50], ["", "cc", "dddd"]]
