@@ -43,7 +43,8 @@ _FILLER = rf"(?:[\s.,;:!?]{{1,8}}+|\b(?:{'|'.join(sorted(word for word in STOP_W
 
 def _mentions(terms: str) -> str:
     """SQL for a pattern that finds any form of the terms, with the part they share as group 1."""
-    forms = f"transform({terms}, _term -> coalesce({_FORMS_OF('_term')}, {stem('_term')}))"
+    of_term = let(f"coalesce({_FORMS_OF('_term')}, {_FORMS_OF('_stem')}, _stem)", _stem=stem("_term"))
+    forms = f"transform({terms}, _term -> {of_term})"
     return f"r'(?iu)(?<!{LETTER})(' || array_join({forms}, '|') || r')(?:e|e?s|e?d|.?ing)?(?!{LETTER})'"
 
 
@@ -82,8 +83,13 @@ def answer(text: str, question: str) -> str:
     found = f"struct({_answering_piece('_best.sentence', question, '_mentions')} as answer, _best.score as score)"
     things = f"filter(_asked, _term -> not _term rlike r'{_ASKS_FOR_NAME}')"
     wants_name = "size(_things) > 0 and size(_things) < size(_asked)"
-    names_it = let(f"{wants_name} and {text} rlike r'{_NAME}' and {text} rlike {_mentions('_things')}", _things=things)
-    guess = f"if({names_it}, struct(regexp_extract({text}, r'{_NAME}', 0) as answer, {_MIN_OVERLAP}d as score), null)"
+    names_it = f"{wants_name} and _name != '' and {text} rlike _thing and not _name rlike _thing"
+    guess = let(
+        f"if({names_it}, struct(_name as answer, {_MIN_OVERLAP}d as score), null)",
+        _things=things,
+        _thing=_mentions("_things"),
+        _name=f"regexp_extract({text}, r'{_NAME}', 0)",
+    )
     from_best_sentence = let(
         f"cast(if(_best.score > {_MIN_OVERLAP}, {found}, {guess}) as {ANSWER_TYPE})",
         _key=let(f"if(size(_nouns) > 0, {_mentions('_nouns')}, null)", _nouns=key_nouns),
