@@ -97,3 +97,13 @@ def test_day_factors_of_barely_linked_and_unlinked_sites_are_exact(spark):
     expected = [*(truth[:121] / truth[:121].mean()), *(truth[125:] / truth[125:].mean())]
     assert factors.day_factor.tolist() == pytest.approx(expected, rel=1e-8)
     assert_reproduces_totals(cells.toPandas(), factors)
+
+
+def test_day_factors_are_the_same_when_the_groups_are_taken_in_parts(spark, monkeypatch):
+    cells = spark.range(360).selectExpr(
+        "id % 12 as kind", "id div 120 as site", "date_from_unix_date(int(id div 12 % 10)) as day", "1 + id % 7 as qty"
+    )
+    whole = day_factors(cells, "kind", "site", "day", "qty").toPandas().sort_values(["kind", "day"])
+    monkeypatch.setattr("matinee.operators.day_factors.MAX_DAY_ROWS", 50)
+    parts = day_factors(cells, "kind", "site", "day", "qty").toPandas().sort_values(["kind", "day"])
+    assert len(whole) == 120 and list(parts.day_factor) == pytest.approx(list(whole.day_factor))

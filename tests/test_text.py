@@ -239,6 +239,21 @@ def test_sql_functions_take_literals_parameters_and_supplied_models(spark, awkwa
     assert tuples(spark.sql(statement, {"source": "fr"})) == [(4.0, None)]
 
 
+def test_supplied_models_embed_decide_and_converse_in_sql(spark, tmp_path):
+    models = {
+        "embedder_768": per_row(lambda one: [float(len(one))], str(tmp_path)),
+        "decider": per_row(lambda *_: {"answer": "no"}),
+        "completer": per_row(lambda name, turns: f"{name} read {len(turns)}", str(tmp_path)),
+    }
+    text.register_text_functions(spark, **models)
+    # The chat turn is made up for the test.
+    statement = """select text_embed_768(:said), text_embed_768('42'), text_answer_yes_no(:said, 'Late?').answer,
+        text_complete_conversation('m', array(named_struct('role', 'user', 'text', :said))),
+        text_complete_conversation('m', array()), size(text_embed_1024(text_summarize(:said)))"""
+    assert tuples(spark.sql(statement, {"said": "Hello"})) == [([5.0], None, "no", "m read 1", None, 1024)]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_a_scorer_without_both_classes_is_neutral(spark):
     rows = literal_rows(spark, [(1, "lovely"), (2, "")], "id int, text string")
     scorer = classifier.train_scorer(rows, "text", F.lit(True))
