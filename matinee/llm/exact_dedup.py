@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.documents import ascii_lower, text_or_empty
-from matinee.llm.scratch import stored
+from matinee.llm.scratch import scratch_tables, stored
 from matinee.operators.distribution import most_tasks
 from matinee.sources.inputs import literal_rows
 
@@ -60,14 +60,15 @@ class DigestIndex:
         return self.spark.table(self._table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
-        """The entries that a delivery of ``digests_of`` rows would add."""
-        # Copies are merged within each task first, so a text that makes up much of a delivery is no hot key.
-        leaders = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return leaders.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+        """The rows whose ``digest`` is not in the index."""
+        return digests.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
-        """Append the ``unseen`` entries of a delivery, as one sorted file for each bucket."""
-        self.unseen(digests).write.insertInto(self._table)
+        """Append the new texts of a delivery of ``digests_of`` rows, as one sorted file for each bucket."""
+        with scratch_tables(self.spark) as store:
+            # Copies are merged within each task, so no text is a hot key. Unless that is stored, Spark joins first.
+            leaders = store(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+            self.unseen(leaders).repartition(self.n_buckets, "digest").write.insertInto(self._table)
 
     def resolve(self, digests: DataFrame) -> DataFrame:
         """One row for each of some added rows: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
@@ -75,7 +76,7 @@ class DigestIndex:
         ``group_size`` counts the given rows with that text. Rows that repeat both id and text share their verdict.
         """
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = stored(sizes.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest"))
+        groups = stored(sizes.join(self.entries().hint("merge"), "digest"))
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
         # Both sides being plain tables, Spark splits the partition of a text that has very many copies.
         resolved = digests.join(groups.hint("merge"), "digest")
