@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` file, many times faster than by encoding each text.
 
 Texts are cut into pre-tokens, at places that no token crosses. A corpus repeats the same pre-tokens over and over,
-so a worker hands each to the tokenizer once and remembers its ids.
+so a worker hands each to the tokenizer once and remembers its ids under a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -18,17 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from matinee.llm.words import bounds_of, utf8
+from matinee.llm.words import PADDING, bounds_of, hash_ranges, utf8
 
-BATCH_BYTES = 6 * 2**20
-"""How much text to encode in one call: each call pays once for looking through the remembered pre-tokens."""
+BATCH_BYTES = 4 * 2**20
+"""How much text to encode in one call. Equal pre-tokens within a call are looked up once."""
 
-_REMEMBERED = 1_000_000
 _REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 4096
 _SPACE, _LETTER, _STOP = 1, 2, 3
+# A byte beyond ASCII counts as a letter until its whole character has been looked at.
 _KINDS = bytes(
-    _SPACE if char.isspace() else _LETTER if char.isalpha() else _STOP if char in b".,!?;:" else 0
+    _SPACE if char.isspace() else _LETTER if char.isalpha() or not char.isascii() else _STOP * (char in b".,!?;:")
     for char in (bytes([byte]) for byte in range(256))
 )
 # The last byte but one in the UTF-8 of every white space character beyond ASCII.
@@ -53,7 +53,9 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     before, after = kinds[:-1], kinds[1:]
     is_cut[1:-1] = ((after == _SPACE) & (before != _SPACE)) | ((after == _STOP) & (before == _LETTER))
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    is_cut[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE)]] = False
+    lead, last = data[after_wide - 2], data[after_wide - 1]
+    is_latin_letter = (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
+    is_cut[after_wide] = np.where(kinds[after_wide] == _SPACE, ~np.isin(lead, _WIDE_SPACE), is_latin_letter)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -91,7 +93,9 @@ class Encoder:
         return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
     def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        """Empty the memory: the ids of each pre-token in order of arrival, and its number by its sorted hash."""
+        self._known_ids = pa.array([], pa.large_binary())
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     @staticmethod
     def _folded(pieces: pa.Array) -> pa.Array:
@@ -119,18 +123,27 @@ class Encoder:
             found = self._ids_of_pieces(pieces[start : start + _WORDS_PER_CALL])
             buffers = 4 * bounds_of(list(map(len, found))), np.fromiter(chain.from_iterable(found), "<u4")
             parts.append(pa.Array.from_buffers(pa.large_binary(), len(found), [None, *map(pa.py_buffer, buffers)]))
-        self._known, self._known_ids = pa.concat_arrays([self._known, pieces]), pa.concat_arrays(parts)
+        self._known_ids = pa.concat_arrays(parts)
+
+    def _recall(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each piece are in the memory, after the new ones have been learnt."""
+        data, bounds = utf8(pieces)
+        hashes = hash_ranges(data.tobytes() + PADDING, bounds[:-1], bounds[1:])
+        hashes, firsts, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        places = self._hashes.searchsorted(hashes)
+        new = np.flatnonzero(places == self._hashes.searchsorted(hashes, "right"))
+        self._numbers = np.insert(self._numbers, places[new], len(self._numbers) + np.arange(len(new)))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._learn(pieces.take(firsts[new]))
+        return self._numbers[self._hashes.searchsorted(hashes)][inverse]
 
     def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some ``pre_tokens`` end to end, and the bounds of each one's ids."""
-        if len(self._known) > _REMEMBERED or self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+        if self._known_ids.nbytes + self._hashes.nbytes + self._numbers.nbytes > _REMEMBERED_BYTES:
             self._forget()
         coded = pieces.dictionary_encode()
-        distinct = self._folded(coded.dictionary) if self._ignores_case else coded.dictionary
-        n_known = len(self._known)
-        merged = pa.concat_arrays([self._known, distinct]).dictionary_encode()
-        self._learn(merged.dictionary[n_known:])
-        ids, offsets = utf8(self._known_ids.take(merged.indices[n_known:]).take(coded.indices))
+        numbers = self._recall(self._folded(coded.dictionary) if self._ignores_case else coded.dictionary)
+        ids, offsets = utf8(self._known_ids.take(numbers).take(coded.indices))
         return ids.view("<u4"), offsets // 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
