@@ -69,6 +69,7 @@ def map_texts(
         for batch in batches:
             for part in slices(batch["text"], slice_bytes):
                 yield from transform(batch[part])
+            pa.default_memory_pool().release_unused()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(each_slice, schema)

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from matinee.llm.words import PADDING, bounds_of, hash_ranges, utf8
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 """How much text to encode in one call. Equal pre-tokens within a call are looked up once."""
 
 _REMEMBERED_BYTES = 64 * 2**20
