@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from matinee.llm.documents import text_or_empty
 from matinee.llm.scratch import scratch_tables, stored
+from matinee.operators.distribution import lookup_join, numbered, oversized_groups
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+TURNS_PER_PART = 1_000
+
+_STRETCH_BITS = 16
 
 
 def escape(text: Column) -> Column:
@@ -34,10 +38,18 @@ def _node(id_column: str) -> Column:
 
 
 def chain_of_turns(messages: DataFrame) -> DataFrame:
-    """The replies of conversations without branches, in which ``message_id`` is the turn. A null turn comes last."""
-    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("message_id"))
-    turns = messages.select("tree_id", "message_id").distinct()
-    return turns.select("*", F.lag("message_id").over(in_order).alias("parent_id"), F.lit(0.0).alias("score"))
+    """The replies of conversations without branches, in which ``message_id`` numbers the turn. A null turn comes last.
+
+    Turns are linked within stretches of numbers, and then the ends of those, so no task sorts a whole conversation.
+    """
+    stretch = F.shiftright(F.col("message_id").cast("long"), _STRETCH_BITS).alias("stretch")
+    turns = messages.select("tree_id", "message_id", stretch).distinct()
+    within = Window.partitionBy("tree_id", "stretch").orderBy("message_id")
+    inner = turns.select("tree_id", "message_id", F.lag("message_id").over(within).alias("parent_id"))
+    ends = turns.groupBy("tree_id", "stretch").agg(F.expr("min(message_id) opens"), F.expr("max(message_id) closes"))
+    across = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("stretch"))
+    opening = ends.select("tree_id", "opens", F.lag("closes").over(across))
+    return inner.where("parent_id is not null").union(opening).withColumn("score", F.lit(0.0))
 
 
 def best_paths(replies: DataFrame, paths_per_tree: int = 1) -> DataFrame:
@@ -80,37 +92,67 @@ def best_paths(replies: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         return stored(chosen.selectExpr(*columns, "top - height as depth"))
 
 
-def format_paths(paths: DataFrame, messages: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. The turns of a ``branch`` that needs several are put in order by many tasks."""
+    whole = {"part": F.expr("0L"), "n_parts": F.expr("1L")}
+    if (long := oversized_groups(turns, "branch", turns_per_part)) is None:
+        return turns.withColumns(whole)
+    ordered, _ = numbered(turns.join(long, "branch"), "branch", "depth", "role", "text")
+    openings = stored(ordered.groupBy("branch").agg(F.min("position").alias("opening")))
+    cut = lookup_join(ordered, openings, ["branch"]).selectExpr(
+        *turns.columns, f"(position - opening) div {turns_per_part} as part", "n_shares as n_parts"
+    )
+    return turns.join(long, "branch", "left_anti").withColumns(whole).unionByName(cut)
+
+
+def format_paths(
+    paths: DataFrame,
+    messages: DataFrame,
+    loss_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
     """One conversation for each of the ``best_paths``, from ``tree_id``, ``message_id``, ``role`` and ``text``.
 
     The result has the path's columns, the formatted ``text`` and its ``loss_spans``: the ``start`` from 0 and the
     ``length``, in code points, of each text of the ``loss_roles``. A null role or text is empty. Rows that share an id
-    all become turns at that place, ordered by role and text. A conversation is one row, and has to fit in a task.
+    all become turns at that place, ordered by role and text.
+
+    A conversation of more than ``turns_per_part`` turns goes on in further rows, so that no task has to hold it. Each
+    row is a ``part``, from 0, of ``n_parts``, with spans that count from its own start. End to end, the parts are the
+    whole text.
     """
-    branch = ["tree_id", "branch_rank", "branch_score", "leaf_id"]
-    said = messages.select(
-        _node("message_id").alias("node"), text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
-    )
+    if turns_per_part < 1:
+        raise ValueError("A part needs room for at least one turn.")
+    branch = F.struct("tree_id", "branch_rank", "branch_score", "leaf_id").alias("branch")
+    node = _node("message_id").alias("node")
+    said = messages.select(node, text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    turns = _with_parts(paths.select(node, branch, "depth").join(said, "node").drop("node"), turns_per_part)
+    part = ["branch", "part", "n_parts"]
     head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    turns = paths.withColumn("node", _node("message_id")).join(said, "node")
-    turns = turns.withColumns({"text": escape(F.col("text"))}).withColumn("length", F.length("text"))
-    so_far = Window.partitionBy(*branch).orderBy("depth", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*part).orderBy("depth", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum(F.length(head) + F.col("length") + len(TURN_END)).over(so_far) - F.col("length") - len(TURN_END)
-    written = F.struct("start", F.concat(head, "text", F.lit(TURN_END)).alias("turn"))
+    written = F.struct("start", F.concat(head, escape(F.col("text")), F.lit(TURN_END)).alias("turn"))
     span = F.when(F.col("role").isin(list(loss_roles)), F.struct("start", "length"))
     return (
-        turns.withColumn("start", start)
-        .groupBy(*branch)
+        turns.withColumn("length", F.length(escape(F.col("text"))))
+        .withColumn("start", start)
+        .groupBy(*part)
         .agg(
             F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("text"),
             F.sort_array(F.collect_list(span)).alias("loss_spans"),
         )
+        .select("branch.*", "part", "n_parts", "text", "loss_spans")
     )
 
 
-def format_trees(messages: DataFrame, paths_per_tree: int = 1, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_trees(
+    messages: DataFrame,
+    paths_per_tree: int = 1,
+    loss_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
     """``format_paths`` of the ``best_paths``, for a table that has the columns of both."""
-    return format_paths(best_paths(messages, paths_per_tree), messages, loss_roles)
+    return format_paths(best_paths(messages, paths_per_tree), messages, loss_roles, turns_per_part)
 
 
 def parsed_turns(formatted: Column) -> Column:

@@ -65,3 +65,33 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     found = read_back(chat.format_paths(chat.best_paths(chat.chain_of_turns(messages)), messages))[1]
     assert (found.turns, found.loss) == (turns, HOSTILE)
     assert found.text.count("<|") == 2 * len(turns)
+
+
+def test_turns_are_linked_across_any_gap_in_their_numbers(spark):
+    numbers = [-(2**40), -1, 0, 7, 2**16 - 1, 2**16, 2**16 + 1, 2**62, None]
+    rows = [(tree, number) for tree in (1, None) for number in numbers] * 2
+    found = chat.chain_of_turns(literal_rows(spark, rows, "tree_id int, message_id long")).drop("score")
+    expected = [(tree, *link) for tree in (1, None) for link in zip(numbers, [None, *numbers])]
+    assert in_order(found.collect()) == in_order(expected)
+
+
+def test_long_conversations_come_in_parts_that_add_up_to_the_whole(spark):
+    roles = "user", "assistant"
+    rows = [(1, n, n - 1, 0.5, roles[n % 2], f"<|{n}") for n in range(11)]
+    rows += [(None, 0, None, None, roles[n % 2], f"one id {n % 3}") for n in range(9)]
+    rows += [(3, n, n - 1, 1.0, roles[n % 2], "just fits") for n in range(4)]
+    messages = literal_rows(spark, rows, MESSAGES).repartition(3)
+    paths = chat.best_paths(messages)
+    cut = chat.format_paths(paths, messages, turns_per_part=4)
+    assert set(cut.select("tree_id", "n_parts").collect()) == {(1, 3), (None, 3), (3, 1)}
+    by_part = [read_back(cut.where(F.col("part") == part)) for part in range(3)]
+    for tree, whole in read_back(chat.format_paths(paths, messages)).items():
+        parts = [found[tree] for found in by_part if tree in found]
+        assert [part.turns for part in parts] == [whole.turns[at : at + 4] for at in range(0, len(whole.turns), 4)]
+        assert "".join(part.text for part in parts) == whole.text
+        assert [text for part in parts for text in part.loss] == whole.loss
+
+
+def test_rows_that_share_an_id_are_ordered_by_their_texts_before_escaping(spark):
+    messages = literal_rows(spark, [(1, 1, None, 0.0, "assistant", text) for text in ("<|", "<a")], MESSAGES)
+    assert read_back(chat.format_trees(messages))[1].loss == ["<a", "<|"]
