@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.updates import adding_up
+from matinee.operators.updates import adding_up, latest_per_key
+from matinee.session import checkpoint
 from matinee.sources.tables import Batch, StoredTable
 
 SALE_KEY = ["cinema_id", "ticket_date", "ticket_type"]
@@ -16,15 +17,30 @@ def sales_totals() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.sum("qty").alias("qty"), F.sum("total_amount").alias("total_amount")]
 
 
+def _daily_totals(postings: DataFrame, n_batches: Column) -> DataFrame:
+    last_posted_at = F.max("posted_at").alias("last_posted_at")
+    by_key = postings.dropna(subset=SALE_KEY).groupBy(*SALE_KEY)
+    return by_key.agg(*sales_totals(), last_posted_at, n_batches.cast("int").alias("n_batches"))
+
+
 def merge_postings(totals: StoredTable, postings: DataFrame, delivery: Batch) -> None:
     """Add all the postings of a delivery to their days, however old, unless the table has taken that delivery.
 
     Deliveries are told apart by name alone, as in ``Batch("2025-01")``, so they may come in any order or come again.
     Only the partitions of the days that they touch are rewritten.
     """
-    changes = (
-        postings.dropna(subset=SALE_KEY)
-        .groupBy(*SALE_KEY)
-        .agg(*sales_totals(), F.max("posted_at").alias("last_posted_at"), F.lit(1).alias("n_batches"))
-    )
-    totals.merge(changes, adding_up(SALE_KEY, last_posted_at=F.greatest), delivery)
+    totals.merge(_daily_totals(postings, F.lit(1)), adding_up(SALE_KEY, last_posted_at=F.greatest), delivery)
+
+
+def recount_short_days(totals: StoredTable, postings: DataFrame, delivery: Column) -> None:
+    """Count again each day that has more rows in ``postings``, the whole history, than in the totals.
+
+    That takes in rows which joined a delivery after it was merged; ``delivery`` says which one a posting belongs to.
+    Finding the days reads only the keys and shuffles only counts. Nothing is written if no day is short.
+    """
+    posted = postings.dropna(subset=SALE_KEY).selectExpr("ticket_date", "1L as n_rows")
+    balance = posted.union(totals.read().selectExpr("ticket_date", "-n_rows"))
+    short = checkpoint(balance.groupBy("ticket_date").agg(F.sum("n_rows").alias("missing")).where("missing > 0"))
+    if not short.isEmpty():
+        recounted = _daily_totals(postings.join(short, "ticket_date", "left_semi"), F.count_distinct(delivery))
+        totals.merge(recounted, lambda old, new: latest_per_key(old.unionByName(new), SALE_KEY, ["n_rows"]))

@@ -16,7 +16,7 @@ from matinee.functions.strings import label_of
 from matinee.operators.calendar import Period, calendar, holiday_flag, put_on_calendar, recent
 from matinee.operators.distribution import cached, lookup_join, spread
 from matinee.operators.pricing import amount_to_units, fill_missing_amounts, scale_by_rules
-from matinee.operators.totals import SALE_KEY, merge_postings, sales_totals
+from matinee.operators.totals import SALE_KEY, merge_postings, recount_short_days, sales_totals
 from matinee.plans.chain import CALENDAR, CALENDAR_DAYS, CALENDAR_START, REPORT_DAY, Workspace, publish
 from matinee.sources.inputs import literal_rows
 from matinee.sources.schemas import CALENDAR_TABLE, bind_by_position
@@ -159,11 +159,13 @@ def daily_totals_incremental_merge(
     """Merge the postings into ``daily_totals``, in batches cut by posting time at the ``deliveries``.
 
     Each batch is recorded under its span of time and its last posting. So a later run with the same ``output_dir``
-    and ``deliveries`` takes the batches that were missing, and what each of the others has gained at its end.
+    and ``deliveries`` takes the batches that were missing, and what each of the others has gained at its end. Where
+    a posting has turned up with an earlier time than that, its day is counted again.
     """
     space = Workspace(spark, data_dir, output_dir)
     totals, sales = space.table("daily_totals", by_month("ticket_date")), space.input("ticket_sales")
     microsecond = F.expr("(posted_at - timestamp_ntz'0001-01-01') div interval '0.000001' second")
+    is_later_run = totals.exists()
     for opens, closes in pairwise([None, *sorted(deliveries), None]):
         name, postings = f"posted from {opens or 'the start'} to {closes or 'the end'}", sales
         if opens:
@@ -173,6 +175,8 @@ def daily_totals_incremental_merge(
         if (taken := totals.last_batch(name)) is not None:
             postings = postings.where(microsecond > taken)
         merge_postings(totals, postings, Batch(name, postings.agg(F.max(microsecond)).first()[0] or 0))
+    if is_later_run:
+        recount_short_days(totals, sales, F.array(*(F.col("posted_at") >= day for day in deliveries)))
     return totals.read()
 
 

@@ -57,6 +57,17 @@ def test_a_later_run_adds_only_what_has_been_posted_since(spark, awkward_dir, tm
     assert_same_rows(merge(spark, awkward_dir, str(tmp_path)).drop("n_batches"), duck(awkward_dir), expected)
 
 
+def test_postings_that_turn_up_with_an_earlier_time_are_counted(spark, awkward_dir, tmp_path_factory, tmp_path):
+    newest_first = sorted(awkward_tables()["ticket_sales"], key=lambda row: row[-1], reverse=True)
+    partial_dir = write_tables(tmp_path_factory.mktemp("partial"), {"ticket_sales": newest_first[::2]})
+    merge = jobs()["daily_totals_incremental_merge"]
+    merge(spark, partial_dir, str(tmp_path))
+    caught_up, unchanged = (merge(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    expected = f"select * exclude (n_batches) from ({equivalent_sql('daily_totals_incremental_merge')})"
+    assert_same_rows(caught_up.drop("n_batches"), duck(awkward_dir), expected)
+    assert sorted(unchanged.inputFiles()) == sorted(caught_up.inputFiles())
+
+
 def test_a_later_search_embeds_no_review_twice(spark, awkward_dir, tmp_path):
     first, second = (tuples(jobs()["review_semantic_search"](spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert first == second
