@@ -3,8 +3,13 @@
 Toxic documents go first. Of what is left, one document stays for each text and then one for each group of near
 copies. Documents that contain a benchmark item go too, and the rest is packed. Every stage is written to the shared
 folder, and the next one reads it from there.
+
+``python corpus_pipeline.py DATA_DIR OUTPUT_DIR`` keeps the table of every stage, and can be started again after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.llm import jobs
@@ -15,7 +20,8 @@ from matinee.llm.packing import pack
 from matinee.llm.scratch import scratch_tables, stored
 from matinee.llm.tokenization import tokenizer_file
 from matinee.llm.toxicity import reject
-from matinee.session import new_shared_folder
+from matinee.session import build_session, new_shared_folder
+from matinee.sources.tables import StoredTable
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +66,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def resume(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, StoredTable]:
+    """Run the stages that ``output_dir`` does not hold yet, and return the table of every stage by its name.
+
+    A stage counts as done once its whole table is written. An output folder belongs to one corpus; a changed corpus
+    needs a new one.
+    """
+    docs, tables = jobs.read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = tables[name] = StoredTable(spark, f"{output_dir}/{name}")
+        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where the table of each stage is kept")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, table in resume(spark, options.data_dir, options.output_dir).items():
+        print(f"{name}: {table.read().count():,} rows in", *table.folders())
+
+
+if __name__ == "__main__":
+    main()
