@@ -73,6 +73,22 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, small_dir):
     assert in_order(firsts.select("doc_id").collect()) == in_order(docs.select("doc_id").collect())
 
 
+def test_a_pipeline_that_was_stopped_in_a_write_goes_on_from_there(spark, tiny_dir, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, data_dir):
+        return docs.where("assert_true(doc_id is null, 'stopped') is null")
+
+    stages, broken = corpus_pipeline.STAGES, [(name, failing) for name, _ in corpus_pipeline.STAGES]
+    expected = in_order(corpus_pipeline.run(spark, tiny_dir).collect())
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, tiny_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    corpus_pipeline.main([tiny_dir, str(tmp_path)])
+    assert f"packing: {len(expected):,} rows" in capsys.readouterr().out
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+    assert in_order(corpus_pipeline.resume(spark, tiny_dir, str(tmp_path))["packing"].read().collect()) == expected
+
+
 def test_scratch_tables_go_at_the_end_of_their_block_and_stored_ones_stay(spark):
     with scratch_tables(spark) as store:
         passing = store(spark.range(1).coalesce(1))
