@@ -20,6 +20,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 1_000
 
 _STRETCH_BITS = 16
+_CHUNK_CHARS = 512
 
 
 def escape(text: Column) -> Column:
@@ -166,5 +167,16 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """The original text in each of the spans of a formatted conversation."""
-    return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    """The original text in each of the spans of a formatted conversation.
+
+    Finding a code point in UTF-8 means counting from the start. So the text is cut into chunks once, and each span
+    is taken from the few that it lies in.
+    """
+
+    def text_of(span: Column, chunks: Column) -> Column:
+        first, skipped = F.floor(span["start"] / _CHUNK_CHARS), span["start"] % _CHUNK_CHARS
+        around = F.array_join(F.slice(chunks, first + 1, F.ceil((skipped + span["length"]) / _CHUNK_CHARS)), "")
+        return unescape(F.substr(around, skipped + 1, span["length"]))
+
+    cut_once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0))
+    return F.transform(cut_once, lambda chunks: F.transform(loss_spans, lambda span: text_of(span, chunks)))[0]

@@ -95,3 +95,11 @@ def test_long_conversations_come_in_parts_that_add_up_to_the_whole(spark):
 def test_rows_that_share_an_id_are_ordered_by_their_texts_before_escaping(spark):
     messages = literal_rows(spark, [(1, 1, None, 0.0, "assistant", text) for text in ("<|", "<a")], MESSAGES)
     assert read_back(chat.format_trees(messages))[1].loss == ["<a", "<|"]
+
+
+def test_spans_count_code_points_wherever_they_start(spark):
+    text = "".join(random.Random(7).choices("aé€🍿\r\n", k=2_048))
+    spans = [(start, length) for start in (0, 511, 512, 1_023) for length in (0, 1, 512, 1_025)] + [(2_048, 0)]
+    rows = literal_rows(spark, [(text, spans)], "text string, spans array<struct<start: long, length: int>>")
+    found = rows.select(chat.texts_under_loss(F.col("text"), F.col("spans"))).first()[0]
+    assert found == [text[start : start + length] for start, length in spans]
