@@ -93,17 +93,41 @@ def best_paths(replies: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         return stored(chosen.selectExpr(*columns, "top - height as depth"))
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. The turns of a ``branch`` that needs several are put in order by many tasks."""
-    whole = {"part": F.expr("0L"), "n_parts": F.expr("1L")}
-    if (long := oversized_groups(turns, "branch", turns_per_part)) is None:
-        return turns.withColumns(whole)
-    ordered, _ = numbered(turns.join(long, "branch"), "branch", "depth", "role", "text")
-    openings = stored(ordered.groupBy("branch").agg(F.min("position").alias("opening")))
-    cut = lookup_join(ordered, openings, ["branch"]).selectExpr(
-        *turns.columns, f"(position - opening) div {turns_per_part} as part", "n_shares as n_parts"
+def _turns_of_small_trees(places: DataFrame, said: DataFrame) -> DataFrame:
+    """Each message at its places. The join is by tree alone, so the texts already lie where they are put together."""
+    listed = places.groupBy("tree").agg(F.collect_list(F.struct(*places.drop("tree").columns)).alias("places"))
+    own = F.inline(F.filter("places", lambda place: place["message"] == F.col("message")))
+    return said.join(listed, "tree").select("tree", own, "role", "text", F.expr("0L part"), F.expr("1L n_parts"))
+
+
+def _turns_of_large_trees(places: DataFrame, said: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each message at its places, with its ``part`` of ``n_parts``. Many tasks share the ordering of one branch."""
+    branch = ["tree", "branch_rank"]
+    ordered, _ = numbered(places.join(said, ["tree", "message"]), *branch, "depth", "role", "text")
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    extents = stored(ordered.groupBy(*branch).agg(F.min("position").alias("opening"), n_parts))
+    part = F.expr(f"(position - opening) div {turns_per_part}")
+    return lookup_join(ordered, extents, branch).withColumn("part", part)
+
+
+def _formatted(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    """The ``text`` and the ``loss_spans`` of each part."""
+    part = ["tree", "branch_rank", "part"]
+    head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
+    so_far = Window.partitionBy(*part).orderBy("depth", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.sum(F.length(head) + F.col("length") + len(TURN_END)).over(so_far) - F.col("length") - len(TURN_END)
+    written = F.struct("start", F.concat(head, escape(F.col("text")), F.lit(TURN_END)).alias("turn"))
+    span = F.when(F.col("role").isin(list(loss_roles)), F.struct("start", "length"))
+    return (
+        turns.withColumn("length", F.length(escape(F.col("text"))))
+        .withColumn("start", start)
+        .groupBy(*part, "branch_score", "leaf_id", "n_parts")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("text"),
+            F.sort_array(F.collect_list(span)).alias("loss_spans"),
+        )
+        .select("tree.tree_id", "branch_rank", "branch_score", "leaf_id", "part", "n_parts", "text", "loss_spans")
     )
-    return turns.join(long, "branch", "left_anti").withColumns(whole).unionByName(cut)
 
 
 def format_paths(
@@ -124,26 +148,15 @@ def format_paths(
     """
     if turns_per_part < 1:
         raise ValueError("A part needs room for at least one turn.")
-    branch = F.struct("tree_id", "branch_rank", "branch_score", "leaf_id").alias("branch")
-    node = _node("message_id").alias("node")
-    said = messages.select(node, text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    turns = _with_parts(paths.select(node, branch, "depth").join(said, "node").drop("node"), turns_per_part)
-    part = ["branch", "part", "n_parts"]
-    head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    so_far = Window.partitionBy(*part).orderBy("depth", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.sum(F.length(head) + F.col("length") + len(TURN_END)).over(so_far) - F.col("length") - len(TURN_END)
-    written = F.struct("start", F.concat(head, escape(F.col("text")), F.lit(TURN_END)).alias("turn"))
-    span = F.when(F.col("role").isin(list(loss_roles)), F.struct("start", "length"))
-    return (
-        turns.withColumn("length", F.length(escape(F.col("text"))))
-        .withColumn("start", start)
-        .groupBy(*part)
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("text"),
-            F.sort_array(F.collect_list(span)).alias("loss_spans"),
-        )
-        .select("branch.*", "part", "n_parts", "text", "loss_spans")
-    )
+    keys = F.struct("tree_id").alias("tree"), F.struct("message_id").alias("message")
+    places = paths.select(*keys, "branch_rank", "branch_score", "leaf_id", "depth")
+    said = messages.select(*keys, text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    large = oversized_groups(places.select("tree").union(said.select("tree")), "tree", turns_per_part)
+    if large is None:
+        return _formatted(_turns_of_small_trees(places, said), loss_roles)
+    whole = _turns_of_small_trees(*(rows.join(large, "tree", "left_anti") for rows in (places, said)))
+    cut = _turns_of_large_trees(*(rows.join(large, "tree", "left_semi") for rows in (places, said)), turns_per_part)
+    return _formatted(whole, loss_roles).union(_formatted(cut, loss_roles))
 
 
 def format_trees(

@@ -80,10 +80,11 @@ def test_long_conversations_come_in_parts_that_add_up_to_the_whole(spark):
     rows = [(1, n, n - 1, 0.5, roles[n % 2], f"<|{n}") for n in range(11)]
     rows += [(None, 0, None, None, roles[n % 2], f"one id {n % 3}") for n in range(9)]
     rows += [(3, n, n - 1, 1.0, roles[n % 2], "just fits") for n in range(4)]
+    rows += [(4, n, n - 1, 1.0, roles[n % 2], "short") for n in range(2)]
     messages = literal_rows(spark, rows, MESSAGES).repartition(3)
     paths = chat.best_paths(messages)
     cut = chat.format_paths(paths, messages, turns_per_part=4)
-    assert set(cut.select("tree_id", "n_parts").collect()) == {(1, 3), (None, 3), (3, 1)}
+    assert set(cut.select("tree_id", "n_parts").collect()) == {(1, 3), (None, 3), (3, 1), (4, 1)}
     by_part = [read_back(cut.where(F.col("part") == part)) for part in range(3)]
     for tree, whole in read_back(chat.format_paths(paths, messages)).items():
         parts = [found[tree] for found in by_part if tree in found]
