@@ -99,3 +99,14 @@ def test_arima_recovers_the_process_that_made_a_series():
     (state,) = arima.fit([Points(None, None, (), 0, 0, DAY, (), value=np.cumsum(change))])
     assert state["ar"] == pytest.approx(0.6, abs=0.03)
     assert state["next_change"] == pytest.approx(0.6 * change[-1] + 0.3 * shocks[-1], abs=0.1)
+
+
+@pytest.mark.parametrize("days", [366, 367, 368])
+def test_a_wandering_series_is_fitted_when_its_last_point_completes_a_year(days):
+    spec = ForecastSpec("ts", "value", features=(), categories=(), method="best")
+    walks = 1_000 + np.random.default_rng(0).normal(0, 5, (10, days)).cumsum(axis=1)
+    states = list(fit_each(spec, [({"ts": np.arange(days) * DAY, "value": walk}, DAY) for walk in walks]))
+    wandering = [(state, walk) for state, walk in zip(states, walks) if state["wander"] > 0.5]
+    assert wandering
+    for state, walk in wandering:
+        assert predict_points(spec, state, {"ts": np.array([days * DAY])})["forecast"] == pytest.approx(walk[-1], 0.03)
