@@ -17,6 +17,8 @@ LIST_LENGTH = 1_000
 ROWS_PER_TASK = 1_000_000
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 _BYTES_PER_COMPUTE_TASK = 4 * 2**20
+_BYTES_PER_HOLDING_TASK = 8 * 2**20
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -40,6 +42,17 @@ def task_count(rows: DataFrame) -> int:
     return min(max(estimated_bytes(rows) // _BYTES_PER_COMPUTE_TASK, cores), most_tasks(rows.sparkSession))
 
 
+def holding_task_count(rows: DataFrame) -> int:
+    """The number of tasks for a stage that holds its rows in memory. It grows with the files behind the rows.
+
+    The estimate of the rows themselves will not do without a limit, since a join multiplies those of its sides.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    sizes = (int(scan.stats().sizeInBytes()) for scan in scans)
+    return max(task_count(rows), sum(size for size in sizes if size < _UNKNOWN_BYTES) // _BYTES_PER_HOLDING_TASK)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work. An input large enough to do so itself is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

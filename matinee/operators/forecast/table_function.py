@@ -12,16 +12,18 @@
 features and gives a model table for ``ModelStore.save``. Both also take ``frequency``, ``method`` and ``on_error``,
 and need no ``series_column`` for a single series. Their results equal those of the DataFrame calls.
 
-Spark packs each series into one array before Python sees it, and hands the arrays over in Arrow batches.
+Spark brings the rows of each series together in one task and hands them over in Arrow batches.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_sco
 from matinee.operators.forecast.members.ensemble import STATE
 from matinee.operators.forecast.spec import MEAN_MONTH, SPEC_KEY, ForecastSpec, Step
 
+_ROWS_PER_ANSWER = 200_000
 _TIME, _COUNT = pa.timestamp("us"), pa.int64()
 _PREDICTION = pa.schema({"ts": _TIME} | dict.fromkeys(("forecast", "lower_bound", "upper_bound"), pa.float64()))
 _PROFILE = pa.schema(
@@ -54,30 +57,83 @@ class _Call(AnalyzeResult):
     answer: Callable[[pa.RecordBatch], list[pa.Array]] | None = None
 
 
+class _Packer:
+    """Makes one row of each group of ``_grouped`` rows, however the group is spread over a task's batches."""
+
+    def __init__(self):
+        self._open, self._arrived = defaultdict(list), Counter()
+        self._whole, self._ends = [], [0]
+
+    def add(self, rows: pa.StructArray) -> Iterator[pa.RecordBatch]:
+        """Take in a batch, and give the whole groups once there are enough to be worked on together."""
+        groups, sizes = rows.field("group_id").to_numpy(), rows.field("group_size").to_numpy()
+        changes = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+        for start, end in pairwise([0, *changes, len(rows)] if len(rows) else []):
+            group = groups[start]
+            self._open[group].append(rows[start:end])
+            self._arrived[group] += end - start
+            if self._arrived[group] == sizes[start]:
+                self._whole += self._open.pop(group)
+                self._ends.append(self._ends[-1] + self._arrived.pop(group))
+        if self._ends[-1] >= _ROWS_PER_ANSWER or len(self._ends) > 8 * tasks.SERIES_PER_BATCH:
+            yield self._pack()
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """Give the groups that are left."""
+        if self._open:
+            raise RuntimeError("The rows of a series did not all reach one task.")
+        if self._whole:
+            yield self._pack()
+
+    def _pack(self) -> pa.RecordBatch:
+        rows, ends = pa.concat_arrays(self._whole), self._ends
+        self._whole, self._ends = [], [0]
+        n_points = np.append(0, rows.field("point").is_valid().to_numpy(zero_copy_only=False).cumsum())
+        points = pa.ListArray.from_arrays(pa.array(n_points[ends], pa.int32()), rows.field("point").drop_null())
+        return pa.RecordBatch.from_struct_array(rows.field("head").drop_null()).append_column("points", points)
+
+
 def _register(spark: SparkSession, name: str, plan: Callable[..., _Call]) -> None:
     """Define a table function. ``plan`` gets the columns of ``input_data`` and the values of the other arguments."""
 
     class Function:
         def __init__(self, call: _Call):
-            self._call = call
+            self._call, self._packer = call, _Packer()
 
         @staticmethod
         def analyze(input_data: AnalyzeArgument, **arguments: AnalyzeArgument) -> _Call:
             return plan(input_data.dataType, **{key: argument.value for key, argument in arguments.items()})
 
         def eval(self, input_data: pa.RecordBatch, **_) -> Iterator[pa.RecordBatch]:
-            if len(packed := pa.RecordBatch.from_struct_array(input_data[0].drop_null())):
-                yield pa.record_batch(self._call.answer(packed), schema=to_arrow_schema(self._call.schema))
+            yield from map(self._answer, self._packer.add(input_data[0]))
+
+        def terminate(self) -> Iterator[pa.RecordBatch]:
+            yield from map(self._answer, self._packer.finish())
+
+        def _answer(self, packed: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.record_batch(self._call.answer(packed), schema=to_arrow_schema(self._call.schema))
 
     # In PySpark 4.1 `arrow_udtf` takes only a fixed result type (SPARK-53286), but the keys here are the caller's.
     spark.udtf.register(name, UserDefinedTableFunction(Function, None, name, PythonEvalType.SQL_ARROW_UDTF, True))
 
 
-def _packed(groups: Sequence[str], **fields: str) -> list[SelectedColumn]:
-    """A struct on one row of each group, and null on the others. In a field, ``{group}`` is the group's window."""
-    window = f"partition by {', '.join(groups)}"
-    listed = ", ".join(f"{sql.replace('{group}', f'({window})')} as {name}" for name, sql in fields.items())
-    return [SelectedColumn(f"if(row_number() over ({window} order by 0) = 1, struct({listed}), null)", "packed")]
+def _grouped(groups: Sequence[str], point: str, **fields: str) -> list[SelectedColumn]:
+    """Each row's ``point`` and its group, and the ``fields`` on one row of the group, whose window is ``{group}``.
+
+    The points are not collected over the window, which would copy the whole array to each of its rows.
+    """
+    window = f"partition by {', '.join(groups)} order by 0"
+    whole = f"({window} rows between unbounded preceding and unbounded following)"
+    listed = ", ".join(f"{sql.replace('{group}', whole)} as {name}" for name, sql in fields.items())
+    # A hash passes over nulls, so it is also told which keys are null.
+    identity = f"xxhash64({', '.join(f'{key}, {key} is null' for key in groups)})"
+    row = f"""struct(
+        max({identity}) over {whole} as group_id,
+        count(*) over {whole} as group_size,
+        if(row_number() over ({window}) = 1, struct({listed}), null) as head,
+        {point} as point
+    )"""
+    return [SelectedColumn(row, "grouped")]
 
 
 def _keys(spec: ForecastSpec, columns: StructType) -> list[StructField]:
@@ -103,12 +159,12 @@ def _training_input(
     target = f"double({quoted(spec.target)})"
     point = history.point(spec, columns.names, f"{target} as value")
     usable = f"{quoted(spec.timestamp)} is not null and abs({target}) < double('inf')"
-    return spec, _packed(
+    return spec, _grouped(
         history.key_fields(spec).values(),
+        f"if({usable}, {point}, null)",
         series=history.series_struct(spec),
         n_rows="count(*) over {group}",
         fingerprint=f"bit_xor(if({usable}, xxhash64({point}), null)) over {{group}}",
-        points=f"collect_list(if({usable}, {point}, null)) over {{group}}",
     )
 
 
@@ -196,11 +252,11 @@ def _plan_scoring(
     z, time = z_score(float(prediction_interval)), quoted(spec.timestamp)
     states = f"(select series as _series, state as _state from {quoted(model_view)})"
     # A series is packed a month at a time, so that no array grows with the rows to predict.
-    select = _packed(
+    select = _grouped(
         [*map(quoted, spec.series), f"trunc({time}, 'month')"],
+        f"if({time} is null, null, {history.point(spec, columns.names)})",
         series=history.series_struct(spec),
         state=f"(select any_value(_state) from {states} where _series = {history.series_struct(spec)})",
-        points=f"collect_list(if({time} is null, null, {history.point(spec, columns.names)})) over {{group}}",
     )
 
     def answer(packed: pa.RecordBatch) -> list[pa.Array]:

@@ -299,3 +299,22 @@ def test_a_bad_spec_is_refused_before_any_work(store, table, change):
 def test_a_model_name_cannot_leave_the_store(store):
     with pytest.raises(ValueError, match="model name"):
         store.load("../elsewhere")
+
+
+def test_sql_trains_and_scores_series_that_span_batches_without_an_array_on_each_row(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = [("a", None), (None, "a"), (None, None), *((f"site {n}", "main") for n in range(20))]
+    sold = [(*key, *row[1:]) for key in keys for row in [*noisy_weeks(str(key), 70), (None, None, 1.0)]]
+    rows = literal_rows(session, sold, "site string, hall string, day date, sold double")
+    rows.createOrReplaceTempView("halls")
+    register_forecast_function(session)
+    trained = session.sql("""select * from forecast_train(input_data => table(halls),
+        series_column => array('site', 'hall'), timestamp_column => 'day', target_column => 'sold')""")
+    store = ModelStore(session, str(tmp_path))
+    publish_model(store.save("in_sql", trained), "in_sql")
+    scored = session.sql("select * from in_sql_predict(input_data => table(halls))")
+    direct = store.train("direct", rows, ForecastSpec("day", "sold", ["site", "hall"]))
+    assert tuples(scored) == tuples(direct.predict(rows))
+    assert "collect_list" not in physical_plan(trained) + physical_plan(scored)
