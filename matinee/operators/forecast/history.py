@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import task_count
+from matinee.operators.distribution import holding_task_count
 from matinee.operators.forecast.spec import MEAN_MONTH, ForecastSpec, Step
 
 MAX_MAGNITUDE = 1e150
@@ -65,21 +65,28 @@ def point(spec: ForecastSpec, columns: Collection[str], *more: str) -> str:
     return f"struct({', '.join([f'cast({quoted(spec.timestamp)} as timestamp_ntz) as ts', *more, *features])})"
 
 
-def one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """``series``, ``ts``, ``value`` and the features, with the number of rows and of usable values behind them."""
+def one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec, n_tasks: int | None = None) -> DataFrame:
+    """``series``, ``ts``, ``value`` and the features, with the number of rows and of usable values behind them.
+
+    With ``n_tasks`` the rows are first shuffled by series into so many tasks, and are reduced there.
+    """
     time, target = quoted(spec.timestamp), quoted(spec.target)
     usable = f"{time} is not null"
     if isinstance(rows.schema[spec.target].dataType, (DoubleType, FloatType)):
         usable += f" and abs({target}) < double('inf')"
     features = encoded_features(spec, rows.columns)
-    reduced = rows.groupBy(*map(quoted, spec.series), time).agg(
+    keys, series = map(quoted, spec.series), series_key(spec)
+    if n_tasks:
+        placed = rows.select(series, F.struct("*").alias("row")).repartition(n_tasks, "series")
+        rows, keys, series = placed.selectExpr("series as _series", "row.*"), ["_series"], F.expr("_series as series")
+    reduced = rows.groupBy(*keys, time).agg(
         F.expr("count(*) as _rows"),
         F.expr(f"count({target}) filter (where {usable}) as _values"),
         F.expr(f"double(sum({target}) filter (where {usable})) as _sum"),
         *(F.expr(f"max({value}) as {name}") for name, value in features.items()),
     )
     return reduced.select(
-        series_key(spec),
+        series,
         F.expr(f"cast({time} as timestamp_ntz) as ts"),
         F.expr("_sum as value"),
         F.expr("_rows as n_rows"),
@@ -125,12 +132,19 @@ def _profile(points: DataFrame, spec: ForecastSpec) -> list[Column]:
     ]
 
 
-def pack_histories(rows: DataFrame, spec: ForecastSpec) -> DataFrame:
+def pack_histories(rows: DataFrame, spec: ForecastSpec, is_reduced: bool = False) -> DataFrame:
     """One row per series with its ``points``, counts and step, and a ``message`` if it cannot be trained.
 
     ``fingerprint`` is a hash of the points that does not depend on their order. ``spec`` must be resolved.
+
+    Rows that are to be summed are reduced before the shuffle, unless ``is_reduced`` says that they hardly repeat.
+    Other rows would not shrink. They would only fill the memory of the large tasks that they come from.
     """
-    points = one_row_per_timestamp(rows, spec).repartition(task_count(rows), "series")
+    n_tasks = holding_task_count(rows)
+    if spec.on_duplicate == "sum" and not is_reduced:
+        points = one_row_per_timestamp(rows, spec).repartition(n_tasks, "series")
+    else:
+        points = one_row_per_timestamp(rows, spec, n_tasks)
     if spec.frequency is None:
         gaps_first = Window.partitionBy("series").orderBy(F.isnotnull("value"), "ts")
         points = points.withColumn("gap", F.col("ts") - F.lag(F.expr("if(value is null, null, ts)")).over(gaps_first))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from matinee.operators import distribution
 from matinee.operators.forecast import Evaluation, ForecastSpec
+from matinee.operators.forecast.history import pack_histories
 from matinee.operators.forecast.training import train
 from matinee.plans import jobs
 from matinee.plans.chain import CALENDAR, SERIES, Workspace
@@ -78,3 +80,34 @@ def test_top_lists_are_cut_within_each_task(spark, tiny_dir, job):
 def test_each_text_function_is_evaluated_once_in_a_nested_statement(spark, tiny_dir):
     plan = plan_of(spark, tiny_dir, "sql_text_functions")
     assert plan.count("zip_with(split(") == 1 and plan.count("ArrowEvalPython") == 1
+
+
+def test_the_tasks_that_pack_series_grow_with_the_input_beyond_the_shuffle_partitions(spark, tmp_path, monkeypatch):
+    sold = spark.range(5_000).selectExpr("id % 50 as site", "date_from_unix_date(int(id div 50)) as day", "id as sold")
+    sold.write.parquet(str(tmp_path / "sold"))
+    rows = spark.read.parquet(str(tmp_path / "sold"))
+    monkeypatch.setattr(distribution, "_BYTES_PER_HOLDING_TASK", 10)
+    packed = pack_histories(rows, ForecastSpec("day", "sold", "site").resolved(rows.schema))
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", physical_plan(packed))
+    assert counts == [str(distribution.estimated_bytes(rows) // 10)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "cinema_forecast_best",
+    ],
+)
+def test_daily_sums_are_not_grouped_again_in_the_tasks_that_made_them(spark, awkward_dir, job, monkeypatch):
+    def stop_with_plan(rows, spec, **options):
+        packed = pack_histories(rows, spec, **options)
+        if "cinema_id" in spec.series:
+            raise InterruptedError(physical_plan(packed))
+        return packed
+
+    for module in ("training", "weight_search"):
+        monkeypatch.setattr(f"matinee.operators.forecast.{module}.pack_histories", stop_with_plan)
+    with pytest.raises(InterruptedError) as stopped:
+        jobs()[job](spark, awkward_dir)
+    after_shuffle, before_shuffle = str(stopped.value).split("Exchange hashpartitioning(series")
+    assert "count(1)" in after_shuffle and "count(1)" not in before_shuffle and "Exchange" not in after_shuffle
