@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
@@ -15,6 +16,8 @@ BROADCAST_BYTES = 10 * 2**20
 BROADCAST_ROWS = 100_000
 LIST_LENGTH = 1_000
 ROWS_PER_TASK = 1_000_000
+_FEWEST_ROWS_PER_RANGE = 20_000
+_MOST_ROWS_PER_RANGE = 500_000
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 _BYTES_PER_COMPUTE_TASK = 4 * 2**20
 _BYTES_PER_HOLDING_TASK = 8 * 2**20
@@ -59,13 +62,28 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_SCAN_TASK else rows
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows shuffled into ranges of ``order``, as many as it takes for each to fit a task's memory.
+
+    Any grouping that includes these columns then needs no shuffle, nor does a write partitioned along the first.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(math.ceil(count / _MOST_ROWS_PER_RANGE), min(count // _FEWEST_ROWS_PER_RANGE, cores), 1)
+    return rows.repartitionByRange(n_ranges, *order)
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, kept for several uses within the block. What a lost executor held is computed again."""
+def cached(rows: DataFrame, as_partitioned: bool = False) -> Iterator[DataFrame]:
+    """The rows, kept for several uses within the block. What a lost executor held is computed again.
+
+    With ``as_partitioned`` they are computed at once, after which Spark knows how they are partitioned.
+    """
     # Adaptive execution does not merge the small partitions of a plan that is cached. A large input keeps its own.
     n_scan_tasks = min(estimated_bytes(rows) // _BYTES_PER_COMPUTE_TASK, 2**31 - 1)
-    kept = rows.coalesce(max(task_count(rows), n_scan_tasks)).persist()
+    kept = (rows if as_partitioned else rows.coalesce(max(task_count(rows), n_scan_tasks))).persist()
     try:
+        if as_partitioned:
+            kept.count()
         yield kept
     finally:
         kept.unpersist()

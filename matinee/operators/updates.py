@@ -8,7 +8,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.distribution import lookup_join
+from matinee.operators.distribution import in_ranges, lookup_join
+from matinee.session import checkpoint
 
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -61,3 +62,19 @@ def adding_up(keys: Sequence[str], **rules: Callable) -> Callable[[DataFrame, Da
         return joined.select(*(name if name in keys else merged(name, kind) for name, kind in changes.dtypes))
 
     return combine
+
+
+def adding_up_in_ranges(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The merge of ``adding_up`` for changes that lie ``in_ranges`` of the keys, as its result then does.
+
+    The first key must have few values, as a date has. Changes with one that no stored row has are not shuffled.
+    """
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        known = F.broadcast(checkpoint(stored.select(keys[0]).distinct()))
+        may_match, fresh = (changes.join(known, keys[0], how) for how in ("left_semi", "left_anti"))
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in changes.dtypes if name not in keys)
+        added = in_ranges(stored.unionByName(may_match), keys).groupBy(*keys).agg(*sums)
+        return fresh.unionByName(added).select(*changes.columns)
+
+    return combine

@@ -71,6 +71,9 @@ class StoredTable:
     ``partition_by`` is a SQL expression with few distinct values, such as ``by_month("ticket_date")``.
     A merge then reads and rewrites only the partitions that its rows fall in. A table keeps its partitioning
     until it is replaced. ``rows_per_file`` limits the size of the files, if it is not 0.
+
+    A write shuffles its rows by partition. With ``rebalance=False`` it does not, and each task writes one file for
+    every partition that it has rows of.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int = 0):
@@ -127,7 +130,7 @@ class StoredTable:
         committed = self._commit(version, changed, dropping=version.folders, notes=notes)
         return self._rows(replace(committed, schema=changed.schema.jsonValue()))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Add rows. A batch that the table holds is ignored.
 
         Old rows are rewritten only to gather a partition that many appends have scattered.
@@ -135,7 +138,7 @@ class StoredTable:
         version = self._current()
         if version.holds(batch):
             return
-        version = self._commit(version, rows, batch=batch)
+        version = self._commit(version, rows, batch=batch, rebalance=rebalance)
         if scattered := [name for name, folders in version.folders.items() if len(folders) > MAX_APPENDS]:
             self._commit(version, self._rows(version, scattered), dropping=scattered)
 
@@ -144,6 +147,7 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``.
 
@@ -154,9 +158,10 @@ class StoredTable:
         if version.holds(batch):
             return
         if version.number == 0:
-            self._commit(version, combine(changes.limit(0), changes), batch=batch)
+            self._commit(version, combine(changes.limit(0), changes), batch=batch, rebalance=rebalance)
         elif touched := version.partitions_of(changes):
-            self._commit(version, combine(self._rows(version, touched), changes), dropping=touched, batch=batch)
+            merged = combine(self._rows(version, touched), changes)
+            self._commit(version, merged, dropping=touched, batch=batch, rebalance=rebalance)
 
     def folders(self) -> list[str]:
         """The folders of plain Parquet files that make up the table now, for readers other than this class."""
@@ -193,15 +198,17 @@ class StoredTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, layout: _Version) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: _Version, rebalance: bool) -> dict[str, str]:
         """Write the rows to a new folder, and tell where each partition went."""
         name = uuid.uuid4().hex
         path = f"{self.path}/data/{name}"
         if layout.partition_by is None:
             rows.write.options(**self._options).parquet(path)
             return {_NO_VALUE: name}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        labelled = rows.withColumn(_PARTITION, layout.partition()).hint("rebalance", _PARTITION)
+        labelled = rows.withColumn(_PARTITION, layout.partition())
+        if rebalance:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            labelled = labelled.hint("rebalance", _PARTITION)
         labelled.write.options(**self._options).partitionBy(_PARTITION).parquet(path)
         written = (folder for folder in list_folder(self.spark, path) if folder.startswith(f"{_PARTITION}="))
         return {unquote(folder.partition("=")[2]): f"{name}/{folder}" for folder in written}
@@ -213,12 +220,13 @@ class StoredTable:
         dropping: Collection[str] = (),
         batch: Batch | None = None,
         notes: Collection[str] = (),
+        rebalance: bool = True,
     ) -> _Version:
         schema = rows.drop(*notes).schema
         folders = {partition: kept for partition, kept in base.folders.items() if partition not in dropping}
         if folders and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
             raise ValueError(f"Rows of {schema.simpleString()} do not fit the table at {self.path}.")
-        for partition, folder in self._write(rows, base).items():
+        for partition, folder in self._write(rows, base, rebalance).items():
             folders[partition] = [*folders.get(partition, []), folder]
         batches = base.batches | ({batch.source: batch.number} if batch else {})
         version = replace(base, number=base.number + 1, schema=schema.jsonValue(), folders=folders, batches=batches)

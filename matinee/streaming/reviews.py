@@ -58,7 +58,7 @@ def apply_offer_edits(reviews: StoredTable, seen: StoredTable) -> BatchHandler:
         winners = latest_per_key(edits, ["review_id"], ["edited_at", "edit_id"], n_edits=F.count("*"))
         reviews.merge(winners, keep_later, batch)
 
-    return once_each(seen, "edited_at", apply)
+    return once_each(seen, "edited_at", apply, ["edited_at", "edit_id"])
 
 
 def keep_sentiment_windows(windows: StoredTable, days: int = 7) -> BatchHandler:

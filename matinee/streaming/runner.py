@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from matinee.operators.distribution import cached
+from matinee.operators.distribution import cached, in_ranges
 from matinee.sources.tables import Batch, StoredTable
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -53,11 +53,12 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, every: str |
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def once_each(seen: StoredTable, time: str, handle: BatchHandler) -> BatchHandler:
+def once_each(seen: StoredTable, time: str, handle: BatchHandler, order: Sequence[str] = ()) -> BatchHandler:
     """Pass on only the rows that have not come before, however long ago; null equals null.
 
     Copies have the same ``time``, which is never null, so only the span of the batch is searched for them.
     ``seen`` takes a batch last, so a stop in between finds the same rows new when the batch comes again.
+    The rows are shuffled once, into ranges of ``order``, whose first column should rise roughly with ``time``.
     """
 
     def handle_new(rows: DataFrame, batch: Batch) -> None:
@@ -68,9 +69,9 @@ def once_each(seen: StoredTable, time: str, handle: BatchHandler) -> BatchHandle
             span = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
             in_span = F.col(time).between(*(F.lit(end).cast(rows.schema[time].dataType) for end in span))
             marked = marked.union(seen.read(near=rows).where(in_span).withColumn("_is_new", F.lit(False)))
-        verdicts = marked.groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
-        with cached(verdicts.where("_is_new").drop("_is_new")) as new:
+        verdicts = in_ranges(marked, order or [time]).groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
+        with cached(verdicts.where("_is_new").drop("_is_new"), as_partitioned=True) as new:
             handle(new, batch)
-            seen.append(new, batch)
+            seen.append(new, batch, rebalance=False)
 
     return handle_new

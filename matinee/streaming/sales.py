@@ -9,11 +9,12 @@ from matinee.functions.numbers import is_finite
 from matinee.operators.accuracy import PREDICTION_KEY, SALES_DAY, with_sales_day
 from matinee.operators.distribution import cached
 from matinee.operators.series import to_series
-from matinee.operators.updates import adding_up, latest_per_key
+from matinee.operators.updates import adding_up, adding_up_in_ranges, latest_per_key
 from matinee.sources.tables import Batch, StoredTable
 from matinee.streaming.runner import BatchHandler, once_each
 
 LATE_AFTER_DAYS = 2
+_DAY_FIRST = ["ticket_date", "cinema_id", "ticket_type"]
 
 
 def keep_daily_totals(totals: StoredTable, seen: StoredTable) -> BatchHandler:
@@ -30,9 +31,9 @@ def keep_daily_totals(totals: StoredTable, seen: StoredTable) -> BatchHandler:
                 F.expr(f"count_if(datediff(date(posted_at), ticket_date) >= {LATE_AFTER_DAYS}) as n_late"),
             )
         )
-        totals.merge(changes, adding_up(SALES_DAY), batch)
+        totals.merge(changes, adding_up_in_ranges(_DAY_FIRST), batch, rebalance=False)
 
-    return once_each(seen, "posted_at", add)
+    return once_each(seen, "posted_at", add, _DAY_FIRST)
 
 
 def latest_intervals(predictions: DataFrame) -> DataFrame:

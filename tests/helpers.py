@@ -83,6 +83,20 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, work):
+    """How many rows the jobs that ``work`` starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(one).shuffleWriteRecords() for one in stages if tracker.getStageInfo(one))
+
+
 def per_row(answer, log=None):
     """A model that answers row by row, and notes every batch it is sent in the folder ``log``."""
 

@@ -1,16 +1,17 @@
 """The streaming jobs on a live folder, batch by batch."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
+from matinee.operators import distribution
 from matinee.sources.inputs import literal_rows
 from matinee.sources.schemas import INPUT_SCHEMAS
-from matinee.sources.tables import StoredTable, by_hash, by_month
+from matinee.sources.tables import Batch, StoredTable, by_hash, by_month
 from matinee.streaming import reviews, sales
 from matinee.streaming.runner import read_stream, replay, start
-from tests.helpers import tuples
+from tests.helpers import shuffled_rows, tuples
 
 DAY = date(2024, 6, 1)
 
@@ -79,3 +80,28 @@ def test_an_older_edit_that_arrives_later_only_counts(spark, table, deliver, tmp
     edited = stored.read().select("review_id", "offer", "edit_id", "n_edits")
     assert tuples(edited) == [(1, None, 8, 2), (2, "untouched", None, 0)]
     assert len(before) == 2 and len(before & set(stored.folders())) == 1
+
+
+def postings_on(spark, days, qty):
+    """One posting for each of ten cinemas on each of the days, which count from ``DAY``."""
+    dates = [DAY + timedelta(day) for day in days]
+    rows = [(cinema, day, *posting(qty, day)[2:]) for day in dates for cinema in range(10)]
+    return literal_rows(spark, rows, INPUT_SCHEMAS["ticket_sales"])
+
+
+def test_the_postings_of_new_days_are_shuffled_once(spark, table):
+    totals = table("totals", "ticket_date")
+    handle = sales.keep_daily_totals(totals, table("seen", "posted_at"))
+    handle(postings_on(spark, range(-5, 0), 1), Batch("till", 0))
+    assert 1_000 <= shuffled_rows(spark, lambda: handle(postings_on(spark, range(100), 1), Batch("till", 1))) < 1_200
+    assert totals.read().count() == 1_050
+
+
+def test_overlapping_batches_add_up_over_many_ranges(spark, table, monkeypatch):
+    monkeypatch.setattr(distribution, "_MOST_ROWS_PER_RANGE", 130)
+    totals = table("totals", "ticket_date")
+    handle = sales.keep_daily_totals(totals, table("seen", "posted_at"))
+    for number, (days, qty) in enumerate([(range(20, 40), 1), (range(60), 2), (range(30, 50), 1)]):
+        handle(postings_on(spark, days, qty), Batch("till", number))
+    expected = [(cinema, DAY + timedelta(day), 2 + (20 <= day < 50)) for cinema in range(10) for day in range(60)]
+    assert tuples(totals.read().select("cinema_id", "ticket_date", "qty")) == expected
