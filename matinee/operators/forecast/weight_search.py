@@ -45,7 +45,7 @@ def search_smoothing_weights(
     tried = F.arrow_udf(try_weights, f"array<struct<{', '.join(f'{name}: double' for name in _TRIAL)}>>")
     spec = ForecastSpec(day, target, keys, features=(), frequency="1 day", on_duplicate="sum")
     return (
-        pack_histories(observed, spec.resolved(observed.schema))
+        pack_histories(observed, spec.resolved(observed.schema), is_reduced=True)
         .where("message is null")
         .select("series", tried("points").alias("trials"))
         .selectExpr("series", f"filter(trials, one -> one.sse <= {1 + _TIE}d * array_min(trials.sse))[0] as best")
