@@ -2,7 +2,8 @@
 
 Each step finds what is due, does only that, and rewrites only the partitions in which something changed. A step
 with nothing to do calls no model and writes nothing. Failed calls go to a table of ``review_id``, ``stage`` and
-``error``, and their reviews stay due.
+``error``, and their reviews stay due. Merged reviews are written by the tasks that merged them, since their texts
+make up most of what would be shuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def note_failures(failures: StoredTable, attempts: DataFrame, batch: Batch | Non
 def write_by_id(reviews: StoredTable, changed: DataFrame, *columns: str) -> None:
     """Write some columns of the ``changed`` reviews, whose other columns say where they lie, into the table."""
     updates = changed.select("review_id", *columns)
-    reviews.merge(changed, lambda stored, _: update_by_key(stored, updates, ["review_id"]))
+    reviews.merge(changed, lambda stored, _: update_by_key(stored, updates, ["review_id"]), rebalance=False)
 
 
 def take_in_feed(archive: StoredTable, feed: DataFrame, queue: StoredTable | None = None) -> DataFrame:
@@ -38,16 +39,18 @@ def take_in_feed(archive: StoredTable, feed: DataFrame, queue: StoredTable | Non
     """
     before = checkpoint(archive.read().join(feed, "review_id", "left_semi"))
     merged = checkpoint(merge_feed(before, feed))
-    new = merged.select(*before.columns).subtract(before)
+    inserted = merged.where("merge_action = 'inserted'").select(*before.columns)
+    revised = checkpoint(merged.where("merge_action != 'inserted'").select(*before.columns).subtract(before))
+    new = inserted.union(revised)
     new_texts = merged.where("merge_action in ('inserted', 'rewritten')").select("review_id")
     if queue and not (queue.exists() and new_texts.isEmpty()):
         queue.append(new_texts)
 
     def replace_rows(stored: DataFrame, _: DataFrame) -> DataFrame:
-        return stored.join(new, "review_id", "left_anti").unionByName(new)
+        return stored.join(revised, "review_id", "left_anti").unionByName(new)
 
     # A review whose date changed leaves one partition and enters another.
-    archive.merge(new.unionByName(before.join(new, "review_id", "left_semi")), replace_rows)
+    archive.merge(new.unionByName(before.join(revised, "review_id", "left_semi")), replace_rows, rebalance=False)
     return merged.select("review_id", "merge_action")
 
 
@@ -82,7 +85,8 @@ def write_missing_offers(
     if not (drafts.exists() and written.isEmpty()):
         drafts.append(written)
     note_failures(failures, attempts)
-    offered = pending.join(drafts.read(), key)
-    offered = checkpoint(offered.select(*reviews.read().columns, "discount_percent", "code_epoch"))
-    write_by_id(reviews, offered, "offer")
-    return offered
+    placed = dict.fromkeys(["review_id", "offer", *reviews.placing_columns()])
+    chosen = checkpoint(pending.join(drafts.read(), key).select(*placed))
+    write_by_id(reviews, chosen, "offer")
+    offered = prompted.drop("offer").join(chosen.select("review_id", "offer"), "review_id")
+    return offered.select(*reviews.read().columns, "discount_percent", "code_epoch")

@@ -95,6 +95,12 @@ class StoredTable:
         """The number of the latest batch taken from a source, if any."""
         return self._current().batches.get(source)
 
+    def placing_columns(self) -> list[str]:
+        """The columns whose names occur in the partitioning. They are enough to say where a row lies."""
+        version = self._existing()
+        expression = (version.partition_by or "").lower()
+        return [name for name in StructType.fromJson(version.schema).names if name.lower() in expression]
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, which later writes do not change.
 

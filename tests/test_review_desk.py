@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from matinee.operators.review_desk import take_in_feed
 from matinee.operators.reviews import Enricher
 from matinee.plans import equivalent_sql, offers, reviews, streams, text
 from matinee.plans.chain import Workspace
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import assert_same_keys, calls, duck, per_row, scalar, stopping_at_commit, tuples
+from tests.helpers import assert_same_keys, calls, duck, per_row, scalar, shuffled_rows, stopping_at_commit, tuples
 
 DERIVED_OR_NOT = "list_distinct([review_en is not null, sentiment is not null, review_en_summary is not null])"
 
@@ -101,3 +102,13 @@ def test_a_search_follows_rewritten_and_removed_reviews_and_a_change_of_model(sp
     rewritten = ["Lovely foyer.", "Stale popcorn.", "Stale popcorn and flat cola."]
     assert search(rewritten) == [1, 2]
     assert search(rewritten, per_row(lambda one: [float("cola" not in one)] + [0.0] * 767)) == [0, 1]
+
+
+def test_new_reviews_are_not_shuffled_to_be_compared_or_written(spark, awkward_dir, tmp_path):
+    space = Workspace(spark, awkward_dir, str(tmp_path))
+    one = space.input("customer_reviews").limit(1).drop("review_id")
+    one.selectExpr("explode(sequence(1000001L, 1002000L)) as review_id", "*").write.parquet(str(tmp_path / "feed"))
+    archive, feed = space.archive(), spark.read.parquet(str(tmp_path / "feed"))
+    n_before = archive.read().count()
+    assert 0 < shuffled_rows(spark, lambda: take_in_feed(archive, feed)) < 2 * 2_000 + 100
+    assert archive.read().count() == n_before + 2_000
