@@ -105,6 +105,7 @@ def test_the_tasks_that_pack_series_grow_with_the_input_beyond_the_shuffle_parti
         "forecast_backtest",
         "forecast_at_own_step",
         "smoothing_weight_search",
+        "kiosk_demand_forecast",
     ],
 )
 def test_daily_sums_are_not_grouped_again_in_the_tasks_that_made_them(spark, awkward_dir, job, monkeypatch):
