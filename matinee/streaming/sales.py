@@ -10,6 +10,7 @@ from matinee.operators.accuracy import PREDICTION_KEY, SALES_DAY, with_sales_day
 from matinee.operators.distribution import cached
 from matinee.operators.series import to_series
 from matinee.operators.updates import adding_up, adding_up_in_ranges, latest_per_key
+from matinee.session import checkpoint
 from matinee.sources.tables import Batch, StoredTable
 from matinee.streaming.runner import BatchHandler, once_each
 
@@ -45,7 +46,8 @@ def latest_intervals(predictions: DataFrame) -> DataFrame:
 def watch_intervals(intervals: StoredTable, actuals: StoredTable, alerts: StoredTable) -> BatchHandler:
     """Keep ``alerts`` for the days whose running ``actuals`` lie outside the stored ``latest_intervals``.
 
-    Every day that a batch touches is checked afresh, so late sales add, update and withdraw alerts.
+    Every day that a batch touches is checked afresh, so late sales add, update and withdraw alerts. Postings and
+    intervals are shuffled only for the dates that have both.
     """
     direction = "case when actual < lower_bound then 'below' when actual > upper_bound then 'above' end as direction"
 
@@ -53,14 +55,18 @@ def watch_intervals(intervals: StoredTable, actuals: StoredTable, alerts: Stored
         return stored.join(verdicts, PREDICTION_KEY, "left_anti").unionByName(verdicts.where("direction is not null"))
 
     def check(postings: DataFrame, batch: Batch) -> None:
-        watched = intervals.read(near=postings)
-        daily = to_series(postings, SALES_DAY[:2], "ticket_date", "qty")
+        nearby = intervals.read(near=postings)
+        posted_dates, watched_dates = (rows.select("ticket_date").distinct() for rows in (postings, nearby))
+        dates = F.broadcast(checkpoint(posted_dates.join(watched_dates, "ticket_date", "left_semi")))
+        watched = nearby.join(dates, "ticket_date", "left_semi")
+        daily = to_series(postings.join(dates, "ticket_date", "left_semi"), SALES_DAY[:2], "ticket_date", "qty")
         with cached(daily.join(watched, SALES_DAY, "left_semi")) as sold:
             actuals.merge(sold.withColumnRenamed("qty", "actual"), adding_up(SALES_DAY), batch)
             running = actuals.read(near=sold).join(sold, SALES_DAY, "left_semi")
             verdicts = watched.join(running, SALES_DAY).selectExpr(
                 *PREDICTION_KEY, "issued_on", "actual", "lower_bound", "upper_bound", direction
             )
-            alerts.merge(verdicts, replace_verdicts, batch)
+            with cached(verdicts) as checked:
+                alerts.merge(checked, replace_verdicts, batch)
 
     return check

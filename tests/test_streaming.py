@@ -105,3 +105,14 @@ def test_overlapping_batches_add_up_over_many_ranges(spark, table, monkeypatch):
         handle(postings_on(spark, days, qty), Batch("till", number))
     expected = [(cinema, DAY + timedelta(day), 2 + (20 <= day < 50)) for cinema in range(10) for day in range(60)]
     assert tuples(totals.read().select("cinema_id", "ticket_date", "qty")) == expected
+
+
+def test_postings_of_dates_without_an_interval_are_not_shuffled(spark, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    run = (1, '"Adult"', datetime(2024, 6, 1), None, 10.0, 20.0, "m", date(2024, 5, 1))
+    intervals, alerts = table("intervals", "ticket_date"), table("alerts", "ts")
+    intervals.replace(sales.latest_intervals(literal_rows(spark, [run], INPUT_SCHEMAS["past_predictions"])))
+    handle = sales.watch_intervals(intervals, table("actuals", "ticket_date"), alerts)
+    assert 0 < shuffled_rows(spark, lambda: handle(postings_on(session, range(200), 4), Batch("till"))) < 500
+    assert tuples(alerts.read().select("actual", "direction")) == [(4, "below")]
