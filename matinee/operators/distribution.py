@@ -46,14 +46,14 @@ def task_count(rows: DataFrame) -> int:
 
 
 def holding_task_count(rows: DataFrame) -> int:
-    """The number of tasks for a stage that holds its rows in memory. It grows with the files behind the rows.
+    """The fewest tasks that a stage needs to hold its rows in memory. It grows with the files behind the rows.
 
     The estimate of the rows themselves will not do without a limit, since a join multiplies those of its sides.
     """
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
     sizes = (int(scan.stats().sizeInBytes()) for scan in scans)
-    return max(task_count(rows), sum(size for size in sizes if size < _UNKNOWN_BYTES) // _BYTES_PER_HOLDING_TASK)
+    return max(sum(size for size in sizes if size < _UNKNOWN_BYTES) // _BYTES_PER_HOLDING_TASK, 1)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.calendar import Period
-from matinee.operators.distribution import holding_task_count
+from matinee.operators.distribution import holding_task_count, task_count
 
 
 def to_series(rows: DataFrame, keys: Sequence[str], time: str, target: str) -> DataFrame:
@@ -35,7 +35,7 @@ def densify(observed: DataFrame, series: DataFrame, day: str, period: Period) ->
         observed.where(period.holds(day))
         .unionByName(series.withColumn(day, F.lit(eve)), allowMissingColumns=True)
         # Adaptive execution would size the tasks by the observed rows, not by the days that they generate.
-        .repartition(holding_task_count(observed), *keys)
+        .repartition(max(task_count(observed), holding_task_count(observed)), *keys)
         .withColumn("_is_listed", F.first(day).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) == eve)
         .withColumn("_run_end", F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), F.lit(period.last)))
         .where("_is_listed")
