@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ _BYTES_PER_SCAN_TASK = 128 * 2**20
 _BYTES_PER_COMPUTE_TASK = 4 * 2**20
 _BYTES_PER_HOLDING_TASK = 8 * 2**20
 _UNKNOWN_BYTES = 2**63 - 1
+_KEY_BUCKETS = 64
+_PROBES_PER_TASK = 1_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,11 +52,49 @@ def holding_task_count(rows: DataFrame) -> int:
     """The fewest tasks that a stage needs to hold its rows in memory. It grows with the files behind the rows.
 
     The estimate of the rows themselves will not do without a limit, since a join multiplies those of its sides.
+    Files may hold a row in a byte, so rows that were already shuffled into more tasks keep that many.
     """
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    sizes = (int(scan.stats().sizeInBytes()) for scan in scans)
-    return max(sum(size for size in sizes if size < _UNKNOWN_BYTES) // _BYTES_PER_HOLDING_TASK, 1)
+    steps = list(_steps_of(rows._jdf.queryExecution().optimizedPlan()))
+    sizes = (int(step.stats().sizeInBytes()) for step in steps if step.nodeName() == "LogicalRelation")
+    earlier = (step.numPartitions() for step in steps if step.nodeName() == "RepartitionByExpression")
+    return max(sum(size for size in sizes if size < _UNKNOWN_BYTES) // _BYTES_PER_HOLDING_TASK, 1, *earlier)
+
+
+def _steps_of(plan) -> Iterator:
+    yield plan
+    children = plan.children()
+    for number in range(children.size()):
+        yield from _steps_of(children.apply(number))
+
+
+def tasks_for_rows(n_rows: int) -> int:
+    """The number of tasks that gives each at most ``ROWS_PER_TASK`` of so many rows."""
+    return math.ceil(n_rows / ROWS_PER_TASK)
+
+
+def for_grouping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, placed so that no task holds much more than ``ROWS_PER_TASK`` groups when they are grouped by ``keys``.
+
+    Spark would hold all the groups of a file split at once, which are millions if keys hardly repeat. So one pass
+    estimates the groups. If they are many, the rows are shuffled first, in place of the grouping's own shuffle.
+    """
+    return for_joint_grouping([rows], keys)[0]
+
+
+def for_joint_grouping(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """``for_grouping`` of several tables alike, so that the tasks that group them can also join them on ``keys``."""
+    hashes = reduce(DataFrame.union, (rows.select(F.xxhash64(*keys).alias("key")) for rows in tables))
+    groups_per_probe = math.ceil(ROWS_PER_TASK / _PROBES_PER_TASK)
+    probes = F.expr(f"count(distinct if(key % {groups_per_probe} = 0, key, null)) as n_probes")
+    buckets = hashes.groupBy(F.pmod("key", _KEY_BUCKETS)).agg(F.count("*").alias("n_rows"), probes).collect()
+    if groups_per_probe * sum(bucket.n_probes for bucket in buckets) <= ROWS_PER_TASK:
+        return list(tables)
+    sizes = [bucket.n_rows for bucket in buckets]
+    n_tasks = max(tasks_for_rows(sum(sizes)), hashes.sparkSession.sparkContext.defaultParallelism)
+    # A hot key makes its bucket stand out. Keys are then reduced in parts, which the grouping's own shuffle unites.
+    has_hot_key = max(sizes) > 1.25 * sum(sizes) / _KEY_BUCKETS + ROWS_PER_TASK
+    parts = [F.spark_partition_id()] if has_hot_key else []
+    return [rows.repartition(n_tasks, *keys, *parts) for rows in tables]
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -132,6 +173,12 @@ def with_share(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence
     return salted.join(groups, key, "left").withColumn("share_no", share).drop("n_shares")
 
 
+def for_each_share(lookup: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Repeat each row for every ``share_no`` that ``with_share`` gives to its key."""
+    shares = F.expr("explode(sequence(0, coalesce(n_shares, 1) - 1)) as share_no")
+    return lookup.join(groups, key, "left").select(*lookup.columns, shares)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key to rows among which one key may be very common.
 
@@ -145,11 +192,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     if hot is None:
         return rows.join(lookup, list(keys), "left")
     shared = with_share(keyed, hot, "join_key", rows.columns).drop("join_key")
-    repeated = (
-        lookup.withColumn("join_key", F.struct(*keys))
-        .join(hot, "join_key", "left")
-        .select(*lookup.columns, F.expr("explode(sequence(0, coalesce(n_shares, 1) - 1)) as share_no"))
-    )
+    repeated = for_each_share(lookup.withColumn("join_key", F.struct(*keys)), hot, "join_key").drop("join_key")
     return shared.join(repeated, [*keys, "share_no"], "left").drop("share_no")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import holding_task_count, task_count
+from matinee.operators.distribution import for_grouping, holding_task_count, task_count
 from matinee.operators.forecast.spec import MEAN_MONTH, ForecastSpec, Step
 
 MAX_MAGNITUDE = 1e150
@@ -140,8 +140,10 @@ def pack_histories(rows: DataFrame, spec: ForecastSpec, is_reduced: bool = False
     Rows that are to be summed are reduced before the shuffle, unless ``is_reduced`` says that they hardly repeat.
     Other rows would not shrink. They would only fill the memory of the large tasks that they come from.
     """
+    if sums_first := spec.on_duplicate == "sum" and not is_reduced:
+        rows = for_grouping(rows, [*map(quoted, spec.series), quoted(spec.timestamp)])
     n_tasks = max(task_count(rows), holding_task_count(rows))
-    if spec.on_duplicate == "sum" and not is_reduced:
+    if sums_first:
         points = one_row_per_timestamp(rows, spec).repartition(n_tasks, "series")
     else:
         points = one_row_per_timestamp(rows, spec, n_tasks)

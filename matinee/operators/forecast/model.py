@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import oversized_groups, task_count, with_share
+from matinee.operators.distribution import (
+    for_each_share,
+    holding_task_count,
+    oversized_groups,
+    task_count,
+    tasks_for_rows,
+    with_share,
+)
 from matinee.operators.forecast.history import next_points, point, series_key
 from matinee.operators.forecast.intervals import DEFAULT_INTERVAL, bounds, z_score
 from matinee.operators.forecast.members.points import CLOCK_FEATURES
@@ -58,12 +65,12 @@ class ForecastModel:
         spec.check_rows_to_predict(rows.columns)
         kept = F.struct(*map(quoted, keep)).alias("kept")
         request = F.struct(F.expr(point(spec, rows.columns)).alias("point"), kept).alias("request")
-        packed = _pack_requests(rows.where(f"{time} is not null").select(series_key(spec), request))
+        requests = rows.where(f"{time} is not null").select(series_key(spec), request)
         states = self._trained().select("series", "state")
         if spec.on_error == "skip":
-            return self._answer(packed.join(states, "series"), interval, keep)
+            return self._answer(_pack_requests(requests, states, "inner"), interval, keep)
         required = F.expr("coalesce(state, raise_error('There is no model for the series ' || to_json(series)))")
-        return self._answer(packed.join(states, "series", "left").withColumn("state", required), interval, keep)
+        return self._answer(_pack_requests(requests, states, "left").withColumn("state", required), interval, keep)
 
     def training_log(self) -> DataFrame:
         """For every series, what data it had, whether it was ``trained`` or ``skipped``, and why."""
@@ -143,10 +150,16 @@ class ForecastModel:
         return rows.withColumns(bounds(F.col, z, F.greatest)).select(*leading, *values)
 
 
-def _pack_requests(rows: DataFrame) -> DataFrame:
-    """Gather each series' ``request`` rows into arrays, several for a series with very many."""
-    groups = ["series"]
+def _pack_requests(rows: DataFrame, states: DataFrame, how: str) -> DataFrame:
+    """Gather each series' ``request`` rows into arrays, several for a series with very many, and join its state.
+
+    Requests are often generated, and the optimizer then takes them for far fewer than they are. So they are
+    counted, and never broadcast: the states are sent to the tasks that gather them.
+    """
+    groups, n_holding = ["series"], max(tasks_for_rows(rows.count()), holding_task_count(states))
     if (crowded := oversized_groups(rows, "series", ROWS_PER_ARRAY)) is not None:
         rows, groups = with_share(rows, crowded, "series", ["request"]), ["series", "share_no"]
-    spread_out = rows.repartition(task_count(rows), *groups)
-    return spread_out.groupBy(*groups).agg(F.collect_list("request").alias("requests"))
+        states = for_each_share(states, crowded, "series")
+    spread_out = rows.repartition(max(task_count(rows), n_holding), *groups)
+    packed = spread_out.groupBy(*groups).agg(F.collect_list("request").alias("requests"))
+    return packed.join(states.hint("merge"), groups, how)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.calendar import Period
-from matinee.operators.distribution import holding_task_count, task_count
+from matinee.operators.distribution import for_grouping, holding_task_count, task_count
 
 
 def to_series(rows: DataFrame, keys: Sequence[str], time: str, target: str) -> DataFrame:
@@ -21,6 +21,11 @@ def to_series(rows: DataFrame, keys: Sequence[str], time: str, target: str) -> D
     return rows.where(F.col(target).isNotNull()).groupBy(*keys, time).agg(F.sum(target).alias(target))
 
 
+def to_many_series(rows: DataFrame, keys: Sequence[str], time: str, target: str) -> DataFrame:
+    """``to_series`` in tasks of bounded size, for series that grow in number with the rows. It reads the keys twice."""
+    return to_series(for_grouping(rows, [*keys, time]), keys, time, target)
+
+
 def densify(observed: DataFrame, series: DataFrame, day: str, period: Period) -> DataFrame:
     """One row for each of the distinct ``series`` and each day of the period; unobserved measures are null.
 

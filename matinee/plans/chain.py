@@ -13,7 +13,7 @@ from matinee.operators.calendar import Period
 from matinee.operators.distribution import broadcast_if_small, estimated_bytes, lookup_join, with_each
 from matinee.operators.forecast import ModelStore
 from matinee.operators.reviews import Enricher
-from matinee.operators.series import to_series
+from matinee.operators.series import to_many_series
 from matinee.session import new_shared_folder
 from matinee.sources.inputs import read_input
 from matinee.sources.tables import StoredTable, by_hash, by_month
@@ -87,7 +87,7 @@ class Workspace:
 
     def observations(self, period: Period) -> DataFrame:
         """The tickets of each cinema and listed type on each day of the period that has any."""
-        return to_series(self.listed_sales(period).where("cinema_id is not null"), SERIES, "ticket_date", "qty")
+        return to_many_series(self.listed_sales(period).where("cinema_id is not null"), SERIES, "ticket_date", "qty")
 
     def with_region(self, rows: DataFrame) -> DataFrame:
         """Add the cinema's ``region_name``, or ``unknown``."""

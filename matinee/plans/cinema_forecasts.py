@@ -20,7 +20,7 @@ from matinee.operators.forecast.intervals import z_score
 from matinee.operators.forecast.short_series import forecast_short_series
 from matinee.operators.forecast.weight_search import search_smoothing_weights
 from matinee.operators.mood import mood_features
-from matinee.operators.series import to_series
+from matinee.operators.series import to_many_series, to_series
 from matinee.plans.chain import CALENDAR, REPORT_DAY, SERIES, Workspace, publish
 from matinee.plans.forecast_reports import FROM_CALENDAR, FROM_DATES, compare_methods, senior_series
 from matinee.plans.series import train_score_split
@@ -220,7 +220,7 @@ def sql_forecast_table_function(spark: SparkSession, data_dir: str, today: date
     """Forecast each cinema's daily takings from SQL, passing a view to the table function ``forecast``."""
     sales = Workspace(spark, data_dir).input("ticket_sales").where("cinema_id is not null")
     training = sales.where(TimeSplit.at(today).train.holds("ticket_date"))
-    publish(to_series(training, ["cinema_id"], "ticket_date", "total_amount"), "daily_takings")
+    publish(to_many_series(training, ["cinema_id"], "ticket_date", "total_amount"), "daily_takings")
     register_forecast_function(spark)
     return spark.sql("""
         select * from forecast(
