@@ -66,6 +66,7 @@ def packing_plan(spark, sales_dir, monkeypatch):
         "cinema_forecast_fast",
         "forecast_training_log",
         "forecast_feature_importance",
+        "forecast_holiday_scenario",
     ],
 )
 def test_days_are_summed_and_packed_in_as_many_tasks_as_the_rows_need(packing_plan, job):
@@ -106,3 +107,7 @@ def test_requests_are_answered_in_as_many_tasks_as_they_need(spark, tmp_path, mo
     predicted = trained.predict(requests)
     assert task_counts(physical_plan(predicted)) == [n_tasks] * 2
     assert tuples(predicted) == expected and len(expected) == 12 * n_tasks
+
+
+def test_scenarios_are_not_broadcast_to_every_task(spark, sales_dir):
+    assert "Broadcast" not in physical_plan(jobs()["forecast_holiday_scenario"](spark, sales_dir))
