@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators.calendar import TimeSplit, calendar_days, with_date_features
+from matinee.operators.calendar import Period, TimeSplit, calendar_days, with_date_features
+from matinee.operators.distribution import for_joint_grouping
 from matinee.operators.series import to_series
 from matinee.plans.chain import REPORT_DAY, Workspace
 from matinee.plans.forecast_reports import FROM_CALENDAR
@@ -16,6 +17,15 @@ _SERIES = ["cinema_id", "product"]
 _DAY = [*_SERIES, "sale_date"]
 
 
+def _sold_and_planned(space: Workspace, period: Period) -> tuple[DataFrame, DataFrame]:
+    """The sales and the plan of each series on each day of the period, in the same tasks of bounded size."""
+    sales = space.input("kiosk_sales").dropna(subset=_SERIES)
+    plan = space.input("kiosk_plan").withColumnRenamed("plan_date", "sale_date")
+    sales, plan = for_joint_grouping([rows.where(period.holds("sale_date")) for rows in (sales, plan)], _DAY)
+    # Their files are so compact that Spark would broadcast millions of rows.
+    return to_series(sales, _SERIES, "sale_date", "qty"), plan.dropDuplicates(_DAY).hint("merge")
+
+
 def kiosk_demand_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = REPORT_DAY
 ) -> DataFrame:
@@ -26,11 +36,11 @@ def kiosk_demand_forecast(
     the stored model can ``predict`` the new rows without training again.
     """
     space, split = Workspace(spark, data_dir, output_dir), TimeSplit.at(today)
-    sold = to_series(space.input("kiosk_sales").dropna(subset=_SERIES), _SERIES, "sale_date", "qty")
-    plan = space.input("kiosk_plan").withColumnRenamed("plan_date", "sale_date").dropDuplicates(_DAY)
-    history = sold.join(plan, _DAY, "left").where(split.train.holds("sale_date"))
+    sold, plan = _sold_and_planned(space, split.train)
+    history = sold.join(plan, _DAY, "left")
     spec = replace(FROM_CALENDAR, timestamp="sale_date", series=_SERIES, features=None)
     model = space.models.train("kiosks", history, spec, calendar_days(spark, split.train))
-    planned = with_date_features(plan.join(sold, _DAY, "left").where(split.score.holds("sale_date")), "sale_date")
+    sold, plan = _sold_and_planned(space, split.score)
+    planned = with_date_features(plan.join(sold, _DAY, "left"), "sale_date")
     predicted = model.predict(planned.withColumnRenamed("qty", "actual"), keep=["price", "promotion", "actual"])
     return space.table("kiosk_predictions").replace(predicted)

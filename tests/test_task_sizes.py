@@ -67,6 +67,11 @@ def packing_plan(spark, sales_dir, monkeypatch):
         "forecast_training_log",
         "forecast_feature_importance",
         "forecast_holiday_scenario",
+        "forecast_horizon_intervals",
+        "forecast_model_catalog",
+        "forecast_retrain_changed",
+        "forecast_backtest",
+        "forecast_at_own_step",
     ],
 )
 def test_days_are_summed_and_packed_in_as_many_tasks_as_the_rows_need(packing_plan, job):
@@ -111,3 +116,14 @@ def test_requests_are_answered_in_as_many_tasks_as_they_need(spark, tmp_path, mo
 
 def test_scenarios_are_not_broadcast_to_every_task(spark, sales_dir):
     assert "Broadcast" not in physical_plan(jobs()["forecast_holiday_scenario"](spark, sales_dir))
+
+
+def test_snacks_are_summed_and_joined_to_their_plan_in_as_many_tasks_as_both_need(packing_plan):
+    plan = packing_plan("kiosk_demand_forecast")
+    assert task_counts(plan) == [2 * len(CINEMA_DAYS) // ROWS_PER_TASK] * 3 and "Broadcast" not in plan
+
+
+def test_snack_forecasts_do_not_depend_on_the_size_of_tasks(spark, awkward_dir, monkeypatch):
+    expected = tuples(jobs()["kiosk_demand_forecast"](spark, awkward_dir))
+    monkeypatch.setattr(distribution, "ROWS_PER_TASK", 15)
+    assert expected and tuples(jobs()["kiosk_demand_forecast"](spark, awkward_dir)) == expected
