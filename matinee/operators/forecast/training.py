@@ -26,7 +26,9 @@ def train(rows: DataFrame, spec: ForecastSpec, calendar: DataFrame | None = None
     With an evaluation, each series also gets its ``backtest`` predictions and their ``metrics``.
     """
     rows, shared = attach_calendar(rows, calendar, spec)
-    return _fit_distributed(rows, spec) if spec.distributed else _fit(spec, _histories(rows, spec, shared), shared)
+    if spec.distributed:
+        return _fit_distributed(rows, spec)
+    return _fit(spec, _with_shared_fingerprint(pack_histories(rows, spec), shared), shared)
 
 
 def train_methods(rows: DataFrame, spec: ForecastSpec, methods: Sequence[str]) -> list[DataFrame]:
@@ -44,18 +46,18 @@ def retrain_changed(
     if spec.distributed:
         return train(rows, spec, calendar)
     rows, shared = attach_calendar(rows, calendar, spec)
-    histories = _histories(rows, spec, shared)
     identity = F.struct("fingerprint", "n_rows", "n_unusable_rows")
     model = F.struct(*stored.drop("series").columns)
-    compared = histories.join(stored.select("series", identity.alias("known"), model.alias("kept")), "series", "left")
+    known = stored.select("series", identity.alias("known"), model.alias("kept")).hint("merge")
+    # The join comes first: after a Python function, Spark would shuffle the histories out of their bounded tasks.
+    compared = _with_shared_fingerprint(pack_histories(rows, spec).join(known, "series", "left"), shared)
     is_same = identity.eqNullSafe(F.col("known"))
     due = compared.withColumns({"kept": F.when(is_same, F.col("kept")), "points": F.when(~is_same, F.col("points"))})
     merged = _fit(spec, due.drop("known"), shared).select("series", F.coalesce("kept", model).alias("model"))
     return merged.select("series", "model.*")
 
 
-def _histories(rows: DataFrame, spec: ForecastSpec, shared: SharedFeatures | None) -> DataFrame:
-    histories = pack_histories(rows, spec)
+def _with_shared_fingerprint(histories: DataFrame, shared: SharedFeatures | None) -> DataFrame:
     if shared:
         return histories.withColumn("fingerprint", F.col("fingerprint").bitwiseXOR(shared.fingerprint("points")))
     return histories

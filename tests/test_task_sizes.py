@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import distribution
+from matinee.operators.calendar import Period, calendar_days
 from matinee.operators.forecast import ForecastSpec, ModelStore, model, training
 from matinee.operators.forecast.history import pack_histories
 from matinee.plans import jobs
@@ -114,6 +115,16 @@ def test_requests_are_answered_in_as_many_tasks_as_they_need(spark, tmp_path, mo
     assert tuples(predicted) == expected and len(expected) == 12 * n_tasks
 
 
+def test_changed_series_are_retrained_in_the_tasks_that_pack_them(spark, tmp_path):
+    n_tasks = distribution.most_tasks(spark) + 5
+    days = calendar_days(spark, Period.starting(date(1970, 1, 1), 30))
+    spec = ForecastSpec("day", "sold", "site")
+    stored = ModelStore(spark, str(tmp_path)).train("m", site_days(spark, 3, 20), spec, days)
+    rows = site_days(spark, 3, 21).repartition(n_tasks, "site", "day")
+    plan = physical_plan(training.retrain_changed(stored.table, rows, stored.spec, days))
+    assert set(task_counts(plan)) == {n_tasks} and "Broadcast" not in plan
+
+
 def test_scenarios_are_not_broadcast_to_every_task(spark, sales_dir):
     assert "Broadcast" not in physical_plan(jobs()["forecast_holiday_scenario"](spark, sales_dir))
 
