@@ -25,6 +25,7 @@ _BYTES_PER_HOLDING_TASK = 8 * 2**20
 _UNKNOWN_BYTES = 2**63 - 1
 _KEY_BUCKETS = 64
 _PROBES_PER_TASK = 1_000
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -97,6 +98,25 @@ def for_joint_grouping(tables: Sequence[DataFrame], keys: Sequence[str]) -> list
     return [rows.repartition(n_tasks, *keys, *parts) for rows in tables]
 
 
+@contextmanager
+def reading_in_parts(rows: DataFrame) -> Iterator[None]:
+    """Within the block, the session reads files in as many tasks as it takes to hold ``rows``.
+
+    A task that feeds a shuffle of hundreds of partitions buffers all the rows that it reads. Spark cuts files by
+    their bytes, which leaves a task tens of millions of rows if the files are compact.
+    """
+    spark = rows.sparkSession
+    own = spark.conf.get(_FEWEST_SPLITS, None)
+    spark.conf.set(_FEWEST_SPLITS, max(holding_task_count(rows), int(own or spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_FEWEST_SPLITS)
+        else:
+            spark.conf.set(_FEWEST_SPLITS, own)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work. An input large enough to do so itself is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.operators.distribution import reading_in_parts
 from matinee.operators.forecast.model import ForecastModel
 from matinee.operators.forecast.shared_features import DAY_COLUMN
 from matinee.operators.forecast.spec import SPEC_KEY, ForecastSpec
@@ -63,7 +64,8 @@ class ModelStore:
     def refresh(self, name: str, rows: DataFrame, calendar: DataFrame | None = None) -> ForecastModel:
         """Retrain the series whose history in ``rows`` is new or has changed, and drop those that have no rows left."""
         spec = self.load(name).spec.resolved(_columns_on_offer(rows, calendar))
-        table = self._table(name).rewrite(lambda stored: retrain_changed(stored, rows, spec, calendar))
+        with reading_in_parts(rows):
+            table = self._table(name).rewrite(lambda stored: retrain_changed(stored, rows, spec, calendar))
         return ForecastModel(spec, table)
 
     def load(self, name: str) -> ForecastModel:
@@ -82,7 +84,8 @@ class ModelStore:
         return reduce(DataFrame.unionByName, summaries, literal_rows(self._spark, [], _CATALOG))
 
     def _put(self, name: str, spec: ForecastSpec, table: DataFrame) -> ForecastModel:
-        return ForecastModel(spec, self._table(name).replace(table, spec.to_json()))
+        with reading_in_parts(table):
+            return ForecastModel(spec, self._table(name).replace(table, spec.to_json()))
 
     def _table(self, name: str) -> StoredTable:
         if not _NAME.fullmatch(name):

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from matinee.functions.errors import array_error_metrics
+from matinee.operators.distribution import reading_in_parts
 from matinee.operators.forecast import long_series
 from matinee.operators.forecast.history import one_row_per_timestamp, pack_histories, profile_of_one, steps_after
 from matinee.operators.forecast.shared_features import SharedFeatures, attach_calendar
@@ -35,7 +36,9 @@ def train_methods(rows: DataFrame, spec: ForecastSpec, methods: Sequence[str]) -
     """A model table for each method, from rows that are read and packed only once."""
     if spec.distributed:
         return [train(rows, replace(spec, method=method)) for method in methods]
-    histories = checkpoint(pack_histories(rows, spec))
+    packed = pack_histories(rows, spec)
+    with reading_in_parts(packed):
+        histories = checkpoint(packed)
     return [_fit(replace(spec, method=method), histories, None) for method in methods]
 
 

@@ -13,11 +13,13 @@ from matinee.operators.forecast import ForecastSpec, ModelStore, model, training
 from matinee.operators.forecast.history import pack_histories
 from matinee.plans import jobs
 from matinee.plans.chain import CALENDAR, Workspace
+from matinee.sources.tables import StoredTable
 from tests.awkward_tables import write_tables
 from tests.helpers import physical_plan, tuples
 
 CINEMA_DAYS = [(cinema, date(2025, 1, 1) + timedelta(n)) for cinema in range(100) for n in range(30)]
 ROWS_PER_TASK = 20
+FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +140,52 @@ def test_snack_forecasts_do_not_depend_on_the_size_of_tasks(spark, awkward_dir,
     expected = tuples(jobs()["kiosk_demand_forecast"](spark, awkward_dir))
     monkeypatch.setattr(distribution, "ROWS_PER_TASK", 15)
     assert expected and tuples(jobs()["kiosk_demand_forecast"](spark, awkward_dir)) == expected
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Let Spark cut files of any size."""
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    yield
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    spark.conf.unset(FEWEST_SPLITS)
+
+
+@pytest.fixture
+def reading_tasks(spark, sales_dir, tiny_splits, monkeypatch):
+    """How many tasks read an input table when a job stores the model of its cinemas."""
+    store = StoredTable.replace
+
+    def count_for(job, table):
+        def stop_with_count(stored, rows, spec):
+            if "cinema_id" in spec["series"]:
+                raise InterruptedError(Workspace(spark, sales_dir).input(table).rdd.getNumPartitions())
+            return store(stored, rows, spec)
+
+        monkeypatch.setattr(StoredTable, "replace", stop_with_count)
+        with pytest.raises(InterruptedError) as stopped:
+            jobs()[job](spark, sales_dir)
+        return stopped.value.args[0]
+
+    monkeypatch.setattr(distribution, "ROWS_PER_TASK", ROWS_PER_TASK)
+    return count_for
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "forecast_feature_importance",
+    ],
+)
+def test_sales_are_read_by_as_many_tasks_as_the_rows_need(reading_tasks, job):
+    assert reading_tasks(job, "ticket_sales") >= len(CINEMA_DAYS) // ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("own", "within"), [(None, "500"), ("3", "500"), ("900", "900")])
+def test_a_session_gets_its_own_splits_back_even_after_a_failure(spark, tiny_splits, own, within):
+    if own:
+        spark.conf.set(FEWEST_SPLITS, own)
+    with pytest.raises(InterruptedError), distribution.reading_in_parts(spark.range(9).repartition(500, "id")):
+        assert spark.conf.get(FEWEST_SPLITS) == within
+        raise InterruptedError
+    assert spark.conf.get(FEWEST_SPLITS, None) == own
