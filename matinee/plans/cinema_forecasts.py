@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import iso_weekday, midnight
 from matinee.operators.calendar import Period, TimeSplit, calendar, calendar_days, holiday_flag
+from matinee.operators.distribution import holding_task_count
 from matinee.operators.forecast import Evaluation, ForecastModel, publish_model, register_forecast_function
 from matinee.operators.forecast.intervals import z_score
 from matinee.operators.forecast.short_series import forecast_short_series
@@ -169,8 +170,9 @@ def forecast_holiday_scenario(
     coming = Period((today or date.today()) + timedelta(1), split.score.last)
     flag = "is_school_holiday_week"
     scenarios = _feature_rows(model, coming).withColumn(flag, F.expr("explode(array(0, 1))"))
+    predicted = model.predict(scenarios, keep=[flag])
     return (
-        model.predict(scenarios, keep=[flag])
+        predicted.repartition(holding_task_count(predicted), *SERIES)
         .groupBy(*SERIES, "ts")
         .agg(
             F.expr(f"max(forecast) filter (where {flag} = 0) as term_forecast"),

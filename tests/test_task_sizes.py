@@ -175,6 +175,7 @@ def reading_tasks(spark, sales_dir, tiny_splits, monkeypatch):
     "job",
     [
         "forecast_feature_importance",
+        "forecast_holiday_scenario",
     ],
 )
 def test_sales_are_read_by_as_many_tasks_as_the_rows_need(reading_tasks, job):
@@ -189,3 +190,10 @@ def test_a_session_gets_its_own_splits_back_even_after_a_failure(spark, tiny_spl
         assert spark.conf.get(FEWEST_SPLITS) == within
         raise InterruptedError
     assert spark.conf.get(FEWEST_SPLITS, None) == own
+
+
+def test_scenarios_are_paired_in_as_many_tasks_as_predict_them(spark, sales_dir, monkeypatch):
+    n_tasks = distribution.most_tasks(spark) + 5
+    monkeypatch.setattr(model, "tasks_for_rows", lambda n_rows: n_tasks)
+    plan = physical_plan(jobs()["forecast_holiday_scenario"](spark, sales_dir))
+    assert task_counts(plan) == [n_tasks] * 3
