@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators.calendar import Period, TimeSplit, calendar_days, with_date_features
-from matinee.operators.distribution import for_joint_grouping
+from matinee.operators.distribution import for_joint_grouping, reading_in_parts
 from matinee.operators.series import to_series
 from matinee.plans.chain import REPORT_DAY, Workspace
 from matinee.plans.forecast_reports import FROM_CALENDAR
@@ -42,5 +42,6 @@ def kiosk_demand_forecast(
     model = space.models.train("kiosks", history, spec, calendar_days(spark, split.train))
     sold, plan = _sold_and_planned(space, split.score)
     planned = with_date_features(plan.join(sold, _DAY, "left"), "sale_date")
-    predicted = model.predict(planned.withColumnRenamed("qty", "actual"), keep=["price", "promotion", "actual"])
-    return space.table("kiosk_predictions").replace(predicted)
+    with reading_in_parts(planned):
+        predicted = model.predict(planned.withColumnRenamed("qty", "actual"), keep=["price", "promotion", "actual"])
+        return space.table("kiosk_predictions").replace(predicted)

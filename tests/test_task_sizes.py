@@ -200,3 +200,18 @@ def test_scenarios_are_paired_in_as_many_tasks_as_predict_them(spark, sales_dir,
     monkeypatch.setattr(model, "tasks_for_rows", lambda n_rows: n_tasks)
     plan = physical_plan(jobs()["forecast_holiday_scenario"](spark, sales_dir))
     assert task_counts(plan) == [n_tasks] * 3
+
+
+def test_snack_plans_are_read_by_as_many_tasks_as_training_and_scoring_need(spark, sales_dir, tiny_splits, monkeypatch):
+    store, counts = StoredTable.replace, []
+
+    def count_and_store(*arguments):
+        counts.append(Workspace(spark, sales_dir).input("kiosk_plan").rdd.getNumPartitions())
+        return store(*arguments)
+
+    n_tasks = distribution.most_tasks(spark) + 5
+    monkeypatch.setattr(distribution, "tasks_for_rows", lambda n_rows: n_tasks)
+    monkeypatch.setattr(distribution, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(StoredTable, "replace", count_and_store)
+    predicted = jobs()["kiosk_demand_forecast"](spark, sales_dir, today=date(2025, 2, 14))
+    assert len(counts) == 2 and min(counts) >= n_tasks and predicted.count() == len(CINEMA_DAYS) // 2
