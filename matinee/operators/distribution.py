@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.sql import quoted
 from matinee.session import checkpoint
 
 BROADCAST_BYTES = 10 * 2**20
@@ -26,6 +27,7 @@ _UNKNOWN_BYTES = 2**63 - 1
 _KEY_BUCKETS = 64
 _PROBES_PER_TASK = 1_000
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_PART = "_part_of_group"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -78,6 +80,7 @@ def for_grouping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark would hold all the groups of a file split at once, which are millions if keys hardly repeat. So one pass
     estimates the groups. If they are many, the rows are shuffled first, in place of the grouping's own shuffle.
+    Group them with ``reduce_groups``, which keeps that bound when a hot key has them cut into parts.
     """
     return for_joint_grouping([rows], keys)[0]
 
@@ -92,10 +95,30 @@ def for_joint_grouping(tables: Sequence[DataFrame], keys: Sequence[str]) -> list
         return list(tables)
     sizes = [bucket.n_rows for bucket in buckets]
     n_tasks = max(tasks_for_rows(sum(sizes)), hashes.sparkSession.sparkContext.defaultParallelism)
-    # A hot key makes its bucket stand out. Keys are then reduced in parts, which the grouping's own shuffle unites.
-    has_hot_key = max(sizes) > 1.25 * sum(sizes) / _KEY_BUCKETS + ROWS_PER_TASK
-    parts = [F.spark_partition_id()] if has_hot_key else []
-    return [rows.repartition(n_tasks, *keys, *parts) for rows in tables]
+    # A hot key makes its bucket stand out. Keys are then reduced in parts, which a further column tells apart.
+    if max(sizes) > 1.25 * sum(sizes) / _KEY_BUCKETS + ROWS_PER_TASK:
+        return [rows.withColumn(_PART, F.spark_partition_id()).repartition(n_tasks, *keys, _PART) for rows in tables]
+    return [rows.repartition(n_tasks, *keys) for rows in tables]
+
+
+def reduce_groups(rows: DataFrame, keys: Sequence[str], **aggregates: Sequence[Column]) -> DataFrame:
+    """Aggregate by ``keys``. Each aggregate is listed under the function that unites its parts, a count under ``sum``.
+
+    Groups that ``for_grouping`` has cut into parts are united in as many tasks as held the parts. Spark would leave
+    that to the session's shuffle partitions, however many groups there are.
+    """
+    columns = [column for listed in aggregates.values() for column in listed]
+    whole = rows.groupBy(*keys).agg(*columns)
+    if _PART not in rows.columns:
+        return whole
+    functions = (function for function, listed in aggregates.items() for _ in listed)
+    # The cast keeps a sum of decimal sums from widening twice.
+    united = (
+        F.call_function(function, quoted(field.name)).cast(field.dataType).alias(field.name)
+        for function, field in zip(functions, whole.schema[len(keys) :])
+    )
+    parts = rows.groupBy(*keys, _PART).agg(*columns)
+    return parts.repartition(holding_task_count(rows), *keys).groupBy(*keys).agg(*united)
 
 
 @contextmanager

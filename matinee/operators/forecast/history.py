@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from matinee.functions.sql import quoted
-from matinee.operators.distribution import for_grouping, holding_task_count, task_count
+from matinee.operators.distribution import for_grouping, holding_task_count, reduce_groups, task_count
 from matinee.operators.forecast.spec import MEAN_MONTH, ForecastSpec, Step
 
 MAX_MAGNITUDE = 1e150
@@ -79,16 +79,16 @@ def one_row_per_timestamp(rows: DataFrame, spec: ForecastSpec, n_tasks: int | No
     if n_tasks:
         placed = rows.select(series, F.struct("*").alias("row")).repartition(n_tasks, "series")
         rows, keys, series = placed.selectExpr("series as _series", "row.*"), ["_series"], F.expr("_series as series")
-    reduced = rows.groupBy(*keys, time).agg(
+    totals = [
         F.expr("count(*) as _rows"),
         F.expr(f"count({target}) filter (where {usable}) as _values"),
-        F.expr(f"double(sum({target}) filter (where {usable})) as _sum"),
-        *(F.expr(f"max({value}) as {name}") for name, value in features.items()),
-    )
-    return reduced.select(
+        F.expr(f"sum({target}) filter (where {usable}) as _sum"),
+    ]
+    largest = [F.expr(f"max({value}) as {name}") for name, value in features.items()]
+    return reduce_groups(rows, [*keys, time], sum=totals, max=largest).select(
         series,
         F.expr(f"cast({time} as timestamp_ntz) as ts"),
-        F.expr("_sum as value"),
+        F.expr("double(_sum) as value"),
         F.expr("_rows as n_rows"),
         F.expr("_values as n_values"),
         *features,

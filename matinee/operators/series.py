@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.calendar import Period
-from matinee.operators.distribution import for_grouping, holding_task_count, task_count
+from matinee.operators.distribution import for_grouping, holding_task_count, reduce_groups, task_count
 
 
 def to_series(rows: DataFrame, keys: Sequence[str], time: str, target: str) -> DataFrame:
     """Sum the target for each series and time. A time with only nulls is a gap, not a zero."""
-    return rows.where(F.col(target).isNotNull()).groupBy(*keys, time).agg(F.sum(target).alias(target))
+    return reduce_groups(rows.where(F.col(target).isNotNull()), [*keys, time], sum=[F.sum(target).alias(target)])
 
 
 def to_many_series(rows: DataFrame, keys: Sequence[str], time: str, target: str) -> DataFrame:

@@ -6,9 +6,10 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.operators.calendar import Period, TimeSplit, calendar_days, with_date_features
-from matinee.operators.distribution import for_joint_grouping, reading_in_parts
+from matinee.operators.distribution import for_joint_grouping, reading_in_parts, reduce_groups
 from matinee.operators.series import to_series
 from matinee.plans.chain import REPORT_DAY, Workspace
 from matinee.plans.forecast_reports import FROM_CALENDAR
@@ -22,8 +23,9 @@ def _sold_and_planned(space: Workspace, period: Period) -> tuple[DataFrame, Data
     sales = space.input("kiosk_sales").dropna(subset=_SERIES)
     plan = space.input("kiosk_plan").withColumnRenamed("plan_date", "sale_date")
     sales, plan = for_joint_grouping([rows.where(period.holds("sale_date")) for rows in (sales, plan)], _DAY)
+    plan = reduce_groups(plan, _DAY, first=[F.first(name).alias(name) for name in ("price", "promotion")])
     # Their files are so compact that Spark would broadcast millions of rows.
-    return to_series(sales, _SERIES, "sale_date", "qty"), plan.dropDuplicates(_DAY).hint("merge")
+    return to_series(sales, _SERIES, "sale_date", "qty"), plan.hint("merge")
 
 
 def kiosk_demand_forecast(

@@ -11,6 +11,7 @@ from matinee.operators import distribution
 from matinee.operators.calendar import Period, calendar_days
 from matinee.operators.forecast import ForecastSpec, ModelStore, model, training
 from matinee.operators.forecast.history import pack_histories
+from matinee.operators.series import to_many_series
 from matinee.plans import jobs
 from matinee.plans.chain import CALENDAR, Workspace
 from matinee.sources.tables import StoredTable
@@ -18,20 +19,30 @@ from tests.awkward_tables import write_tables
 from tests.helpers import physical_plan, tuples
 
 CINEMA_DAYS = [(cinema, date(2025, 1, 1) + timedelta(n)) for cinema in range(100) for n in range(30)]
+WITH_BUSY_DAY = CINEMA_DAYS + CINEMA_DAYS[:1] * 1_000
 ROWS_PER_TASK = 20
 FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-@pytest.fixture(scope="module")
-def sales_dir(tmp_path_factory):
+def write_sales(folder, cinema_days):
     price = Decimal("8.00")
     tables = {
         "ticket_types": [("Adult", price)],
-        "ticket_sales": [(*key, "Adult", 1, price, datetime(2025, 1, 31)) for key in CINEMA_DAYS],
-        "kiosk_sales": [(*key, "Nachos", 1) for key in CINEMA_DAYS],
-        "kiosk_plan": [(*key, "Nachos", price, "none") for key in CINEMA_DAYS],
+        "ticket_sales": [(*key, "Adult", 1, price, datetime(2025, 1, 31)) for key in cinema_days],
+        "kiosk_sales": [(*key, "Nachos", 1) for key in cinema_days],
+        "kiosk_plan": [(*key, "Nachos", price, "none") for key in cinema_days],
     }
-    return write_tables(tmp_path_factory.mktemp("sales"), tables)
+    return write_tables(folder, tables)
+
+
+@pytest.fixture(scope="module")
+def sales_dir(tmp_path_factory):
+    return write_sales(tmp_path_factory.mktemp("sales"), CINEMA_DAYS)
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    return write_sales(tmp_path_factory.mktemp("busy"), WITH_BUSY_DAY)
 
 
 def task_counts(plan):
@@ -43,6 +54,12 @@ def site_days(spark, n_sites, n_days):
     return spark.range(n_sites * n_days).selectExpr(*columns)
 
 
+def busy_site_days(spark, *measures):
+    """3,000 rows, of which every other one is of the same day and of no site."""
+    keys = "if(id % 2 = 0, null, id) as site", "date_from_unix_date(int(id % 2)) as day"
+    return spark.range(0, 3_000, 1, 10).selectExpr(*keys, *measures)
+
+
 @pytest.fixture
 def packing_plan(spark, sales_dir, monkeypatch):
     """The plan by which a job first gathers the series of its cinemas, if a task is to hold few rows."""
@@ -53,9 +70,9 @@ def packing_plan(spark, sales_dir, monkeypatch):
             raise InterruptedError(physical_plan(packed))
         return packed
 
-    def plan_of(job):
+    def plan_of(job, data_dir=sales_dir):
         with pytest.raises(InterruptedError) as stopped:
-            jobs()[job](spark, sales_dir)
+            jobs()[job](spark, data_dir)
         return str(stopped.value)
 
     monkeypatch.setattr(distribution, "ROWS_PER_TASK", ROWS_PER_TASK)
@@ -104,6 +121,46 @@ def test_a_hot_key_among_many_groups_is_reduced_in_parts(spark, monkeypatch):
     assert tuples(placed.groupBy("key").count()) == tuples(rows.groupBy("key").count())
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "forecast_training_log",
+        "forecast_horizon_intervals",
+    ],
+)
+def test_a_busy_day_leaves_all_days_in_as_many_tasks_as_the_rows_need(packing_plan, busy_dir, job):
+    assert task_counts(packing_plan(job, busy_dir)) == [len(WITH_BUSY_DAY) // ROWS_PER_TASK] * 3
+
+
+def test_a_busy_day_leaves_snacks_and_their_plan_in_as_many_tasks_as_both_need(packing_plan, busy_dir):
+    assert task_counts(packing_plan("kiosk_demand_forecast", busy_dir)) == [2 * len(WITH_BUSY_DAY) // ROWS_PER_TASK] * 5
+
+
+@pytest.mark.parametrize("kind", ["bigint", "decimal(10, 2)"])
+def test_sums_that_are_united_from_parts_keep_their_values_and_type(spark, monkeypatch, kind):
+    monkeypatch.setattr(distribution, "ROWS_PER_TASK", 300)
+    rows = busy_site_days(spark, f"cast(nullif(id % 7, 0) / 3 as {kind}) as sold")
+    expected = rows.dropna(subset="sold").groupBy("site", "day").agg(F.sum("sold").alias("sold"))
+    summed = to_many_series(rows, ["site"], "day", "sold")
+    assert task_counts(physical_plan(summed)) == [10, 10]
+    assert summed.schema == expected.schema and tuples(summed) == tuples(expected)
+
+
+def test_histories_that_are_united_from_parts_keep_their_counts_and_features(spark, monkeypatch):
+    rows = busy_site_days(spark, "nullif(id % 7, 0) as sold", "id as price")
+    spec = ForecastSpec("day", "sold", "site", on_duplicate="sum").resolved(rows.schema)
+    flat = "series.site", "* except (series)"
+    expected = tuples(pack_histories(rows, spec).selectExpr(*flat))
+    monkeypatch.setattr(distribution, "ROWS_PER_TASK", 300)
+    assert list(spec.features) == ["price"] and tuples(pack_histories(rows, spec).selectExpr(*flat)) == expected
+
+
+def test_snack_forecasts_do_not_depend_on_the_parts_of_a_busy_day(spark, busy_dir, monkeypatch):
+    expected = tuples(jobs()["kiosk_demand_forecast"](spark, busy_dir, today=date(2025, 2, 14)))
+    monkeypatch.setattr(distribution, "ROWS_PER_TASK", 500)
+    assert expected and tuples(jobs()["kiosk_demand_forecast"](spark, busy_dir, today=date(2025, 2, 14))) == expected
+
+
 @pytest.mark.parametrize("rows_per_array", [1_000, 30])
 def test_requests_are_answered_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch, rows_per_array):
     trained = ModelStore(spark, str(tmp_path)).train("m", site_days(spark, 3, 20), ForecastSpec("day", "sold", "site"))
